@@ -1,10 +1,3 @@
 """Regression analytics for home-price estimates on Apache Spark."""
 
-import sys
-
-from pyspark import cloudpickle
-
 __version__ = "0.1.0"
-
-# The few numpy helpers that run inside tasks travel with those tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

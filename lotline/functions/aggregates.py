@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lotline.functions.numeric import clip
+from lotline.functions.numeric import clip, or_zero
 
 # Probabilities are kept this far from 0 and 1, so that one surprise cannot make the log loss infinite.
 PROBABILITY_MARGIN = 1e-15
@@ -21,11 +21,17 @@ def mean_absolute_error(truth: Column, prediction: Column) -> Column:
     return F.avg(F.abs(truth - prediction))
 
 
-def accuracy(truth: Column, prediction: Column) -> Column:
-    """The share of rows whose class was predicted. A missing prediction is wrong."""
-    return F.try_divide(F.count_if(truth == prediction), F.count(truth))
+def correct_count(truth: Column, prediction: Column, cases: Column | int = 1) -> Column:
+    """How many cases had their class predicted, where a row can stand for several. A missing prediction is wrong."""
+    return or_zero(F.sum(F.when(truth == prediction, cases)))
 
 
-def log_loss(probability_of_truth: Column) -> Column:
-    """Multi-class log loss, from the probability that each row's true class was given."""
-    return F.avg(-F.log(clip(probability_of_truth, PROBABILITY_MARGIN, 1 - PROBABILITY_MARGIN)))
+def accuracy(truth: Column, prediction: Column, cases: Column | int = 1) -> Column:
+    """The share of cases that had their class predicted."""
+    return F.try_divide(correct_count(truth, prediction, cases), F.sum(F.lit(cases)))
+
+
+def log_loss(probability_of_truth: Column, cases: Column | int = 1) -> Column:
+    """Multi-class log loss, from the probability that each case's true class was given."""
+    surprise = -F.log(clip(probability_of_truth, PROBABILITY_MARGIN, 1 - PROBABILITY_MARGIN))
+    return F.try_divide(F.sum(surprise * cases), F.sum(F.lit(cases)))

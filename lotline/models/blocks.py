@@ -1,31 +1,36 @@
 """Rows as numpy blocks on the executors, and passes that reduce them to a few sums.
 
-Every model that Spark ML does not offer is fitted the same way: send out the current parameters, let each task
-turn its blocks into statistics of a fixed size, add those up in a tree, update the parameters. Fits take hundreds
-of such passes, so the blocks are kept in an RDD, where a pass costs a job but no query planning or conversion.
+A model that Spark ML does not offer is fitted the way Spark ML fits its own: send out the current parameters, let
+each task turn its rows into statistics of a fixed size, add those up in a tree, update the parameters. A fit takes
+hundreds of such passes, so its blocks are cached in an RDD, where a pass costs no query planning or conversion.
 """
 
+import gc
 import math
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import batched
-from typing import Any
+from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-# Arrow batches per block: 30,000 rows at Spark's default batch size, whose columns fit a core's cache.
-BATCHES_PER_BLOCK = 3
+from lotline.shipping import ship_package
+
+# Arrow batches per block: 40,000 rows at Spark's default batch size, so that a few columns fit a core's cache.
+BATCHES_PER_BLOCK = 4
 
 # Below the first size a partition is not worth a task in every pass; above the second, a pass waits too long for it.
-PARTITION_SIZES = (4_000, 500_000)
+PARTITION_SIZES = (20_000, 1_000_000)
 
 # How many partial results are added in one place.
 FAN_IN = 16
 
+# A lost executor repeats at most this many updates of its blocks.
+UPDATES_PER_CHECKPOINT = 10
+
 
 def partitions_for(rows: DataFrame, row_count: int) -> int:
     """How many partitions to hold that many rows in, for a fit of many passes."""
@@ -34,57 +39,86 @@ def partitions_for(rows: DataFrame, row_count: int) -> int:
     return max(2, min(cores, math.ceil(row_count / smallest)), math.ceil(row_count / largest))
 
 
-def to_blocks(rows: DataFrame, columns: Sequence[str]) -> RDD:
-    """The columns as float matrices with one line per column. Null, NaN and infinite cells become 0."""
-    width = len(columns)
+def row_function(function: Callable[[np.ndarray], pa.Array], columns: Sequence[str], result_type: str) -> Column:
+    """A column computed from batches of rows, which ``function`` is given as matrices with one line per column."""
+    ship_package(SparkSession.active())
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in batched(batches, BATCHES_PER_BLOCK):
-            matrix = _finite(np.stack([column.to_numpy() for column in pa.Table.from_batches(some).columns]))
-            yield pa.record_batch({"block": [matrix.tobytes()]})
+    @F.arrow_udf(result_type)
+    def apply(rows: pa.Array) -> pa.Array:
+        return function(_matrix(rows.flatten()))
 
-    packed = rows.selectExpr(*[f"double(`{name}`) AS `{name}`" for name in columns]).mapInArrow(pack, "block binary")
-    return packed.rdd.map(lambda row: np.frombuffer(row.block).reshape(width, -1))
+    return apply(F.expr(f"struct({', '.join(f'`{name}`' for name in columns)})"))
 
 
-def row_function(function: Callable[[np.ndarray], np.ndarray], columns: Sequence[str]) -> Column:
-    """A double column from a function that is given batches of rows laid out as in ``to_blocks``."""
-    width = len(columns)
+def add(a: Any, b: Any) -> Any:
+    """The sum of two statistics. Lists are added entry by entry."""
+    return [add(x, y) for x, y in zip(a, b, strict=True)] if isinstance(a, list) else a + b
 
-    @F.arrow_udf("double")
-    def apply(rows: pa.Array) -> pa.Array:
-        matrix = rows.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
-        return pa.array(function(_finite(np.ascontiguousarray(matrix.T))), pa.float64())
 
-    return apply(F.expr(f"array({', '.join(f'double(`{name}`)' for name in columns)})"))
+class Blocks:
+    """Distributed blocks of rows. Inside a ``with`` statement they are cached, and can be updated."""
+
+    def __init__(self, spark: SparkSession, rdd: RDD) -> None:
+        self.spark = spark
+        self.partitions = rdd.getNumPartitions()
+        self._rdd = rdd
+        self._updates = 0
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Self:
+        """Numeric rows as float matrices with one line per column. Null, NaN and infinite cells become 0."""
+        width, spark = len(rows.columns), rows.sparkSession
+        ship_package(spark)
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for some in batched(batches, BATCHES_PER_BLOCK):
+                yield pa.record_batch({"block": [_matrix(pa.Table.from_batches(some).columns).tobytes()]})
+
+        def unpack(packed: Iterator[Row]) -> Iterator[np.ndarray]:
+            matrices = (np.frombuffer(row.block).reshape(width, -1) for row in packed)
+            # An empty partition gives an empty block, so that a pass has a result even without any row.
+            yield next(matrices, np.zeros((width, 0)))
+            yield from matrices
 
+        rdd = rows.mapInArrow(pack, "block binary").rdd
+        return cls(spark, (rdd if rdd.getNumPartitions() else spark.sparkContext.range(0, numSlices=1)).mapPartitions(unpack))
 
-def total(blocks: RDD, statistics: Callable[[Any], Any], empty: Any = None) -> Any:
-    """One pass: the sum of each block's statistics. Lists are added entry by entry."""
-    depth = max(1, math.ceil(math.log(max(blocks.getNumPartitions(), 1), FAN_IN)))
-    result = blocks.treeAggregate(None, lambda so_far, block: _add(so_far, statistics(block)), _add, depth)
-    return empty if result is None else result
+    def __enter__(self) -> Self:
+        self._rdd.persist(StorageLevel.MEMORY_AND_DISK)
+        return self
 
+    def __exit__(self, *_: object) -> None:
+        self._rdd.unpersist()
 
-def keep(blocks: RDD) -> RDD:
-    """Cache blocks. Their lineage is kept, so those of a lost executor are simply computed again."""
-    return blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    def map(self, change: Callable[[Any], Any]) -> "Blocks":
+        """Other blocks, each made from one of these."""
+        return Blocks(self.spark, self._rdd.map(change))
 
+    def total(self, statistics: Callable[[Any], Any], combine: Callable[[Any, Any], Any] = add) -> Any:
+        """One pass: every block's statistics, combined."""
 
-@contextmanager
-def kept(blocks: RDD) -> Iterator[RDD]:
-    """Cache blocks for the length of a fit."""
-    try:
-        yield keep(blocks)
-    finally:
-        blocks.unpersist()
+        def measure(block: Any) -> Any:
+            # A Python worker collects garbage after every task. Walking the objects of its imported modules takes
+            # longer than a short pass does, so they are set aside once.
+            if not gc.get_freeze_count():
+                gc.freeze()
+            return statistics(block)
 
+        return self._rdd.map(measure).treeReduce(combine, max(1, math.ceil(math.log(self.partitions, FAN_IN))))
 
-def _finite(matrix: np.ndarray) -> np.ndarray:
-    return np.where(np.isfinite(matrix), matrix, 0.0)
+    def update(self, change: Callable[[Any], Any], statistics: Callable[[Any], Any]) -> Any:
+        """One pass that replaces every block with a changed one, and totals statistics of the new blocks."""
+        previous, self._rdd = self._rdd, self._rdd.map(change).persist(StorageLevel.MEMORY_AND_DISK)
+        self._updates += 1
+        if self._updates % UPDATES_PER_CHECKPOINT == 0:
+            self._rdd.checkpoint()
+        try:
+            return self.total(statistics)
+        finally:
+            previous.unpersist()
 
 
-def _add(a: Any, b: Any) -> Any:
-    if a is None or b is None:
-        return b if a is None else a
-    return [_add(x, y) for x, y in zip(a, b, strict=True)] if isinstance(a, list) else a + b
+def _matrix(columns: Iterable[pa.Array | pa.ChunkedArray]) -> np.ndarray:
+    matrix = np.stack([column.to_numpy(zero_copy_only=False) for column in columns], dtype=float)
+    matrix[~np.isfinite(matrix)] = 0.0
+    return matrix

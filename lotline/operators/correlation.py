@@ -4,15 +4,16 @@ Spark ML's correlation matrix cannot skip nulls pair by pair, and a thousand pai
 for code generation. Each task therefore reduces its rows to one set of moments per pair, and Spark combines those.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import batched, combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotline.functions.numeric import clip
+from lotline.shipping import ship_package
 
 # Arrow batches that are reduced together: about 200,000 rows at Spark's default batch size.
 BATCHES_PER_CHUNK = 20
@@ -28,7 +29,22 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     NaN and infinities count as missing. The correlation is null for fewer than two rows or a constant side.
     """
-    pairs = list(combinations(sorted(columns), 2))
+    return pair_correlations(rows, list(combinations(sorted(columns), 2)))
+
+
+def grouped_correlations(rows: DataFrame, groups: Mapping[str, Mapping[str, Column]]) -> DataFrame:
+    """``correlations`` within each ``feature_group`` of named expressions, still in one scan."""
+    members = {group: {f"{group}/{name}": value for name, value in groups[group].items()} for group in groups}
+    values = rows.select(*[value.alias(name) for named in members.values() for name, value in named.items()])
+    found = pair_correlations(values, [pair for named in members.values() for pair in combinations(sorted(named), 2)])
+    names = {side: F.substring_index(side, "/", -1) for side in ("column_a", "column_b")}
+    return found.select(F.substring_index("column_a", "/", 1).alias("feature_group"), "*").withColumns(names)
+
+
+def pair_correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """``correlations`` for the given pairs of columns."""
+    ship_package(rows.sparkSession)
+    columns = sorted({name for pair in pairs for name in pair})
 
     def reduce_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for chunk in batched(batches, BATCHES_PER_CHUNK):

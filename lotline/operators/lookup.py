@@ -39,6 +39,10 @@ class Lookup:
         """Some rows and columns of the table. The whole table's size remains an upper bound."""
         return replace(self, table=self.table.where(condition).select(*columns))
 
+    def narrow(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """If the table is small, drop the rows whose keys it lacks, so that they never reach a later shuffle."""
+        return _join(rows, F.broadcast(self.table), keys, "left_semi") if self.size_bytes <= BROADCAST_LIMIT_BYTES else rows
+
     def attach(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Left-join the table to the rows on the keys, with null matching null.
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from lotline.operators.boxes import Boxes, Cuts, length
 from lotline.session import materialize
+from lotline.shipping import ship_package
 
 # Areas are made small enough for one task, and numerous enough for all cores, within these limits.
 AREA_SIZES = (1_000, 200_000)
@@ -50,6 +51,7 @@ def nearest_neighbors(
     empty list. With ``slack`` above 0 the search is approximate: each distance is at most ``1 + slack`` times the
     true one at that position.
     """
+    ship_package(rows.sparkSession)
     point = F.array(*coordinates).cast("array<double>").alias("point")
     value = (F.col(value_column) if value_column else F.lit(0)).cast("double").alias("value")
     placed = candidates.dropna(subset=list(coordinates)).select(point, F.col(id_column).cast("long").alias("id"), value)

@@ -63,10 +63,19 @@ def missing_shares(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def nonfinite_cells(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per NaN or infinite cell: the row's keys, ``column_name`` and ``problem``."""
-    faulty = rows.where(" OR ".join(f"abs(`{name}`) >= double('inf')" for name in columns))
-    cells = faulty.unpivot(list(keys), list(columns), "column_name", "value").where(~is_finite("value"))
-    return cells.select(*keys, "column_name", _problem(F.col("value")).alias("problem"))
+    return _faulty_cells(rows, keys, columns, "abs({}) >= double('inf')")
 
 
-def _problem(value: Column) -> Column:
-    return F.when(F.isnan(value), "nan").when(value > 0, "positive_infinity").otherwise("negative_infinity")
+def unusable_cells(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Like ``nonfinite_cells``, with the null cells too: everything that a model cannot learn from."""
+    return _faulty_cells(rows, keys, columns, "coalesce(abs({}) >= double('inf'), true)")
+
+
+def _faulty_cells(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], is_faulty: str) -> DataFrame:
+    """Only the rows that have a faulty cell are taken apart."""
+    faulty = rows.where(" OR ".join(is_faulty.format(f"`{name}`") for name in columns))
+    cells = faulty.unpivot(list(keys), list(columns), "column_name", "value").where(is_faulty.format("value"))
+    value = F.col("value")
+    infinity = F.when(value > 0, "positive_infinity").otherwise("negative_infinity")
+    problem = F.when(value.isNull(), "null").when(F.isnan(value), "nan").otherwise(infinity)
+    return cells.select(*keys, "column_name", problem.alias("problem"))

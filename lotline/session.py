@@ -2,9 +2,11 @@
 
 import logging
 import tempfile
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -13,6 +15,8 @@ log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+CONCURRENT_JOBS = 6
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -60,6 +64,20 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
 
 
+def concurrently[Item, Result](
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = CONCURRENT_JOBS
+) -> list[Result]:
+    """Do independent pieces of work side by side, so that the jobs of one fill the cores that another leaves idle."""
+    items = list(items)
+    if min(at_once, len(items)) <= 1:
+        return [work(item) for item in items]
+    shared_folder(spark)
+    with ThreadPoolExecutor(at_once) as threads:
+        # Each thread needs its own copy of the caller's job group and tags, so each item is wrapped anew.
+        started = [threads.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [future.result() for future in started]
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few computed rows, such as coefficients or scores."""
     struct = StructType.fromDDL(schema)

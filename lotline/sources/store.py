@@ -11,6 +11,7 @@ import logging
 import time
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from typing import Any
 
@@ -84,6 +85,8 @@ def data_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> int | None:
     """A number that changes when a file under the paths is added, removed or rewritten."""
+    if not paths:
+        return None
     return data_files(spark, paths).agg(F.bit_xor(F.xxhash64("modificationTime", "path", "length"))).first()[0]
 
 
@@ -101,24 +104,28 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write something small, such as a fitted model, to a new file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read back what ``write_bytes`` wrote."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Write a small value, such as fitted parameters, to a new file."""
-    file_system, location = _locate(spark, path)
-    stream = file_system.create(location, False)
-    try:
-        stream.write(json.dumps(value).encode())
-    finally:
-        stream.close()
+    write_bytes(spark, path, json.dumps(value).encode())
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read back what ``write_json`` wrote."""
-    file_system, location = _locate(spark, path)
-    stream = file_system.open(location)
-    try:
-        return json.loads(stream.readAllBytes())
-    finally:
-        stream.close()
+    return json.loads(read_bytes(spark, path))
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
