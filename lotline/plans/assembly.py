@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotline.operators.outliers import Fences
 from lotline.schema import LABEL, SCORING_ATTRIBUTES, SCORING_MONTHS, YEARS
-from lotline.session import report_shape, small_table
+from lotline.session import report_shape, small_table, spread
 from lotline.sources.score_files import read_template_csv
 from lotline.sources.tables import Tables, union_all
 
@@ -15,7 +15,7 @@ from lotline.sources.tables import Tables, union_all
 def listed_parcels(tables: Tables, attributes: Sequence[str], template_csv: str | None = None) -> DataFrame:
     """One row per parcel to score and year, with that year's attributes."""
     template = read_template_csv(tables.spark, template_csv) if template_csv else tables.template()
-    yearly = template.withColumn("year", F.explode(F.lit(list(tables.years))))
+    yearly = spread(template).withColumn("year", F.explode(F.lit(list(tables.years))))
     return tables.with_attributes(yearly, attributes, year_column="year")
 
 
