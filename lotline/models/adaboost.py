@@ -64,7 +64,7 @@ class AdaBoost(Regressor):
 
     def fit_without(self, examples: Examples, folds: Sequence[int]) -> list[TreeMedian]:
         """One model per fold, fitted on the other folds."""
-        rules = TreeRules(self.max_depth, weighted=True)
+        rules = TreeRules(self.max_depth, weighted=True, stride=1)
         rounds: dict[int, list[_Round]] = {fold: [] for fold in folds}
         running, scales = list(folds), dict.fromkeys(folds, 1.0)
         bins, blocks = binned(examples)

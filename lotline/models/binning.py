@@ -28,8 +28,15 @@ class Bins:
         return cls([_edges(values) for values in points])
 
     def of(self, features: np.ndarray) -> np.ndarray:
-        """The bin of every cell of a matrix with one line per feature."""
-        return np.stack([(line > edges[:, None]).sum(axis=0, dtype=np.uint8) for line, edges in zip(features, self.edges)])
+        """The bins of a matrix with one line per feature, as a matrix with one line per row.
+
+        A feature with few edges has its bins spread over the whole range, so a tree that skips bins still sees all.
+        """
+        lines = [
+            (line > edges[:, None]).sum(axis=0, dtype=np.uint8) * ((BINS - 1) // len(edges))
+            for line, edges in zip(features, self.edges, strict=True)
+        ]
+        return np.ascontiguousarray(np.transpose(lines))
 
 
 def binned(examples: Examples) -> tuple[Bins, Blocks]:

@@ -8,7 +8,6 @@ hundreds of such passes, so its blocks are cached in an RDD, where a pass costs
 import gc
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import batched
 from typing import Any, Self
 
 import numpy as np
@@ -19,11 +18,8 @@ from pyspark.sql import functions as F
 
 from lotline.shipping import ship_package
 
-# Arrow batches per block: 40,000 rows at Spark's default batch size, so that a few columns fit a core's cache.
-BATCHES_PER_BLOCK = 4
-
 # Below the first size a partition is not worth a task in every pass; above the second, a pass waits too long for it.
-PARTITION_SIZES = (20_000, 1_000_000)
+PARTITION_SIZES = (4_000, 1_000_000)
 
 # How many partial results are added in one place.
 FAN_IN = 16
@@ -66,13 +62,13 @@ class Blocks:
 
     @classmethod
     def of(cls, rows: DataFrame) -> Self:
-        """Numeric rows as float matrices with one line per column. Null, NaN and infinite cells become 0."""
+        """Each Arrow batch of the rows as a matrix with one line per column. Null, NaN and infinities become 0."""
         width, spark = len(rows.columns), rows.sparkSession
         ship_package(spark)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for some in batched(batches, BATCHES_PER_BLOCK):
-                yield pa.record_batch({"block": [_matrix(pa.Table.from_batches(some).columns).tobytes()]})
+            for batch in batches:
+                yield pa.record_batch({"block": [_matrix(batch.columns).tobytes()]})
 
         def unpack(packed: Iterator[Row]) -> Iterator[np.ndarray]:
             matrices = (np.frombuffer(row.block).reshape(width, -1) for row in packed)
@@ -84,7 +80,8 @@ class Blocks:
         return cls(spark, (rdd if rdd.getNumPartitions() else spark.sparkContext.range(0, numSlices=1)).mapPartitions(unpack))
 
     def __enter__(self) -> Self:
-        self._rdd.persist(StorageLevel.MEMORY_AND_DISK)
+        # The checkpoint spares every later task the query plan behind the blocks, and a lost executor its rerun.
+        self._rdd.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
         return self
 
     def __exit__(self, *_: object) -> None:
@@ -118,7 +115,7 @@ class Blocks:
             previous.unpersist()
 
 
-def _matrix(columns: Iterable[pa.Array | pa.ChunkedArray]) -> np.ndarray:
+def _matrix(columns: Iterable[pa.Array]) -> np.ndarray:
     matrix = np.stack([column.to_numpy(zero_copy_only=False) for column in columns], dtype=float)
     matrix[~np.isfinite(matrix)] = 0.0
     return matrix

@@ -15,7 +15,7 @@ import numpy as np
 
 from lotline.models.base import Block, Examples, Regressor, ratio
 from lotline.models.binning import binned
-from lotline.models.trees import Seed, Tree, TreeRules, TreeSum, grow
+from lotline.models.trees import STRIDE, Seed, Tree, TreeRules, TreeSum, grow
 
 LOSSES = ("squared", "absolute")
 
@@ -47,7 +47,8 @@ class BoostedTrees(Regressor):
     l1: float = 0.0
     l2: float = 1.0
     patience: int | None = None
-    wave_step: float = 0.5
+    wave_step: float = 1.0
+    stride: int = STRIDE
     seed: int = 1
 
     def __post_init__(self) -> None:
@@ -61,7 +62,8 @@ class BoostedTrees(Regressor):
             self.min_leaf_rows,
             weighted=examples.weight is not None,
             row_share=self.row_share,
-            features_per_tree=self.feature_share,
+            feature_share=self.feature_share,
+            stride=self.stride,
             l1=self.l1,
             l2=self.l2,
         )
@@ -118,11 +120,10 @@ class BoostedTrees(Regressor):
         weights = {fold: block.weights_without(fold) for fold in residuals}
         found = []
         for (fold, salt), tree in wave:
-            rows, _ = rules.draw(block, weights[fold], salt)
-            leaf = tree.leaves(block.features, rows)
-            found.append(self._best_constants(leaf, residuals[fold][rows], weights[fold][rows], len(tree.value)))
+            rows, leaf = rules.drawn_rows(block, weights[fold], salt), tree.leaves(block.features)
+            found.append(self._best_constants(leaf[rows], residuals[fold][rows], weights[fold][rows], len(tree.value)))
             estimate = rules.leaf_value(*found[-1] * ratio(totals[fold], weights[fold].sum()))
-            residuals[fold] -= self.learning_rate * replace(tree, value=estimate).predict(block.features)
+            residuals[fold] -= self.learning_rate * estimate.take(leaf)
         return found
 
     def _advanced(self, wave: Wave, block: Block) -> Block:

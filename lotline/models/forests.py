@@ -28,7 +28,9 @@ class RandomForest(Regressor):
 
     def fit_without(self, examples: Examples, folds: Sequence[int]) -> list[TreeSum]:
         """One forest per fold, fitted on the other folds."""
-        rules = TreeRules(self.max_depth, self.min_leaf_rows, bootstrap=True, features_per_split=self.feature_share)
+        rules = TreeRules(
+            self.max_depth, self.min_leaf_rows, bootstrap=True, feature_share=self.feature_share, redraw_each_level=True
+        )
         return _forests(examples, folds, rules, self.tree_count, self.seed)
 
 

@@ -7,7 +7,7 @@ only: no row leaves its executor, and a node that holds most of the rows is no b
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from itertools import batched
 from typing import NamedTuple
@@ -19,14 +19,20 @@ from lotline.models.binning import BINS, Bins
 from lotline.models.blocks import Blocks
 from lotline.session import concurrently
 
-# The most histogram cells that one task reports in one pass, unless a single tree needs more.
+# The most histogram cells that a task reports in one pass, unless a single tree needs more.
 CELLS_PER_PASS = 2**22
 
+# Fewer trees than this are not worth passes of their own just to keep a core busy.
+SMALLEST_GROVE = 16
+
+STRIDE = 4
+
 # Sums travel in single precision; differences below this share of them are rounding noise.
 NOISE = 1e-6
 
-# In a bootstrap resample a row appears 0, 1, 2, ... times with Poisson(1) odds: here as 65,536 equally likely draws.
-_POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(8)]) * 2**16
+# Each row draws one of these lots per tree. A bootstrap takes it once for each step of Poisson(1) that the lot passes.
+_LOTS = 2**16
+_POISSON_STEPS = (np.cumsum([math.exp(-1) / math.factorial(times) for times in range(8)]) * _LOTS).astype(np.uint32)
 
 # A block's targets and row weights in the fit that leaves the given fold out.
 Aim = Callable[[Block, int], tuple[np.ndarray, np.ndarray]]
@@ -34,26 +40,42 @@ Aim = Callable[[Block, int], tuple[np.ndarray, np.ndarray]]
 
 @dataclass(frozen=True)
 class TreeRules:
-    """How trees are grown. ``weighted`` says that a leaf's weight does not tell how many rows it holds."""
+    """How trees are grown.
+
+    A tree tries ``feature_share`` of the features, and of their bin edges every ``stride``-th from a random start,
+    so that its histograms stay small while the ensemble as a whole uses every edge. Both are drawn once per tree,
+    or anew for each level, which gives every split on a row's path a fresh draw.
+    """
 
     max_depth: int
     min_leaf_rows: int = 1
     weighted: bool = False
     row_share: float = 1.0
     bootstrap: bool = False
-    features_per_tree: float = 1.0
-    features_per_split: float = 1.0
+    feature_share: float = 1.0
+    redraw_each_level: bool = False
+    stride: int = STRIDE
     random_cuts: bool = False
     l1: float = 0.0
     l2: float = 0.0
 
-    def draw(self, block: Block, weights: np.ndarray, salt: int) -> tuple[np.ndarray, np.ndarray | float]:
-        """The rows that a tree learns from, and how often each counts. A retried task draws the same ones."""
-        lots = (block.lot * np.uint32(salt)) >> 16
-        if not self.bootstrap:
-            return np.flatnonzero((lots < round(self.row_share * 2**16)) & (weights > 0)), 1.0
-        rows = np.flatnonzero((lots > _POISSON_STEPS[0]) & (weights > 0))
-        return rows, (lots[rows] > _POISSON_STEPS[:, None]).sum(axis=0, dtype=float)
+    @property
+    def cells(self) -> int:
+        """The parts that a tree's cuts divide a feature into."""
+        return (BINS + self.stride - 2) // self.stride + 1
+
+    def feature_count(self, width: int) -> int:
+        """How many features a split is chosen among."""
+        return max(1, int(self.feature_share * width))
+
+    def drawn_rows(self, block: Block, weights: np.ndarray, salt: int) -> np.ndarray:
+        """The rows that a tree learns from. They follow from the rows' keys, so a retried task draws the same."""
+        left_out = _POISSON_STEPS[0] if self.bootstrap else round((1 - self.row_share) * _LOTS)
+        return np.flatnonzero((_lots(block.lot, salt) >= left_out) & (weights > 0))
+
+    def copies(self, block: Block, rows: np.ndarray, salt: int) -> np.ndarray | int:
+        """How often each of the drawn rows counts."""
+        return (_lots(block.lot[rows], salt) >= _POISSON_STEPS[:, None]).sum(axis=0) if self.bootstrap else 1
 
     def shrunk(self, total: np.ndarray) -> np.ndarray:
         """A leaf's sum of targets after the absolute penalty."""
@@ -64,6 +86,10 @@ class TreeRules:
         return ratio(self.shrunk(total), weight + self.l2)
 
 
+def _lots(key_hashes: np.ndarray, salt: int) -> np.ndarray:
+    return (key_hashes * np.uint32(salt)) // _LOTS
+
+
 class Seed(NamedTuple):
     """A tree to grow: the fold that its fit leaves out, and an odd number that decides its random choices."""
 
@@ -91,29 +117,41 @@ class Tree:
     depth: int
 
     @classmethod
-    def root(cls) -> "Tree":
-        """A single leaf."""
-        return cls(np.zeros(1, int), np.full(1, BINS, np.uint8), np.zeros(1, int), np.zeros(1), np.zeros(1), 0)
-
-    def branched(self, nodes: np.ndarray, feature: np.ndarray, cut: np.ndarray, gain: np.ndarray, values: np.ndarray) -> "Tree":
-        """This tree with some leaves split. ``values`` are those of the new leaves, left and right in turn."""
-        children, blank = len(self.left) + np.arange(len(values)), np.zeros(len(values), np.uint8)
-        old, new = (self.feature, self.cut, self.left, self.value, self.gain), (blank, blank + BINS, children, values, blank)
-        tree = Tree(*map(np.concatenate, zip(old, new)), self.depth + 1)
-        tree.feature[nodes], tree.cut[nodes], tree.left[nodes], tree.gain[nodes] = feature, cut, children[::2], gain
+    def roots(cls, count: int) -> "Tree":
+        """Leaves without a parent."""
+        return cls(*_leaf_arrays(0, np.zeros(count)), depth=0)
+
+    def branched(
+        self, leaves: np.ndarray, feature: np.ndarray, cut: np.ndarray, gain: np.ndarray, values: np.ndarray
+    ) -> "Tree":
+        """This tree with some leaves split. ``values`` has a line with those of the two new leaves for each."""
+        old, new = (self.feature, self.cut, self.left, self.value, self.gain), _leaf_arrays(len(self.left), values.ravel())
+        tree = Tree(*map(np.concatenate, zip(old, new, strict=True)), self.depth + 1)
+        tree.feature[leaves], tree.cut[leaves], tree.gain[leaves] = feature, cut, gain
+        tree.left[leaves] = len(self.left) + 2 * np.arange(len(leaves))
         return tree
 
-    def leaves(self, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """The leaf of each of the given rows of a matrix with one line per feature."""
-        cells, line_start = bins.ravel(), self.feature * bins.shape[1]
-        node = np.zeros(len(rows), int)
+    def part(self, nodes: np.ndarray) -> "Tree":
+        """The tree that some of the nodes, in ascending order, form on their own."""
+        left = np.searchsorted(nodes, self.left[nodes])
+        return Tree(self.feature[nodes], self.cut[nodes], left, self.value[nodes], self.gain[nodes], self.depth)
+
+    def leaves(self, bins: np.ndarray, rows: np.ndarray | None = None, root: int = 0) -> np.ndarray:
+        """The leaf of each row, or of some rows, of a matrix with one line per row."""
+        cells, line_start = bins.ravel(), (np.arange(len(bins)) if rows is None else rows) * bins.shape[1]
+        node = np.full(len(line_start), root)
         for _ in range(self.depth):
-            node = self.left.take(node) + (cells.take(line_start.take(node) + rows) > self.cut.take(node))
+            node = self.left.take(node) + (cells.take(line_start + self.feature.take(node)) > self.cut.take(node))
         return node
 
     def predict(self, bins: np.ndarray) -> np.ndarray:
         """The value of every row's leaf."""
-        return self.value.take(self.leaves(bins, np.arange(bins.shape[1])))
+        return self.value.take(self.leaves(bins))
+
+
+def _leaf_arrays(first: int, values: np.ndarray) -> tuple[np.ndarray, ...]:
+    count = len(values)
+    return np.zeros(count, int), np.full(count, BINS, np.uint8), first + np.arange(count), values, np.zeros(count)
 
 
 @dataclass(frozen=True)
@@ -143,119 +181,138 @@ class TreeSum(Model):
 def grow(blocks: Blocks, width: int, rules: TreeRules, aim: Aim, seeds: Sequence[Seed]) -> list[Tree]:
     """Grow one tree per seed on binned blocks of ``width`` features, with the mean target in each leaf.
 
-    Trees grow in groups, one pass per group and level. If the blocks are too few to keep all cores busy, several
-    groups grow at the same time.
+    Trees grow in groves, one pass per grove and level. If the blocks are too few to keep all cores busy, several
+    groves grow at the same time.
     """
+    widest_level = 2 ** (rules.max_depth - 1) * rules.feature_count(width) * rules.cells
     at_once = max(1, blocks.spark.sparkContext.defaultParallelism // blocks.partitions)
-    widest_level = 2 ** (rules.max_depth - 1) * width * rules.features_per_tree * rules.features_per_split * BINS
-    group_size = max(1, min(math.ceil(len(seeds) / at_once), int(CELLS_PER_PASS / widest_level)))
+    groves = max(math.ceil(len(seeds) * widest_level / CELLS_PER_PASS), min(at_once, len(seeds) // SMALLEST_GROVE))
 
-    def grow_group(group: Sequence[Seed]) -> list[Tree]:
-        saplings = [_Sapling(seed, rules, width) for seed in group]
-        while growing := [sapling for sapling in saplings if sapling.can_grow()]:
-            levels = [sapling.level for sapling in growing]
-            for sapling, sums in zip(growing, blocks.total(partial(_histograms, levels, rules, aim)), strict=True):
-                sapling.split(sums)
-        return [sapling.level.tree for sapling in saplings]
+    def grow_together(some: Sequence[Seed]) -> list[Tree]:
+        grove = _Grove(some, rules, width)
+        for _ in range(rules.max_depth):
+            if len(grove.measured):
+                level = grove.next_level()
+                grove.split(level, blocks.total(partial(_histograms, level, rules, aim)))
+        return grove.trees()
 
-    groups = concurrently(blocks.spark, grow_group, batched(seeds, group_size), at_once)
-    return [tree for group in groups for tree in group]
+    grown = concurrently(blocks.spark, grow_together, batched(seeds, math.ceil(len(seeds) / groves)), at_once)
+    return [tree for trees in grown for tree in trees]
 
 
 class _Level(NamedTuple):
-    """What a pass measures of a tree: some leaves, and the features to try, in one line for all or one for each."""
+    """What one pass measures: per tree, some leaves, the features to try and the shift of its cuts."""
 
-    seed: Seed
-    tree: Tree
-    nodes: np.ndarray
+    grove: Tree
+    seeds: Sequence[Seed]
+    leaves: Sequence[np.ndarray]
     features: np.ndarray
-
-
-def _histograms(levels: Sequence[_Level], rules: TreeRules, aim: Aim, block: Block) -> list[np.ndarray]:
-    aims = {fold: aim(block, fold) for fold in {level.seed.fold for level in levels}}
-    return [_histogram(level, rules, block, *aims[level.seed.fold]) for level in levels]
-
-
-def _histogram(level: _Level, rules: TreeRules, block: Block, targets: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Sums of weighted target, weight and, where needed, row count, each by node, feature and bin."""
-    rows, copies = rules.draw(block, weights, level.seed.salt)
-    slot_of = np.full(len(level.tree.left), -1)
-    slot_of[level.nodes] = np.arange(len(level.nodes))
-    slots = slot_of.take(level.tree.leaves(block.features, rows))
-    measured = np.flatnonzero(slots >= 0)
-    rows, slots, copies = rows[measured], slots[measured], np.broadcast_to(copies, len(rows))[measured]
-
-    weight = weights[rows] * copies
-    amounts = [weight * targets[rows], weight, *([copies] if rules.weighted and rules.min_leaf_rows > 1 else [])]
-    sums = np.empty((len(amounts), level.features.shape[1], len(level.nodes) * BINS), np.float32)
-    first_cell, cells = slots * BINS, block.features.ravel()
-    for choice, starts in enumerate(level.features.T * len(targets)):
-        bins = cells[starts[0] :].take(rows) if len(starts) == 1 else cells.take(starts.take(slots) + rows)
-        cell = first_cell + bins
-        for index, amount in enumerate(amounts):
-            sums[index, choice] = np.bincount(cell, amount, sums.shape[2])
-    return sums.reshape(len(amounts), -1, len(level.nodes), BINS)
-
-
-class _Sapling:
-    """A growing tree."""
-
-    def __init__(self, seed: Seed, rules: TreeRules, width: int) -> None:
-        self.rules = rules
-        self.random = np.random.default_rng(seed.salt)
-        self.features = self._some(np.arange(width), rules.features_per_tree, 1)[0]
-        self.level = _Level(seed, Tree.root(), np.zeros(1, int), self._some(self.features, rules.features_per_split, 1))
-        self.parents = None
-        self.least = 0.0
-
-    def can_grow(self) -> bool:
-        return len(self.level.nodes) > 0 and self.level.tree.depth < self.rules.max_depth
-
-    def split(self, sums: np.ndarray) -> None:
+    shifts: np.ndarray
+
+
+def _histograms(level: _Level, rules: TreeRules, aim: Aim, block: Block) -> np.ndarray:
+    """Sums of weighted target, weight if rows have any, and row count; each by cell, leaf and feature."""
+    aims = {fold: aim(block, fold) for fold in {seed.fold for seed in level.seeds}}
+    slot_of, found = np.full(len(level.grove.left), -1), []
+    for root, ((fold, salt), leaves, features, shift) in enumerate(zip(*level[1:], strict=True)):
+        if not len(leaves):
+            continue
+        targets, weights = aims[fold]
+        slot_of[leaves] = np.arange(len(leaves))
+        rows = rules.drawn_rows(block, weights, salt)
+        slots = slot_of.take(level.grove.leaves(block.features, rows, root))
+        rows, slots = rows[slots >= 0], slots[slots >= 0]
+
+        size, copies = len(leaves) * rules.cells, rules.copies(block, rows, salt)
+        cells = (block.features.take(rows, axis=0).T[features] + shift) // rules.stride
+        cells = cells + (slots * rules.cells).astype(np.min_scalar_type(size))
+        weight = weights.take(rows) * copies
+        sums = list(_sums_and_counts(cells, weight * targets.take(rows), copies, size))
+        if rules.weighted:
+            sums.insert(1, _sums(cells, weight, size))
+        found.append(np.array(sums, np.float32).reshape(len(sums), len(features), len(leaves), rules.cells))
+    return np.ascontiguousarray(np.concatenate(found, axis=2).swapaxes(1, 3))
+
+
+def _sums(cells: np.ndarray, amounts: np.ndarray, size: int) -> np.ndarray:
+    return np.array([np.bincount(line, amounts, size) for line in cells], float)
+
+
+def _sums_and_counts(cells: np.ndarray, amounts: np.ndarray, copies: np.ndarray | int, size: int) -> tuple:
+    """Both for the price of one: each row also adds a unit so large that all amounts stay below half of it."""
+    unit = 4 * np.abs(amounts).sum() or 1.0
+    both = _sums(cells, amounts + unit * copies, size)
+    counts = np.rint(both / unit)
+    return both - unit * counts, counts
+
+
+class _Grove:
+    """Trees that grow together. They share one set of node arrays, which starts with their roots."""
+
+    def __init__(self, seeds: Sequence[Seed], rules: TreeRules, width: int) -> None:
+        self.seeds, self.rules, self.width = seeds, rules, width
+        self.randoms = [np.random.default_rng(seed.salt) for seed in seeds]
+        self.nodes = Tree.roots(len(seeds))
+        self.owner = self.measured = np.arange(len(seeds))
+        self.choices = self.parents = self.least = None
+
+    def next_level(self) -> _Level:
+        if self.choices is None or self.rules.redraw_each_level:
+            count = self.rules.feature_count(self.width)
+            features = np.sort([random.permutation(self.width)[:count] for random in self.randoms])
+            self.choices = features, np.array([random.integers(self.rules.stride) for random in self.randoms], np.uint8)
+        return _Level(self.nodes, self.seeds, self._by_tree(self.measured), *self.choices)
+
+    def split(self, level: _Level, below: np.ndarray) -> None:
         """Split every leaf of the newest level that gains from it, and decide what the next pass measures."""
-        rules, (seed, tree, nodes, features) = self.rules, self.level
-        below = np.cumsum(sums.swapaxes(1, 2), axis=-1, out=np.empty(sums.swapaxes(1, 2).shape, sums.dtype))
+        rules, leaves = self.rules, self.measured
+        for cell in range(1, rules.cells):
+            below[:, cell] += below[:, cell - 1]
         if self.parents is not None:
-            below = np.concatenate([below, self.parents - below], axis=1)
-            nodes = np.concatenate([nodes, np.where(nodes % 2, nodes + 1, nodes - 1)])
-        if tree.depth == 0:
-            whole = below[:, :, 0, -1]
-            tree = replace(tree, value=rules.leaf_value(*whole[:2]))
-            self.least = max(rules.min_leaf_rows - 1, NOISE * whole[-1, 0])
-
-        gains = self._gains(below).reshape(len(nodes), -1)
-        best = gains.argmax(axis=1)
-        chosen = np.flatnonzero(gains[np.arange(len(nodes)), best] > 0)
-        choice, cut = np.divmod(best[chosen], BINS)
-        left = below[:, chosen, choice, cut]
-        children = np.stack([left, below[:, chosen, choice, -1] - left], axis=-1)
-        first_child, sizes = len(tree.left), children[-1]
-        if len(chosen):
-            feature = np.broadcast_to(features, below.shape[1:3])[chosen, choice]
-            values = rules.leaf_value(*children[:2]).ravel()
-            tree = tree.branched(nodes[chosen], feature, cut, gains[chosen, best[chosen]], values)
-
-        if rules.features_per_split < 1:
-            nodes = first_child + np.flatnonzero(sizes.ravel() > 2 * self.least)
-            features = self._some(self.features, rules.features_per_split, len(nodes))
+            below = np.stack([below, self.parents - below], axis=3).reshape(*below.shape[:2], 2 * len(leaves), -1)
+            leaves = np.column_stack([leaves, leaves + np.where((leaves - len(self.seeds)) % 2, -1, 1)]).ravel()
+        if self.least is None:
+            self.nodes.value[:] = rules.leaf_value(*below[:2, -1, :, 0])
+            self.least = np.maximum(rules.min_leaf_rows, NOISE * below[-1, -1, :, 0])
+
+        gains = self._gains(leaves, below)
+        choice = gains.max(axis=0).argmax(axis=1)
+        gains = gains[:, np.arange(len(leaves)), choice]
+        chosen = np.flatnonzero(gains.max(axis=0) > 0)
+        choice, cell, owner = choice[chosen], gains[:, chosen].argmax(axis=0), self.owner[leaves[chosen]]
+        left = below[:, cell, chosen, choice]
+        children = np.stack([left, below[:, -1, chosen, choice] - left], axis=-1)
+
+        first_child, cut = len(self.owner), (cell + 1) * rules.stride - 1 - level.shifts[owner]
+        self.owner = np.concatenate([self.owner, owner.repeat(2)])
+        self.nodes = self.nodes.branched(
+            leaves[chosen], level.features[owner, choice], cut, gains[cell, chosen], rules.leaf_value(*children[:2])
+        )
+        divisible = children[-1] >= 2 * self.least[owner, None]
+        if rules.redraw_each_level:
+            self.measured = first_child + np.flatnonzero(divisible)
         else:
             # Only the smaller child is measured: its sibling's sums are what is left of their parent's.
-            pairs = np.flatnonzero(sizes.max(axis=1) > 2 * self.least)
-            nodes, self.parents = first_child + 2 * pairs + sizes[pairs].argmin(axis=1), below[:, chosen[pairs]]
-        self.level = _Level(seed, tree, nodes, features)
+            pairs = np.flatnonzero(divisible.any(axis=1))
+            self.measured = first_child + 2 * pairs + children[-1, pairs].argmin(axis=1)
+            self.parents = below.take(chosen[pairs], axis=2)
+
+    def trees(self) -> list[Tree]:
+        return [self.nodes.part(nodes) for nodes in self._by_tree(np.argsort(self.owner, kind="stable"))]
 
-    def _gains(self, below: np.ndarray) -> np.ndarray:
-        """How much the squared error falls, by node, feature and cut; 0 for a cut that is not allowed."""
-        whole = below[..., -1:]
+    def _gains(self, leaves: np.ndarray, cumulated: np.ndarray) -> np.ndarray:
+        """How much the squared error falls, by cut, leaf and feature; 0 for a cut that is not allowed."""
+        below, whole = cumulated[:, :-1], cumulated[:, -1:]
         above = whole - below
-        allowed = np.minimum(below[-1], above[-1]) > self.least
+        allowed = np.minimum(below[-1], above[-1]) >= self.least[self.owner[leaves], None]
         if self.rules.random_cuts:
-            drawn = (self.random.random(allowed.shape, np.float32) * allowed).argmax(axis=-1, keepdims=True)
-            allowed &= np.arange(BINS) == drawn
+            shapes = [(len(own), below.shape[-1]) for own in self._by_tree(leaves)]
+            luck = np.concatenate([random.random(shape) for random, shape in zip(self.randoms, shapes, strict=True)])
+            allowed &= allowed.cumsum(axis=0) == np.ceil(luck * allowed.sum(axis=0))
         with np.errstate(all="ignore"):
             left, right, both = (self.rules.shrunk(s[0]) ** 2 / (s[1] + self.rules.l2) for s in (below, above, whole))
-            return np.where(allowed, left + right - both * (1 + NOISE), 0)
+            gains = left + right - both * (1 + NOISE)
+        return np.where(allowed & np.isfinite(gains), gains, 0)
 
-    def _some(self, features: np.ndarray, share: float, lines: int) -> np.ndarray:
-        shuffled = self.random.permuted(np.tile(features, (lines, 1)), axis=1)
-        return np.sort(shuffled[:, : max(1, int(share * len(features)))])
+    def _by_tree(self, nodes: np.ndarray) -> list[np.ndarray]:
+        return np.split(nodes, np.searchsorted(self.owner[nodes], np.arange(1, len(self.seeds))))
