@@ -10,6 +10,10 @@ from lotline.models.forests import ExtraTrees, RandomForest
 from lotline.models.linear import ElasticNet, GradientDescent, LeastSquares, Ridge
 from lotline.models.neural import NeuralNet
 from lotline.models.support_vectors import SupportVectors
+from lotline.models.validation import Grid, check_grid
+
+# Deep trees that each see at most half of a hundred features differ enough from each other for larger waves.
+WIDE_WAVES = 1.0
 
 REGRESSORS: dict[str, Regressor] = {
     "boosted_squared": BoostedTrees(
@@ -23,9 +27,17 @@ REGRESSORS: dict[str, Regressor] = {
         l1=1.0,
         l2=0.0,
         patience=150,
+        wave_step=WIDE_WAVES,
     ),
     "boosted_absolute": BoostedTrees(
-        loss="absolute", tree_count=675, max_depth=6, learning_rate=0.02, row_share=0.5, feature_share=0.3, l2=115.0
+        loss="absolute",
+        tree_count=675,
+        max_depth=6,
+        learning_rate=0.02,
+        row_share=0.5,
+        feature_share=0.3,
+        l2=115.0,
+        wave_step=WIDE_WAVES,
     ),
     "forest": RandomForest(tree_count=250, feature_share=0.25, min_leaf_rows=24),
     "extra_trees": ExtraTrees(),
@@ -42,6 +54,12 @@ REGRESSORS: dict[str, Regressor] = {
     "stack_boosted": BoostedTrees(seed=2),
 }
 
+GRIDS: dict[str, Grid] = {
+    "boosted_squared": {"max_depth": (4, 6), "learning_rate": (0.02, 0.1)},
+    "elastic_net": {"alpha": (0.001, 0.01, 0.1, 1.0), "l1_ratio": (0.5, 1.0)},
+    "stack_boosted": {"max_depth": (2, 3), "tree_count": (50, 100)},
+}
+
 BASE_MODELS = ("boosted_squared", "forest", "boosted_absolute", "ridge", "adaboost", "lasso")
 TREE_MODELS = ("boosted_squared", "forest", "boosted_absolute", "adaboost")
 SECOND_LEVEL_MODELS = ("stack_linear", "stack_boosted")
@@ -60,6 +78,13 @@ def regressors(*names: str) -> dict[str, Regressor]:
     return {name: regressor(name) for name in names}
 
 
+def grid_of(name: str, chosen: Grid | None = None) -> Grid:
+    """The chosen grid, or else the named model's own. A model that has neither is refused."""
+    grid = GRIDS.get(name) if chosen is None else chosen
+    check_grid(regressor(name), grid)
+    return grid
+
+
 def scoring_regressor() -> Regressor:
     """The model whose predictions are delivered."""
     return regressor("boosted_absolute", seed=20)

@@ -223,12 +223,12 @@ def _histograms(level: _Level, rules: TreeRules, aim: Aim, block: Block) -> np.n
         slots = slot_of.take(level.grove.leaves(block.features, rows, root))
         rows, slots = rows[slots >= 0], slots[slots >= 0]
 
-        size, copies = len(leaves) * rules.cells, rules.copies(block, rows, salt)
+        size = len(leaves) * rules.cells
         cells = (block.features.take(rows, axis=0).T[features] + shift) // rules.stride
         cells = cells + (slots * rules.cells).astype(np.min_scalar_type(size))
-        weight = weights.take(rows) * copies
-        sums = list(_sums_and_counts(cells, weight * targets.take(rows), copies, size))
-        if rules.weighted:
+        weight = weights.take(rows) * rules.copies(block, rows, salt)
+        sums = list(_sums_and_counts(cells, weight * targets.take(rows), size))
+        if rules.weighted or rules.bootstrap:
             sums.insert(1, _sums(cells, weight, size))
         found.append(np.array(sums, np.float32).reshape(len(sums), len(features), len(leaves), rules.cells))
     return np.ascontiguousarray(np.concatenate(found, axis=2).swapaxes(1, 3))
@@ -238,10 +238,10 @@ def _sums(cells: np.ndarray, amounts: np.ndarray, size: int) -> np.ndarray:
     return np.array([np.bincount(line, amounts, size) for line in cells], float)
 
 
-def _sums_and_counts(cells: np.ndarray, amounts: np.ndarray, copies: np.ndarray | int, size: int) -> tuple:
+def _sums_and_counts(cells: np.ndarray, amounts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Both for the price of one: each row also adds a unit so large that all amounts stay below half of it."""
     unit = 4 * np.abs(amounts).sum() or 1.0
-    both = _sums(cells, amounts + unit * copies, size)
+    both = _sums(cells, amounts + unit, size)
     counts = np.rint(both / unit)
     return both - unit * counts, counts
 

@@ -113,18 +113,19 @@ def out_of_fold(examples: Examples, models: Mapping[str, OutOfFold]) -> Examples
     return replace(examples, rows=rows, features=list(models), weight=None)
 
 
-def grid_points(regressor: Regressor, grid: Grid | None) -> list[dict]:
-    """Every combination of the grid's values. A missing grid, or one for other parameters, is refused."""
+def check_grid(regressor: Regressor, grid: Grid | None) -> None:
+    """Refuse a missing or empty grid, and one of parameters that the regressor does not have."""
     if not grid or not all(grid.values()):
         raise ValueError(f"there is no grid to search for {type(regressor).__name__}")
     if unknown := grid.keys() - {field.name for field in fields(regressor)}:
         raise ValueError(f"{type(regressor).__name__} has no grid parameters {sorted(unknown)}")
-    return [dict(zip(grid, values, strict=True)) for values in product(*map(sorted, grid.values()))]
 
 
-def grid_search(examples: Examples, regressor: Regressor, grid: Grid | None, folds: int = FOLDS) -> GridSearch:
+def grid_search(examples: Examples, regressor: Regressor, grid: Grid, folds: int = FOLDS) -> GridSearch:
     """Cross-validate every grid point. ``position`` ranks them by mean error, ties by their smaller values."""
-    points = {f"point_{number}": point for number, point in enumerate(grid_points(regressor, grid))}
+    check_grid(regressor, grid)
+    combinations = enumerate(product(*map(sorted, grid.values())))
+    points = {f"point_{number}": dict(zip(grid, values, strict=True)) for number, values in combinations}
     candidates = {name: replace(regressor, **point) for name, point in points.items()} | {"baseline": TrainMedian()}
     errors = FoldErrors.of(cross_validate(examples, candidates, range(folds)), list(candidates), folds)
     ranked = sorted(points, key=lambda name: errors.mean_and_spread(name)[0] or 0.0)

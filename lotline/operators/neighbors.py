@@ -86,6 +86,12 @@ def nearest_others(
     )
 
 
+def in_deviations(rows: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
+    """Each column divided by its population deviation over the rows, so that all count alike. A constant becomes 0."""
+    spreads = rows.agg(*[F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in columns]).first()
+    return {name: F.col(name) / spread if spread else F.lit(0.0) for name, spread in zip(columns, spreads, strict=True)}
+
+
 def mean_of_neighbors() -> Column:
     """The mean value of a row's ``neighbors``; null without any."""
     total = F.aggregate("neighbors", F.lit(0.0), lambda so_far, neighbor: so_far + neighbor["value"])

@@ -90,7 +90,7 @@ def _band() -> Column:
 
 
 def _part(low: Column | float, high: Column | float) -> Column:
-    return F.floor((F.col("_value") - low) / (high - low) * CELL_PARTS).cast("double")
+    return F.floor(F.try_divide(F.col("_value") - low, F.lit(high - low)) * CELL_PARTS).cast("double")
 
 
 def _extent() -> list[Column]:

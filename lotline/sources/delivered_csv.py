@@ -15,6 +15,9 @@ from lotline.sources.store import StoredResult
 # How the files write a missing value.
 MISSING = ("", "NA", "NaN", "NULL")
 
+# Spark's CSV parser takes this character for the end of a record. It passes as a line feed, which no line contains.
+_RECORD_END = "\uffff"
+
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _DECIMAL = r"[+-]?(?:[0-9]++(?:[.][0-9]*+)?|[.][0-9]++)(?:[eE][+-]?[0-9]++)?"
 _LITERALS = {
@@ -39,11 +42,12 @@ def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     key = schema.names[0]
     record = F.col("_record")
     well_formed = record.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}\z")
+    parsable = F.when(well_formed, F.replace(record, F.lit(_RECORD_END), F.lit("\n")))
     as_text = T.StructType([T.StructField(name, T.StringType()) for name in schema.names])
     split = (
         lines.withColumn("_record", F.regexp_replace("line_text", r"\r\z", ""))
         .where((record != "") & ~record.startswith(f"{key},"))
-        .withColumn("_fields", F.from_csv(F.when(well_formed, record), as_text.simpleString(), {"escape": '"'}))
+        .withColumn("_fields", F.from_csv(parsable, as_text.simpleString(), {"escape": '"'}))
     )
     typed = split.select("file_name", "line_text", "_fields", *[_typed(field) for field in schema])
     readable = " AND ".join(f"(`{field.name}` IS NOT NULL OR {_is_missing(field)})" for field in schema)
@@ -90,7 +94,8 @@ def _typed(field: T.StructField) -> Column:
     """The field's value; null if it is missing, not a literal of its type, or beyond the type's range."""
     text = _text(field)
     if field.dataType == T.StringType():
-        return F.expr(f"CASE WHEN NOT {_is_missing(field)} THEN {text} END AS `{field.name}`")
+        as_written = F.replace(text, F.lit("\n"), F.lit(_RECORD_END))
+        return F.when(~F.expr(_is_missing(field)), as_written).alias(field.name)
     value = f"try_cast({text} AS {field.dataType.simpleString()})"
     accepted = rf"{text} RLIKE r'\A{_LITERALS[field.dataType]}\z'"
     if isinstance(field.dataType, T.FractionalType):

@@ -43,7 +43,7 @@ def stream_monthly_error_stats(spark: SparkSession, data_dir: str, state_dir: st
         )
     )
     table = VersionedTable(spark, f"{folder}/table", months.schema)
-    catch_up(months.writeStream.outputMode("complete").foreachBatch(lambda rows, batch: table.write(batch, lambda: rows)), folder)
+    catch_up(months.writeStream.outputMode("complete").foreachBatch(table.write), folder)
     return table.read()
 
 
@@ -76,10 +76,12 @@ def stream_region_stats_upsert(spark: SparkSession, data_dir: str, state_dir: st
     folder = state_dir or state_folder(later, "region_statistics", ["transactions_2017"], static)
     start = _region_moments(earlier, earlier.sales())
     table = VersionedTable(spark, f"{folder}/table", start.schema)
-    table.write(START, lambda: start)
+    if not table.has(START):
+        table.write(start, START)
 
     def upsert(sales: DataFrame, batch: int) -> None:
-        table.write(batch, lambda: _merged_moments(_region_moments(later, sales).unionByName(table.read(before=batch))))
+        if not table.has(batch):
+            table.write(_merged_moments(_region_moments(later, sales).unionByName(table.read(before=batch))), batch)
 
     catch_up(arriving_sales(later).writeStream.foreachBatch(upsert), folder)
     deviation = or_zero(F.sqrt(F.try_divide("squared_deviations", F.col("row_count") - 1)))

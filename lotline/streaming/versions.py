@@ -1,6 +1,5 @@
 """A small table that a stream keeps current: one finished version per batch, so that replays are harmless."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +27,13 @@ class VersionedTable:
                 return self.spark.read.schema(self.schema).parquet(path)
         return self.spark.createDataFrame([], self.schema)
 
-    def write(self, batch: int, rows: Callable[[], DataFrame]) -> None:
-        """Store the table as it is after a batch. If that batch is already finished, nothing is computed."""
-        self._version(batch).reuse_or_build(lambda path: rows().write.parquet(path))
+    def has(self, batch: int) -> bool:
+        """Whether the version after a batch is finished."""
+        return self._version(batch).finished() is not None
+
+    def write(self, rows: DataFrame, batch: int) -> None:
+        """Store the whole table as it is after a batch. Writing a batch again gives that version anew."""
+        self._version(batch).build(rows.write.parquet)
 
     def _version(self, batch: int) -> StoredResult:
         return StoredResult(self.spark, f"{self.folder}/batch_{batch}")

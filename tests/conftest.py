@@ -39,3 +39,18 @@ def awkward(tmp_path_factory) -> str:
 def empty(tmp_path_factory) -> str:
     """Tables without any row."""
     return write_tables(tmp_path_factory.mktemp("empty"), {name: table[:0] for name, table in awkward_tables().items()})
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes Spark settings until the end of the test."""
+    before = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
