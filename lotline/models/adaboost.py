@@ -10,8 +10,9 @@ import numpy as np
 
 from lotline.models.base import Block, Examples, Regressor, ratio
 from lotline.models.binning import binned
+from lotline.models.ensembles import TreeMedian
 from lotline.models.forests import LabelRange
-from lotline.models.trees import NOISE, Seed, Tree, TreeRules, TreeSum, grow
+from lotline.models.trees import NOISE, Seed, Tree, TreeRules, grow
 
 # Each loss as a power series in a row's error divided by the largest one. The mean loss then follows from sums of
 # powers, which the pass that finds the largest error can take too. 18 terms of 1 - exp(-x) are exact up to x = 1.
@@ -34,20 +35,6 @@ class _Round(NamedTuple):
 Rounds = Mapping[int, Sequence[_Round]]
 
 
-@dataclass(frozen=True)
-class TreeMedian(TreeSum):
-    """A fitted model that takes the weighted median of its trees' values."""
-
-    def predict(self, features: np.ndarray) -> np.ndarray:
-        """One prediction per row."""
-        bins = self.bins.of(features)
-        values = np.stack([tree.predict(bins) for tree in self.trees], axis=1)
-        order = np.argsort(values)
-        passed = self.weights[order].cumsum(axis=1)
-        rows = np.arange(len(values))
-        return self.constant + values[rows, order[rows, (passed >= passed[:, -1:] / 2).argmax(axis=1)]]
-
-
 @dataclass(frozen=True)
 class AdaBoost(Regressor):
     """Adaptive boosting. It ends early only if a round fits perfectly or its weighted loss reaches one half."""
@@ -64,7 +51,7 @@ class AdaBoost(Regressor):
 
     def fit_without(self, examples: Examples, folds: Sequence[int]) -> list[TreeMedian]:
         """One model per fold, fitted on the other folds."""
-        rules = TreeRules(self.max_depth, weighted=True, stride=1)
+        rules = TreeRules(len(examples.features), self.max_depth, weighted=True, every_cut=True)
         rounds: dict[int, list[_Round]] = {fold: [] for fold in folds}
         running, scales = list(folds), dict.fromkeys(folds, 1.0)
         bins, blocks = binned(examples)
@@ -77,7 +64,7 @@ class AdaBoost(Regressor):
                     totals = blocks.update(change, lambda block: [weights.sum() for weights in block.state.values()])
                     applied, scales = number, dict(zip(running, totals, strict=True))
                 aim = partial(self._aim, ranges, {fold: rounds[fold][applied:] for fold in running})
-                grown = grow(blocks, len(bins.edges), rules, aim, [Seed.of(f, self.seed, number) for f in running])
+                grown = grow(blocks, rules, aim, [Seed.of(f, self.seed, number) for f in running])
                 trees = {fold: ranges[fold].limit(tree) for fold, tree in zip(running, grown)}
                 errors = blocks.total(partial(self._error_powers, trees, aim), _merged_powers)
                 running = [f for f, e in zip(trees, errors) if self._goes_on(rounds[f], trees[f], ranges[f], e[0], e[1:])]

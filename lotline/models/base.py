@@ -95,6 +95,11 @@ class Model(ABC):
     def predict(self, features: np.ndarray) -> np.ndarray:
         """One prediction per row of a batch, which comes as a matrix with one line per feature."""
 
+    def predict_each(self, features: np.ndarray, varied: int, values: Sequence[float]) -> np.ndarray:
+        """One line of predictions for each of some values of the feature with the index ``varied``."""
+        is_varied = np.arange(len(features))[:, None] == varied
+        return np.array([self.predict(np.where(is_varied, value, features)) for value in values])
+
     def column(self, features: Sequence[str]) -> Column | None:
         """The prediction as a plain expression, if the model is simple enough to have one."""
         return None
@@ -126,6 +131,22 @@ def with_predictions(rows: DataFrame, features: Sequence[str], models: Mapping[s
     return rows.withColumn("_predictions", predictions).select("*", "_predictions.*").drop("_predictions")
 
 
+def monthly_predictions(
+    rows: DataFrame, keys: Sequence[str], features: Sequence[str], models: Mapping[str, Model], months: Sequence[int]
+) -> DataFrame:
+    """For rows that lack only the feature ``month``: their keys once per month, with each model's prediction."""
+    models, varied = dict(models), list(features).index("month")
+
+    def predict(batch: np.ndarray) -> pa.Array:
+        columns = [model.predict_each(batch, varied, months).T.ravel() for model in models.values()]
+        entries = pa.StructArray.from_arrays([np.tile(np.int32(months), batch.shape[1]), *columns], ["month", *models])
+        return pa.ListArray.from_arrays(np.arange(0, len(entries) + 1, len(months), dtype=np.int32), entries)
+
+    entry = ", ".join(["month int", *(f"`{name}` double" for name in models)])
+    predictions = row_function(predict, features, f"array<struct<{entry}>>")
+    return rows.withColumn("month", F.lit(months[0])).select(*keys, F.inline(predictions))
+
+
 def ratio(total: np.ndarray, weight: np.ndarray) -> np.ndarray:
     """A weighted mean from its sums; 0 where there is no weight."""
     return np.divide(total, weight, out=np.zeros(np.shape(total)), where=weight > 0)

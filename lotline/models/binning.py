@@ -28,15 +28,13 @@ class Bins:
         return cls([_edges(values) for values in points])
 
     def of(self, features: np.ndarray) -> np.ndarray:
-        """The bins of a matrix with one line per feature, as a matrix with one line per row.
-
-        A feature with few edges has its bins spread over the whole range, so a tree that skips bins still sees all.
-        """
-        lines = [
-            (line > edges[:, None]).sum(axis=0, dtype=np.uint8) * ((BINS - 1) // len(edges))
-            for line, edges in zip(features, self.edges, strict=True)
-        ]
-        return np.ascontiguousarray(np.transpose(lines))
+        """The bins of a matrix with one line per feature, as a matrix with one line per row."""
+        return np.ascontiguousarray(np.transpose([self.of_feature(*numbered) for numbered in enumerate(features)]))
+
+    def of_feature(self, index: int, values: np.ndarray) -> np.ndarray:
+        """One feature's bins. Few bins are spread over the whole range, so that a tree that skips cuts sees all."""
+        edges = self.edges[index]
+        return (values > edges[:, None]).sum(axis=0, dtype=np.uint8) * ((BINS - 1) // len(edges))
 
 
 def binned(examples: Examples) -> tuple[Bins, Blocks]:

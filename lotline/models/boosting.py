@@ -15,7 +15,8 @@ import numpy as np
 
 from lotline.models.base import Block, Examples, Regressor, ratio
 from lotline.models.binning import binned
-from lotline.models.trees import STRIDE, Seed, Tree, TreeRules, TreeSum, grow
+from lotline.models.ensembles import TreeSum
+from lotline.models.trees import Seed, Tree, TreeRules, grow
 
 LOSSES = ("squared", "absolute")
 
@@ -34,7 +35,8 @@ class BoostedTrees(Regressor):
     """Gradient boosting.
 
     With ``patience``, a fit watches the rows it leaves out, ends that many rounds after their lowest error and keeps
-    the trees up to that round. ``wave_step`` limits the summed learning rates of a wave; 0 grows one tree at a time.
+    the trees up to that round. ``wave_step`` limits the summed learning rates of a wave. With that at 0 and
+    ``every_cut`` set, this is the textbook method.
     """
 
     loss: str = "squared"
@@ -48,7 +50,7 @@ class BoostedTrees(Regressor):
     l2: float = 1.0
     patience: int | None = None
     wave_step: float = 0.5
-    stride: int = STRIDE
+    every_cut: bool = False
     seed: int = 1
 
     def __post_init__(self) -> None:
@@ -58,12 +60,13 @@ class BoostedTrees(Regressor):
     def fit_without(self, examples: Examples, folds: Sequence[int]) -> list[BoostedModel]:
         """One model per fold, fitted on the other folds."""
         rules = TreeRules(
+            len(examples.features),
             self.max_depth,
             self.min_leaf_rows,
             weighted=examples.weight is not None,
             row_share=self.row_share,
             feature_share=self.feature_share,
-            stride=self.stride,
+            every_cut=self.every_cut,
             l1=self.l1,
             l2=self.l2,
         )
@@ -80,7 +83,7 @@ class BoostedTrees(Regressor):
                 seeds = [Seed.of(fold, self.seed, n) for fold in folds if not runs[fold].stopped for n in numbers]
                 if not seeds:
                     break
-                shapes = list(zip(seeds, grow(blocks, len(bins.edges), rules, self._gradient, seeds)))
+                shapes = list(zip(seeds, grow(blocks, rules, self._gradient, seeds)))
                 sums = blocks.total(partial(self._leaf_sums, shapes, rules, weights))
                 wave = [(seed, replace(tree, value=rules.leaf_value(*s))) for (seed, tree), s in zip(shapes, sums)]
                 errors = blocks.update(partial(self._advanced, wave), lambda block: block.state.errors)

@@ -7,7 +7,8 @@ from lotline.models.base import Regressor
 from lotline.models.baseline import TrainMedian
 from lotline.models.boosting import BoostedTrees
 from lotline.models.forests import ExtraTrees, RandomForest
-from lotline.models.linear import ElasticNet, GradientDescent, LeastSquares, Ridge
+from lotline.models.gradient import GradientDescent
+from lotline.models.linear import ElasticNet, LeastSquares, Ridge
 from lotline.models.neural import NeuralNet
 from lotline.models.support_vectors import SupportVectors
 from lotline.models.validation import Grid, check_grid

@@ -1,44 +1,31 @@
-"""Areas learned from where homes sell: k-means centres and Gaussian mixtures over latitude and longitude.
+"""Areas learned from where homes sell: k-means centres, and Gaussian mixtures that start from them.
 
-Both are fitted on the distinct points, weighted by their rows, so a pile of sales on one point costs as much as one
-sale. Spark ML fits the centres. Its own mixture starts at random and cannot keep a component from collapsing onto
-such a pile, so the mixture is fitted here, by expectation-maximisation from the centres, with a variance floor.
+Both are fitted on the distinct points, weighted by their rows, so a pile of sales on one point costs as much as one.
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.models.blocks import Blocks, partitions_for, row_function
+from lotline.models.blocks import partitions_for
+from lotline.models.mixture import Mixture
 from lotline.schema import COORDINATES
-from lotline.session import materialize, small_table
+from lotline.session import measured, small_table
 
-# Decimals of a degree that tell points apart: about a centimetre. Rounding noise in a filled coordinate then
-# cannot change the order of the points, and with it the seeded start.
-POINT_DECIMALS = 7
+# Points are told apart down to this fraction of a degree: about a centimetre. Rounding noise in a filled coordinate
+# then cannot change the order of the points, and with it the seeded start.
+STEPS_PER_DEGREE = 1e7
 
 # K-means has converged when no centre moves this many degrees.
-CENTRE_TOLERANCE = 5e-4
-MAX_KMEANS_PASSES = 300
+CENTRE_TOLERANCE = 1e-3
+MAX_PASSES = 300
 
-# Added to every variance, in square degrees: no component is narrower than about a hundred metres.
-VARIANCE_FLOOR = 1e-6
-
-# The mixture starts from this many k-means passes, and has converged when the mean log-likelihood gains this little.
+# A mixture needs only rough centres to start from.
 STARTING_PASSES = 5
-LIKELIHOOD_TOLERANCE = 1e-3
-MAX_MIXTURE_PASSES = 100
-
-# Points whose scores under all components are held in memory together.
-POINTS_AT_ONCE = 1024
-
-COMPONENT_COLUMNS = ("weight", "mean_latitude", "mean_longitude", "var_latitude", "var_longitude", "covariance")
 
 
 @dataclass(frozen=True)
@@ -47,14 +34,11 @@ class Centres:
 
     points: np.ndarray
 
-    @classmethod
-    def fit(cls, rows: DataFrame, count: int = 50, seed: int = 10) -> "Centres":
-        """Fit ``count`` centres to the rows that have both coordinates; fewer only if distinct points are fewer."""
-        return cls(_k_means(*_weighted_points(rows), count, seed, MAX_KMEANS_PASSES))
-
     def cluster(self) -> Column:
         """The number of a row's nearest centre, the lower on a tie; null without both coordinates."""
-        return _assigned(partial(_nearest, self.points), len(self.points))
+        squares = ", ".join(f"pow(latitude - {x!r}D, 2) + pow(longitude - {y!r}D, 2)" for x, y in self.points.tolist())
+        distances = F.expr(f"array({squares})").cast("array<double>")
+        return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per centre."""
@@ -62,116 +46,36 @@ class Centres:
         return small_table(spark, numbered, "cluster int, center_latitude double, center_longitude double")
 
 
-@dataclass(frozen=True)
-class Mixture:
-    """Gaussians with full covariances, one line of ``COMPONENT_COLUMNS`` each."""
-
-    components: np.ndarray
-
-    @classmethod
-    def fit(cls, rows: DataFrame, count: int = 125, seed: int = 1) -> "Mixture":
-        """Fit ``count`` Gaussians to the rows that have both coordinates; fewer only if distinct points are fewer."""
-        points, distinct = _weighted_points(rows)
-        centres = _k_means(points, distinct, count, seed, STARTING_PASSES)
-        if not distinct:
-            return cls(np.zeros((0, len(COMPONENT_COLUMNS))))
-        narrow = np.tile([VARIANCE_FLOOR, VARIANCE_FLOOR, 0.0], (len(centres), 1))
-        mixture, likelihood = cls(np.column_stack([np.full(len(centres), 1 / len(centres)), centres, narrow])), -np.inf
-        with Blocks.of(points) as blocks:
-            for _ in range(MAX_MIXTURE_PASSES):
-                moments, total = blocks.total(mixture._expectation)
-                mixture, previous, likelihood = mixture._maximised(moments), likelihood, total / moments[0].sum()
-                if likelihood - previous < LIKELIHOOD_TOLERANCE:
-                    break
-        return mixture
+def fit_centres(rows: DataFrame, count: int = 50, seed: int = 10) -> Centres:
+    """Fit ``count`` centres to the rows that have both coordinates; fewer only if distinct points are fewer."""
+    return Centres(_k_means(*_weighted_points(rows), count, seed, MAX_PASSES))
 
-    def cluster(self) -> Column:
-        """The number of the component with the highest weighted density at a row; null without both coordinates."""
-        return _assigned(self._likeliest, len(self.components))
 
-    def table(self, spark: SparkSession) -> DataFrame:
-        """One row per component."""
-        numbered = [(number, *component) for number, component in enumerate(self.components.tolist())]
-        return small_table(spark, numbered, ", ".join(["cluster int", *(f"{n} double" for n in COMPONENT_COLUMNS)]))
-
-    @property
-    def _origin(self) -> np.ndarray:
-        """A point amid the data. Squares of coordinates keep their precision only if measured from near by."""
-        return np.median(self.components[:, 1:3], axis=0)
-
-    def _monomials(self, points: np.ndarray) -> np.ndarray:
-        x, y = points - self._origin[:, None]
-        return np.array([np.ones_like(x), x, y, x * x, y * y, x * y])
-
-    def _log_densities(self, monomials: np.ndarray) -> np.ndarray:
-        """Weighted log densities by point and component. Each is a polynomial, so one matrix product gives all."""
-        weight, _, _, var_x, var_y, covariance = self.components.T
-        x, y = (self.components[:, 1:3] - self._origin).T
-        determinant = var_x * var_y - covariance**2
-        a, b, c = var_y / determinant, var_x / determinant, -covariance / determinant
-        height = np.log(weight / (2 * np.pi * np.sqrt(determinant))) - (a * x * x + b * y * y) / 2 - c * x * y
-        return monomials.T @ np.array([height, a * x + c * y, b * y + c * x, -a / 2, -b / 2, -c])
-
-    def _likeliest(self, points: np.ndarray) -> np.ndarray:
-        return self._log_densities(self._monomials(points)).argmax(axis=1)
-
-    def _expectation(self, block: np.ndarray) -> list:
-        """Each component's share of the points' moments, and the points' log-likelihood."""
-        moments, likelihood = np.zeros((6, len(self.components))), 0.0
-        for piece in _pieces(block):
-            monomials, weight = self._monomials(piece[:2]), piece[2]
-            logs = self._log_densities(monomials)
-            top = logs.max(axis=1)
-            # Shares below e^-100 change nothing, and would otherwise reach the slow, subnormal range of floats.
-            shares = np.exp(np.maximum(logs - top[:, None], -100))
-            totals = shares.sum(axis=1)
-            moments += (monomials * (weight / totals)) @ shares
-            likelihood += weight @ (top + np.log(totals))
-        return [moments, likelihood]
-
-    def _maximised(self, moments: np.ndarray) -> "Mixture":
-        _, x, y, xx, yy, xy = moments / moments[0]
-        var_x, var_y = np.maximum(xx - x * x, 0), np.maximum(yy - y * y, 0)
-        covariance = np.clip(xy - x * y, -np.sqrt(var_x * var_y), np.sqrt(var_x * var_y))
-        means, shapes = self._origin + np.column_stack([x, y]), [var_x + VARIANCE_FLOOR, var_y + VARIANCE_FLOOR, covariance]
-        return Mixture(np.column_stack([moments[0] / moments[0].sum(), means, *shapes]))
+def fit_mixture(rows: DataFrame, count: int = 125, seed: int = 1) -> Mixture:
+    """Fit ``count`` Gaussians to the rows that have both coordinates; fewer only if distinct points are fewer."""
+    points, distinct = _weighted_points(rows)
+    start = Mixture.around(_k_means(points, distinct, count, seed, STARTING_PASSES))
+    return start.refined(points) if distinct else start
 
 
 def _weighted_points(rows: DataFrame) -> tuple[DataFrame, int]:
     """The distinct points with their ``weight``, in an order that depends on nothing else, and their number."""
-    rounded = [F.round(name, POINT_DECIMALS).alias(name) for name in COORDINATES]
-    points = materialize(rows.select(*rounded).dropna().groupBy(*COORDINATES).agg(F.count("*").alias("weight")))
-    distinct = points.count()
-    return points.repartition(partitions_for(points, distinct), *COORDINATES).sortWithinPartitions(*COORDINATES), distinct
+    rounded = [(F.rint(F.col(name) * STEPS_PER_DEGREE) / STEPS_PER_DEGREE).alias(name) for name in COORDINATES]
+    points = rows.select(*rounded).dropna().groupBy(*COORDINATES).agg(F.count("*").alias("weight"))
+    points, (distinct,) = measured(points, F.count("*"))
+    dealt = points.repartition(partitions_for(points, distinct), *COORDINATES)
+    return dealt.sortWithinPartitions(*COORDINATES), distinct
 
 
 def _k_means(points: DataFrame, distinct: int, count: int, seed: int, passes: int) -> np.ndarray:
     if distinct <= count:
         return np.array(sorted(points.select(*COORDINATES).collect())).reshape(-1, 2)
     if count == 1:
-        return np.array([points.agg(*[F.sum(F.col("weight") * F.col(n)) / F.sum("weight") for n in COORDINATES]).first()])
+        means = [F.sum(F.col("weight") * F.col(name)) / F.sum("weight") for name in COORDINATES]
+        return np.array(points.agg(*means).collect())
     vectors = points.select(array_to_vector(F.array(*COORDINATES)).alias("features"), "weight")
     estimator = KMeans(k=count, seed=seed, maxIter=passes, tol=CENTRE_TOLERANCE, weightCol="weight")
     # The random start can find too few centres, when a few far points draw all its attention. It then gets longer.
     while len(centres := estimator.fit(vectors).clusterCenters()) < count:
         estimator.setInitSteps(2 * estimator.getInitSteps())
     return np.array(centres)
-
-
-def _nearest(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
-    return ((points[0][:, None] - centres[:, 0]) ** 2 + (points[1][:, None] - centres[:, 1]) ** 2).argmin(axis=1)
-
-
-def _pieces(points: np.ndarray) -> list[np.ndarray]:
-    return np.array_split(points, points.shape[1] // POINTS_AT_ONCE + 1, axis=1)
-
-
-def _assigned(choose, clusters: int) -> Column:
-    if not clusters:
-        return F.lit(None).cast("int")
-
-    def assign(points: np.ndarray) -> pa.Array:
-        return pa.array(np.concatenate([choose(piece) for piece in _pieces(points)]), pa.int32())
-
-    located = F.col(COORDINATES[0]).isNotNull() & F.col(COORDINATES[1]).isNotNull()
-    return F.when(located, row_function(assign, COORDINATES, "int"))

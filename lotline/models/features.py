@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from lotline.functions.attributes import in_small_units, on_log_scale, ratios
 from lotline.functions.geometry import polar_position
 from lotline.functions.numeric import null_count
-from lotline.models.clusters import Mixture
+from lotline.models.clusters import fit_mixture
+from lotline.models.mixture import Mixture
 from lotline.operators.encoding import TextCodes
-from lotline.operators.lookup import Lookup
+from lotline.operators.lookup import Lookups
 from lotline.operators.outliers import FENCE_FACTOR
 from lotline.operators.profiling import column_means
 from lotline.operators.regions import RegionStatistics, region_count_and_spread, region_means
@@ -102,7 +103,7 @@ class FeatureModel:
         def fit_numbers() -> tuple:
             means = dict.fromkeys(MEAN_ATTRIBUTES, 0.0) | column_means(sales, MEAN_ATTRIBUTES)
             filled = _filled(kept, means)
-            mixture = Mixture.fit(filled, recipe.clusters)
+            mixture = fit_mixture(filled, recipe.clusters)
             statistics = region_means(REGION_MEASURES) | region_count_and_spread()
             regions = RegionStatistics.fit(filled.withColumn("cluster", mixture.cluster()), recipe.groupings, statistics)
             return means, _centre(filled, means), mixture, regions
@@ -126,25 +127,25 @@ class FeatureModel:
         rows = self.regions.attach(rows, recipe.groupings).withColumns(derived)
         return rows.selectExpr(*carried, *[_narrowed(name, kind) for name, kind in recipe.features.items()])
 
-    def save(self, folder: str) -> None:
+    def save(self, spark: SparkSession, folder: str) -> None:
         """Write the fitted values into a new folder."""
-        self.codes.codes.table.write.parquet(f"{folder}/text_codes")
-        self.regions.statistics.table.write.parquet(f"{folder}/region_statistics")
-        figures = {
-            "means": self.means,
-            "centre": self.centre,
-            "mixture": self.mixture.components.tolist(),
-            "bytes": {"text_codes": self.codes.codes.size_bytes, "region_statistics": self.regions.statistics.size_bytes},
-        }
-        write_json(self.codes.codes.table.sparkSession, f"{folder}/figures.json", figures)
+        self.codes.codes.save(f"{folder}/text_codes")
+        self.regions.statistics.save(f"{folder}/region_statistics")
+        figures = {"means": self.means, "centre": self.centre, "mixture": self.mixture.components.tolist()}
+        write_json(spark, f"{folder}/figures.json", figures)
 
     @classmethod
     def load(cls, spark: SparkSession, recipe: Recipe, folder: str) -> "FeatureModel":
         """Read back what ``save`` wrote."""
         figures = read_json(spark, f"{folder}/figures.json")
-        tables = {name: Lookup(spark.read.parquet(f"{folder}/{name}"), size) for name, size in figures["bytes"].items()}
-        regions, codes = RegionStatistics(tables["region_statistics"]), TextCodes(tables["text_codes"])
-        return cls(recipe, figures["means"], tuple(figures["centre"]), Mixture(np.array(figures["mixture"])), regions, codes)
+        return cls(
+            recipe,
+            figures["means"],
+            tuple(figures["centre"]),
+            Mixture(np.array(figures["mixture"])),
+            RegionStatistics(Lookups.load(spark, f"{folder}/region_statistics")),
+            TextCodes(Lookups.load(spark, f"{folder}/text_codes")),
+        )
 
 
 def _filled(rows: DataFrame, means: Mapping[str, float]) -> DataFrame:

@@ -13,7 +13,8 @@ import numpy as np
 from lotline.models.base import Block, Examples, Regressor
 from lotline.models.binning import binned
 from lotline.models.blocks import Blocks
-from lotline.models.trees import Seed, Tree, TreeRules, TreeSum, grow
+from lotline.models.ensembles import TreeSum
+from lotline.models.trees import Seed, Tree, TreeRules, grow
 
 
 @dataclass(frozen=True)
@@ -28,10 +29,7 @@ class RandomForest(Regressor):
 
     def fit_without(self, examples: Examples, folds: Sequence[int]) -> list[TreeSum]:
         """One forest per fold, fitted on the other folds."""
-        rules = TreeRules(
-            self.max_depth, self.min_leaf_rows, bootstrap=True, feature_share=self.feature_share, redraw_each_level=True
-        )
-        return _forests(examples, folds, rules, self.tree_count, self.seed)
+        return _forests(self, examples, folds, bootstrap=True, feature_share=self.feature_share, redraw_each_level=True)
 
 
 @dataclass(frozen=True)
@@ -45,8 +43,7 @@ class ExtraTrees(Regressor):
 
     def fit_without(self, examples: Examples, folds: Sequence[int]) -> list[TreeSum]:
         """One forest per fold, fitted on the other folds."""
-        rules = TreeRules(self.max_depth, self.min_leaf_rows, random_cuts=True)
-        return _forests(examples, folds, rules, self.tree_count, self.seed)
+        return _forests(self, examples, folds, random_cuts=True)
 
 
 class LabelRange(NamedTuple):
@@ -78,7 +75,11 @@ class LabelRange(NamedTuple):
         return replace(tree, value=np.clip(tree.value, self.low - self.mean, self.high - self.mean))
 
 
-def _forests(examples: Examples, folds: Sequence[int], rules: TreeRules, tree_count: int, seed: int) -> list[TreeSum]:
+def _forests(
+    kind: RandomForest | ExtraTrees, examples: Examples, folds: Sequence[int], **randomness: float
+) -> list[TreeSum]:
+    tree_count, weighted = kind.tree_count, examples.weight is not None
+    rules = TreeRules(len(examples.features), kind.max_depth, kind.min_leaf_rows, weighted, **randomness)
     bins, blocks = binned(examples)
     with blocks:
         ranges = LabelRange.by_fold(blocks, folds)
@@ -86,8 +87,8 @@ def _forests(examples: Examples, folds: Sequence[int], rules: TreeRules, tree_co
         def aim(block: Block, fold: int) -> tuple[np.ndarray, np.ndarray]:
             return block.label - ranges[fold].mean, block.weights_without(fold)
 
-        seeds = [Seed.of(fold, seed, index) for fold in folds for index in range(tree_count)]
-        trees = grow(blocks, len(bins.edges), replace(rules, weighted=examples.weight is not None), aim, seeds)
+        seeds = [Seed.of(fold, kind.seed, index) for fold in folds for index in range(tree_count)]
+        trees = grow(blocks, rules, aim, seeds)
     return [
         TreeSum(bins, labels.mean, [labels.limit(tree) for tree in forest], np.full(tree_count, 1 / tree_count))
         for labels, forest in zip(ranges.values(), batched(trees, tree_count), strict=True)

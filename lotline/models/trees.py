@@ -14,8 +14,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from lotline.models.base import Block, Model, ratio
-from lotline.models.binning import BINS, Bins
+from lotline.models.base import Block, ratio
+from lotline.models.binning import BINS
 from lotline.models.blocks import Blocks
 from lotline.session import concurrently
 
@@ -25,7 +25,9 @@ CELLS_PER_PASS = 2**22
 # Fewer trees than this are not worth passes of their own just to keep a core busy.
 SMALLEST_GROVE = 16
 
-STRIDE = 4
+# A tree with more cells than this in its widest level skips cuts, but never more than three in four.
+CELLS_PER_TREE = 2**13
+MAX_STRIDE = 4
 
 # Sums travel in single precision; differences below this share of them are rounding noise.
 NOISE = 1e-6
@@ -40,13 +42,14 @@ Aim = Callable[[Block, int], tuple[np.ndarray, np.ndarray]]
 
 @dataclass(frozen=True)
 class TreeRules:
-    """How trees are grown.
+    """How trees are grown on ``width`` features.
 
-    A tree tries ``feature_share`` of the features, and of their bin edges every ``stride``-th from a random start,
-    so that its histograms stay small while the ensemble as a whole uses every edge. Both are drawn once per tree,
-    or anew for each level, which gives every split on a row's path a fresh draw.
+    A tree tries ``feature_share`` of the features. If its histograms would be large it also tries only every second
+    to fourth bin edge, from a random start, so that the ensemble as a whole still uses them all. Both are drawn once
+    per tree, or anew for each level, which gives every split on a row's path a fresh draw.
     """
 
+    width: int
     max_depth: int
     min_leaf_rows: int = 1
     weighted: bool = False
@@ -54,20 +57,31 @@ class TreeRules:
     bootstrap: bool = False
     feature_share: float = 1.0
     redraw_each_level: bool = False
-    stride: int = STRIDE
+    every_cut: bool = False
     random_cuts: bool = False
     l1: float = 0.0
     l2: float = 0.0
 
+    @property
+    def feature_count(self) -> int:
+        """How many features a split is chosen among."""
+        return max(1, int(self.feature_share * self.width))
+
+    @property
+    def histograms(self) -> int:
+        """The most histograms that a tree needs in one pass."""
+        return 2 ** (self.max_depth - 1) * self.feature_count
+
+    @property
+    def stride(self) -> int:
+        """The number of bins between two cuts that a tree tries."""
+        return 1 if self.every_cut else min(MAX_STRIDE, math.ceil(self.histograms * BINS / CELLS_PER_TREE))
+
     @property
     def cells(self) -> int:
         """The parts that a tree's cuts divide a feature into."""
         return (BINS + self.stride - 2) // self.stride + 1
 
-    def feature_count(self, width: int) -> int:
-        """How many features a split is chosen among."""
-        return max(1, int(self.feature_share * width))
-
     def drawn_rows(self, block: Block, weights: np.ndarray, salt: int) -> np.ndarray:
         """The rows that a tree learns from. They follow from the rows' keys, so a retried task draws the same."""
         left_out = _POISSON_STEPS[0] if self.bootstrap else round((1 - self.row_share) * _LOTS)
@@ -154,42 +168,18 @@ def _leaf_arrays(first: int, values: np.ndarray) -> tuple[np.ndarray, ...]:
     return np.zeros(count, int), np.full(count, BINS, np.uint8), first + np.arange(count), values, np.zeros(count)
 
 
-@dataclass(frozen=True)
-class TreeSum(Model):
-    """A fitted model that adds up a constant and its trees' values, each multiplied by the tree's weight."""
-
-    bins: Bins
-    constant: float
-    trees: Sequence[Tree]
-    weights: np.ndarray
-
-    def predict(self, features: np.ndarray) -> np.ndarray:
-        """One prediction per row."""
-        bins, total = self.bins.of(features), np.full(features.shape[1], self.constant)
-        for tree, weight in zip(self.trees, self.weights, strict=True):
-            total += weight * tree.predict(bins)
-        return total
-
-    def importances(self) -> np.ndarray:
-        """Each feature's share of the improvement from all splits; all 0 if there is no split."""
-        gains = np.zeros(len(self.bins.edges))
-        for tree, weight in zip(self.trees, self.weights, strict=True):
-            gains += weight * np.bincount(tree.feature, tree.gain, len(gains))
-        return ratio(gains, gains.sum())
-
-
-def grow(blocks: Blocks, width: int, rules: TreeRules, aim: Aim, seeds: Sequence[Seed]) -> list[Tree]:
-    """Grow one tree per seed on binned blocks of ``width`` features, with the mean target in each leaf.
+def grow(blocks: Blocks, rules: TreeRules, aim: Aim, seeds: Sequence[Seed]) -> list[Tree]:
+    """Grow one tree per seed on binned blocks, with the mean target in each leaf.
 
     Trees grow in groves, one pass per grove and level. If the blocks are too few to keep all cores busy, several
     groves grow at the same time.
     """
-    widest_level = 2 ** (rules.max_depth - 1) * rules.feature_count(width) * rules.cells
+    widest_level = rules.histograms * rules.cells
     at_once = max(1, blocks.spark.sparkContext.defaultParallelism // blocks.partitions)
     groves = max(math.ceil(len(seeds) * widest_level / CELLS_PER_PASS), min(at_once, len(seeds) // SMALLEST_GROVE))
 
     def grow_together(some: Sequence[Seed]) -> list[Tree]:
-        grove = _Grove(some, rules, width)
+        grove = _Grove(some, rules)
         for _ in range(rules.max_depth):
             if len(grove.measured):
                 level = grove.next_level()
@@ -249,18 +239,18 @@ def _sums_and_counts(cells: np.ndarray, amounts: np.ndarray, size: int) -> tuple
 class _Grove:
     """Trees that grow together. They share one set of node arrays, which starts with their roots."""
 
-    def __init__(self, seeds: Sequence[Seed], rules: TreeRules, width: int) -> None:
-        self.seeds, self.rules, self.width = seeds, rules, width
+    def __init__(self, seeds: Sequence[Seed], rules: TreeRules) -> None:
+        self.seeds, self.rules = seeds, rules
         self.randoms = [np.random.default_rng(seed.salt) for seed in seeds]
         self.nodes = Tree.roots(len(seeds))
         self.owner = self.measured = np.arange(len(seeds))
         self.choices = self.parents = self.least = None
 
     def next_level(self) -> _Level:
-        if self.choices is None or self.rules.redraw_each_level:
-            count = self.rules.feature_count(self.width)
-            features = np.sort([random.permutation(self.width)[:count] for random in self.randoms])
-            self.choices = features, np.array([random.integers(self.rules.stride) for random in self.randoms], np.uint8)
+        rules = self.rules
+        if self.choices is None or rules.redraw_each_level:
+            features = np.sort([random.permutation(rules.width)[: rules.feature_count] for random in self.randoms])
+            self.choices = features, np.array([random.integers(rules.stride) for random in self.randoms], np.uint8)
         return _Level(self.nodes, self.seeds, self._by_tree(self.measured), *self.choices)
 
     def split(self, level: _Level, below: np.ndarray) -> None:

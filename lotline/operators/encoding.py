@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions.numeric import or_zero
-from lotline.operators.lookup import Lookup
+from lotline.operators.lookup import Lookups
 from lotline.operators.ordering import Numbering
 
 # Every row gets one indicator per category, so beyond this many a column is refused.
@@ -18,7 +18,7 @@ MAX_CATEGORIES = 10_000
 class TextCodes:
     """For each text column, the rank of every value in code-point order, from 1. Null and unseen text are 0."""
 
-    codes: Lookup
+    codes: Lookups
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> "TextCodes":
@@ -28,12 +28,12 @@ class TextCodes:
         firsts = dict(numbered.groupBy("attribute").agg(F.min("position")).collect())
         first = F.coalesce(*[F.when(F.col("attribute") == name, firsts.get(name, 0)) for name in columns])
         code = (F.col("position") - first + 1).cast("int")
-        return cls(Lookup.of_stored(numbered.select("attribute", "text", code.alias("code"))))
+        return cls(Lookups.of(numbered.select("attribute", "text", code.alias("code")), columns))
 
     def encode(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Replace the text in the columns with its codes."""
         for name in columns:
-            codes = self.codes.part(F.col("attribute") == name, F.col("text").alias(name), F.col("code").alias("_code"))
+            codes = self.codes.of_kind(name, F.col("text").alias(name), F.col("code").alias("_code"))
             rows = codes.attach(rows, [name]).withColumn(name, or_zero("_code")).drop("_code")
         return rows
 

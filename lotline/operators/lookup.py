@@ -1,19 +1,23 @@
 """Joining per-key statistics back onto rows, whatever the size of the statistics and the skew of the keys."""
 
 import operator
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.session import materialize
+from lotline.session import measured
+from lotline.sources.store import read_json, write_json
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 
-# Once this many of the most frequent keys are set apart, no other key holds over a thousandth of the rows.
-HOT_KEYS = 1000
+# A key with more rows than this is spread over several tasks of a shuffle join.
+ROWS_PER_TASK = 1_000_000
+
+# Once this many of the most frequent keys are spread, no other key holds over a 100,000th of the rows.
+HOT_KEYS = 100_000
 
 
 @dataclass(frozen=True)
@@ -25,41 +29,74 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame) -> "Lookup":
-        """Compute the table once and measure it."""
-        return cls.of_stored(materialize(table))
-
-    @classmethod
-    def of_stored(cls, table: DataFrame) -> "Lookup":
-        """Measure a table that is cheap to read again."""
-        texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind == "string"]
-        row_bytes = " + ".join([f"{8 * (len(table.columns) + 4)}L", *texts])
-        return cls(table, table.agg(F.expr(f"sum({row_bytes})")).first()[0] or 0)
+        """Compute the table once, and measure it on the way."""
+        table, (size,) = measured(table, F.sum(row_bytes(table)))
+        return cls(table, size or 0)
 
-    def part(self, condition: Column, *columns: Column | str) -> "Lookup":
-        """Some rows and columns of the table. The whole table's size remains an upper bound."""
-        return replace(self, table=self.table.where(condition).select(*columns))
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        return self.size_bytes <= BROADCAST_LIMIT_BYTES
 
     def narrow(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """If the table is small, drop the rows whose keys it lacks, so that they never reach a later shuffle."""
-        return _join(rows, F.broadcast(self.table), keys, "left_semi") if self.size_bytes <= BROADCAST_LIMIT_BYTES else rows
+        return _join(rows, F.broadcast(self.table), keys, "left_semi") if self.is_small else rows
 
     def attach(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Left-join the table to the rows on the keys, with null matching null.
-
-        A small table is broadcast. Of a large one only the entries of the rows' most frequent keys are, so a hot
-        key never meets in one task; the other rows take a shuffle join.
-        """
-        if self.size_bytes <= BROADCAST_LIMIT_BYTES:
-            return _join(rows, F.broadcast(self.table), keys, "left")
-        rows = materialize(rows)
-        hot = materialize(rows.groupBy(*keys).count().orderBy(F.desc("count")).limit(HOT_KEYS).select(*keys))
-        hot_entries = _join(self.table, F.broadcast(hot), keys, "left_semi")
-        hot_rows = _join(_join(rows, F.broadcast(hot), keys, "left_semi"), F.broadcast(hot_entries), keys, "left")
-        other_rows = _join(_join(rows, F.broadcast(hot), keys, "left_anti"), self.table.hint("merge"), keys, "left")
-        return hot_rows.unionByName(other_rows)
-
-
-def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+        """Left-join the table to the rows on the keys, with null matching null."""
+        return _join(rows, F.broadcast(self.table), keys) if self.is_small else salted_join(rows, self.table, keys)
+
+
+@dataclass(frozen=True)
+class Lookups:
+    """Several lookups that were computed as one table. Its first column tells their kinds apart."""
+
+    table: DataFrame
+    sizes: Mapping[str, int]
+
+    @classmethod
+    def of(cls, table: DataFrame, kinds: Sequence[str]) -> "Lookups":
+        """Compute the table once. Each kind is measured apart, so a large one does not slow the others down."""
+        sizes = [F.sum(F.when(F.col(table.columns[0]) == kind, row_bytes(table))) for kind in kinds]
+        table, found = measured(table, *sizes)
+        return cls(table, {kind: size or 0 for kind, size in zip(kinds, found, strict=True)})
+
+    def of_kind(self, kind: str, *columns: Column | str) -> Lookup:
+        """Some columns of one kind's rows."""
+        return Lookup(self.table.where(F.col(self.table.columns[0]) == kind).select(*columns), self.sizes[kind])
+
+    def save(self, folder: str) -> None:
+        """Write the table and its sizes into a new folder."""
+        self.table.write.parquet(f"{folder}/table")
+        write_json(self.table.sparkSession, f"{folder}/sizes.json", self.sizes)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Lookups":
+        """Read back what ``save`` wrote."""
+        return cls(spark.read.parquet(f"{folder}/table"), read_json(spark, f"{folder}/sizes.json"))
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], counts: DataFrame | None = None) -> DataFrame:
+    """A left shuffle join in which the entry of a hot key is copied to as many tasks as its rows need.
+
+    Pass ``counts``, each key with the ``count`` of its rows, if they are already known.
+    """
+    counts = rows.groupBy(*keys).count() if counts is None else counts
+    hot = counts.where(F.col("count") > ROWS_PER_TASK).orderBy(F.desc("count"), *keys).limit(HOT_KEYS)
+    hot = F.broadcast(hot.select(*keys, F.ceil(F.col("count") / ROWS_PER_TASK).alias("_copies")))
+    copies = F.coalesce("_copies", F.lit(1))
+    salted = _join(rows, hot, keys).withColumn("_salt", F.spark_partition_id() % copies)
+    copied = _join(table, hot, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
+    return _join(salted, copied.drop("_copies").hint("merge"), [*keys, "_salt"]).drop("_copies", "_salt")
+
+
+def row_bytes(table: DataFrame) -> Column:
+    """About how much memory a row of scalar columns takes in a join's hash table."""
+    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind == "string"]
+    return F.expr(" + ".join([f"{8 * (len(table.columns) + 4)}L", *texts]))
+
+
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     renamed = {key: f"_lookup_{key}" for key in keys}
     same = reduce(operator.and_, [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()])
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotline.operators.boxes import Boxes, Cuts, length
-from lotline.session import materialize
+from lotline.operators.lookup import salted_join
+from lotline.session import materialize, measured
 from lotline.shipping import ship_package
 
 # Areas are made small enough for one task, and numerous enough for all cores, within these limits.
@@ -56,22 +57,26 @@ def nearest_neighbors(
     value = (F.col(value_column) if value_column else F.lit(0)).cast("double").alias("value")
     placed = candidates.dropna(subset=list(coordinates)).select(point, F.col(id_column).cast("long").alias("id"), value)
     place_on_point = F.row_number().over(Window.partitionBy("point").orderBy("id"))
-    areas = _Areas.of(materialize(placed.withColumn("place", place_on_point).where(F.col("place") <= k).drop("place")))
+    areas = _Areas.of(placed.withColumn("place", place_on_point).where(F.col("place") <= k).drop("place"))
     boxes = areas.boxes
 
     @F.arrow_udf("int")
     def closest_area(points: pa.Array) -> pa.Array:
         return pa.array(boxes.closest(_matrix(points)), pa.int32())
 
-    points = rows.dropna(subset=list(coordinates)).select(point).distinct()
-    first_visits = points.select("point", closest_area("point").alias("area"), F.lit(math.inf).alias("reach"))
-    first = materialize(areas.search(materialize(first_visits), k, slack, plan_further=True))
+    counts = materialize(rows.groupBy(point).count().withColumn("area", closest_area("point")))
+    complete = F.size(F.array_compact("point")) == len(coordinates)
+    first_visits = counts.where(complete).select("point", "area", F.lit(math.inf).alias("reach"))
+    first = materialize(areas.search(first_visits, k, slack, plan_further=True))
     reach = F.coalesce(F.get("neighbors", k - 1)["distance"], F.lit(math.inf)).alias("reach")
     second = areas.search(first.select("point", F.explode("further").alias("area"), reach), k, slack)
 
     best = F.slice(F.sort_array(F.flatten(F.collect_list("neighbors"))), 1, k).alias("neighbors")
-    merged = first.unionByName(second.where(F.size("neighbors") > 0)).groupBy(F.col("point").alias("_point")).agg(best)
-    joined = rows.withColumn("_point", point).join(merged, "_point", "left")
+    merged = first.unionByName(second.where(F.size("neighbors") > 0)).groupBy("point").agg(best)
+    key = {"point": "_point"}
+    joined = salted_join(
+        rows.withColumn("_point", point), merged.withColumnsRenamed(key), ["_point"], counts.withColumnsRenamed(key)
+    )
     return joined.select(*rows.columns, F.coalesce("neighbors", F.array()).alias("neighbors"))
 
 
@@ -118,7 +123,8 @@ class _Areas:
 
     @classmethod
     def of(cls, candidates: DataFrame) -> "_Areas":
-        count, (smallest, largest) = candidates.count(), AREA_SIZES
+        candidates, (count,) = measured(candidates, F.count("*"))
+        smallest, largest = AREA_SIZES
         for_all_cores = min(2 * candidates.sparkSession.sparkContext.defaultParallelism, count // smallest)
         depth = math.ceil(math.log2(min(max(count / largest, for_all_cores, 1), MAX_AREAS)))
         if depth == 0:
@@ -155,8 +161,8 @@ class _Areas:
             return pa.table({"point": visitors["point"], "neighbors": neighbors, "further": further})
 
         # One row per area, so at most MAX_AREAS rows are broadcast.
-        copies = materialize(visits.groupBy("area").agg(F.ceil(F.count("*") / VISITS_PER_TASK).alias("copies")))
-        groups = copies.agg(F.sum("copies")).first()[0] or 1
+        copies = visits.groupBy("area").agg(F.ceil(F.count("*") / VISITS_PER_TASK).alias("copies"))
+        copies, (groups,) = measured(copies, F.coalesce(F.sum("copies"), F.lit(1)))
         tasks = min(groups, max(visits.sparkSession.sparkContext.defaultParallelism, groups // 2))
         sides = [
             side.join(F.broadcast(copies), "area").withColumn("copy", copy).repartition(tasks, "area", "copy")
@@ -234,7 +240,7 @@ class _Leaves:
 
 def _matrix(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
     whole = points.combine_chunks() if isinstance(points, pa.ChunkedArray) else points
-    return whole.flatten().to_numpy().reshape(len(whole), -1) if len(whole) else np.zeros((0, 0))
+    return whole.flatten().to_numpy(zero_copy_only=False).reshape(len(whole), -1) if len(whole) else np.zeros((0, 0))
 
 
 def _lists(sizes: np.ndarray, entries: pa.Array) -> pa.Array:

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from lotline.functions.numeric import is_finite
-from lotline.operators.lookup import Lookup
+from lotline.operators.lookup import Lookup, row_bytes
+from lotline.session import measured
 
 # A band spans 3% of its values' size. All doubles fall into fewer than 100,000 bands, real data into a few hundred.
 BANDS_PER_LOG_UNIT = 32
@@ -64,9 +65,10 @@ def group_quantiles(rows: DataFrame, keys: Sequence[str], column: str, shares: M
     cells = cells.withColumns({"_total": F.sum("_rows").over(Window.partitionBy(*keys)), "_before": _earlier(keys)})
     single_values = False
     while not single_values:
-        parents = Lookup.of(cells.where(wanted))
-        single_values = parents.table.where((low < high) & (F.col("_rows") > SORTABLE_ROWS)).isEmpty()
-        inside = parents.attach(values, [*keys, "_band"]).where(value.between(low, high))
+        figures = F.sum(row_bytes(cells)), F.max(F.when(low < high, F.col("_rows")))
+        parents, (size, fullest) = measured(cells.where(wanted), *figures)
+        single_values = (fullest or 0) <= SORTABLE_ROWS
+        inside = Lookup(parents, size or 0).attach(values, [*keys, "_band"]).where(value.between(low, high))
         part = (value if single_values else _part(low, high)).alias("_part")
         cells = inside.groupBy(*keys, "_band", "_total", "_before", part).agg(*_extent())
         cells = cells.withColumn("_before", F.col("_before") + _earlier([*keys, "_before"]))

@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions.numeric import or_zero
-from lotline.operators.lookup import Lookup
+from lotline.operators.lookup import Lookup, Lookups
 from lotline.schema import LABEL
-from lotline.session import materialize
 
 REGION_KEY = ("region_kind", "region_id")
 
@@ -41,13 +40,13 @@ def region_count_and_spread() -> dict[str, Column]:
 class RegionStatistics:
     """One row of statistics per kind of region and region id."""
 
-    statistics: Lookup
+    statistics: Lookups
 
     @classmethod
     def fit(cls, rows: DataFrame, regions: Sequence[str], statistics: Mapping[str, Column]) -> "RegionStatistics":
         """Aggregate the rows by each of the region columns."""
         aggregates = [statistic.alias(name) for name, statistic in statistics.items()]
-        return cls(Lookup.of(by_region(rows, regions).groupBy(*REGION_KEY).agg(*aggregates)))
+        return cls(Lookups.of(by_region(rows, regions).groupBy(*REGION_KEY).agg(*aggregates), regions))
 
     def attach(self, rows: DataFrame, regions: Sequence[str]) -> DataFrame:
         """Add the statistics of each row's regions; 0 for an unseen region or an undefined statistic."""
@@ -62,7 +61,7 @@ class RegionStatistics:
 class OutOfFoldMeans:
     """Each region's mean error over all folds but one, so that no row's feature contains its own label."""
 
-    sums: Lookup
+    sums: Lookups
     fold_totals: Mapping[int, tuple[float, int]]
 
     @classmethod
@@ -73,10 +72,10 @@ class OutOfFoldMeans:
             for fold in range(folds)
             for name, aggregate in (("sum", F.sum), ("count", F.count))
         ]
-        sums = materialize(by_region(rows, regions).groupBy(*REGION_KEY).agg(*per_fold))
-        of_one_kind = sums.where(F.col("region_kind") == regions[0]).drop(*REGION_KEY)
+        sums = Lookups.of(by_region(rows, regions).groupBy(*REGION_KEY).agg(*per_fold), regions)
+        of_one_kind = sums.of_kind(regions[0], "*").table.drop(*REGION_KEY)
         totals = of_one_kind.agg(*[or_zero(F.sum(name)).alias(name) for name in of_one_kind.columns]).first()
-        return cls(Lookup.of_stored(sums), {f: (totals[f"_sum{f}"], totals[f"_count{f}"]) for f in range(folds)})
+        return cls(sums, {f: (totals[f"_sum{f}"], totals[f"_count{f}"]) for f in range(folds)})
 
     def attach(self, rows: DataFrame, regions: Sequence[str]) -> DataFrame:
         """Add ``logerror_REGION``, falling back to the other folds' overall mean. A null ``fold`` uses all folds."""
@@ -89,8 +88,8 @@ class OutOfFoldMeans:
         return rows
 
 
-def _of_kind(lookup: Lookup, region: str, *columns: Column | str) -> Lookup:
-    return lookup.part(F.col("region_kind") == region, F.col("region_id").alias(region), *columns)
+def _of_kind(lookups: Lookups, region: str, *columns: Column | str) -> Lookup:
+    return lookups.of_kind(region, F.col("region_id").alias(region), *columns)
 
 
 def _mean_of_other_folds(parts: Mapping[int, tuple[Column, Column]]) -> Column:

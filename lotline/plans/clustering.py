@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.functions.attributes import in_small_units
-from lotline.models.clusters import Centres, Mixture
+from lotline.models.clusters import Centres, fit_centres, fit_mixture
+from lotline.models.mixture import Mixture
 from lotline.plans.features import kept_sales
 from lotline.schema import COORDINATES
 from lotline.sources.tables import Tables
@@ -15,7 +16,7 @@ def location_clusters_gaussian(
 ) -> DataFrame:
     """Each parcel with the likeliest of the elliptical areas, and that area's weight, mean and covariance."""
     tables = Tables(spark, data_dir)
-    return _assign(tables.of_year(year), Mixture.fit(_in_degrees(kept_sales(tables, COORDINATES)), clusters, seed))
+    return _assign(tables.of_year(year), fit_mixture(_in_degrees(kept_sales(tables, COORDINATES)), clusters, seed))
 
 
 def location_clusters_kmeans(
@@ -23,7 +24,7 @@ def location_clusters_kmeans(
 ) -> DataFrame:
     """Each parcel with the nearest of the k-means centres."""
     tables = Tables(spark, data_dir)
-    return _assign(tables.of_year(year), Centres.fit(_in_degrees(kept_sales(tables, COORDINATES)), clusters, seed))
+    return _assign(tables.of_year(year), fit_centres(_in_degrees(kept_sales(tables, COORDINATES)), clusters, seed))
 
 
 def _in_degrees(rows: DataFrame) -> DataFrame:

@@ -125,7 +125,7 @@ def _assembled(tables: Tables, recipe: Recipe, sales: DataFrame, folder: str) ->
 
 
 def _write_features(model: FeatureModel, sales: DataFrame, folder: str) -> None:
-    model.save(f"{folder}/fitted")
+    model.save(sales.sparkSession, f"{folder}/fitted")
     _written("features", model.transform(spread(sales)), f"{folder}/features")
 
 

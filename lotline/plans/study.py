@@ -11,7 +11,8 @@ from lotline.functions.aggregates import pearson
 from lotline.functions.attributes import in_small_units
 from lotline.functions.geometry import MapGrid, ellipse
 from lotline.functions.numeric import clip, or_zero, quotient
-from lotline.models.clusters import COMPONENT_COLUMNS, Mixture
+from lotline.models.clusters import fit_mixture
+from lotline.models.mixture import COMPONENT_COLUMNS, Mixture
 from lotline.operators import distributions
 from lotline.operators.correlation import correlations, grouped_correlations
 from lotline.operators.lookup import Lookup
@@ -171,7 +172,7 @@ class Study:
     def ellipses(self, clusters: int) -> tuple[Mixture, DataFrame]:
         """Location clusters of the sales, and a table of their sizes, parameters and ellipses."""
         points = self._complete(*COORDINATES).withColumns(in_small_units(COORDINATES))
-        mixture = Mixture.fit(points, clusters)
+        mixture = fit_mixture(points, clusters)
         sizes = points.groupBy(mixture.cluster().alias("cluster")).count()
         table = mixture.table(points.sparkSession).join(sizes, "cluster", "left")
         shape = ellipse(F.col("var_longitude"), F.col("var_latitude"), F.col("covariance"))

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -58,6 +58,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """``materialize`` the rows, and take some aggregates of them on the way, which saves a pass."""
+    observation, names = Observation(), [f"figure_{index}" for index in range(len(aggregates))]
+    stored = materialize(rows.observe(observation, *[figure.alias(name) for figure, name in zip(aggregates, names)]))
+    return stored, [observation.get[name] for name in names]
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan before costly per-row work. Inputs with enough splits are not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -4,7 +4,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from lotline.models.clusters import COMPONENT_COLUMNS, Centres, Mixture
+from lotline.models.clusters import fit_centres, fit_mixture
+from lotline.models.mixture import COMPONENT_COLUMNS
 from lotline.plans.clustering import location_clusters_gaussian, location_clusters_kmeans
 from lotline.plans.exploration import cluster_ellipses
 from tests.support import frame, plain_rows
@@ -69,14 +70,14 @@ def test_planted_gaussians_are_recovered(spark):
     random = np.random.default_rng(1)
     points = [random.multivariate_normal((x, y), [[a, c], [c, b]], int(20_000 * w)) for w, x, y, a, b, c in planted]
     rows = spark.createDataFrame(pd.DataFrame(np.vstack(points), columns=["latitude", "longitude"]))
-    np.testing.assert_allclose(sorted(Mixture.fit(rows, 2).components.tolist()), planted, rtol=0.08)
+    np.testing.assert_allclose(sorted(fit_mixture(rows, 2).components.tolist()), planted, rtol=0.08)
 
 
 @pytest.mark.parametrize(("distinct", "count"), [(0, 5), (1, 5), (5, 5), (6, 5), (9, 8), (6, 1)])
 def test_there_are_fewer_clusters_only_if_points_are_fewer(spark, distinct, count):
     ever_farther = [(34 + 1e-6 * 8.0**step, -118.0) for step in range(distinct)]
     rows = spark.createDataFrame(ever_farther * 3 + [(None, 1.0)], "latitude double, longitude double")
-    mixture = Mixture.fit(rows, count)
-    assert len(Centres.fit(rows, count).points) == len(mixture.components) == min(distinct, count)
+    mixture = fit_mixture(rows, count)
+    assert len(fit_centres(rows, count).points) == len(mixture.components) == min(distinct, count)
     assert np.isfinite(mixture.components).all()
     assert rows.where(mixture.cluster().isNull()).count() == 1

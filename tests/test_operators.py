@@ -64,7 +64,7 @@ def test_a_large_lookup_is_not_broadcast_and_joins_alike(spark, monkeypatch):
     assert small["v"][:3].tolist() == [14, 0, 4]
 
     monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", 100)
-    monkeypatch.setattr(lookup, "HOT_KEYS", 2)
+    monkeypatch.setattr(lookup, "ROWS_PER_TASK", 25)
     large = table.attach(rows, ["k"])
     assert "SortMergeJoin" in large._jdf.queryExecution().executedPlan().toString()
     pd.testing.assert_frame_equal(frame(large, "id"), small)

@@ -1,5 +1,7 @@
 """The distributed tree learners, against plain recursive versions on data whose bins lose nothing."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lotline.models import blocks
 from lotline.models.adaboost import AdaBoost
-from lotline.models.base import HOLDOUT, Examples
+from lotline.models.base import HOLDOUT, Examples, Model
 from lotline.models.binning import BINS, Bins
 from lotline.models.boosting import BoostedTrees
 from lotline.models.forests import ExtraTrees, RandomForest
@@ -55,7 +57,7 @@ def holdout_error(model):
 
 @pytest.mark.parametrize("weighted", [False, True])
 def test_boosting_one_tree_at_a_time_is_the_textbook_method(rows, weighted):
-    regressor = BoostedTrees(tree_count=12, row_share=1.0, min_leaf_rows=60, l2=2.0, wave_step=0, stride=1)
+    regressor = BoostedTrees(tree_count=12, row_share=1.0, min_leaf_rows=60, l2=2.0, wave_step=0, every_cut=True)
     for fold, model in zip([1, HOLDOUT], regressor.fit_without(examples_of(rows, weighted), [1, HOLDOUT])):
         weights = (WEIGHTS if weighted else 1.0) * (TRAIN & (FOLD != fold))
         expected = np.full(ROWS, np.average(Y, weights=weights))
@@ -67,10 +69,22 @@ def test_boosting_one_tree_at_a_time_is_the_textbook_method(rows, weighted):
         np.testing.assert_allclose(model.predict(X.T), expected, atol=1e-9)
 
 
-@pytest.mark.parametrize("loss", ["squared", "absolute"])
-def test_waves_and_skipped_cuts_cost_little_accuracy(rows, loss):
-    exact = BoostedTrees(loss, tree_count=50, wave_step=0, stride=1).fit(examples_of(rows))
-    assert holdout_error(BoostedTrees(loss, tree_count=50).fit(examples_of(rows))) < 1.03 * holdout_error(exact)
+@pytest.mark.parametrize(
+    "regressor",
+    [
+        pytest.param(BoostedTrees("squared", tree_count=50), id="squared"),
+        pytest.param(BoostedTrees("absolute", tree_count=50), id="absolute"),
+        pytest.param(BoostedTrees(tree_count=40, max_depth=9, min_leaf_rows=30), id="deep enough to skip cuts"),
+    ],
+)
+def test_waves_and_skipped_cuts_cost_little_accuracy(rows, regressor):
+    exact = replace(regressor, wave_step=0, every_cut=True).fit(examples_of(rows))
+    assert holdout_error(regressor.fit(examples_of(rows))) < 1.03 * holdout_error(exact)
+
+
+def test_sharing_trees_between_values_of_a_feature_changes_no_prediction(rows):
+    model = RandomForest(30, feature_share=0.4, max_depth=3).fit(examples_of(rows))
+    np.testing.assert_array_equal(model.predict_each(X.T, 1, [6, 7, 9]), Model.predict_each(model, X.T, 1, [6, 7, 9]))
 
 
 def test_absolute_loss_ignores_wild_labels(rows):
