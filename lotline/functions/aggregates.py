@@ -1,4 +1,4 @@
-"""Aggregate expressions: correlation and the metrics that predictions are scored by."""
+"""Aggregate expressions: spread, correlation and the metrics that predictions are scored by."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +9,11 @@ from lotline.functions.numeric import clip, or_zero
 PROBABILITY_MARGIN = 1e-15
 
 
+def deviation(value: Column | str) -> Column:
+    """The population standard deviation; exactly 0, without rounding noise, for a constant."""
+    return F.when(F.min(value) < F.max(value), F.stddev_pop(value)).otherwise(0.0)
+
+
 def pearson(a: Column, b: Column) -> Column:
     """Correlation over the rows that have both values; null for fewer than two rows or a constant side."""
     a, b = F.when(b.isNotNull(), a), F.when(a.isNotNull(), b)

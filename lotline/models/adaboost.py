@@ -2,17 +2,20 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+from numpy.polynomial.polynomial import polyval
 
-from lotline.models.base import Block, Examples, Regressor, ratio
-from lotline.models.binning import binned
+from lotline.models.base import Block, Examples, Regressor
+from lotline.models.binning import Bins, binned
+from lotline.models.blocks import Blocks
 from lotline.models.ensembles import TreeMedian
 from lotline.models.forests import LabelRange
-from lotline.models.trees import NOISE, Seed, Tree, TreeRules, grow
+from lotline.models.growth import NOISE, grow
+from lotline.models.trees import Seed, Tree, TreeRules
 
 # Each loss as a power series in a row's error divided by the largest one. The mean loss then follows from sums of
 # powers, which the pass that finds the largest error can take too. 18 terms of 1 - exp(-x) are exact up to x = 1.
@@ -26,15 +29,6 @@ LOSS_SERIES = {
 ROUNDS_PER_UPDATE = 5
 
 
-class _Round(NamedTuple):
-    tree: Tree
-    say: float
-    largest_error: float
-
-
-Rounds = Mapping[int, Sequence[_Round]]
-
-
 @dataclass(frozen=True)
 class AdaBoost(Regressor):
     """Adaptive boosting. It ends early only if a round fits perfectly or its weighted loss reaches one half."""
@@ -52,65 +46,96 @@ class AdaBoost(Regressor):
     def fit_without(self, examples: Examples, folds: Sequence[int]) -> list[TreeMedian]:
         """One model per fold, fitted on the other folds."""
         rules = TreeRules(len(examples.features), self.max_depth, weighted=True, every_cut=True)
-        rounds: dict[int, list[_Round]] = {fold: [] for fold in folds}
-        running, scales = list(folds), dict.fromkeys(folds, 1.0)
         bins, blocks = binned(examples)
-        with blocks.map(lambda block: block._replace(state={f: block.weights_without(f) for f in folds})) as blocks:
+        with blocks:
             ranges = LabelRange.by_fold(blocks, folds)
-            applied = 0
+            running = runs = {fold: _Run(self, fold, labels) for fold, labels in ranges.items()}
             for number in range(self.rounds):
-                if number - applied == ROUNDS_PER_UPDATE:
-                    change = partial(self._reweighted, ranges, {f: rounds[f][applied:] for f in running}, scales)
-                    totals = blocks.update(change, lambda block: [weights.sum() for weights in block.state.values()])
-                    applied, scales = number, dict(zip(running, totals, strict=True))
-                aim = partial(self._aim, ranges, {fold: rounds[fold][applied:] for fold in running})
-                grown = grow(blocks, rules, aim, [Seed.of(f, self.seed, number) for f in running])
-                trees = {fold: ranges[fold].limit(tree) for fold, tree in zip(running, grown)}
-                errors = blocks.total(partial(self._error_powers, trees, aim), _merged_powers)
-                running = [f for f, e in zip(trees, errors) if self._goes_on(rounds[f], trees[f], ranges[f], e[0], e[1:])]
+                if number and number % ROUNDS_PER_UPDATE == 0:
+                    _store_weights(blocks, running)
+                seeds = [Seed.of(fold, self.seed, number) for fold in running]
+                trees = dict(zip(running, grow(blocks, rules, partial(_aim, running), seeds), strict=True))
+                for fold, errors in zip(trees, blocks.total(partial(_errors, running, trees)), strict=True):
+                    running[fold].add(trees[fold], errors)
+                running = {fold: run for fold, run in running.items() if not run.stopped}
                 if not running:
                     break
-        return [
-            TreeMedian(bins, ranges[fold].mean, [done.tree for done in run], np.array([done.say for done in run]))
-            for fold, run in rounds.items()
-        ]
-
-    def _aim(self, ranges: Mapping[int, LabelRange], newer: Rounds, block: Block, fold: int) -> tuple[np.ndarray, np.ndarray]:
-        target, weights = block.label - ranges[fold].mean, block.state[fold]
-        for tree, say, largest_error in newer[fold]:
-            error = np.abs(target - tree.predict(block.features)) / largest_error
-            loss = 1 - np.exp(-error) if self.loss == "exponential" else np.polyval(LOSS_SERIES[self.loss][::-1], error)
-            weights = weights * np.exp(-say * (1 - loss))
-        return target, weights
-
-    def _reweighted(self, ranges: Mapping[int, LabelRange], newer: Rounds, scales: Mapping[int, float], block: Block) -> Block:
-        """Apply the newer rounds. Dividing by an earlier total keeps the ever-shrinking weights from vanishing."""
-        return block._replace(state={fold: self._aim(ranges, newer, block, fold)[1] / scales[fold] for fold in newer})
-
-    def _error_powers(self, trees: Mapping[int, Tree], aim, block: Block) -> np.ndarray:
-        """Per fit: the largest error, then the weighted sum of each power of the errors."""
-        lines = []
-        for fold, tree in trees.items():
-            target, term = aim(block, fold)
-            error = np.abs(target - tree.predict(block.features)) * (term > 0)
-            lines.append([error.max(initial=0)])
-            for _ in LOSS_SERIES[self.loss]:
-                lines[-1].append(term.sum())
-                term = term * error
-        return np.array(lines)
-
-    def _goes_on(self, run: list[_Round], tree: Tree, labels: LabelRange, largest: float, powers: np.ndarray) -> bool:
-        """Add the round to its run, unless it is useless, and tell whether another should follow."""
-        if largest <= NOISE * (labels.high - labels.low):
-            run.append(_Round(tree, 1.0, largest))
-            return False
-        loss = ratio(powers / largest ** np.arange(len(powers)) @ LOSS_SERIES[self.loss], powers[0])
-        if loss < 0.5:
-            run.append(_Round(tree, self.learning_rate * math.log((1 - loss) / loss), largest))
-        elif not run:
-            run.append(_Round(tree, 1.0, largest))
-        return bool(loss < 0.5)
-
-
-def _merged_powers(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.hstack([np.maximum(a, b)[:, :1], (a + b)[:, 1:]])
+        return [run.model(bins) for run in runs.values()]
+
+
+class _Round(NamedTuple):
+    tree: Tree
+    say: float
+    largest_error: float
+
+
+@dataclass(frozen=True)
+class _Errors:
+    """A tree's largest error, and the weighted sum of each power of its errors."""
+
+    largest: float
+    powers: np.ndarray
+
+    def __add__(self, other: "_Errors") -> "_Errors":
+        return _Errors(max(self.largest, other.largest), self.powers + other.powers)
+
+    def mean_loss(self, series: Sequence[float]) -> float:
+        return self.powers / self.largest ** np.arange(len(series)) @ series / self.powers[0]
+
+
+@dataclass
+class _Run:
+    """One fit's rounds so far. The first ``stored`` of them are already in the blocks' weights."""
+
+    settings: AdaBoost
+    fold: int
+    labels: LabelRange
+    rounds: list[_Round] = field(default_factory=list)
+    stored: int = 0
+    stored_weight: float = 1.0
+    stopped: bool = False
+
+    def errors(self, tree: Tree, block: Block) -> np.ndarray:
+        misses = np.abs(block.label - self.labels.mean - tree.predict(block.features))
+        return np.where(block.weights_without(self.fold) > 0, misses, 0)
+
+    def weights(self, block: Block) -> np.ndarray:
+        """Weights only ever shrink. Dividing by their stored total keeps them from vanishing."""
+        weights = block.state[self.fold] / self.stored_weight if self.stored else block.weights_without(self.fold)
+        for tree, say, largest_error in self.rounds[self.stored :]:
+            loss = polyval(self.errors(tree, block) / largest_error, LOSS_SERIES[self.settings.loss])
+            weights *= np.exp(-say * (1 - loss))
+        return weights
+
+    def add(self, tree: Tree, errors: _Errors) -> None:
+        perfect = errors.largest <= NOISE * (self.labels.high - self.labels.low)
+        loss = 0.0 if perfect else errors.mean_loss(LOSS_SERIES[self.settings.loss])
+        self.stopped = not 0 < loss < 0.5
+        say = 1.0 if self.stopped else self.settings.learning_rate * math.log((1 - loss) / loss)
+        if loss < 0.5 or not self.rounds:
+            self.rounds.append(_Round(tree, say, errors.largest))
+
+    def model(self, bins: Bins) -> TreeMedian:
+        trees = [self.labels.limit(done.tree) for done in self.rounds]
+        return TreeMedian(bins, self.labels.mean, trees, np.array([done.say for done in self.rounds]))
+
+
+def _aim(runs: Mapping[int, _Run], block: Block, fold: int) -> tuple[np.ndarray, np.ndarray]:
+    return block.label - runs[fold].labels.mean, runs[fold].weights(block)
+
+
+def _errors(runs: Mapping[int, _Run], trees: Mapping[int, Tree], block: Block) -> list[_Errors]:
+    found = []
+    for fold, run in runs.items():
+        errors, terms = run.errors(trees[fold], block), len(LOSS_SERIES[run.settings.loss])
+        found.append(_Errors(errors.max(initial=0), run.weights(block) @ np.vander(errors, terms, increasing=True)))
+    return found
+
+
+def _store_weights(blocks: Blocks, runs: Mapping[int, _Run]) -> None:
+    totals = blocks.update(
+        lambda block: block._replace(state={fold: run.weights(block) for fold, run in runs.items()}),
+        lambda block: [weights.sum() for weights in block.state.values()],
+    )
+    for run, total in zip(runs.values(), totals, strict=True):
+        run.stored, run.stored_weight = len(run.rounds), total

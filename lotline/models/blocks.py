@@ -77,7 +77,9 @@ class Blocks:
             yield from matrices
 
         rdd = rows.mapInArrow(pack, "block binary").rdd
-        return cls(spark, (rdd if rdd.getNumPartitions() else spark.sparkContext.range(0, numSlices=1)).mapPartitions(unpack))
+        if not rdd.getNumPartitions():
+            rdd = spark.sparkContext.parallelize([], 1)
+        return cls(spark, rdd.mapPartitions(unpack))
 
     def __enter__(self) -> Self:
         # The checkpoint spares every later task the query plan behind the blocks, and a lost executor its rerun.

@@ -16,7 +16,8 @@ import numpy as np
 from lotline.models.base import Block, Examples, Regressor, ratio
 from lotline.models.binning import binned
 from lotline.models.ensembles import TreeSum
-from lotline.models.trees import Seed, Tree, TreeRules, grow
+from lotline.models.growth import grow
+from lotline.models.trees import Seed, Tree, TreeRules
 
 LOSSES = ("squared", "absolute")
 

@@ -105,7 +105,8 @@ class FeatureModel:
             filled = _filled(kept, means)
             mixture = fit_mixture(filled, recipe.clusters)
             statistics = region_means(REGION_MEASURES) | region_count_and_spread()
-            regions = RegionStatistics.fit(filled.withColumn("cluster", mixture.cluster()), recipe.groupings, statistics)
+            clustered = filled.withColumn("cluster", mixture.cluster())
+            regions = RegionStatistics.fit(clustered, recipe.groupings, statistics)
             return means, _centre(filled, means), mixture, regions
 
         steps = [fit_numbers, lambda: TextCodes.fit(parcels, recipe.texts)]
@@ -155,9 +156,9 @@ def _filled(rows: DataFrame, means: Mapping[str, float]) -> DataFrame:
 
 def _centre(filled: DataFrame, means: Mapping[str, float]) -> tuple[float, float]:
     """The mean position. If that is where missing coordinates were put, it is exactly there, so their angle is 0."""
-    found = column_means(filled, COORDINATES)
     fills = {name: means[name] / UNIT_DIVISORS[name] for name in COORDINATES}
-    return tuple(found[name] if abs(found.get(name, fill) - fill) > SAME_PLACE else fill for name, fill in fills.items())
+    found = fills | column_means(filled, COORDINATES)
+    return tuple(found[name] if abs(found[name] - fill) > SAME_PLACE else fill for name, fill in fills.items())
 
 
 def _narrowed(name: str, kind: str) -> str:

@@ -14,7 +14,8 @@ from lotline.models.base import Block, Examples, Regressor
 from lotline.models.binning import binned
 from lotline.models.blocks import Blocks
 from lotline.models.ensembles import TreeSum
-from lotline.models.trees import Seed, Tree, TreeRules, grow
+from lotline.models.growth import grow
+from lotline.models.trees import Seed, Tree, TreeRules
 
 
 @dataclass(frozen=True)
@@ -57,17 +58,18 @@ class LabelRange(NamedTuple):
     def by_fold(cls, blocks: Blocks, folds: Sequence[int]) -> dict[int, "LabelRange"]:
         """The range of each fit, in one pass."""
 
-        def measure(block: Block) -> np.ndarray:
-            lines = []
-            for weights in map(block.weights_without, folds):
-                labels = block.label[weights > 0]
-                lines.append([weights @ block.label, weights.sum(), -labels.min(initial=np.inf), labels.max(initial=-np.inf)])
-            return np.array(lines)
+        def measure(block: Block, fold: int) -> list[float]:
+            weights = block.weights_without(fold)
+            labels = block.label[weights > 0]
+            return [weights @ block.label, weights.sum(), labels.min(initial=np.inf), labels.max(initial=-np.inf)]
 
-        found = blocks.total(measure, lambda a, b: np.hstack([(a + b)[:, :2], np.maximum(a, b)[:, 2:]]))
+        def merge(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+            return np.array([a[0] + b[0], a[1] + b[1], np.minimum(a[2], b[2]), np.maximum(a[3], b[3])])
+
+        found = blocks.total(lambda block: np.transpose([measure(block, fold) for fold in folds]), merge)
         return {
-            fold: cls(total / weight, -negated_low, high) if weight else cls()
-            for fold, (total, weight, negated_low, high) in zip(folds, found.tolist())
+            fold: cls(total / weight, low, high) if weight else cls()
+            for fold, total, weight, low, high in zip(folds, *found.tolist(), strict=True)
         }
 
     def limit(self, tree: Tree) -> Tree:

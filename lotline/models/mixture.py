@@ -101,8 +101,8 @@ class Mixture:
         _, x, y, xx, yy, xy = moments / moments[0]
         var_x, var_y = np.maximum(xx - x * x, 0), np.maximum(yy - y * y, 0)
         covariance = np.clip(xy - x * y, -np.sqrt(var_x * var_y), np.sqrt(var_x * var_y))
-        means, shapes = self._origin + np.column_stack([x, y]), [var_x + VARIANCE_FLOOR, var_y + VARIANCE_FLOOR, covariance]
-        return Mixture(np.column_stack([moments[0] / moments[0].sum(), means, *shapes]))
+        weights, means = moments[0] / moments[0].sum(), self._origin + np.column_stack([x, y])
+        return Mixture(np.column_stack([weights, means, var_x + VARIANCE_FLOOR, var_y + VARIANCE_FLOOR, covariance]))
 
 
 def _pieces(points: np.ndarray) -> list[np.ndarray]:

@@ -67,12 +67,13 @@ class SupportVectors(Regressor):
         return list(models.values())
 
     def _equations(self, models: Mapping[int, KernelModel], block: Block) -> list:
-        """The loss is the mean distance to the tube's two walls, less epsilon; each distance is bounded by a parabola."""
+        """The loss is the mean distance to the tube's two walls, less epsilon. A parabola bounds each distance."""
         found = []
         for fold, model in models.items():
             waves = model.waves(block.features)
             walls = model.scaling.targets(block.label) + np.array([[-self.epsilon], [self.epsilon]])
-            stiffness = block.weights_without(fold) / (2 * np.maximum(np.abs(walls - waves @ model.coefficients), ROUNDING))
+            distances = np.maximum(np.abs(walls - waves @ model.coefficients), ROUNDING)
+            stiffness = block.weights_without(fold) / (2 * distances)
             scaled = waves * np.sqrt(stiffness.sum(axis=0))[:, None]
             found.append([scaled.T @ scaled, (stiffness * walls).sum(axis=0) @ waves])
         return found

@@ -1,52 +1,30 @@
-"""Regression trees grown level by level from distributed histograms (Panda et al., "PLANET", 2009).
-
-In one pass every task sums its rows' targets and weights by node, feature and bin, for many trees at once. The
-sums are added up across the cluster, and each node takes its best split. What travels depends on the trees' sizes
-only: no row leaves its executor, and a node that holds most of the rows is no burden to any one task.
-"""
+"""A regression tree over binned features, and the rules and random draws by which one is grown."""
 
 import math
-from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 
 from lotline.models.base import Block, ratio
 from lotline.models.binning import BINS
-from lotline.models.blocks import Blocks
-from lotline.session import concurrently
-
-# The most histogram cells that a task reports in one pass, unless a single tree needs more.
-CELLS_PER_PASS = 2**22
-
-# Fewer trees than this are not worth passes of their own just to keep a core busy.
-SMALLEST_GROVE = 16
 
 # A tree with more cells than this in its widest level skips cuts, but never more than three in four.
 CELLS_PER_TREE = 2**13
 MAX_STRIDE = 4
 
-# Sums travel in single precision; differences below this share of them are rounding noise.
-NOISE = 1e-6
-
 # Each row draws one of these lots per tree. A bootstrap takes it once for each step of Poisson(1) that the lot passes.
 _LOTS = 2**16
 _POISSON_STEPS = (np.cumsum([math.exp(-1) / math.factorial(times) for times in range(8)]) * _LOTS).astype(np.uint32)
 
-# A block's targets and row weights in the fit that leaves the given fold out.
-Aim = Callable[[Block, int], tuple[np.ndarray, np.ndarray]]
-
 
 @dataclass(frozen=True)
 class TreeRules:
     """How trees are grown on ``width`` features.
 
-    A tree tries ``feature_share`` of the features. If its histograms would be large it also tries only every second
-    to fourth bin edge, from a random start, so that the ensemble as a whole still uses them all. Both are drawn once
-    per tree, or anew for each level, which gives every split on a row's path a fresh draw.
+    A tree tries ``feature_share`` of the features. They are drawn once per tree, or anew for each level, which gives
+    every split on a row's path a fresh draw. A tree whose histograms would be large tries every bin edge only at its
+    root, and below it every second to fourth one, unless ``every_cut`` is set.
     """
 
     width: int
@@ -74,14 +52,9 @@ class TreeRules:
 
     @property
     def stride(self) -> int:
-        """The number of bins between two cuts that a tree tries."""
+        """The number of bins between two cuts that a tree tries below its root."""
         return 1 if self.every_cut else min(MAX_STRIDE, math.ceil(self.histograms * BINS / CELLS_PER_TREE))
 
-    @property
-    def cells(self) -> int:
-        """The parts that a tree's cuts divide a feature into."""
-        return (BINS + self.stride - 2) // self.stride + 1
-
     def drawn_rows(self, block: Block, weights: np.ndarray, salt: int) -> np.ndarray:
         """The rows that a tree learns from. They follow from the rows' keys, so a retried task draws the same."""
         left_out = _POISSON_STEPS[0] if self.bootstrap else round((1 - self.row_share) * _LOTS)
@@ -139,7 +112,8 @@ class Tree:
         self, leaves: np.ndarray, feature: np.ndarray, cut: np.ndarray, gain: np.ndarray, values: np.ndarray
     ) -> "Tree":
         """This tree with some leaves split. ``values`` has a line with those of the two new leaves for each."""
-        old, new = (self.feature, self.cut, self.left, self.value, self.gain), _leaf_arrays(len(self.left), values.ravel())
+        old = self.feature, self.cut, self.left, self.value, self.gain
+        new = _leaf_arrays(len(self.left), values.ravel())
         tree = Tree(*map(np.concatenate, zip(old, new, strict=True)), self.depth + 1)
         tree.feature[leaves], tree.cut[leaves], tree.gain[leaves] = feature, cut, gain
         tree.left[leaves] = len(self.left) + 2 * np.arange(len(leaves))
@@ -166,143 +140,3 @@ class Tree:
 def _leaf_arrays(first: int, values: np.ndarray) -> tuple[np.ndarray, ...]:
     count = len(values)
     return np.zeros(count, int), np.full(count, BINS, np.uint8), first + np.arange(count), values, np.zeros(count)
-
-
-def grow(blocks: Blocks, rules: TreeRules, aim: Aim, seeds: Sequence[Seed]) -> list[Tree]:
-    """Grow one tree per seed on binned blocks, with the mean target in each leaf.
-
-    Trees grow in groves, one pass per grove and level. If the blocks are too few to keep all cores busy, several
-    groves grow at the same time.
-    """
-    widest_level = rules.histograms * rules.cells
-    at_once = max(1, blocks.spark.sparkContext.defaultParallelism // blocks.partitions)
-    groves = max(math.ceil(len(seeds) * widest_level / CELLS_PER_PASS), min(at_once, len(seeds) // SMALLEST_GROVE))
-
-    def grow_together(some: Sequence[Seed]) -> list[Tree]:
-        grove = _Grove(some, rules)
-        for _ in range(rules.max_depth):
-            if len(grove.measured):
-                level = grove.next_level()
-                grove.split(level, blocks.total(partial(_histograms, level, rules, aim)))
-        return grove.trees()
-
-    grown = concurrently(blocks.spark, grow_together, batched(seeds, math.ceil(len(seeds) / groves)), at_once)
-    return [tree for trees in grown for tree in trees]
-
-
-class _Level(NamedTuple):
-    """What one pass measures: per tree, some leaves, the features to try and the shift of its cuts."""
-
-    grove: Tree
-    seeds: Sequence[Seed]
-    leaves: Sequence[np.ndarray]
-    features: np.ndarray
-    shifts: np.ndarray
-
-
-def _histograms(level: _Level, rules: TreeRules, aim: Aim, block: Block) -> np.ndarray:
-    """Sums of weighted target, weight if rows have any, and row count; each by cell, leaf and feature."""
-    aims = {fold: aim(block, fold) for fold in {seed.fold for seed in level.seeds}}
-    slot_of, found = np.full(len(level.grove.left), -1), []
-    for root, ((fold, salt), leaves, features, shift) in enumerate(zip(*level[1:], strict=True)):
-        if not len(leaves):
-            continue
-        targets, weights = aims[fold]
-        slot_of[leaves] = np.arange(len(leaves))
-        rows = rules.drawn_rows(block, weights, salt)
-        slots = slot_of.take(level.grove.leaves(block.features, rows, root))
-        rows, slots = rows[slots >= 0], slots[slots >= 0]
-
-        size = len(leaves) * rules.cells
-        cells = (block.features.take(rows, axis=0).T[features] + shift) // rules.stride
-        cells = cells + (slots * rules.cells).astype(np.min_scalar_type(size))
-        weight = weights.take(rows) * rules.copies(block, rows, salt)
-        sums = list(_sums_and_counts(cells, weight * targets.take(rows), size))
-        if rules.weighted or rules.bootstrap:
-            sums.insert(1, _sums(cells, weight, size))
-        found.append(np.array(sums, np.float32).reshape(len(sums), len(features), len(leaves), rules.cells))
-    return np.ascontiguousarray(np.concatenate(found, axis=2).swapaxes(1, 3))
-
-
-def _sums(cells: np.ndarray, amounts: np.ndarray, size: int) -> np.ndarray:
-    return np.array([np.bincount(line, amounts, size) for line in cells], float)
-
-
-def _sums_and_counts(cells: np.ndarray, amounts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Both for the price of one: each row also adds a unit so large that all amounts stay below half of it."""
-    unit = 4 * np.abs(amounts).sum() or 1.0
-    both = _sums(cells, amounts + unit, size)
-    counts = np.rint(both / unit)
-    return both - unit * counts, counts
-
-
-class _Grove:
-    """Trees that grow together. They share one set of node arrays, which starts with their roots."""
-
-    def __init__(self, seeds: Sequence[Seed], rules: TreeRules) -> None:
-        self.seeds, self.rules = seeds, rules
-        self.randoms = [np.random.default_rng(seed.salt) for seed in seeds]
-        self.nodes = Tree.roots(len(seeds))
-        self.owner = self.measured = np.arange(len(seeds))
-        self.choices = self.parents = self.least = None
-
-    def next_level(self) -> _Level:
-        rules = self.rules
-        if self.choices is None or rules.redraw_each_level:
-            features = np.sort([random.permutation(rules.width)[: rules.feature_count] for random in self.randoms])
-            self.choices = features, np.array([random.integers(rules.stride) for random in self.randoms], np.uint8)
-        return _Level(self.nodes, self.seeds, self._by_tree(self.measured), *self.choices)
-
-    def split(self, level: _Level, below: np.ndarray) -> None:
-        """Split every leaf of the newest level that gains from it, and decide what the next pass measures."""
-        rules, leaves = self.rules, self.measured
-        for cell in range(1, rules.cells):
-            below[:, cell] += below[:, cell - 1]
-        if self.parents is not None:
-            below = np.stack([below, self.parents - below], axis=3).reshape(*below.shape[:2], 2 * len(leaves), -1)
-            leaves = np.column_stack([leaves, leaves + np.where((leaves - len(self.seeds)) % 2, -1, 1)]).ravel()
-        if self.least is None:
-            self.nodes.value[:] = rules.leaf_value(*below[:2, -1, :, 0])
-            self.least = np.maximum(rules.min_leaf_rows, NOISE * below[-1, -1, :, 0])
-
-        gains = self._gains(leaves, below)
-        choice = gains.max(axis=0).argmax(axis=1)
-        gains = gains[:, np.arange(len(leaves)), choice]
-        chosen = np.flatnonzero(gains.max(axis=0) > 0)
-        choice, cell, owner = choice[chosen], gains[:, chosen].argmax(axis=0), self.owner[leaves[chosen]]
-        left = below[:, cell, chosen, choice]
-        children = np.stack([left, below[:, -1, chosen, choice] - left], axis=-1)
-
-        first_child, cut = len(self.owner), (cell + 1) * rules.stride - 1 - level.shifts[owner]
-        self.owner = np.concatenate([self.owner, owner.repeat(2)])
-        self.nodes = self.nodes.branched(
-            leaves[chosen], level.features[owner, choice], cut, gains[cell, chosen], rules.leaf_value(*children[:2])
-        )
-        divisible = children[-1] >= 2 * self.least[owner, None]
-        if rules.redraw_each_level:
-            self.measured = first_child + np.flatnonzero(divisible)
-        else:
-            # Only the smaller child is measured: its sibling's sums are what is left of their parent's.
-            pairs = np.flatnonzero(divisible.any(axis=1))
-            self.measured = first_child + 2 * pairs + children[-1, pairs].argmin(axis=1)
-            self.parents = below.take(chosen[pairs], axis=2)
-
-    def trees(self) -> list[Tree]:
-        return [self.nodes.part(nodes) for nodes in self._by_tree(np.argsort(self.owner, kind="stable"))]
-
-    def _gains(self, leaves: np.ndarray, cumulated: np.ndarray) -> np.ndarray:
-        """How much the squared error falls, by cut, leaf and feature; 0 for a cut that is not allowed."""
-        below, whole = cumulated[:, :-1], cumulated[:, -1:]
-        above = whole - below
-        allowed = np.minimum(below[-1], above[-1]) >= self.least[self.owner[leaves], None]
-        if self.rules.random_cuts:
-            shapes = [(len(own), below.shape[-1]) for own in self._by_tree(leaves)]
-            luck = np.concatenate([random.random(shape) for random, shape in zip(self.randoms, shapes, strict=True)])
-            allowed &= allowed.cumsum(axis=0) == np.ceil(luck * allowed.sum(axis=0))
-        with np.errstate(all="ignore"):
-            left, right, both = (self.rules.shrunk(s[0]) ** 2 / (s[1] + self.rules.l2) for s in (below, above, whole))
-            gains = left + right - both * (1 + NOISE)
-        return np.where(allowed & np.isfinite(gains), gains, 0)
-
-    def _by_tree(self, nodes: np.ndarray) -> list[np.ndarray]:
-        return np.split(nodes, np.searchsorted(self.owner[nodes], np.arange(1, len(self.seeds))))

@@ -20,7 +20,8 @@ log = logging.getLogger(__name__)
 
 Grid = Mapping[str, Sequence]
 
-_SQL_TYPES = {bool: "boolean", int: "int", float: "double", str: "string", tuple: "array<int>"}
+# A grid's column has the first of these types that any of its values has.
+_SQL_TYPES = {str: "string", Sequence: "array<int>", float: "double", bool: "boolean", object: "int"}
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,7 @@ class FoldErrors:
     def of(cls, predicted: Examples, names: Sequence[str], folds: int = FOLDS) -> "FoldErrors":
         """Measure all the columns in one aggregation, and log what it found."""
         measures = [mean_absolute_error(F.col(predicted.label), F.col(name)).alias(name) for name in names]
-        found = predicted.rows.groupBy("fold").agg(F.count("*").alias("_rows"), *measures).dropna(subset="fold").collect()
+        found = predicted.rows.groupBy("fold").agg(F.count("*").alias("_rows"), *measures).collect()
         errors = {name: {row["fold"]: row[name] for row in found} for name in names}
         result = cls({row["fold"]: row["_rows"] for row in found}, errors, folds)
         for name in names:
@@ -99,7 +100,9 @@ class GridSearch:
     model: Model
 
 
-def cross_validate(examples: Examples, regressors: Mapping[str, Regressor], folds: Sequence[int] = range(FOLDS)) -> Examples:
+def cross_validate(
+    examples: Examples, regressors: Mapping[str, Regressor], folds: Sequence[int] = range(FOLDS)
+) -> Examples:
     """The folds' rows with each regressor's out-of-fold prediction as a new column; those are the new features."""
     spark = examples.rows.sparkSession
     fitted = concurrently(spark, lambda regressor: OutOfFold.fit(regressor, examples, folds), regressors.values())
@@ -121,24 +124,36 @@ def check_grid(regressor: Regressor, grid: Grid | None) -> None:
         raise ValueError(f"{type(regressor).__name__} has no grid parameters {sorted(unknown)}")
 
 
-def grid_search(examples: Examples, regressor: Regressor, grid: Grid, folds: int = FOLDS) -> GridSearch:
-    """Cross-validate every grid point. ``position`` ranks them by mean error, ties by their smaller values."""
+def grid_search(
+    examples: Examples, regressor: Regressor, grid: Grid, folds: int = FOLDS, with_baseline: bool = True
+) -> GridSearch:
+    """Cross-validate every grid point. ``position`` ranks them by mean error, ties by their smaller values.
+
+    ``baseline_mae`` is the mean error of predicting the other folds' median.
+    """
     check_grid(regressor, grid)
     combinations = enumerate(product(*map(sorted, grid.values())))
     points = {f"point_{number}": dict(zip(grid, values, strict=True)) for number, values in combinations}
-    candidates = {name: replace(regressor, **point) for name, point in points.items()} | {"baseline": TrainMedian()}
-    errors = FoldErrors.of(cross_validate(examples, candidates, range(folds)), list(candidates), folds)
+    candidates = {name: replace(regressor, **point) for name, point in points.items()}
+    baselines = {"baseline": TrainMedian()} if with_baseline else {}
+    predicted = cross_validate(examples, candidates | baselines, range(folds))
+    errors = FoldErrors.of(predicted, predicted.features, folds)
+
     ranked = sorted(points, key=lambda name: errors.mean_and_spread(name)[0] or 0.0)
-    baseline, _ = errors.mean_and_spread("baseline")
-    scores = [
-        (*points[name].values(), *errors.by_fold(name), *errors.mean_and_spread(name), baseline, position)
+    baseline_errors = [errors.mean_and_spread(name)[0] for name in baselines]
+    lines = [
+        (*points[name].values(), *errors.by_fold(name), *errors.mean_and_spread(name), *baseline_errors, position)
         for position, name in enumerate(ranked, start=1)
     ]
-    columns = [
-        *(f"{name} {'double' if float in map(type, values) else _SQL_TYPES[type(values[0])]}" for name, values in grid.items()),
-        *(f"{name}_mae double" for name in [*(f"fold{fold}" for fold in range(folds)), "mean", "std", "baseline"]),
-        "position int",
-    ]
-    log.info("best parameters: %s", points[ranked[0]])
-    table = small_table(examples.rows.sparkSession, scores, ", ".join(columns))
-    return GridSearch(table, points[ranked[0]], candidates[ranked[0]].fit(examples))
+    columns = [f"{parameter} {_sql_type(values)}" for parameter, values in grid.items()]
+    columns += [f"fold{fold}_mae double" for fold in range(folds)]
+    columns += [f"{name}_mae double" for name in ("mean", "std", *baselines)]
+    scores = small_table(examples.rows.sparkSession, lines, ", ".join([*columns, "position int"]))
+
+    best = ranked[0]
+    log.info("best parameters: %s", points[best])
+    return GridSearch(scores, points[best], candidates[best].fit(examples))
+
+
+def _sql_type(values: Sequence) -> str:
+    return next(name for kind, name in _SQL_TYPES.items() if any(isinstance(value, kind) for value in values))

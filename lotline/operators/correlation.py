@@ -8,20 +8,21 @@ from collections.abc import Iterator, Mapping, Sequence
 from itertools import batched, combinations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotline.functions.numeric import clip
+from lotline.session import small_table
 from lotline.shipping import ship_package
 
-# Arrow batches that are reduced together: about 200,000 rows at Spark's default batch size.
-BATCHES_PER_CHUNK = 20
+# Arrow batches that are reduced together: about 50,000 rows at Spark's default batch size.
+BATCHES_PER_CHUNK = 5
 
-_MOMENTS = (
-    "column_a string, column_b string, rows bigint, equal bigint, mean_a double, mean_b double, "
-    "aa double, bb double, ab double, min_a double, max_a double, min_b double, max_b double"
-)
+# A difference below this share of the numbers it came from has lost too many digits.
+CANCELLATION = 1e-4
+
+_MOMENTS = ("rows", "equal", "mean_a", "mean_b", "aa", "bb", "ab")
 
 
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -43,48 +44,59 @@ def grouped_correlations(rows: DataFrame, groups: Mapping[str, Mapping[str, Colu
 
 def pair_correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """``correlations`` for the given pairs of columns."""
-    ship_package(rows.sparkSession)
-    columns = sorted({name for pair in pairs for name in pair})
+    spark, columns = rows.sparkSession, sorted({name for pair in pairs for name in pair})
+    indices = np.array([[columns.index(name) for name in pair] for pair in pairs])
+    ship_package(spark)
 
-    def reduce_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in batched(batches, BATCHES_PER_CHUNK):
-            yield _pair_moments(pd.concat(chunk), pairs)
-
-    # A row of nulls changes no figure, and makes every pair appear even if the table is empty.
-    blank = rows.sparkSession.range(1, numPartitions=1).selectExpr(*[f"double(NULL) AS `{n}`" for n in columns])
-    numbers = rows.selectExpr(*[f"double(`{name}`) AS `{name}`" for name in columns]).unionByName(blank)
-    moments = numbers.mapInPandas(reduce_partition, _MOMENTS)
-
-    pair, count = Window.partitionBy("column_a", "column_b"), F.col("rows")
-    offsets = {
-        side: F.col(f"mean_{side}") - F.try_divide(F.sum(count * F.col(f"mean_{side}")).over(pair), F.sum(count).over(pair))
-        for side in "ab"
-    }
+            values = np.array([column.to_numpy() for column in pa.Table.from_batches(chunk).columns])
+            moments = _moments(values, indices)
+            (seen,) = np.nonzero(moments[0])
+            yield pa.record_batch([seen, *moments[:, seen]], names=["pair", *_MOMENTS])
+
+    numbers = rows.selectExpr(*[f"double(`{name}`) AS `{name}`" for name in columns])
+    chunks = numbers.mapInArrow(reduce_partition, ", ".join(["pair bigint", *(f"{name} double" for name in _MOMENTS)]))
+    numbered = [(number, *pair) for number, pair in enumerate(pairs)]
+    named = small_table(spark, numbered, "pair bigint, column_a string, column_b string")
+    return named.join(_combined(chunks), "pair", "left").drop("pair").fillna(0, ["pair_count", "equal_count"])
+
+
+def _combined(chunks: DataFrame) -> DataFrame:
+    """Each pair's figures from the moments of its chunks (Chan et al., 1983)."""
+    pair, count = Window.partitionBy("pair"), F.col("rows")
+    means = {side: F.col(f"mean_{side}") for side in "ab"}
+    offsets = {side: mean - F.sum(count * mean).over(pair) / F.sum(count).over(pair) for side, mean in means.items()}
     aa, bb, ab = (F.sum(F.col(x + y) + count * F.col(x) * F.col(y)) for x, y in ("aa", "bb", "ab"))
-    both_vary = (F.min("min_a") < F.max("max_a")) & (F.min("min_b") < F.max("max_b"))
+    a_varies, b_varies = ((F.max(side * 2) > 0) | (F.min(mean) < F.max(mean)) for side, mean in means.items())
+    correlation = clip(F.try_divide(ab, F.sqrt(aa) * F.sqrt(bb)), -1.0, 1.0)
     return (
-        moments.withColumns(offsets)
-        .groupBy("column_a", "column_b")
+        chunks.withColumns(offsets)
+        .groupBy("pair")
         .agg(
-            F.sum(count).alias("pair_count"),
-            F.sum("equal").alias("equal_count"),
-            F.when(both_vary, clip(F.try_divide(ab, F.sqrt(aa) * F.sqrt(bb)), -1.0, 1.0)).alias("correlation"),
+            F.sum(count).cast("bigint").alias("pair_count"),
+            F.sum("equal").cast("bigint").alias("equal_count"),
+            F.when(a_varies & b_varies, correlation).alias("correlation"),
         )
     )
 
 
-def _pair_moments(chunk: pd.DataFrame, pairs: Sequence[tuple[str, str]]) -> pd.DataFrame:
-    values = {name: np.ascontiguousarray(chunk[name], dtype=float) for name in chunk}
-    present = {name: np.isfinite(column) for name, column in values.items()}
-    records = []
-    for first, second in pairs:
-        both = np.flatnonzero(present[first] & present[second])
-        a, b = values[first][both], values[second][both]
-        figures = [np.nan] * 9
-        if len(both):
-            mean_a, mean_b = a.mean(), b.mean()
-            da, db = a - mean_a, b - mean_b
-            products = [(da * da).sum(), (db * db).sum(), (da * db).sum()]
-            figures = [mean_a, mean_b, *products, a.min(), a.max(), b.min(), b.max()]
-        records.append((first, second, len(both), np.count_nonzero(a == b), *figures))
-    return pd.DataFrame(records)
+def _moments(values: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """One line for each of ``_MOMENTS``, by pair, from a matrix with one line per column.
+
+    Columns are measured from one of their own values, so a constant one has squares of exactly 0. If that value is
+    far from all those of a pair's rows, precision is lost, and the pair is measured again on those rows alone.
+    """
+    (a, b), present = pairs.T, np.isfinite(values)
+    origin = np.nan_to_num(values[np.arange(len(values)), present.argmax(axis=1)], posinf=0, neginf=0)
+    offsets, marks = np.where(present, values - origin[:, None], 0), present.astype(float)
+    counts, sums, squares = marks @ marks.T, offsets @ marks.T, np.square(offsets) @ marks.T
+    shifts = sums / np.maximum(counts, 1)
+    means, spreads, products = origin[:, None] + shifts, squares - sums * shifts, offsets @ offsets.T - sums * shifts.T
+    equal = [np.count_nonzero((values[first] == values[second]) & present[first]) for first, second in pairs]
+    moments = np.array([counts[a, b], equal, means[a, b], means[b, a], spreads[a, b], spreads[b, a], products[a, b]])
+    imprecise = (spreads < CANCELLATION * squares) & (counts < values.shape[1])
+    for index in np.flatnonzero(imprecise[a, b] | imprecise[b, a]):
+        complete = values[np.ix_(pairs[index], present[a[index]] & present[b[index]])]
+        moments[:, [index]] = _moments(complete, np.array([[0, 1]]))
+    return moments

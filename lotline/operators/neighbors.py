@@ -12,22 +12,24 @@ An area with many visitors is copied to as many tasks as it needs, so no task's
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotline.functions.aggregates import deviation
 from lotline.operators.boxes import Boxes, Cuts, length
 from lotline.operators.lookup import salted_join
-from lotline.session import materialize, measured
+from lotline.session import materialize, measured, small_table
 from lotline.shipping import ship_package
 
 # Areas are made small enough for one task, and numerous enough for all cores, within these limits.
 AREA_SIZES = (1_000, 200_000)
 MAX_AREAS = 2**16
 SAMPLE_PER_AREA = 32
-VISITS_PER_TASK = 200_000
+VISITS_PER_TASK = 100_000
 
 # Inside a task an area is cut again into leaves of at least this size, and searched for so many points at a time
 # that even visiting every leaf stays within this many point-leaf pairs.
@@ -93,7 +95,7 @@ def nearest_others(
 
 def in_deviations(rows: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
     """Each column divided by its population deviation over the rows, so that all count alike. A constant becomes 0."""
-    spreads = rows.agg(*[F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in columns]).first()
+    spreads = rows.agg(*map(deviation, columns)).first()
     return {name: F.col(name) / spread if spread else F.lit(0.0) for name, spread in zip(columns, spreads, strict=True)}
 
 
@@ -160,18 +162,19 @@ class _Areas:
             further = _lists(np.bincount(who[elsewhere], minlength=len(points)), pa.array(areas[elsewhere], pa.int32()))
             return pa.table({"point": visitors["point"], "neighbors": neighbors, "further": further})
 
-        # One row per area, so at most MAX_AREAS rows are broadcast.
-        copies = visits.groupBy("area").agg(F.ceil(F.count("*") / VISITS_PER_TASK).alias("copies"))
-        copies, (groups,) = measured(copies, F.coalesce(F.sum("copies"), F.lit(1)))
-        tasks = min(groups, max(visits.sparkSession.sparkContext.defaultParallelism, groups // 2))
-        sides = [
-            side.join(F.broadcast(copies), "area").withColumn("copy", copy).repartition(tasks, "area", "copy")
-            for side, copy in (
-                (visits, F.pmod(F.xxhash64("point"), "copies") + 1),
-                (self.candidates, F.explode(F.sequence(F.lit(1), "copies"))),
-            )
-        ]
-        visitors, residents = (side.groupBy("area", "copy") for side in sides)
+        # One row per area, so at most MAX_AREAS rows are collected and broadcast.
+        needed = dict(visits.groupBy("area").agg(F.ceil(F.count("*") / VISITS_PER_TASK)).collect())
+        *firsts, tasks = accumulate(needed.values(), initial=0)
+        plan = small_table(visits.sparkSession, zip(needed, firsts, needed.values()), "area int, first int, copies int")
+        one_copy = F.col("first") + F.pmod(F.hash("point"), "copies")
+        every_copy = F.explode(F.sequence("first", F.col("first") + F.col("copies") - 1))
+        visitors, residents = (
+            side.join(F.broadcast(plan), "area")
+            .select(*side.columns, task.alias("task"))
+            .repartitionById(max(tasks, 1), "task")
+            .groupBy("task")
+            for side, task in ((visits, one_copy), (self.candidates, every_copy))
+        )
         return visitors.cogroup(residents).applyInArrow(search_area, _FOUND)
 
 

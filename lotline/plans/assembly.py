@@ -15,8 +15,7 @@ from lotline.sources.tables import Tables, union_all
 def listed_parcels(tables: Tables, attributes: Sequence[str], template_csv: str | None = None) -> DataFrame:
     """One row per parcel to score and year, with that year's attributes."""
     template = read_template_csv(tables.spark, template_csv) if template_csv else tables.template()
-    yearly = spread(template).withColumn("year", F.explode(F.lit(list(tables.years))))
-    return tables.with_attributes(yearly, attributes, year_column="year")
+    return tables.with_attributes(_for_each_year(spread(template), tables.years), attributes, year_column="year")
 
 
 def for_each_month(rows: DataFrame, months: Sequence[int] = SCORING_MONTHS) -> DataFrame:
@@ -58,7 +57,7 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = usable & Fences.of_quartiles(tables.usable_sales()).inside()
     sources = [
         tables.stored_parcels().select("year", "parcelid", F.lit("property").alias("kind")),
-        tables.template().select(F.explode(F.lit(list(YEARS))).alias("year"), "parcelid", F.lit("listed").alias("kind")),
+        _for_each_year(tables.template(), YEARS).withColumn("kind", F.lit("listed")),
         tables.sales().select(
             F.col("source_year").alias("year"),
             "parcelid",
@@ -91,3 +90,7 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     per_year = per_parcel.groupBy("year").agg(*[F.sum(name).alias(name) for name in names])
     return small_table(spark, [(year,) for year in YEARS], "year int").join(per_year, "year", "left").fillna(0)
+
+
+def _for_each_year(rows: DataFrame, years: Sequence[int]) -> DataFrame:
+    return rows.withColumn("year", F.explode(F.lit(list(years))))

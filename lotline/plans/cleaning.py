@@ -1,7 +1,5 @@
 """The cleaning steps on their own: outlier trims, fills, codes and scales."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +9,9 @@ from lotline.operators.outliers import FENCE_FACTOR, Fences
 from lotline.operators.profiling import column_means
 from lotline.plans.assembly import listed_parcels
 from lotline.schema import CONSTANT_FILLS, LAND_USE, LOG_ATTRIBUTES, MEAN_ATTRIBUTES, TEXT_ATTRIBUTES, UNIT_DIVISORS
-from lotline.sources.store import output_folder
+from lotline.sources.store import deliver, output_folder
 from lotline.sources.tables import Tables
 
-log = logging.getLogger(__name__)
-
 
 def trim_outliers_percentile(spark: SparkSession, data_dir: str, year: int = 2016) -> DataFrame:
     """One year's sales strictly between the 1st and 99th percentile of the error, with those bounds."""
@@ -56,9 +52,8 @@ def one_hot_land_use(
     """Each parcel's land use as an array of indicators. The form with one column each is written as a table."""
     parcels = Tables(spark, data_dir, [year]).parcels([LAND_USE]).drop("year")
     one_hot = OneHot.fit(parcels, LAND_USE)
-    path = f"{output_folder(spark, 'one_hot', data_dir, output_dir)}/land_use_indicators_{year}"
-    parcels.withColumns(one_hot.as_columns(prefix)).drop(LAND_USE).write.parquet(path, mode="overwrite")
-    log.info("wrote %s", path)
+    wide = parcels.withColumns(one_hot.as_columns(prefix)).drop(LAND_USE)
+    deliver(spark, output_folder(spark, f"land_use_indicators_{year}", data_dir, output_dir), wide.write.parquet)
     return parcels.withColumn("indicators", one_hot.as_array())
 
 

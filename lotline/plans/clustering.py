@@ -34,4 +34,5 @@ def _in_degrees(rows: DataFrame) -> DataFrame:
 def _assign(tables: Tables, areas: Centres | Mixture) -> DataFrame:
     parcels = _in_degrees(tables.parcels(COORDINATES)).withColumn("cluster", areas.cluster())
     one_row_per_cluster = areas.table(tables.spark)
-    return parcels.join(F.broadcast(one_row_per_cluster), "cluster", "left").select("parcelid", *one_row_per_cluster.columns)
+    described = parcels.join(F.broadcast(one_row_per_cluster), "cluster", "left")
+    return described.select("parcelid", *one_row_per_cluster.columns)

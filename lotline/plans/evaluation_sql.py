@@ -4,7 +4,8 @@ from lotline.plans.common_sql import WITH_TABLES
 
 _WITH_USES = f"""{WITH_TABLES},
 uses AS (
-    SELECT year, regionidzip AS zip, propertylandusetypeid AS kind FROM parcels WHERE zip IS NOT NULL AND kind IS NOT NULL
+    SELECT year, regionidzip AS zip, propertylandusetypeid AS kind
+    FROM parcels WHERE zip IS NOT NULL AND kind IS NOT NULL
 ),
 earlier AS (SELECT zip, kind, count(*) AS n FROM uses WHERE year = 2016 GROUP BY ALL)"""
 

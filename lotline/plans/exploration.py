@@ -3,9 +3,7 @@
 "Kept" sales are those strictly between the 1st and 99th percentile of the year's errors.
 """
 
-import logging
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,17 +12,10 @@ from lotline.models.features import CLUSTERS
 from lotline.operators.lookup import Lookup
 from lotline.plans.study import EXTREME_ERROR, STUDY_YEAR, Study
 from lotline.schema import ATTRIBUTES, LABEL, YEARS
-from lotline.session import concurrently, small_table
-from lotline.sources.store import StoredResult, output_folder
+from lotline.session import concurrently
+from lotline.sources.store import deliver, output_folder
 from lotline.sources.tables import Tables, union_all
 
-log = logging.getLogger(__name__)
-
-_HEADLINES = (
-    "transaction_rows bigint, mean_logerror double, p01 double, p99 double, extreme_rows bigint, kept_rows bigint, "
-    "sparse_attributes bigint, zip_count bigint, size_spread_correlation double"
-)
-
 
 def transactions_by_month(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:
     """The number of sales in each calendar month: the market's seasons."""
@@ -140,22 +131,14 @@ def derived_ratio_error_relation(spark: SparkSession, data_dir: str, year: int =
 def exploration_report(
     spark: SparkSession, data_dir: str, year: int = STUDY_YEAR, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the table behind every chart into a new folder under ``output_dir``, and return the headline figures.
+    """Deliver the table behind every chart to ``output_dir``, and return the headline figures.
 
     The sales are joined to their parcels once, and the percentiles found once, for all of the tables.
     """
     study = Study.of(spark, data_dir, year)
-    headlines = []
-
-    def write(folder: str) -> None:
-        study.homes.write.parquet(f"{folder}/sold_homes")
-        stored = replace(study, homes=spark.read.schema(study.homes.schema).parquet(f"{folder}/sold_homes"))
-        log.info("keeping errors between %s and %s", stored.fences.lower, stored.fences.upper)
-        _write_tables(stored, folder)
-        headlines.append(_headlines(stored, folder))
-
-    StoredResult(spark, output_folder(spark, f"exploration_{year}", data_dir, output_dir)).build(write)
-    return small_table(spark, headlines, _HEADLINES)
+    folder = output_folder(spark, f"exploration_{year}", data_dir, output_dir)
+    delivery = deliver(spark, folder, lambda path: _write_tables(study.stored(f"{path}/sold_homes"), path))
+    return _headlines(study, delivery)
 
 
 def _beyond(limit: float) -> Column:
@@ -189,19 +172,21 @@ def _write_tables(study: Study, folder: str) -> None:
     concurrently(study.sales.sparkSession, lambda batch: write(batch()), batches)
 
 
-def _headlines(study: Study, folder: str) -> tuple:
+def _headlines(study: Study, folder: str) -> DataFrame:
     """The report's figures. What a written table holds is read from there, so that the two always agree."""
-    sparse, zips, pairs = (
+    missing, zips, pairs = (
         study.sales.sparkSession.read.parquet(f"{folder}/{name}")
         for name in ("missing_shares", "zip_statistics", "zip_correlations")
     )
+    bounds, size_and_spread = study.fences.bounds(), pairs.where("stat_a = 'count' AND stat_b = 'std'")
     return study.sales.agg(
-        F.count("*"),
-        F.avg(LABEL),
-        *study.fences.bounds().values(),
-        F.count_if(_beyond(EXTREME_ERROR)),
-        F.count_if(study.fences.inside()),
-        sparse.agg(F.count_if("nearly_empty")).scalar(),
-        zips.agg(F.count("*")).scalar(),
-        pairs.where("stat_a = 'count' AND stat_b = 'std'").select("correlation").scalar(),
-    ).first()
+        F.count("*").alias("transaction_rows"),
+        F.avg(LABEL).alias("mean_logerror"),
+        bounds["lower_bound"].alias("p01"),
+        bounds["upper_bound"].alias("p99"),
+        F.count_if(_beyond(EXTREME_ERROR)).alias("extreme_rows"),
+        F.count_if(study.fences.inside()).alias("kept_rows"),
+        missing.agg(F.count_if("nearly_empty")).scalar().alias("sparse_attributes"),
+        zips.agg(F.count("*")).scalar().alias("zip_count"),
+        size_and_spread.select("correlation").scalar().alias("size_spread_correlation"),
+    )

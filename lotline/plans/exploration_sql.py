@@ -14,7 +14,8 @@ zips AS (
     FROM studied WHERE regionidzip IS NOT NULL GROUP BY ALL
 ),
 cells AS (
-    SELECT *, trunc((longitude + 119447900) / 1893000 * 516) AS x, 516 - trunc((latitude - 33339300) / 1476710 * 516) AS y
+    SELECT *, trunc((longitude + 119447900) / 1893000 * 516) AS x,
+        516 - trunc((latitude - 33339300) / 1476710 * 516) AS y
     FROM studied WHERE x BETWEEN 0 AND 515 AND y BETWEEN 0 AND 515
 ),
 gaps AS (
@@ -87,12 +88,14 @@ GROUP BY series, bin, lo, hi, n"""
 ERROR_DENSITY_CURVES = f"""{WITH_TABLES},
 fitted AS (
     SELECT list(logerror) AS errors, avg(logerror) AS m,
-        CASE WHEN count(DISTINCT logerror) > 1 THEN stddev_samp(logerror) END AS s, s * pow(nullif(count(*), 0), -0.2) AS h
+        CASE WHEN count(DISTINCT logerror) > 1 THEN stddev_samp(logerror) END AS s,
+        s * pow(nullif(count(*), 0), -0.2) AS h
     FROM studied
 ),
 grid AS (SELECT *, -0.4 + 0.8::DOUBLE * point / 99 AS x FROM (SELECT *, unnest(range(100))::INT AS point FROM fitted)),
 curves AS (
-    SELECT point, x, list_avg([{_density("x", "v", "h")} FOR v IN errors]) AS kernel, {_density("x", "m", "s")} AS normal
+    SELECT point, x, list_avg([{_density("x", "v", "h")} FOR v IN errors]) AS kernel,
+        {_density("x", "m", "s")} AS normal
     FROM grid
 )
 SELECT point, x, {each("CASE WHEN {0} < 1e-12 THEN 0 ELSE {0} END AS {0}_density", ["kernel", "normal"])} FROM curves"""

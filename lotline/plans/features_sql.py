@@ -8,9 +8,11 @@ _RATIOS = ", ".join(f"coalesce({finite(f'{a} / nullif({b}, 0)')}, 0) AS {a}_d_{b
 
 def _parcels_with(statistics: dict[str, str], columns: list[str]) -> str:
     aggregates = ", ".join(f"{statistic} AS {name}" for name, statistic in statistics.items())
-    join = f"LEFT JOIN (SELECT {{0}} AS id, {aggregates} FROM kept GROUP BY id) by_{{0}} ON by_{{0}}.id IS NOT DISTINCT FROM {{0}}"
+    join = f"""LEFT JOIN (SELECT {{0}} AS id, {aggregates} FROM kept GROUP BY id) by_{{0}}
+        ON by_{{0}}.id IS NOT DISTINCT FROM {{0}}"""
     return f"""{WITH_TABLES}
-    SELECT parcelid, {each("coalesce({0}, 0) AS {0}", columns)} FROM parcels {each(join, REGIONS, " ")} WHERE year = 2017"""
+    SELECT parcelid, {each("coalesce({0}, 0) AS {0}", columns)}
+    FROM parcels {each(join, REGIONS, " ")} WHERE year = 2017"""
 
 
 _OUT_OF_FOLD = """coalesce(
@@ -21,7 +23,9 @@ _OUT_OF_FOLD = """coalesce(
 RATIO_FEATURES = f"{WITH_TABLES} SELECT year, parcelid, {_RATIOS} FROM parcels"
 
 LOCATION_FEATURES = f"""{WITH_TABLES},
-centre AS (SELECT avg(latitude) / 1e6 AS north, avg(longitude) / 1e6 AS east FROM kept WHERE latitude + longitude IS NOT NULL),
+centre AS (
+    SELECT avg(latitude) / 1e6 AS north, avg(longitude) / 1e6 AS east FROM kept WHERE latitude + longitude IS NOT NULL
+),
 degrees AS (
     SELECT parcelid, latitude / 1e6 AS lat, longitude / 1e6 AS lon,
         lat - (SELECT north FROM centre) AS x, lon - (SELECT east FROM centre) AS y

@@ -110,8 +110,11 @@ def prepare_tuning_snapshot(
 def _packed(rows: DataFrame, leading: Sequence[str], recipe: Recipe) -> DataFrame:
     """A narrower view of a feature table, with the numeric attributes and the cluster's means each in one array."""
     arrays = {"numeric_attributes": recipe.numbers, "cluster_means": sorted(f"{m}_cluster" for m in REGION_MEASURES)}
-    packed = {member: f"array({', '.join(members)}) AS {name}" for name, members in arrays.items() for member in members}
-    return rows.selectExpr(*leading, *dict.fromkeys(packed.get(name, name) for name in recipe.features))
+    columns = list(recipe.features)
+    for name, members in arrays.items():
+        columns[min(map(columns.index, members))] = f"array({', '.join(members)}) AS {name}"
+        columns = [column for column in columns if column not in members]
+    return rows.selectExpr(*leading, *columns)
 
 
 def _stored(tables: Tables, name: str, recipe: Recipe) -> StoredResult:

@@ -1,7 +1,6 @@
 """The exploratory study of one year's estimate errors. Each method gives the table behind one chart."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from lotline.functions.aggregates import pearson
 from lotline.functions.attributes import in_small_units
 from lotline.functions.geometry import MapGrid, ellipse
-from lotline.functions.numeric import clip, or_zero, quotient
+from lotline.functions.numeric import clip, quotient
 from lotline.models.clusters import fit_mixture
 from lotline.models.mixture import COMPONENT_COLUMNS, Mixture
 from lotline.operators import distributions
@@ -49,12 +48,12 @@ FEATURE_GROUPS = {
 UNTRIMMED_GROUPS = ("tax", "area")
 
 
-@dataclass(frozen=True)
 class Study:
     """One year's ``sales``, and the same rows with their attributes as ``homes``."""
 
-    sales: DataFrame
-    homes: DataFrame
+    def __init__(self, sales: DataFrame, homes: DataFrame) -> None:
+        self.sales = sales
+        self.homes = homes
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> "Study":
@@ -62,6 +61,13 @@ class Study:
         tables = Tables(spark, data_dir, [year])
         return cls(tables.sales(), tables.with_attributes(tables.sales()).drop("source_year"))
 
+    def stored(self, path: str) -> "Study":
+        """The same study, with its join written to a new folder and its fences found, for many charts to share."""
+        self.homes.write.parquet(path)
+        study = Study(self.sales, self.homes.sparkSession.read.schema(self.homes.schema).parquet(path))
+        study.fences = self.fences
+        return study
+
     @cached_property
     def fences(self) -> Fences:
         """The error's 1st and 99th percentiles. Most charts leave out what is not between them."""
@@ -88,7 +94,8 @@ class Study:
 
     def monthly_series(self) -> DataFrame:
         """The error's mean, median and spread in every month."""
-        return distributions.monthly_summary(self.sales, "transactiondate", LABEL).withColumnsRenamed(_named("value_count"))
+        months = distributions.monthly_summary(self.sales, "transactiondate", LABEL)
+        return months.withColumnsRenamed(_named("value_count"))
 
     def error_box(self) -> DataFrame:
         """The box plot of all errors."""
@@ -127,7 +134,8 @@ class Study:
 
     def zip_drilldown(self, zips: Sequence[float]) -> DataFrame:
         """The sales of some zips, each beside its zip's statistics."""
-        sales = materialize(self.kept_homes.where(F.col(ZIP).isin(*zips)).select("row_id", ZIP, *COORDINATES, LABEL, "taxamount"))
+        chosen = self.kept_homes.where(F.col(ZIP).isin(*zips))
+        sales = materialize(chosen.select("row_id", ZIP, *COORDINATES, LABEL, "taxamount"))
         one_row_per_zip = distributions.group_summary(sales, ZIP, LABEL)
         return sales.join(F.broadcast(one_row_per_zip), ZIP).select(
             "row_id",
@@ -141,8 +149,9 @@ class Study:
 
     def zip_footprints(self) -> DataFrame:
         """Each zip's share of the located sales, and their centre and extent."""
-        extent = [(f"{end}_{axis}", find(axis)) for axis in COORDINATES for end, find in (("min", F.min), ("max", F.max))]
-        figures = {f"mean_{axis}": F.avg(axis) for axis in COORDINATES} | dict(extent)
+        figures = {f"mean_{axis}": F.avg(axis) for axis in COORDINATES}
+        for axis in COORDINATES:
+            figures |= {f"min_{axis}": F.min(axis), f"max_{axis}": F.max(axis)}
         zips = materialize(
             self.kept_homes.dropna(subset=[ZIP, *COORDINATES])
             .groupBy(ZIP)
@@ -153,7 +162,8 @@ class Study:
 
     def density_grid(self, grid: MapGrid = MapGrid()) -> DataFrame:
         """Sales per map cell, also on a log scale."""
-        return self.error_map(grid).select("cell_x", "cell_y", "row_count", F.log(F.col("row_count") + 1).alias("log_density"))
+        counts = self.error_map(grid).select("cell_x", "cell_y", "row_count")
+        return counts.withColumn("log_density", F.log(F.col("row_count") + 1))
 
     def error_map(self, grid: MapGrid = MapGrid()) -> DataFrame:
         """The mean error and tax per map cell, each value limited to its shown range first."""
@@ -173,10 +183,10 @@ class Study:
         """Location clusters of the sales, and a table of their sizes, parameters and ellipses."""
         points = self._complete(*COORDINATES).withColumns(in_small_units(COORDINATES))
         mixture = fit_mixture(points, clusters)
-        sizes = points.groupBy(mixture.cluster().alias("cluster")).count()
-        table = mixture.table(points.sparkSession).join(sizes, "cluster", "left")
+        sizes = points.groupBy(mixture.cluster().alias("cluster")).agg(F.count("*").alias("row_count"))
+        table = mixture.table(points.sparkSession).join(sizes, "cluster", "left").fillna(0, "row_count")
         shape = ellipse(F.col("var_longitude"), F.col("var_latitude"), F.col("covariance"))
-        return mixture, table.select("cluster", or_zero("count").alias("row_count"), *COMPONENT_COLUMNS).withColumns(shape)
+        return mixture, table.select("cluster", "row_count", *COMPONENT_COLUMNS).withColumns(shape)
 
     def group_correlations(self, mixture: Mixture | None = None) -> DataFrame:
         """The correlations within each feature group. Given a mixture, its cluster joins the position group."""
@@ -186,7 +196,8 @@ class Study:
             members["position"] += ("cluster",)
         counted = {group: F.lit(True) if group in UNTRIMMED_GROUPS else self.fences.inside() for group in members}
         groups = {
-            group: {name: F.when(counted[group], F.col(name)) for name in (LABEL, *names)} for group, names in members.items()
+            group: {name: F.when(counted[group], F.col(name)) for name in (LABEL, *names)}
+            for group, names in members.items()
         }
         return grouped_correlations(homes, groups).drop("equal_count")
 
@@ -215,7 +226,8 @@ class Study:
             )
             for name in plausible
         ]
-        return self.kept_homes.withColumns(plausible).agg(F.array(*described).alias("ratios")).select(F.inline("ratios"))
+        one_row = self.kept_homes.withColumns(plausible).agg(F.array(*described).alias("ratios"))
+        return one_row.select(F.inline("ratios"))
 
     def build_year_deviation(self) -> DataFrame:
         """How much newer each sold home is than the median one sold in its zip, beside the size of its error."""

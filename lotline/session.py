@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
 
 CONCURRENT_JOBS = 6
 
@@ -21,10 +22,6 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # One parcel can hold a large share of the sales: split its join partition even if that costs a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The feature tables have about 120 columns, above the default limit for whole-stage code generation.
-    "spark.sql.codegen.maxFields": "200",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -35,6 +32,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def keep_code_compilable(spark: SparkSession) -> None:
+    """Have Spark split generated methods that the JVM would only interpret, unless the session sets its own limit.
+
+    Stages over all 55 attributes pass the JVM's limit of 8,000 bytes, and then run several times slower.
+    """
+    if spark.conf.get(METHOD_LIMIT_SETTING, None) is None:
+        spark.conf.set(METHOD_LIMIT_SETTING, 8000)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, named by ``spark.checkpoint.dir``.
 

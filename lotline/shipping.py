@@ -10,8 +10,7 @@ from importlib.resources.abc import Traversable
 
 from pyspark.sql import SparkSession
 
-from lotline.session import shared_folder
-from lotline.sources.store import write_bytes
+from lotline.sources.store import store_folder, write_bytes
 
 _served = weakref.WeakSet()
 _lock = threading.Lock()
@@ -25,7 +24,7 @@ def ship_package(spark: SparkSession) -> None:
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w") as archive:
             _add_sources(archive, resources.files(__package__), __package__)
-        path = f"{shared_folder(spark)}/lotline/code/{__package__}-{uuid.uuid4().hex}.zip"
+        path = f"{store_folder(spark)}/code/{__package__}-{uuid.uuid4().hex}.zip"
         write_bytes(spark, path, content.getvalue())
         spark.sparkContext.addPyFile(path)
         _served.add(spark.sparkContext)

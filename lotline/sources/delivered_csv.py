@@ -1,11 +1,11 @@
 """Strict, line-by-line loading of delivered CSV files.
 
-Spark's CSV reader repairs bad quoting and accepts "inf" or "1d" as numbers. Here a line is first checked against
-RFC 4180, then split, and each field must be a proper literal of its declared type. A bad line is set aside
+Spark's CSV reader repairs bad quoting and accepts "inf" or "1d" as numbers. Here one pattern first checks that
+a line follows RFC 4180 and that each field is a proper literal of its declared type. A bad line is set aside
 unchanged and never affects its neighbours.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,7 +18,7 @@ MISSING = ("", "NA", "NaN", "NULL")
 # Spark's CSV parser takes this character for the end of a record. It passes as a line feed, which no line contains.
 _RECORD_END = "\uffff"
 
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_TEXT = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 _DECIMAL = r"[+-]?(?:[0-9]++(?:[.][0-9]*+)?|[.][0-9]++)(?:[eE][+-]?[0-9]++)?"
 _LITERALS = {
     T.LongType(): r"[+-]?[0-9]++",
@@ -39,20 +39,18 @@ def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
 
     The schema's first field is the key and must be present. Empty lines and headers are skipped.
     """
-    key = schema.names[0]
-    record = F.col("_record")
-    well_formed = record.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}\z")
+    key, record = schema.names[0], F.col("_record")
+    well_formed = record.rlike(rf"\A{','.join(map(_pattern, schema))}\z")
     parsable = F.when(well_formed, F.replace(record, F.lit(_RECORD_END), F.lit("\n")))
-    as_text = T.StructType([T.StructField(name, T.StringType()) for name in schema.names])
-    split = (
+    as_text = ", ".join(f"`{name}` string" for name in schema.names)
+    typed = (
         lines.withColumn("_record", F.regexp_replace("line_text", r"\r\z", ""))
-        .where((record != "") & ~record.startswith(f"{key},"))
-        .withColumn("_fields", F.from_csv(parsable, as_text.simpleString(), {"escape": '"'}))
+        .where(~F.col("line_text").isin("", "\r") & ~F.col("line_text").startswith(f"{key},"))
+        .withColumn("_fields", F.from_csv(parsable, as_text, {"escape": '"'}))
+        .selectExpr("file_name", "line_text", "_fields", *[f"{_value(field)} AS `{field.name}`" for field in schema])
     )
-    typed = split.select("file_name", "line_text", "_fields", *[_typed(field) for field in schema])
-    readable = " AND ".join(f"(`{field.name}` IS NOT NULL OR {_is_missing(field)})" for field in schema)
-    checked = typed.withColumn("valid", F.col(key).isNotNull() & F.expr(readable))
-    return checked.selectExpr(
+    valid = " AND ".join([f"`{key}` IS NOT NULL", *map(_in_range, schema)])
+    return typed.withColumn("valid", F.expr(valid)).selectExpr(
         "file_name",
         "valid",
         *[f"CASE WHEN valid THEN `{name}` END AS `{name}`" for name in schema.names],
@@ -81,23 +79,24 @@ def load_lines(lines: DataFrame, schema: T.StructType, result: StoredResult) ->
     return lines.sparkSession.read.schema(stored).parquet(result.reuse_or_build(write)).drop("outcome")
 
 
-def _text(field: T.StructField) -> str:
-    written = f"_fields.`{field.name}`"
-    return written if field.dataType == T.StringType() else f"trim({written})"
-
-
-def _is_missing(field: T.StructField) -> str:
-    return f"coalesce({_text(field)}, '') IN {MISSING}"
+def _pattern(field: T.StructField) -> str:
+    """How the field may be written: any text, or else a literal of its type or a missing value, quoted or not."""
+    if field.dataType == T.StringType():
+        return f"(?:{_TEXT})"
+    padded = f" *+(?:{'|'.join([_LITERALS[field.dataType], *filter(None, MISSING)])})?+ *+"
+    return f'(?>"{padded}"|{padded})'
 
 
-def _typed(field: T.StructField) -> Column:
-    """The field's value; null if it is missing, not a literal of its type, or beyond the type's range."""
-    text = _text(field)
+def _value(field: T.StructField) -> str:
+    text = f"_fields.`{field.name}`"
     if field.dataType == T.StringType():
-        as_written = F.replace(text, F.lit("\n"), F.lit(_RECORD_END))
-        return F.when(~F.expr(_is_missing(field)), as_written).alias(field.name)
+        return f"CASE WHEN {text} NOT IN {MISSING} THEN replace({text}, '\\n', '{_RECORD_END}') END"
     value = f"try_cast({text} AS {field.dataType.simpleString()})"
-    accepted = rf"{text} RLIKE r'\A{_LITERALS[field.dataType]}\z'"
+    return f"nanvl({value}, NULL)" if isinstance(field.dataType, T.FractionalType) else value
+
+
+def _in_range(field: T.StructField) -> str:
+    """False for a well-written value that its type cannot hold, such as a huge number or the 30th of February."""
     if isinstance(field.dataType, T.FractionalType):
-        accepted += f" AND abs({value}) < double('inf')"
-    return F.expr(f"CASE WHEN {accepted} THEN {value} END AS `{field.name}`")
+        return f"NOT abs(`{field.name}`) <=> double('inf')"
+    return f"(`{field.name}` IS NOT NULL OR coalesce(trim(_fields.`{field.name}`), '') IN {MISSING})"

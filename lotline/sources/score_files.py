@@ -3,7 +3,6 @@
 Each "file" is a folder of CSV parts that all carry the header, so that no single task has to write every parcel.
 """
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,8 +10,7 @@ from pyspark.sql import functions as F
 
 from lotline.functions.numeric import four_decimals
 from lotline.schema import SCORING_MONTHS, YEARS
-
-log = logging.getLogger(__name__)
+from lotline.sources.store import deliver
 
 KEY_HEADING = "ParcelId"
 
@@ -50,15 +48,19 @@ def csv_line(years: Sequence[int] = YEARS) -> Column:
 
 
 def write_score_files(wide: DataFrame, folder: str, years: Sequence[int] = YEARS, per_year: bool = False) -> None:
-    """Write ``scores_full`` and ``scores_rounded`` under the folder, and on request ``scores_rounded_YYYY``.
+    """Deliver ``scores_full`` and ``scores_rounded`` to the folder, and on request ``scores_rounded_YYYY``.
 
-    A rerun replaces them; nothing else in the folder is touched.
+    A rerun replaces them all at once as the folder's current delivery.
     """
-    _write(wide, f"{folder}/scores_full", years, rounded=False)
-    _write(wide, f"{folder}/scores_rounded", years, rounded=True)
-    if per_year:
-        for year in years:
-            _write(wide, f"{folder}/scores_rounded_{year}", [year], rounded=True)
+
+    def write(delivery: str) -> None:
+        _write(wide, f"{delivery}/scores_full", years, rounded=False)
+        _write(wide, f"{delivery}/scores_rounded", years, rounded=True)
+        if per_year:
+            for year in years:
+                _write(wide, f"{delivery}/scores_rounded_{year}", [year], rounded=True)
+
+    deliver(wide.sparkSession, folder, write)
 
 
 def _heading(column: str) -> str:
@@ -67,5 +69,4 @@ def _heading(column: str) -> str:
 
 def _write(wide: DataFrame, path: str, years: Sequence[int], rounded: bool) -> None:
     months = [(four_decimals(wide[n]) if rounded else wide[n]).alias(_heading(n)) for n in score_columns(years)]
-    wide.select(F.col("parcelid").alias(KEY_HEADING), *months).write.csv(path, mode="overwrite", header=True)
-    log.info("wrote %s", path)
+    wide.select(F.col("parcelid").alias(KEY_HEADING), *months).write.csv(path, header=True)

@@ -23,7 +23,10 @@ from lotline.session import shared_folder
 
 log = logging.getLogger(__name__)
 
+STORE_SETTING = "spark.lotline.store"
+
 FINISHED_MARKER = "_FINISHED"
+POINTER = "CURRENT"
 
 
 @dataclass(frozen=True)
@@ -66,10 +69,15 @@ class StoredResult:
         return attempt
 
 
+def store_folder(spark: SparkSession) -> str:
+    """The library's own subfolder of the shared one. Sessions that name different ones reuse nothing of each other."""
+    return f"{shared_folder(spark)}/{spark.conf.get(STORE_SETTING, 'lotline')}"
+
+
 def job_folder(spark: SparkSession, name: str, **identity: Any) -> str:
     """A folder under the shared one that is the same for the same name and identity."""
     text = json.dumps({"version": __version__, **identity}, sort_keys=True, default=repr)
-    return f"{shared_folder(spark)}/lotline/{name}-{hashlib.sha256(text.encode()).hexdigest()[:16]}"
+    return f"{store_folder(spark)}/{name}-{hashlib.sha256(text.encode()).hexdigest()[:16]}"
 
 
 def output_folder(spark: SparkSession, job: str, data_dir: str, chosen: str | None) -> str:
@@ -77,6 +85,21 @@ def output_folder(spark: SparkSession, job: str, data_dir: str, chosen: str | No
     return str(chosen).rstrip("/") if chosen else job_folder(spark, job, data=str(data_dir))
 
 
+def deliver(spark: SparkSession, folder: str, write: Callable[[str], object]) -> str:
+    """Replace what a folder delivers: have ``write`` fill a new subfolder, then name that in the file ``CURRENT``.
+
+    All files of a delivery thus change together, and a failed run leaves the previous delivery in place.
+    """
+    attempt = StoredResult(spark, folder).build(write)
+    write_bytes(spark, f"{folder}/{POINTER}", attempt.rpartition("/")[2].encode(), replace=True)
+    return attempt
+
+
+def current_delivery(spark: SparkSession, folder: str) -> str:
+    """The subfolder that holds the files last delivered to a folder."""
+    return f"{folder}/{read_bytes(spark, f'{folder}/{POINTER}').decode()}"
+
+
 def data_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The modification time, path and length of every file under the paths. No content is read."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
@@ -104,10 +127,10 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write something small, such as a fitted model, to a new file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes, replace: bool = False) -> None:
+    """Write something small, such as a fitted model. An existing file is an error unless ``replace`` is set."""
     file_system, location = _locate(spark, path)
-    with closing(file_system.create(location, False)) as stream:
+    with closing(file_system.create(location, replace)) as stream:
         stream.write(content)
 
 

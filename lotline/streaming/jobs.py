@@ -50,10 +50,12 @@ def stream_monthly_error_stats(spark: SparkSession, data_dir: str, state_dir: st
 def stream_join_transactions(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The sales of 2017 with their parcels' attributes, flagged as ``outlier`` by the fences of 2016."""
     tables = Tables(spark, data_dir, [2017])
-    folder = state_dir or state_folder(tables, "joined_sales", ["transactions_2017"], ["transactions_2016", "properties_2017"])
+    static = ["transactions_2016", "properties_2017"]
+    folder = state_dir or state_folder(tables, "joined_sales", ["transactions_2017"], static)
     fences = Fences.of_quartiles(tables.of_year(2016).stored_sales())
     parcels = tables.parcels(SCORING_ATTRIBUTES)
-    joined = arriving_sales(tables).join(parcels, "parcelid", "left").select(
+    joined = arriving_sales(tables).join(parcels, "parcelid", "left")
+    flagged = joined.select(
         "row_id",
         "parcelid",
         LABEL,
@@ -63,7 +65,7 @@ def stream_join_transactions(spark: SparkSession, data_dir: str, state_dir: str
         null_count(SCORING_ATTRIBUTES).alias("nacnt"),
         *SCORING_ATTRIBUTES,
     )
-    return appended(joined, folder)
+    return appended(flagged, folder)
 
 
 def stream_region_stats_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ PARCELS = 240
 SALES = 330
 
 # Deliberately troublesome text, made up for the tests: case, spaces, quotes and three forms of Unicode.
-TEXTS = (None, "", " ", "R1", "r1", "R1 ", "0100", "100", "NaN", 'a,"b"', "café", "café", "Ａ", "\U0001f3e0")
+TEXTS = (None, "", " ", "R1", "r1", "R1 ", "0100", "100", "NaN", 'a,"b"', "é", "é", "Ａ", "\U0001f3e0")
 
 
 def awkward_tables(seed: int = 0) -> dict[str, pa.Table]:

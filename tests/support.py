@@ -44,8 +44,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order; floating-point numbers may differ by rounding."""
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
-    sortable = [field for field in actual.schema if not pa.types.is_nested(field.type)]
-    order = [(field.name, "ascending") for field in sorted(sortable, key=lambda field: pa.types.is_floating(field.type))]
+    exact_first = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
+    order = [(field.name, "ascending") for field in exact_first if not pa.types.is_nested(field.type)]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         found, wanted = actual[name], expected[name]

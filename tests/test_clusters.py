@@ -38,7 +38,8 @@ def unexplained(points, centres):
 def test_parcels_get_their_likeliest_gaussian(spark, supplied):
     found, points = located(spark, location_clusters_gaussian, supplied)
     components = found.drop_duplicates().set_index("cluster", verify_integrity=True)
-    assert components.index[log_densities(points, components.values).argmax(axis=1)].tolist() == found["cluster"].tolist()
+    likeliest = log_densities(points, components.values).argmax(axis=1)
+    assert components.index[likeliest].tolist() == found["cluster"].tolist()
     assert unexplained(points, found[["mean_latitude", "mean_longitude"]].values) < 0.1
 
 

@@ -85,15 +85,22 @@ def test_supplied_lines(spark, supplied, job, table, schema):
 
 def test_deliberately_corrupted_lines(spark):
     # All of these fields are made up to break a parser.
-    keys = ["1", "+7", "-0", " 12 ", '"3"', '" 4 "', "", "NA", "1.0", "1e3", "٣", "#1", str(2**63), str(-(2**63)), "007"]
-    numbers = ["1.", ".5", ".", "1e38", "1e39", "-1E-60", "1d", "0x10", "inf", "nan", "NaN", '"NULL"', "1\t", "1_0", " "]
-    texts = ['"a,b"', '"a""b"', '""', '""""', '" "', " x ", 'a"b', '"a"b', '"a', "a\\", '"a\\"', "a\rb", "\0", " NA", "￿"]
-    dates = ["2016-02-29", "2017-02-29", "2016-1-5", "2016-01-05T00", " 2016-12-31 ", "01/05/2016", "NULL", "2016-01-05\r"]
-    choose = random.Random(1).choice
-    lines = [
-        ("file", ",".join(choose([*field, *field[:1] * len(field)]) for field in (keys, numbers, texts, dates)) + ending)
-        for ending in ["", "", "\r", ",", ""] * 600
-    ] + [("file", line) for line in (None, "", "\r", " ", "parcelid,x", "parcelid", ",,,", "1,2," + "x" * 200_000 + ",")]
+    keys = ["1", "+7", "-0", " 12 ", '"3"', '" 4 "', "", "NA", "1.0", "1e3", "٣", "#1", "007"]
+    keys += [str(2**63), str(-(2**63))]
+    numbers = ["1.", ".5", ".", "1e38", "1e39", "-1E-60", "1d", "0x10", "1\t", "1_0"]
+    numbers += ["inf", "nan", "NaN", '"NULL"', " NA ", " "]
+    texts = ['"a,b"', '"a""b"', '""', '""""', '" "', " x ", 'a"b', '"a"b', '"a', "a\\", '"a\\"', " NA"]
+    texts += ["a\rb", "\0", "￿"]
+    dates = ["2016-02-29", "2017-02-29", "2016-1-5", "2016-01-05T00", " 2016-12-31 ", "01/05/2016", "2016-01-05\r"]
+    dates += ["NULL", ""]
+    chance = random.Random(1)
+
+    def record():
+        fields = (keys, numbers, texts, dates)
+        return ",".join(chance.choice(field) if chance.random() < 0.5 else field[0] for field in fields)
+
+    special = [None, "", "\r", " ", "parcelid,x", "parcelid", ",,,", f"1,2,{'x' * 200_000},"]
+    lines = [("file", line) for line in [*special, *(record() + ending for ending in ["", "", "\r", ",", ""] * 600)]]
     schema = T.StructType.fromDDL("parcelid bigint, amount float, note string, day date")
     parsed = parse_lines(spark.createDataFrame(lines, "file_name string, line_text string"), schema)
     assert Counter(map(tuple, parsed.collect())) == expected_rows(lines, schema)

@@ -80,7 +80,8 @@ def test_ridge(spark, folder, kept):
 
 
 @pytest.mark.parametrize(
-    ("job", "alpha", "l1_ratio"), [(regression.lasso_coefficients, 1, 1), (regression.elastic_net_coefficients, 0.01, 0.05)]
+    ("job", "alpha", "l1_ratio"),
+    [(regression.lasso_coefficients, 1, 1), (regression.elastic_net_coefficients, 0.01, 0.05)],
 )
 def test_sparse_models_have_exact_zeros(spark, folder, kept, job, alpha, l1_ratio):
     assert_terms(job(spark, folder).collect(), solve_elastic_net(filled(kept), kept["logerror"], alpha, l1_ratio), kept)
@@ -142,7 +143,8 @@ def test_linear_blend(spark, folder):
     folds = folds_of(train)
     sides = [np.vstack([encode(train[folds == f], train[folds != f]) for f in range(3)]), encode(test, train)]
     weights = np.linalg.lstsq(sides[0], train["logerror"])[0]
-    errors = [np.abs(np.c_[x @ weights, x] - rows[["logerror"]].values).mean(0) for x, rows in zip(sides, (train, test))]
+    labels = [rows[["logerror"]].values for rows in (train, test)]
+    errors = [np.abs(np.column_stack([x @ weights, x]) - y).mean(axis=0) for x, y in zip(sides, labels)]
     found = frame(stacking.stack_linear_blend(spark, folder), "predictor").set_index("predictor")
     assert found.index.tolist() == ["blend", *names]
     np.testing.assert_allclose(found.T, [[np.nan, *weights], *errors], rtol=1e-9)
@@ -152,7 +154,8 @@ def test_streamed_scores(spark, folder, kept):
     parcels = plain_rows(folder, "SELECT * FROM parcels WHERE year = 2017 ORDER BY parcelid")
     found = frame(stream_score_parcels(spark, folder), "parcelid")
     assert found["filled_features"].tolist() == parcels[FEATURES].isna().sum(axis=1).tolist()
-    np.testing.assert_allclose(found["prediction"], predict(season_weighted_ridge(kept), filled(parcels, kept)), atol=1e-11)
+    expected = predict(season_weighted_ridge(kept), filled(parcels, kept))
+    np.testing.assert_allclose(found["prediction"], expected, atol=1e-11)
 
 
 @pytest.mark.parametrize(

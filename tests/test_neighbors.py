@@ -27,8 +27,8 @@ def brute_force(points, candidates, k):
 
 def true_neighbors(parcels, columns):
     sold, rows = parcels[parcels["sold"]].sort_values("parcelid"), []
-    ids = sold["parcelid"].to_numpy()
-    for own, (best, distances) in zip(parcels["parcelid"], brute_force(parcels[columns].values, sold[columns].values, 6)):
+    ids, nearest = sold["parcelid"].to_numpy(), brute_force(parcels[columns].values, sold[columns].values, 6)
+    for own, (best, distances) in zip(parcels["parcelid"], nearest):
         others = [pair for pair in zip(ids[best], distances) if pair[0] != own][:5]
         rows += [(own, position, *pair) for position, pair in enumerate(others, start=1)]
     return np.array(sorted(rows)).reshape(-1, 4)
@@ -57,9 +57,11 @@ def test_fill_from_neighbors(spark, request, tables):
 def test_neighbor_regression(spark, request, tables):
     folder = request.getfixturevalue(tables)
     homes = plain_rows(folder, "SELECT * FROM homes ORDER BY row_id")
-    examples, sales = homes.query("source_year == 2016").dropna(subset=[*PLACE, "logerror"]), homes.query("source_year == 2017")
-    errors = [examples["logerror"].values[best] for best, _ in brute_force(sales[PLACE].values, examples[PLACE].values, 5)]
-    expected = [sales["row_id"], list(map(len, errors)), [e.mean() if len(e) else np.nan for e in errors], sales["logerror"]]
+    examples = homes.query("source_year == 2016").dropna(subset=[*PLACE, "logerror"])
+    sales = homes.query("source_year == 2017")
+    nearest = [best for best, _ in brute_force(sales[PLACE].values, examples[PLACE].values, 5)]
+    means = [examples["logerror"].iloc[best].mean() for best in nearest]
+    expected = [sales["row_id"], list(map(len, nearest)), means, sales["logerror"]]
     np.testing.assert_allclose(frame(nearby.neighbor_regression(spark, folder), "row_id").T, expected, 1e-12, 1e-15)
 
 
@@ -68,9 +70,11 @@ def test_comparable_homes_are_nearly_always_the_true_ones(spark, request, tables
     folder, columns = request.getfixturevalue(tables), list(nearby.LIKENESS)
     parcels = plain_rows(folder, PARCELS_2017).dropna(subset=columns)
     parcels[columns] /= parcels[columns].std(ddof=0)
-    found, expected = frame(nearby.approx_comparable_homes(spark, folder), "parcelid", "position"), true_neighbors(parcels, columns)
+    found = frame(nearby.approx_comparable_homes(spark, folder), "parcelid", "position")
+    expected = true_neighbors(parcels, columns)
     np.testing.assert_array_equal(found[["parcelid", "position"]], expected[:, :2])
-    own, other = (parcels.set_index("parcelid").loc[found[name], columns].values for name in ("parcelid", "neighbor_parcelid"))
+    by_id = parcels.set_index("parcelid")[columns]
+    own, other = (by_id.loc[found[name]].values for name in ("parcelid", "neighbor_parcelid"))
     np.testing.assert_allclose(found["distance"], np.linalg.norm(own - other, axis=1), atol=1e-9)
     assert not found.duplicated(["parcelid", "neighbor_parcelid"]).any()
     assert (found["distance"] <= expected[4::5, 3].repeat(5) + 1e-9).mean() > 0.95
@@ -82,7 +86,8 @@ def test_many_small_areas_with_piles_ties_and_far_points(spark, monkeypatch, k):
     monkeypatch.setattr(neighbors, "VISITS_PER_TASK", 50)
     random = np.random.default_rng(k)
     line = np.column_stack([np.full(200, 9), np.arange(200)])
-    points = np.vstack([random.integers(0, 25, (700, 2)), np.full((500, 2), 12), line, random.integers(-1e7, 1e7, (20, 2))])
+    pile, far = np.full((500, 2), 12), random.integers(-1e7, 1e7, (20, 2))
+    points = np.vstack([random.integers(0, 25, (700, 2)), pile, line, far])
     table = pd.DataFrame(random.permutation(points).astype(float), columns=["x", "y"]).rename_axis("id").reset_index()
     rows, candidates = spark.createDataFrame(table), table[::2]
     found = frame(neighbors.nearest_neighbors(rows, spark.createDataFrame(candidates), ["x", "y"], "id", k), "id")

@@ -43,7 +43,8 @@ def test_quantiles_are_exact(spark, cell_limits, name):
 def test_group_quantiles_are_exact_and_null_is_a_group(spark, cell_limits):
     samples = SAMPLES | {None: np.arange(10.0)}
     records = [(name, value) for name, values in samples.items() for value in values.tolist()] + [("none", None)]
-    found = quantiles.group_quantiles(spark.createDataFrame(records, "g string, v double"), ["g"], "v", SHARES).collect()
+    rows = spark.createDataFrame(records, "g string, v double")
+    found = quantiles.group_quantiles(rows, ["g"], "v", SHARES).collect()
     assert {row.g for row in found} == set(samples)
     for name, *values in found:
         np.testing.assert_allclose(values, np.quantile(samples[name], list(SHARES.values())), rtol=1e-15)
@@ -85,7 +86,16 @@ def test_too_many_categories_are_refused(spark, monkeypatch):
 def test_correlations_keep_their_precision_far_from_zero(spark):
     noise = RANDOM.integers(0, 1000, (2, 500)).astype(float)
     rows = spark.createDataFrame(pd.DataFrame({"a": 7e9 + noise[0], "b": noise.sum(axis=0)})).repartition(7)
-    assert correlations(rows, ["b", "a"]).first().correlation == pytest.approx(np.corrcoef(noise[0], noise.sum(0))[0, 1])
+    expected = np.corrcoef(noise[0], noise.sum(axis=0))[0, 1]
+    assert correlations(rows, ["b", "a"]).first().correlation == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_only_the_rows_of_a_pair_decide_whether_a_side_is_constant(spark, partitions):
+    records = [(1e9, 1e9, None), *((0.1, 0.1 + 1e-6 * step, float(step)) for step in range(9))]
+    rows = spark.createDataFrame(records, "flat double, rising double, step double").coalesce(partitions)
+    found = dict(correlations(rows, rows.columns).where("column_b = 'step'").select("column_a", "correlation").head(2))
+    assert found == {"flat": None, "rising": pytest.approx(1)}
 
 
 def test_unusable_cells_are_named(spark):
@@ -101,7 +111,8 @@ def test_four_decimals_round_the_stored_number(spark):
 
 
 def test_ellipses_follow_the_eigenvectors(spark):
-    covariances = [root @ root.T for root in RANDOM.normal(size=(20, 2, 2))] + [np.diag([1.0, 4.0]), np.diag([4.0, 1.0])]
+    covariances = [root @ root.T for root in RANDOM.normal(size=(20, 2, 2))]
+    covariances += [np.diag([1.0, 4.0]), np.diag([4.0, 1.0])]
     rows = spark.createDataFrame([c.ravel()[[0, 3, 1]].tolist() for c in covariances], "e double, n double, c double")
     for covariance, found in zip(covariances, rows.withColumns(ellipse(*map(F.col, "enc"))).collect(), strict=True):
         sizes, directions = np.linalg.eigh(covariance)

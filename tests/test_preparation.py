@@ -32,7 +32,8 @@ def cleaned(rows, attributes, folder):
     for name in TEXT_ATTRIBUTES:
         rows[name] = rows[name].map({text: code for code, text in enumerate(sorted(set(parcels[name].dropna())), 1)})
     means = plain_rows(folder, USABLE)[list(MEAN_ATTRIBUTES)].mean()
-    rows = rows.select_dtypes("number").fillna({"airconditioningtypeid": 5, "heatingorsystemtypeid": 13, **means}).fillna(0)
+    fills = {"airconditioningtypeid": 5, "heatingorsystemtypeid": 13, **means}
+    rows = rows.select_dtypes("number").fillna(fills).fillna(0)
     rows[["latitude", "longitude", "rawcensustractandblock", "censustractandblock"]] /= [1e6, 1e6, 1e6, 1e12]
     return rows
 
@@ -51,7 +52,7 @@ def assert_features(found, rows, training, attributes):
     expected |= {f"latitude_{tag}_longitude": rows["latitude"] * rows["longitude"] for tag in ("m", "mul")}
     expected |= {f"latitude_{tag}_longitude": rows["latitude"] + rows["longitude"] for tag in ("a", "add")}
     expected |= {n: np.log(np.select([rows[n] > 0, rows[n] == 0], [rows[n], 0.1], 0.01)) for n in LOG_ATTRIBUTES}
-    expected["numeric_attributes"] = np.transpose([expected[name] for name in attributes if name not in TEXT_ATTRIBUTES])
+    expected["numeric_attributes"] = np.transpose([expected[n] for n in attributes if n not in TEXT_ATTRIBUTES])
     expected["cluster_means"] = np.transpose([expected[f"{measure}_cluster"] for measure in sorted(REGION_MEASURES)])
     for name in found:
         exact = pd.api.types.is_integer_dtype(found[name])
@@ -105,7 +106,8 @@ def test_features_depend_neither_on_the_files_nor_on_the_other_listed_parcels(sp
 
 
 @pytest.mark.parametrize(
-    "job", [preparation.prepare_training_features, preparation.prepare_scoring_features, preparation.prepare_tuning_snapshot]
+    "job",
+    [preparation.prepare_training_features, preparation.prepare_scoring_features, preparation.prepare_tuning_snapshot],
 )
 def test_empty_tables_give_empty_features(spark, empty, job):
     assert job(spark, empty).collect() == []

@@ -44,7 +44,9 @@ def test_charts_read_only_their_own_columns(spark, awkward):
     assert "ReadSchema: struct<parcelid:bigint,latitude:double,longitude:double>" in plan
 
 
-@pytest.mark.parametrize("job", [features.ratio_features, cleaning.fill_constant_defaults, cleaning.rescale_and_log_amounts])
+@pytest.mark.parametrize(
+    "job", [features.ratio_features, cleaning.fill_constant_defaults, cleaning.rescale_and_log_amounts]
+)
 def test_row_wise_jobs_neither_shuffle_nor_leave_the_jvm(spark, awkward, job):
     assert not re.search("Exchange|Python", plan_of(job(spark, awkward)))
 

@@ -1,5 +1,6 @@
 """Scoring from end to end, and the files that jobs deliver."""
 
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 
 from lotline.plans import assembly, cleaning, exploration, preparation, scoring
 from lotline.schema import SCORING_ATTRIBUTES
+from lotline.sources.store import current_delivery
 from tests.support import frame, plain_rows, stored_folders
 
 HEADER = ["ParcelId", "201610", "201611", "201612", "201710", "201711", "201712"]
@@ -24,7 +26,8 @@ def read_csv(folder: Path, **options) -> pd.DataFrame:
 def assert_beats_the_median(monthly: pd.DataFrame, folder: str) -> None:
     sales = plain_rows(folder, AUTUMN_SALES).merge(monthly)
     errors = sales["logerror"]
-    assert len(sales) > 150 and (errors - sales["prediction"]).abs().mean() < 0.95 * (errors - errors.median()).abs().mean()
+    assert len(sales) > 150
+    assert (errors - sales["prediction"]).abs().mean() < 0.95 * (errors - errors.median()).abs().mean()
 
 
 def test_training_and_scoring_writes_both_files(spark, supplied, tmp_path):
@@ -36,7 +39,8 @@ def test_training_and_scoring_writes_both_files(spark, supplied, tmp_path):
     periods = monthly["variable"].str[1:].astype(int)
     assert_beats_the_median(monthly.assign(year=periods // 100, month=periods % 100), supplied)
 
-    full, rounded = read_csv(tmp_path / "scores_full"), read_csv(tmp_path / "scores_rounded", dtype=str)
+    delivery = Path(current_delivery(spark, str(tmp_path)))
+    full, rounded = read_csv(delivery / "scores_full"), read_csv(delivery / "scores_rounded", dtype=str)
     assert list(full) == list(rounded) == HEADER
     np.testing.assert_array_equal(full, wide)
     np.testing.assert_array_equal(rounded.iloc[:, 1:], wide.iloc[:, 1:].map("{:.4f}".format))
@@ -46,16 +50,17 @@ def test_a_rerun_replaces_the_score_files_and_nothing_else(spark, supplied, awkw
     (tmp_path / "notes.txt").write_text("keep")
     scoring.write_wide_scores(spark, supplied, str(tmp_path), per_year=True)
     wide = frame(scoring.write_wide_scores(spark, awkward, str(tmp_path), per_year=True), "parcelid")
-    rounded = read_csv(tmp_path / "scores_rounded", dtype=str)
+    delivery = Path(current_delivery(spark, str(tmp_path)))
+    rounded = read_csv(delivery / "scores_rounded", dtype=str)
     assert rounded.agg(",".join, axis=1).tolist() == wide["csv_line"].tolist()
-    assert read_csv(tmp_path / "scores_rounded_2017", dtype=str).equals(rounded[[HEADER[0], *HEADER[4:]]])
+    assert read_csv(delivery / "scores_rounded_2017", dtype=str).equals(rounded[[HEADER[0], *HEADER[4:]]])
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
 def test_a_score_file_can_serve_as_the_template(spark, awkward, tmp_path):
     (tmp_path / "template.csv").write_text(",".join(HEADER) + "\n42,0,0,0,0,0,0\n99999,0,0,0,0,0,0\n")
     rows = assembly.assemble_scoring_table(spark, awkward, [2017], str(tmp_path / "template.csv")).collect()
-    assert sorted(row[:3] for row in rows) == [(parcel, 2017, month) for parcel in (42, 99999) for month in (10, 11, 12)]
+    assert sorted(row[:3] for row in rows) == list(product([42, 99999], [2017], [10, 11, 12]))
 
 
 def test_stacked_scores_are_one_blend_and_a_restart_redoes_only_unfinished_months(spark, supplied):
@@ -83,7 +88,8 @@ def test_cross_validation_scores_match_the_delivered_predictions(spark, supplied
     assert len(rows) == preparation.prepare_training_features(spark, supplied).count()
     medians = rows["fold"].map({fold: rows["logerror"][rows["fold"] != fold].median() for fold in range(3)})
     misses = pd.concat([rows["prediction"], medians.rename("median")], axis=1).sub(rows["logerror"], axis=0).abs()
-    np.testing.assert_allclose(scores[["mae", "baseline_mae"]], [*misses.groupby(rows["fold"]).mean().values, misses.mean()])
+    expected = [*misses.groupby(rows["fold"]).mean().values, misses.mean()]
+    np.testing.assert_allclose(scores[["mae", "baseline_mae"]], expected)
     assert (scores["mae"] < scores["baseline_mae"]).all()
 
 

@@ -83,7 +83,8 @@ def test_approximate_percentiles_keep_their_rank_error(spark, request, tables):
 def test_approximate_zip_medians_keep_their_rank_error(spark, request, tables):
     folder = request.getfixturevalue(tables)
     parcels = plain_rows(folder, "SELECT * FROM parcels WHERE year = 2017")
-    groups = dict(list(parcels.melt("regionidzip", sketches.TYPICAL_HOME).dropna().groupby(["regionidzip", "variable"])))
+    values = parcels.melt("regionidzip", sketches.TYPICAL_HOME).dropna()
+    groups = dict(list(values.groupby(["regionidzip", "variable"])))
     found = sketches.approx_zip_medians(spark, folder).collect()
     assert {row[:2]: row.value_count for row in found} == {key: len(rows) for key, rows in groups.items()}
     for row in found:

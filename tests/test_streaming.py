@@ -51,7 +51,8 @@ def test_later_parcels_are_scored_with_the_saved_model(spark, tmp_path):
 
     twins = parcels.set_column(0, "parcelid", [parcels["parcelid"].to_numpy() + 1000])
     write_tables(tmp_path, {"properties_2017": twins, "transactions_2017": awkward_tables(1)["transactions_2017"]}, 1)
-    assert frame(jobs.stream_score_parcels(spark, folder), "parcelid")["prediction"].tolist() == [*first["prediction"]] * 2
+    both = frame(jobs.stream_score_parcels(spark, folder), "parcelid")
+    assert both["prediction"].tolist() == [*first["prediction"]] * 2
 
 
 def test_a_rewritten_table_starts_a_new_stream(spark, tmp_path):

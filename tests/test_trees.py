@@ -152,7 +152,8 @@ def test_a_forest_does_not_depend_on_the_partitioning(rows, monkeypatch):
     few = regressor.fit(examples_of(rows))
     monkeypatch.setattr(blocks, "PARTITION_SIZES", (10, 70))
     monkeypatch.setattr(blocks, "FAN_IN", 4)
-    np.testing.assert_allclose(regressor.fit(examples_of(rows.repartition(3))).predict(X.T), few.predict(X.T), atol=1e-5)
+    many = regressor.fit(examples_of(rows.repartition(3)))
+    np.testing.assert_allclose(many.predict(X.T), few.predict(X.T), atol=1e-5)
 
 
 def test_bins_are_even_and_leave_room_for_rare_values(spark):
