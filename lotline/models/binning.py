@@ -28,8 +28,8 @@ class Bins:
         return cls([_edges(values) for values in points])
 
     def of(self, features: np.ndarray) -> np.ndarray:
-        """The bins of a matrix with one line per feature, as a matrix with one line per row."""
-        return np.ascontiguousarray(np.transpose([self.of_feature(*numbered) for numbered in enumerate(features)]))
+        """The bin of every cell of a matrix with one line per feature."""
+        return np.array([self.of_feature(index, values) for index, values in enumerate(features)])
 
     def of_feature(self, index: int, values: np.ndarray) -> np.ndarray:
         """One feature's bins. Few bins are spread over the whole range, so that a tree that skips cuts sees all."""

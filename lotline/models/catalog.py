@@ -35,8 +35,8 @@ REGRESSORS: dict[str, Regressor] = {
         tree_count=675,
         max_depth=6,
         learning_rate=0.02,
-        row_share=0.5,
-        feature_share=0.3,
+        row_share=1.0,
+        feature_share=0.25,
         l2=115.0,
         wave_step=WIDE_WAVES,
     ),

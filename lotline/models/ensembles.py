@@ -41,8 +41,8 @@ class TreeSum(Ensemble):
         """Most trees have no cut between the values, and are evaluated once for all of them."""
         codes = self.bins.of_feature(varied, np.array(values))
         variants = np.repeat(self.bins.of(features)[None], len(values), axis=0)
-        variants[:, :, varied] = codes[:, None]
-        totals = np.full(variants.shape[:2], self.constant)
+        variants[:, varied] = codes[:, None]
+        totals = np.full((len(values), features.shape[1]), self.constant)
         for tree, weight in zip(self.trees, self.weights, strict=True):
             between = (tree.feature == varied) & (tree.cut >= codes.min()) & (tree.cut < codes.max())
             totals += weight * np.array([tree.predict(bins) for bins in (variants if between.any() else variants[:1])])

@@ -79,11 +79,11 @@ def _histograms(level: _Level, rules: TreeRules, aim: Aim, block: Block) -> np.n
         targets, weights = aims[fold]
         slot_of[leaves] = np.arange(len(leaves))
         rows = rules.drawn_rows(block, weights, salt)
-        slots = slot_of.take(level.nodes.leaves(block.features, rows, root))
+        slots = slot_of.take(level.nodes.leaves(block.features, root).take(rows))
         measured = np.flatnonzero(slots >= 0)
         rows, slots, size = rows.take(measured), slots.take(measured), len(leaves) * cells
 
-        places = (block.features.take(rows, axis=0).T[features] + shifts[:, None]) // level.stride
+        places = (block.features[features].take(rows, axis=1, mode="clip") + shifts[:, None]) // level.stride
         places = places + (slots * cells).astype(np.min_scalar_type(size))
         weight = weights.take(rows) * rules.copies(block, rows, salt)
         sums = list(_sums_and_counts(places, weight * targets.take(rows), size))

@@ -13,6 +13,9 @@ from lotline.models.binning import BINS
 CELLS_PER_TREE = 2**13
 MAX_STRIDE = 4
 
+# In this many levels the nodes are so few that testing every row at all of them beats following each row's path.
+TOP_LEVELS = 6
+
 # Each row draws one of these lots per tree. A bootstrap takes it once for each step of Poisson(1) that the lot passes.
 _LOTS = 2**16
 _POISSON_STEPS = (np.cumsum([math.exp(-1) / math.factorial(times) for times in range(8)]) * _LOTS).astype(np.uint32)
@@ -124,18 +127,34 @@ class Tree:
         left = np.searchsorted(nodes, self.left[nodes])
         return Tree(self.feature[nodes], self.cut[nodes], left, self.value[nodes], self.gain[nodes], self.depth)
 
-    def leaves(self, bins: np.ndarray, rows: np.ndarray | None = None, root: int = 0) -> np.ndarray:
-        """The leaf of each row, or of some rows, of a matrix with one line per row."""
-        cells, line_start = bins.ravel(), (np.arange(len(bins)) if rows is None else rows) * bins.shape[1]
-        node = np.full(len(line_start), root)
-        for _ in range(self.depth):
-            node = self.left.take(node) + (cells.take(line_start + self.feature.take(node)) > self.cut.take(node))
+    def leaves(self, bins: np.ndarray, root: int = 0) -> np.ndarray:
+        """The leaf of each row of a matrix with one line per feature."""
+        node = self._descend_top(bins, root)
+        if self.depth > TOP_LEVELS:
+            cells, rows = bins.ravel(), np.arange(bins.shape[1])
+            for _ in range(TOP_LEVELS, self.depth):
+                asked = cells.take(self.feature.take(node) * len(rows) + rows)
+                node = self.left.take(node) + (asked > self.cut.take(node))
         return node
 
     def predict(self, bins: np.ndarray) -> np.ndarray:
         """The value of every row's leaf."""
         return self.value.take(self.leaves(bins))
 
+    def _descend_top(self, bins: np.ndarray, root: int) -> np.ndarray:
+        """Each row's node below the top levels. Going upwards, every node picks the outcome of one of its children."""
+        levels = [np.array([root])]
+        for _ in range(min(self.depth, TOP_LEVELS)):
+            left = self.left[levels[-1]]
+            levels.append(np.concatenate([left, left + (left != levels[-1])]))
+        ends = levels.pop()
+        outcome = np.arange(len(ends), dtype=np.uint8)[:, None]
+        for nodes in reversed(levels):
+            goes_right = (bins[self.feature[nodes]] > self.cut[nodes, None]).view(np.uint8)
+            if_left, if_right = outcome[: len(nodes)], outcome[len(nodes) :]
+            outcome = if_left + goes_right * (if_right - if_left)
+        return ends.take(outcome[0]) if levels else ends.repeat(bins.shape[1])
+
 
 def _leaf_arrays(first: int, values: np.ndarray) -> tuple[np.ndarray, ...]:
     count = len(values)

@@ -11,6 +11,9 @@ from lotline.sources.tables import Tables
 
 TYPICAL_HOME = ("yearbuilt", LIVING_AREA, "taxamount")
 
+# Each input partition sends one sketch per zip to that zip's task. Beyond this many, partitions are read together.
+MAX_SKETCHES = 20_000
+
 
 def approx_error_percentiles(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = (1, 25, 50, 75, 99), rank_error: float = 1e-4
@@ -25,13 +28,14 @@ def approx_error_percentiles(
 
 def approx_zip_medians(spark: SparkSession, data_dir: str, year: int = 2017, rank_error: float = 1e-3) -> DataFrame:
     """Each zip's typical build year, living area and tax over all of its parcels."""
-    parcels = Tables(spark, data_dir, [year]).parcels([ZIP, *TYPICAL_HOME])
-    return (
-        parcels.unpivot(ZIP, list(TYPICAL_HOME), "attribute", "value")
-        .dropna()
-        .groupBy(ZIP, "attribute")
-        .agg(
-            F.count("*").alias("value_count"),
-            F.percentile_approx("value", 0.5, round(2 / rank_error)).alias("median_estimate"),
+    parcels = Tables(spark, data_dir, [year]).parcels([ZIP, *TYPICAL_HOME]).dropna(subset=ZIP)
+    estimates = [
+        F.struct(
+            F.lit(name).alias("attribute"),
+            F.count(name).alias("value_count"),
+            F.percentile_approx(name, 0.5, round(2 / rank_error)).alias("median_estimate"),
         )
-    )
+        for name in TYPICAL_HOME
+    ]
+    zips = parcels.coalesce(MAX_SKETCHES).groupBy(ZIP).agg(F.array(*estimates).alias("estimates"))
+    return zips.select(ZIP, F.inline("estimates")).where(F.col("value_count") > 0)

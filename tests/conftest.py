@@ -18,7 +18,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # The tests run thousands of tiny jobs. These settings cut the fixed cost of each.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.python.unix.domain.socket.enabled": "true",
         "spark.sql.codegen.cache.maxEntries": "2000",
     }

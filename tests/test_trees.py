@@ -160,6 +160,6 @@ def test_bins_are_even_and_leave_room_for_rare_values(spark):
     columns = {"skewed": F.exp(F.randn(1) * 5), "sparse": F.when(F.rand(2) < 0.05, F.rand(3)).otherwise(0.0)}
     table = spark.range(30_000).withColumns(columns)
     bins = Bins.fit(Examples(table, list(columns), label="id", key=["id"]))
-    skewed, sparse = bins.of(table.select(*columns).toArrow().to_pandas().to_numpy().T).T
+    skewed, sparse = bins.of(table.select(*columns).toArrow().to_pandas().to_numpy().T)
     np.testing.assert_allclose(np.bincount(skewed), 30_000 / BINS, rtol=0.25)
     assert len(np.unique(sparse)) > BINS / 2
