@@ -1,12 +1,16 @@
 """Loading delivered CSV files into typed tables, with a quarantine for the lines that break the schema."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotline.schema import PROPERTY_FILE, TRANSACTION_FILE
-from lotline.sources.delivered_csv import load_lines, read_lines
+from lotline.operators.ordering import Numbering
+from lotline.schema import PROPERTY_FILE, PROPERTY_TABLE, TRANSACTION_FILE
+from lotline.session import materialize
+from lotline.sources.delivered_csv import load_lines, parse_lines, read_lines
+from lotline.sources.score_files import read_template_csv
 from lotline.sources.store import StoredResult
-from lotline.sources.tables import Tables
+from lotline.sources.tables import Tables, union_all
 
 
 def ingest_transaction_files(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
@@ -19,6 +23,37 @@ def ingest_property_files(spark: SparkSession, data_dir: str, csv_path: str | No
     return _ingest(Tables(spark, data_dir), "property_lines", PROPERTY_FILE, csv_path)
 
 
+def import_year(spark: SparkSession, data_dir: str, year: int, transactions_csv: str, properties_csv: str) -> DataFrame:
+    """Create a year's two input tables from CSV files, and count the rows that were loaded and set aside.
+
+    Sales are numbered in file order. Bad lines go to ``NAME_quarantine``. A table that exists is never replaced, and
+    a parcel listed twice is an error, since it would multiply its sales in every join.
+    """
+    tables = Tables(spark, data_dir, [year])
+    parcels = materialize(parse_lines(read_lines(spark, properties_csv).drop("place"), PROPERTY_TABLE))
+    if repeated := parcels.where("valid").groupBy("parcelid").count().where(F.col("count") > 1).first():
+        raise ValueError(f"parcel {repeated.parcelid} is listed more than once in {properties_csv}")
+    numbered = Numbering(read_lines(spark, transactions_csv), ["place"]).rows.withColumnRenamed("position", "row_id")
+    sales = materialize(parse_lines(numbered.drop("place"), TRANSACTION_FILE))
+    counts = [_write_input(tables, f"transactions_{year}", sales), _write_input(tables, f"properties_{year}", parcels)]
+    return union_all(counts)
+
+
+def import_template(spark: SparkSession, data_dir: str, template_csv: str) -> DataFrame:
+    """Create the table of parcels to score from a CSV file laid out like a score file."""
+    tables = Tables(spark, data_dir)
+    read_template_csv(spark, template_csv).dropna().distinct().write.parquet(tables.path("score_template"))
+    return tables.template()
+
+
+def _write_input(tables: Tables, name: str, parsed: DataFrame) -> DataFrame:
+    valid = F.col("valid")
+    parsed.where(valid).drop("file_name", "valid", "rejected_line").write.parquet(tables.path(name))
+    parsed.where(~valid).select("file_name", "rejected_line").write.parquet(tables.path(f"{name}_quarantine"))
+    counts = F.count_if(valid).alias("loaded_rows"), F.count_if(~valid).alias("rejected_lines")
+    return parsed.agg(F.lit(name).alias("table"), *counts)
+
+
 def _ingest(tables: Tables, table: str, schema: StructType, csv_path: str | None) -> DataFrame:
-    lines = read_lines(tables.spark, csv_path) if csv_path else tables.delivered_lines(table)
+    lines = read_lines(tables.spark, csv_path).drop("place") if csv_path else tables.delivered_lines(table)
     return load_lines(lines, schema, StoredResult.of(tables.spark, table, [csv_path or tables.path(table)]))

@@ -29,17 +29,20 @@ _LITERALS = {
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files on disk as rows of ``file_name`` and ``line_text``."""
-    lines = spark.read.text(path, lineSep="\n")
-    return lines.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line_text"))
+    """CSV files on disk as rows of ``file_name``, ``line_text`` and a ``place`` that sorts them in file order."""
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    return spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line_text"), place.alias("place")
+    )
 
 
 def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
-    """One row per record: ``file_name``, ``valid``, the schema's columns and ``rejected_line``.
+    """One row per record, with ``valid``, the schema's columns and ``rejected_line`` in place of ``line_text``.
 
     The schema's first field is the key and must be present. Empty lines and headers are skipped.
     """
     key, record = schema.names[0], F.col("_record")
+    carried = [name for name in lines.columns if name != "line_text"]
     well_formed = record.rlike(rf"\A{','.join(map(_pattern, schema))}\z")
     parsable = F.when(well_formed, F.replace(record, F.lit(_RECORD_END), F.lit("\n")))
     as_text = ", ".join(f"`{name}` string" for name in schema.names)
@@ -47,11 +50,11 @@ def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
         lines.withColumn("_record", F.regexp_replace("line_text", r"\r\z", ""))
         .where(~F.col("line_text").isin("", "\r") & ~F.col("line_text").startswith(f"{key},"))
         .withColumn("_fields", F.from_csv(parsable, as_text, {"escape": '"'}))
-        .selectExpr("file_name", "line_text", "_fields", *[f"{_value(field)} AS `{field.name}`" for field in schema])
+        .selectExpr(*carried, "line_text", "_fields", *[f"{_value(field)} AS `{field.name}`" for field in schema])
     )
     valid = " AND ".join([f"`{key}` IS NOT NULL", *map(_in_range, schema)])
     return typed.withColumn("valid", F.expr(valid)).selectExpr(
-        "file_name",
+        *carried,
         "valid",
         *[f"CASE WHEN valid THEN `{name}` END AS `{name}`" for name in schema.names],
         "CASE WHEN NOT valid THEN line_text END AS rejected_line",

@@ -12,7 +12,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import types as T
 
-from lotline.plans.ingestion import ingest_property_files, ingest_transaction_files
+from lotline.plans.assembly import assemble_training_table
+from lotline.plans.ingestion import import_template, import_year, ingest_property_files, ingest_transaction_files
 from lotline.schema import PROPERTY_FILE, TRANSACTION_FILE
 from lotline.sources.delivered_csv import parse_lines
 from tests.samples import write_tables
@@ -135,3 +136,29 @@ def test_files_on_disk(spark, tmp_path: Path):
         ("sales.csv", False, None, None, None, "6,x,\r"),
         ("sales.csv", True, 5, -0.01, datetime.date(2016, 3, 4), None),
     ]
+
+
+def test_imported_files_become_input_tables_in_file_order(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "900"})
+    folder, sales, parcels = str(tmp_path / "tables"), tmp_path / "sales.csv", tmp_path / "parcels.csv"
+    sales.write_text("".join(f"{line % 3},{line},2016-01-01\n" for line in range(300)) + "broken\n")
+    parcels.write_text("".join(f"{parcel},{parcel}.1{',' * 54}\n" for parcel in (0, 1)))
+    counts = import_year(spark, folder, 2016, str(sales), str(parcels)).collect()
+    assert list(map(tuple, counts)) == [("transactions_2016", 300, 1), ("properties_2016", 2, 0)]
+
+    import_year(spark, folder, 2017, str(sales), str(parcels))
+    rows = assemble_training_table(spark, folder).where("source_year = 2017").orderBy("row_id").collect()
+    assert [row.logerror for row in rows] == list(range(300))
+    assert [row.airconditioningtypeid for row in rows] == [0.1, 1.1, None] * 100
+
+
+def test_a_parcel_listed_twice_stops_the_import(spark, tmp_path):
+    (tmp_path / "parcels.csv").write_text(f"7{',' * 55}\n" * 2)
+    with pytest.raises(ValueError, match="parcel 7"):
+        import_year(spark, str(tmp_path / "tables"), 2016, "unread.csv", str(tmp_path / "parcels.csv"))
+    assert not (tmp_path / "tables").exists()
+
+
+def test_an_imported_template_lists_each_parcel_once(spark, tmp_path):
+    (tmp_path / "listed.csv").write_text("ParcelId,201610,201611,201612,201710,201711,201712\n" + "5,0,0,0,0,0,0\n" * 2)
+    assert import_template(spark, str(tmp_path), str(tmp_path / "listed.csv")).collect() == [(5,)]

@@ -9,6 +9,7 @@ import pytest
 from lotline import cli
 from lotline.plans import assembly, cleaning, exploration, features
 from lotline.session import shared_folder
+from tests.samples import SALES
 
 
 def plan_of(rows) -> str:
@@ -55,3 +56,17 @@ def test_row_wise_jobs_neither_shuffle_nor_leave_the_jvm(spark, awkward, job):
 def test_growing_tables_are_never_forced_into_a_broadcast(spark, awkward, settings, job):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert "Broadcast" not in plan_of(job(spark, awkward))
+
+
+def test_the_sales_of_a_hot_parcel_are_split_over_several_tasks(spark, awkward, settings):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        }
+    )
+    rows = assembly.assemble_training_table(spark, awkward)
+    assert len(rows.collect()) == 2 * SALES
+    assert "SortMergeJoin(skew=true)" in plan_of(rows)

@@ -147,11 +147,12 @@ def test_extra_trees_see_every_training_row(rows):
         np.testing.assert_allclose(model.constant + tree.predict(bins), means, atol=1e-4)
 
 
-def test_a_forest_does_not_depend_on_the_partitioning(rows, monkeypatch):
+def test_a_forest_does_not_depend_on_the_partitioning(rows, monkeypatch, settings):
     regressor = RandomForest(5, feature_share=0.6, max_depth=4)
     few = regressor.fit(examples_of(rows))
     monkeypatch.setattr(blocks, "PARTITION_SIZES", (10, 70))
     monkeypatch.setattr(blocks, "FAN_IN", 4)
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "30"})
     many = regressor.fit(examples_of(rows.repartition(3)))
     np.testing.assert_allclose(many.predict(X.T), few.predict(X.T), atol=1e-5)
 
