@@ -9,18 +9,23 @@ then sets their leaves in order, every tree on the residuals that the trees befo
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 
 from lotline.models.base import Block, Examples, Regressor, ratio
-from lotline.models.binning import binned
+from lotline.models.binning import Bins, binned
+from lotline.models.blocks import Blocks
 from lotline.models.ensembles import TreeSum
 from lotline.models.growth import grow
 from lotline.models.trees import Seed, Tree, TreeRules
 
 LOSSES = ("squared", "absolute")
 
+# Row counts and errors come in pairs: for the rows that a fit learns from, then for those that it watches.
+WATCHED = 1
+
 Wave = Sequence[tuple[Seed, Tree]]
 
 
@@ -60,7 +65,17 @@ class BoostedTrees(Regressor):
 
     def fit_without(self, examples: Examples, folds: Sequence[int]) -> list[BoostedModel]:
         """One model per fold, fitted on the other folds."""
-        rules = TreeRules(
+        rules, wave_size = self._rules(examples), max(1, round(self.wave_step / self.learning_rate))
+        bins, blocks = binned(examples)
+        with blocks:
+            runs = self._start(blocks, folds)
+            for numbers in batched(range(self.tree_count), wave_size):
+                if running := {fold: run for fold, run in runs.items() if not run.stopped}:
+                    self._add_wave(blocks, rules, running, numbers)
+        return [run.model(bins, self.learning_rate) for run in runs.values()]
+
+    def _rules(self, examples: Examples) -> TreeRules:
+        return TreeRules(
             len(examples.features),
             self.max_depth,
             self.min_leaf_rows,
@@ -71,30 +86,28 @@ class BoostedTrees(Regressor):
             l1=self.l1,
             l2=self.l2,
         )
-        wave_size = max(1, round(self.wave_step / self.learning_rate))
-        bins, blocks = binned(examples)
-        with blocks:
-            sums = blocks.total(lambda block: [self._overall_sums(block, fold) for fold in folds])
-            constants = {fold: ratio(*pair).item() for fold, pair in zip(folds, sums)}
-            weights = {fold: weight.item() for fold, (_, weight) in zip(folds, sums)}
-            sizes = blocks.update(partial(_started, constants), lambda block: [_sides(block, f).sum(1) for f in folds])
-            runs = {fold: _Run(rows, self.patience if rows[1] else None) for fold, rows in zip(folds, sizes)}
-            for first in range(0, self.tree_count, wave_size):
-                numbers = range(first, min(first + wave_size, self.tree_count))
-                seeds = [Seed.of(fold, self.seed, n) for fold in folds if not runs[fold].stopped for n in numbers]
-                if not seeds:
-                    break
-                shapes = list(zip(seeds, grow(blocks, rules, self._gradient, seeds)))
-                sums = blocks.total(partial(self._leaf_sums, shapes, rules, weights))
-                wave = [(seed, replace(tree, value=rules.leaf_value(*s))) for (seed, tree), s in zip(shapes, sums)]
-                errors = blocks.update(partial(self._advanced, wave), lambda block: block.state.errors)
-                for (seed, tree), error in zip(wave, errors, strict=True):
-                    runs[seed.fold].add(tree, error)
-        kept = {fold: run.kept() for fold, run in runs.items()}
-        return [
-            BoostedModel(bins, constants[fold], trees, np.full(len(trees), self.learning_rate), runs[fold].errors)
-            for fold, trees in kept.items()
-        ]
+
+    def _start(self, blocks: Blocks, folds: Sequence[int]) -> dict[int, "_Run"]:
+        """Find each fit's best constant, and give the blocks their residuals from it."""
+        sums = blocks.total(lambda block: [self._overall_sums(block, fold) for fold in folds])
+        constants = {fold: ratio(*pair).item() for fold, pair in zip(folds, sums, strict=True)}
+        counts = blocks.update(
+            partial(_started, constants), lambda block: [_sides(block, fold).sum(axis=1) for fold in folds]
+        )
+        return {
+            fold: _Run(constants[fold], weight.item(), rows, self.patience if rows[WATCHED] else None)
+            for fold, (_, weight), rows in zip(folds, sums, counts, strict=True)
+        }
+
+    def _add_wave(self, blocks: Blocks, rules: TreeRules, runs: Mapping[int, "_Run"], numbers: Sequence[int]) -> None:
+        """Grow the trees of these numbers for every run, set their leaves, and take them off the residuals."""
+        seeds = [Seed.of(fold, self.seed, number) for fold in runs for number in numbers]
+        grown = list(zip(seeds, grow(blocks, rules, self._gradient, seeds), strict=True))
+        sums = blocks.total(partial(self._leaf_sums, grown, rules, {fold: run.weight for fold, run in runs.items()}))
+        wave = [(seed, replace(tree, value=rules.leaf_value(*pair))) for (seed, tree), pair in zip(grown, sums)]
+        errors = blocks.update(partial(self._advanced, wave), lambda block: block.state.errors)
+        for (seed, tree), error in zip(wave, errors, strict=True):
+            runs[seed.fold].add(tree, error)
 
     def _gradient(self, block: Block, fold: int) -> tuple[np.ndarray, np.ndarray]:
         residual = block.state.residuals[fold]
@@ -157,8 +170,10 @@ def _sides(block: Block, fold: int) -> np.ndarray:
 
 @dataclass
 class _Run:
-    """One fit's rounds so far."""
+    """One fit: its starting constant, total weight and numbers of fitted and watched rows, and its rounds so far."""
 
+    constant: float
+    weight: float
     rows: np.ndarray
     patience: int | None
     trees: list[Tree] = field(default_factory=list)
@@ -173,8 +188,9 @@ class _Run:
         if not self.stopped:
             self.trees.append(tree)
             self.errors.append(tuple(ratio(summed_errors, self.rows).tolist()))
-            if self.errors[-1][1] < self.errors[self.best][1]:
+            if self.errors[-1][WATCHED] < self.errors[self.best][WATCHED]:
                 self.best = len(self.errors) - 1
 
-    def kept(self) -> list[Tree]:
-        return self.trees if self.patience is None else self.trees[: self.best + 1]
+    def model(self, bins: Bins, learning_rate: float) -> BoostedModel:
+        trees = self.trees if self.patience is None else self.trees[: self.best + 1]
+        return BoostedModel(bins, self.constant, trees, np.full(len(trees), learning_rate), self.errors)

@@ -117,7 +117,7 @@ def _or_one(scale: np.ndarray) -> np.ndarray:
 
 
 def _least_squares(x: np.ndarray, y: np.ndarray, penalty: float) -> np.ndarray:
-    """Dollars and room counts differ by many orders of magnitude, so redundancy is judged on columns of length 1."""
+    """Dollars and room counts differ by many orders of magnitude, so redundancy is sought in columns of length 1."""
     used = x.any(axis=0)
     coefficients, scale = np.zeros(len(used)), np.linalg.norm(x[:, used], axis=0)
     left, strengths, right = np.linalg.svd(x[:, used] / scale, full_matrices=False)

@@ -32,11 +32,11 @@ def metric_mean_absolute_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a parcel of 2017 has the land use that was the most common one in its zip in 2016."""
-    judged = (F.col(LAND_USE), F.col("commonest"), F.col("later"))
+    outcome = (F.col(LAND_USE), F.col("commonest"), F.col("later"))
     return _land_use_counts(Tables(spark, data_dir)).agg(
         or_zero(F.sum("later")).alias("row_count"),
-        correct_count(*judged).alias("correct_count"),
-        accuracy(*judged).alias("accuracy"),
+        correct_count(*outcome).alias("correct_count"),
+        accuracy(*outcome).alias("accuracy"),
     )
 
 

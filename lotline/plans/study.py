@@ -136,6 +136,7 @@ class Study:
         """The sales of some zips, each beside its zip's statistics."""
         chosen = self.kept_homes.where(F.col(ZIP).isin(*zips))
         sales = materialize(chosen.select("row_id", ZIP, *COORDINATES, LABEL, "taxamount"))
+        # One row per chosen zip, so the caller's list bounds the broadcast.
         one_row_per_zip = distributions.group_summary(sales, ZIP, LABEL)
         return sales.join(F.broadcast(one_row_per_zip), ZIP).select(
             "row_id",

@@ -90,7 +90,7 @@ def test_grid_search_ranks_its_points_and_refits_the_best(rows):
 @pytest.mark.parametrize(
     ("attempt", "message"),
     [
-        (lambda: catalog.regressor("oracle"), "unknown model"),
+        (lambda: catalog.regressor("no_such_model"), "unknown model"),
         (lambda: catalog.regressor("boosted_squared", loss="cubic"), "loss must be"),
         (lambda: catalog.second_level_name(2), "unknown second-level"),
         (lambda: catalog.second_level_name(-1), "unknown second-level"),
