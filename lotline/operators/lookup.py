@@ -22,7 +22,7 @@ HOT_KEYS = 100_000
 
 @dataclass(frozen=True)
 class Lookup:
-    """A computed table of scalar columns, with its measured size."""
+    """A computed table of scalars and arrays of numbers, with its measured size."""
 
     table: DataFrame
     size_bytes: int
@@ -91,9 +91,10 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], counts:
 
 
 def row_bytes(table: DataFrame) -> Column:
-    """About how much memory a row of scalar columns takes in a join's hash table."""
-    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind == "string"]
-    return F.expr(" + ".join([f"{8 * (len(table.columns) + 4)}L", *texts]))
+    """About how much memory a row of scalars and arrays of numbers takes in a join's hash table."""
+    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind in ("string", "binary")]
+    arrays = [f"8L * coalesce(array_size(`{name}`), 0)" for name, kind in table.dtypes if kind.startswith("array")]
+    return F.expr(" + ".join([f"{8 * (len(table.columns) + 4)}L", *texts, *arrays]))
 
 
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -1,5 +1,6 @@
 """The Spark session, the cluster's shared folder, and lineage cuts that survive the loss of executors."""
 
+import gc
 import logging
 import tempfile
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -54,6 +55,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="lotline-"))
+        log.warning("%s is not set, so no later run can reuse this one's results or progress", SHARED_FOLDER_SETTING)
         return context.getCheckpointDir()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
@@ -73,6 +75,12 @@ def measured(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
     return stored, [observation.get[name] for name in names]
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark free the shuffle files of finished steps, which it only does once their plans are garbage-collected."""
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan before costly per-row work. Inputs with enough splits are not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -91,7 +91,7 @@ def deliver(spark: SparkSession, folder: str, write: Callable[[str], object]) ->
     All files of a delivery thus change together, and a failed run leaves the previous delivery in place.
     """
     attempt = StoredResult(spark, folder).build(write)
-    write_bytes(spark, f"{folder}/{POINTER}", attempt.rpartition("/")[2].encode(), replace=True)
+    publish(spark, f"{folder}/{POINTER}", attempt.rpartition("/")[2].encode(), replace=True)
     return attempt
 
 
@@ -127,11 +127,32 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes, replace: bool = False) -> None:
-    """Write something small, such as a fitted model. An existing file is an error unless ``replace`` is set."""
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
     file_system, location = _locate(spark, path)
-    with closing(file_system.create(location, replace)) as stream:
+    return file_system.getContentSummary(location).getLength()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write something small, such as a fitted model, to a new file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
+def publish(spark: SparkSession, path: str, content: bytes, replace: bool = False) -> None:
+    """Make a small file appear whole or not at all. An existing file is an error unless ``replace`` is set."""
+    hadoop, (file_system, location) = spark._jvm.org.apache.hadoop.fs, _locate(spark, path)
+    location = file_system.makeQualified(location)
+    draft = hadoop.Path(location.getParent(), f"_draft-{uuid.uuid4().hex}")
+    if location.toUri().getScheme() == "file":
+        # A checksum file beside the draft could not be renamed in the same step.
+        file_system = hadoop.FileSystem.getLocal(file_system.getConf()).getRawFileSystem()
+    with closing(file_system.create(draft, False)) as stream:
         stream.write(content)
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE if replace else hadoop.Options.Rename.NONE
+    hadoop.FileContext.getFileContext(location.toUri(), file_system.getConf()).rename(draft, location, options)
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
