@@ -7,6 +7,7 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,12 +16,17 @@ from lotline.session import SHARED_FOLDER_SETTING, build_session
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name: the public functions that start with the parameters ``spark`` and ``data_dir``."""
+    """Every batch and streaming job by name."""
     modules = [
         importlib.import_module(found.name)
         for package in (plans, streaming)
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
     ]
+    return jobs_in(*modules)
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The modules' public functions that start with the parameters ``spark`` and ``data_dir``."""
     return {
         name: function
         for module in modules
@@ -29,9 +35,9 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, then write its result or show the first rows."""
-    known = jobs()
+def main(arguments: Sequence[str] | None = None, known: dict[str, Callable[..., DataFrame]] | None = None) -> None:
+    """Run one of the known jobs, then write its result or show the first rows."""
+    known = known or jobs()
     parser = _parser(known)
     options = parser.parse_args(arguments)
     job, parameters = known[options.job], dict(options.set)
