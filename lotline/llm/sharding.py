@@ -75,8 +75,8 @@ class SlotMap:
     def rebalanced(self, loads: SlotLoads, shards: int, tolerance: float = 0.01) -> "SlotMap":
         """The next version, for new loads or another number of shards; this map itself if it needs no edit.
 
-        Slots move from the heaviest shard to the lightest until those differ by at most ``tolerance`` of the mean,
-        or no single move brings them closer.
+        Slots move to the lightest shard, from the heaviest that can spare one, until shards differ by at most
+        ``tolerance`` of their mean or no single move brings any closer.
         """
         if len(loads.sizes) != len(self.owners) or not 0 < shards <= len(self.owners):
             raise ValueError(f"this map has {len(self.owners)} slots, and needs from 1 to as many shards")
@@ -87,11 +87,14 @@ class SlotMap:
             totals[owners[slot]] += sizes[slot]
 
         mean = totals.mean()
-        while (gap := np.ptp(totals)) > tolerance * mean:
-            heavy, light = totals.argmax(), totals.argmin()
-            movable = np.flatnonzero((owners == heavy) & (sizes > 0) & (sizes < gap))
+        while True:
+            light = totals.argmin()
+            gaps = totals[owners] - totals[light]
+            movable = np.flatnonzero((gaps > tolerance * mean) & (sizes > 0) & (sizes < gaps))
             if not len(movable):
                 break
+            heavy = owners[movable[gaps[movable].argmax()]]
+            movable = movable[owners[movable] == heavy]
             slot = movable[np.abs(sizes[movable] - min(totals[heavy] - mean, mean - totals[light])).argmin()]
             owners[slot] = light
             totals[[heavy, light]] += (-sizes[slot], sizes[slot])
