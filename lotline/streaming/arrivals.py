@@ -1,5 +1,6 @@
 """Input tables as streams of arriving files, and the folders in which a stream keeps its progress."""
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,12 +10,15 @@ from pyspark.sql.types import StructType
 
 from lotline.functions.numeric import finite
 from lotline.schema import LABEL, PROPERTY_TABLE, TRANSACTION_TABLE
-from lotline.sources.store import data_files, fingerprint, job_folder
+from lotline.sources.store import StoredResult, data_files, store_folder
 from lotline.sources.tables import Tables, union_all
 
 # A backlog is worked off in batches of this many files, so that a failure repeats a bounded amount of work.
 FILES_PER_BATCH = 10_000
 
+# Spark would ignore files that are dated a week before the newest one, as copies that keep their dates can be.
+MAX_FILE_AGE = "36500d"
+
 
 def arriving_sales(tables: Tables) -> DataFrame:
     """The sales of the tables' years, with ``source_year``."""
@@ -30,15 +34,22 @@ def arriving_parcels(tables: Tables, year: int, numbers: Sequence[str]) -> DataF
     return _arriving(tables, f"properties_{year}", PROPERTY_TABLE).select("parcelid", *map(finite, numbers))
 
 
-def state_folder(tables: Tables, job: str, streamed: Sequence[str], static: Sequence[str] = ()) -> str:
-    """A job's own folder: the same while files are only added to the streamed tables, another once any is rewritten.
+def state_folder(tables: Tables, job: str, streamed: Sequence[str], chosen: str | None = None) -> str:
+    """The chosen folder, or else the one that belongs to this job and data folder. Choose a new one to start afresh.
 
-    A streamed table is therefore recognised by its oldest file, and a static one by all of its files.
+    Files may be added to the streamed tables, and expired. A file that an earlier run saw and that has been
+    rewritten since is an error, because the stream would never read it again.
     """
-    spark = tables.spark
-    oldest = [data_files(spark, [tables.path(name)]).orderBy("modificationTime", "path").first() for name in streamed]
-    files = fingerprint(spark, [tables.path(name) for name in static])
-    return job_folder(spark, job, data=str(tables.folder), streamed=oldest, static=files)
+    spark, data = tables.spark, str(tables.folder).rstrip("/")
+    folder = chosen or f"{store_folder(spark)}/{job}-{hashlib.sha256(data.encode()).hexdigest()[:16]}"
+    files = data_files(spark, [tables.path(name) for name in streamed])
+    listings = StoredResult(spark, f"{folder}/files")
+    if earlier := listings.finished():
+        files = files.union(spark.read.schema(files.schema).parquet(earlier)).distinct()
+        if rewritten := files.groupBy("path").count().where(F.col("count") > 1).first():
+            raise RuntimeError(f"{rewritten.path} was rewritten; name a new state_dir to start {job} afresh")
+    listings.build(files.write.parquet)
+    return folder
 
 
 def catch_up(writer: DataStreamWriter, folder: str) -> None:
@@ -55,4 +66,5 @@ def appended(rows: DataFrame, folder: str) -> DataFrame:
 def _arriving(tables: Tables, table: str, schema: StructType) -> DataFrame:
     # A file stream refuses the path of a single file, but not a pattern that matches only that file or folder.
     pattern = tables.path(f"{{{table}}}")
-    return tables.spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(pattern)
+    reader = tables.spark.readStream.options(maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge=MAX_FILE_AGE)
+    return reader.schema(schema).parquet(pattern)

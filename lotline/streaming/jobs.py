@@ -2,9 +2,10 @@
 
 Each run processes what is new, stops, and returns the whole stored table. After a stop at any point, the next run
 resumes without losing or repeating a row. Progress and tables are kept in ``state_dir``, by default a folder of the
-job's own under the shared one.
+job's own under the shared one. Name a new folder to start afresh. Static tables are read as each batch finds them.
 """
 
+from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from lotline.functions.numeric import null_count, or_zero
 from lotline.models.catalog import regressor
 from lotline.models.linear import LinearModel
+from lotline.operators.lookup import Lookup, salted_join
 from lotline.operators.outliers import Fences
 from lotline.operators.regions import REGION_KEY, by_region
 from lotline.plans.regression import PLAIN_FEATURES, PlainTraining
@@ -20,7 +22,7 @@ from lotline.schema import LABEL, REGIONS, SCORING_ATTRIBUTES
 from lotline.sources.store import StoredResult, read_json, write_json
 from lotline.sources.tables import Tables
 from lotline.streaming.arrivals import appended, arriving_parcels, arriving_sales, catch_up, state_folder
-from lotline.streaming.versions import START, VersionedTable
+from lotline.streaming.versions import START, BatchedTable, VersionedTable
 
 
 def stream_monthly_error_stats(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -29,7 +31,7 @@ def stream_monthly_error_stats(spark: SparkSession, data_dir: str, state_dir: st
     There is no watermark: a sale counts in its month however late it comes, and the state is one row per month.
     """
     tables = Tables(spark, data_dir)
-    folder = state_dir or state_folder(tables, "monthly_errors", ["transactions_2016", "transactions_2017"])
+    folder = state_folder(tables, "monthly_errors", ["transactions_2016", "transactions_2017"], state_dir)
     months = (
         arriving_sales(tables)
         .dropna(subset="transactiondate")
@@ -48,14 +50,16 @@ def stream_monthly_error_stats(spark: SparkSession, data_dir: str, state_dir: st
 
 
 def stream_join_transactions(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """The sales of 2017 with their parcels' attributes, flagged as ``outlier`` by the fences of 2016."""
+    """The sales of 2017 with their parcels' attributes, flagged as ``outlier`` by the stored fences of 2016."""
     tables = Tables(spark, data_dir, [2017])
-    static = ["transactions_2016", "properties_2017"]
-    folder = state_dir or state_folder(tables, "joined_sales", ["transactions_2017"], static)
-    fences = Fences.of_quartiles(tables.of_year(2016).stored_sales())
-    parcels = tables.parcels(SCORING_ATTRIBUTES)
-    joined = arriving_sales(tables).join(parcels, "parcelid", "left")
-    flagged = joined.select(
+    folder = state_folder(tables, "joined_sales", ["transactions_2017"], state_dir)
+
+    def store_fences(path: str) -> None:
+        write_json(spark, f"{path}/fences.json", asdict(Fences.of_quartiles(tables.of_year(2016).stored_sales())))
+
+    stored = StoredResult(spark, f"{folder}/fences").reuse_or_build(store_fences)
+    fences = Fences(**read_json(spark, f"{stored}/fences.json"))
+    columns = [
         "row_id",
         "parcelid",
         LABEL,
@@ -64,8 +68,16 @@ def stream_join_transactions(spark: SparkSession, data_dir: str, state_dir: str
         (~fences.inside()).alias("outlier"),
         null_count(SCORING_ATTRIBUTES).alias("nacnt"),
         *SCORING_ATTRIBUTES,
-    )
-    return appended(flagged, folder)
+    ]
+    schema = tables.sales().join(tables.parcels(SCORING_ATTRIBUTES), "parcelid").select(*columns).schema
+    table = BatchedTable(spark, f"{folder}/table", schema)
+
+    def append(sales: DataFrame, batch: int) -> None:
+        if not table.has(batch):
+            table.write(with_parcels(tables, sales, SCORING_ATTRIBUTES).select(*columns), batch)
+
+    catch_up(arriving_sales(tables).writeStream.foreachBatch(append), folder)
+    return table.read()
 
 
 def stream_region_stats_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -74,16 +86,16 @@ def stream_region_stats_upsert(spark: SparkSession, data_dir: str, state_dir: st
     The stored table holds moments that can be merged, so no old sale is ever read again.
     """
     earlier, later = (Tables(spark, data_dir, [year]) for year in (2016, 2017))
-    static = ["transactions_2016", "properties_2016", "properties_2017"]
-    folder = state_dir or state_folder(later, "region_statistics", ["transactions_2017"], static)
-    start = _region_moments(earlier, earlier.sales())
+    folder = state_folder(later, "region_statistics", ["transactions_2017"], state_dir)
+    start = _region_moments(earlier.with_attributes(earlier.labelled_sales(), REGIONS))
     table = VersionedTable(spark, f"{folder}/table", start.schema)
     if not table.has(START):
         table.write(start, START)
 
     def upsert(sales: DataFrame, batch: int) -> None:
         if not table.has(batch):
-            table.write(_merged_moments(_region_moments(later, sales).unionByName(table.read(before=batch))), batch)
+            arrived = _region_moments(with_parcels(later, sales.dropna(subset=LABEL), REGIONS))
+            table.write(_merged_moments(arrived.unionByName(table.read(before=batch))), batch)
 
     catch_up(arriving_sales(later).writeStream.foreachBatch(upsert), folder)
     deviation = or_zero(F.sqrt(F.try_divide("squared_deviations", F.col("row_count") - 1)))
@@ -93,8 +105,7 @@ def stream_region_stats_upsert(spark: SparkSession, data_dir: str, state_dir: st
 def stream_score_parcels(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Score the parcels of 2017 as they arrive. The first run fits and saves a ridge model; later runs only load it."""
     tables = Tables(spark, data_dir)
-    inputs = ["transactions_2016", "transactions_2017", "properties_2016", "properties_2017"]
-    folder = state_dir or state_folder(tables, "scored_parcels", inputs)
+    folder = state_folder(tables, "scored_parcels", ["properties_2017"], state_dir)
 
     def train(path: str) -> None:
         training = PlainTraining.of_kept_sales(tables, by_season=True)
@@ -112,9 +123,18 @@ def stream_score_parcels(spark: SparkSession, data_dir: str, state_dir: str | No
     return appended(scored, folder)
 
 
-def _region_moments(tables: Tables, sales: DataFrame) -> DataFrame:
+def with_parcels(tables: Tables, batch: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """Left-join a batch of sales to one year's parcels, of which only the batch's own are shuffled.
+
+    The sales of a much-sold parcel are spread over several tasks.
+    """
+    sold = Lookup.of(batch.groupBy("parcelid").count())
+    return salted_join(batch, sold.narrow(tables.parcels(attributes), ["parcelid"]), ["parcelid"], sold.table)
+
+
+def _region_moments(sales: DataFrame) -> DataFrame:
     return (
-        by_region(tables.with_attributes(sales.dropna(subset=LABEL), REGIONS), REGIONS)
+        by_region(sales, REGIONS)
         .dropna(subset="region_id")
         .groupBy(*REGION_KEY)
         .agg(

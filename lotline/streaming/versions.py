@@ -1,5 +1,6 @@
-"""A small table that a stream keeps current: one finished version per batch, so that replays are harmless."""
+"""Tables that a stream keeps current: one finished part per batch, so that replays are harmless."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,28 +13,47 @@ START = -1
 
 
 @dataclass(frozen=True)
-class VersionedTable:
-    """Readers see the newest finished version, never one that is half written."""
+class _Parts:
+    """Readers see only finished parts, never one that is half written."""
 
     spark: SparkSession
     folder: str
     schema: StructType
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before a batch. Without any version it is empty."""
-        numbers = (int(name.removeprefix("batch_")) for name in list_folder(self.spark, self.folder))
-        for number in sorted((number for number in numbers if before is None or number < before), reverse=True):
-            if path := self._version(number).finished():
-                return self.spark.read.schema(self.schema).parquet(path)
-        return self.spark.createDataFrame([], self.schema)
-
     def has(self, batch: int) -> bool:
-        """Whether the version after a batch is finished."""
-        return self._version(batch).finished() is not None
+        """Whether a batch's part is finished."""
+        return self._part(batch).finished() is not None
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        """Store the whole table as it is after a batch. Writing a batch again gives that version anew."""
-        self._version(batch).build(rows.write.parquet)
+        """Store a batch's part. Writing a batch again gives that part anew."""
+        self._part(batch).build(rows.write.parquet)
 
-    def _version(self, batch: int) -> StoredResult:
+    def _newest_first(self, before: int | None = None) -> Iterator[str]:
+        numbers = (int(name.removeprefix("batch_")) for name in list_folder(self.spark, self.folder))
+        numbers = sorted((number for number in numbers if before is None or number < before), reverse=True)
+        return filter(None, (self._part(number).finished() for number in numbers))
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _part(self, batch: int) -> StoredResult:
         return StoredResult(self.spark, f"{self.folder}/batch_{batch}")
+
+
+class VersionedTable(_Parts):
+    """A small table. Each batch writes the whole of it."""
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was before a batch. Without any version it is empty."""
+        newest = next(self._newest_first(before), None)
+        return self._read([newest] if newest else [])
+
+
+class BatchedTable(_Parts):
+    """A growing table. Each batch writes its own rows."""
+
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        return self._read(list(self._newest_first()))

@@ -1,9 +1,14 @@
 """Streams give the same tables however the rows arrive, and wherever they are stopped."""
 
+import os
+import time
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from lotline.operators import lookup
+from lotline.sources.tables import Tables
 from lotline.streaming import arrivals, jobs, jobs_sql
 from tests.samples import awkward_tables, write_tables
 from tests.support import assert_same_rows, frame, run_sql
@@ -17,7 +22,13 @@ def forget_last_commit(state: Path) -> None:
     (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize(
+def date_back(folder: str, table: str, part: int, days: int) -> None:
+    """Give a file the old date that a copy of it would keep."""
+    then = time.time() - days * 86_400
+    os.utime(f"{folder}/{table}.parquet/part-{part}.parquet", (then, then))
+
+
+streams_of_sales = pytest.mark.parametrize(
     ("job", "sql"),
     [
         pytest.param(jobs.stream_monthly_error_stats, jobs_sql.STREAM_MONTHLY_ERROR_STATS, id="monthly"),
@@ -25,6 +36,24 @@ def forget_last_commit(state: Path) -> None:
         pytest.param(jobs.stream_region_stats_upsert, jobs_sql.STREAM_REGION_STATS_UPSERT, id="upsert"),
     ],
 )
+
+
+@streams_of_sales
+def test_files_with_old_dates_count_once_and_expired_files_keep_counting(spark, tmp_path, job, sql):
+    tables = awkward_tables()
+    sales = tables.pop("transactions_2017")
+    folder = write_tables(tmp_path, tables)
+    for part, days in enumerate([30, 0, 10, 90]):
+        write_tables(tmp_path, {"transactions_2017": sales[part::4]}, part)
+        date_back(folder, "transactions_2017", part, days)
+        if days == 0:
+            job(spark, folder)
+    expected = run_sql(folder, sql)
+    (tmp_path / "transactions_2017.parquet" / "part-0.parquet").unlink()
+    assert_same_rows(job(spark, folder).toArrow(), expected)
+
+
+@streams_of_sales
 def test_no_row_is_lost_or_repeated_across_stops_and_replays(spark, tmp_path, monkeypatch, job, sql):
     monkeypatch.setattr(arrivals, "FILES_PER_BATCH", 1)
     tables, state = awkward_tables(), tmp_path / "state"
@@ -49,14 +78,29 @@ def test_later_parcels_are_scored_with_the_saved_model(spark, tmp_path):
     folder = write_tables(tmp_path, tables)
     first = frame(jobs.stream_score_parcels(spark, folder), "parcelid")
 
-    twins = parcels.set_column(0, "parcelid", [parcels["parcelid"].to_numpy() + 1000])
-    write_tables(tmp_path, {"properties_2017": twins, "transactions_2017": awkward_tables(1)["transactions_2017"]}, 1)
-    both = frame(jobs.stream_score_parcels(spark, folder), "parcelid")
-    assert both["prediction"].tolist() == [*first["prediction"]] * 2
+    write_tables(tmp_path, {"transactions_2017": awkward_tables(1)["transactions_2017"]}, 1)
+    for part, days in enumerate([10, 90], start=1):
+        twins = parcels.set_column(0, "parcelid", [parcels["parcelid"].to_numpy() + 1000 * part])
+        write_tables(tmp_path, {"properties_2017": twins}, part)
+        date_back(folder, "properties_2017", part, days)
+    later = frame(jobs.stream_score_parcels(spark, folder), "parcelid")
+    assert later["prediction"].tolist() == [*first["prediction"]] * 3
+
+
+def test_a_rewritten_file_is_refused_until_the_stream_is_started_afresh(spark, tmp_path):
+    jobs.stream_monthly_error_stats(spark, write_tables(tmp_path, awkward_tables(0)))
+    folder = write_tables(tmp_path, awkward_tables(1))
+    with pytest.raises(RuntimeError, match="rewritten"):
+        jobs.stream_monthly_error_stats(spark, folder)
+    found = jobs.stream_monthly_error_stats(spark, folder, str(tmp_path / "new_state")).toArrow()
+    assert_same_rows(found, run_sql(folder, jobs_sql.STREAM_MONTHLY_ERROR_STATS))
 
 
-def test_a_rewritten_table_starts_a_new_stream(spark, tmp_path):
-    for seed in (0, 1):
-        folder = write_tables(tmp_path, awkward_tables(seed))
-        found = jobs.stream_monthly_error_stats(spark, folder).toArrow()
-        assert_same_rows(found, run_sql(folder, jobs_sql.STREAM_MONTHLY_ERROR_STATS))
+def test_a_batch_narrows_the_parcels_and_splits_a_hot_one(spark, awkward, monkeypatch, settings):
+    monkeypatch.setattr(lookup, "ROWS_PER_TASK", 20)
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    tables = Tables(spark, awkward, [2017])
+    joined = jobs.with_parcels(tables, tables.sales().repartition(4), ["yearbuilt"])
+    placed = frame(joined.withColumn("task", F.spark_partition_id()), "row_id")
+    assert len(placed) == tables.sales().count() and placed.query("parcelid == 42")["task"].nunique() > 1
+    assert "LeftSemi, BuildRight" in joined._jdf.queryExecution().executedPlan().toString()
