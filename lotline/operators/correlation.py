@@ -9,11 +9,11 @@ from itertools import batched, combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions.numeric import clip
-from lotline.session import small_table
+from lotline.session import materialize, small_table
 from lotline.shipping import ship_package
 
 # Arrow batches that are reduced together: about 50,000 rows at Spark's default batch size.
@@ -64,9 +64,12 @@ def pair_correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> Data
 
 def _combined(chunks: DataFrame) -> DataFrame:
     """Each pair's figures from the moments of its chunks (Chan et al., 1983)."""
-    pair, count = Window.partitionBy("pair"), F.col("rows")
+    chunks, count = materialize(chunks), F.col("rows")
     means = {side: F.col(f"mean_{side}") for side in "ab"}
-    offsets = {side: mean - F.sum(count * mean).over(pair) / F.sum(count).over(pair) for side, mean in means.items()}
+    overall = [(F.sum(count * mean) / F.sum(count)).alias(f"overall_{side}") for side, mean in means.items()]
+    # One row per pair of columns.
+    chunks = chunks.join(F.broadcast(chunks.groupBy("pair").agg(*overall)), "pair")
+    offsets = {side: mean - F.col(f"overall_{side}") for side, mean in means.items()}
     aa, bb, ab = (F.sum(F.col(x + y) + count * F.col(x) * F.col(y)) for x, y in ("aa", "bb", "ab"))
     a_varies, b_varies = ((F.max(side * 2) > 0) | (F.min(mean) < F.max(mean)) for side, mean in means.items())
     correlation = clip(F.try_divide(ab, F.sqrt(aa) * F.sqrt(bb)), -1.0, 1.0)

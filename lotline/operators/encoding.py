@@ -32,9 +32,10 @@ class TextCodes:
 
     def encode(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Replace the text in the columns with its codes."""
+        original = rows
         for name in columns:
             codes = self.codes.of_kind(name, F.col("text").alias(name), F.col("code").alias("_code"))
-            rows = codes.attach(rows, [name]).withColumn(name, or_zero("_code")).drop("_code")
+            rows = codes.attach(rows, [name], original).withColumn(name, or_zero("_code")).drop("_code")
         return rows
 
 

@@ -42,9 +42,14 @@ class Lookup:
         """If the table is small, drop the rows whose keys it lacks, so that they never reach a later shuffle."""
         return _join(rows, F.broadcast(self.table), keys, "left_semi") if self.is_small else rows
 
-    def attach(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Left-join the table to the rows on the keys, with null matching null."""
-        return _join(rows, F.broadcast(self.table), keys) if self.is_small else salted_join(rows, self.table, keys)
+    def attach(self, rows: DataFrame, keys: Sequence[str], counted: DataFrame | None = None) -> DataFrame:
+        """Left-join the table to the rows on the keys, with null matching null.
+
+        In a chain of lookups, pass the rows before the first as ``counted``: hot keys are then sought in those.
+        """
+        if self.is_small:
+            return _join(rows, F.broadcast(self.table), keys)
+        return salted_join(rows, self.table, keys, (rows if counted is None else counted).groupBy(*keys).count())
 
 
 @dataclass(frozen=True)

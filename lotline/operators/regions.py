@@ -51,9 +51,10 @@ class RegionStatistics:
     def attach(self, rows: DataFrame, regions: Sequence[str]) -> DataFrame:
         """Add the statistics of each row's regions; 0 for an unseen region or an undefined statistic."""
         names = [name for name in self.statistics.table.columns if name not in REGION_KEY]
+        original = rows
         for region in regions:
             renamed = [F.col(name).alias(name.replace(PLACEHOLDER, region)) for name in names]
-            rows = _of_kind(self.statistics, region, *renamed).attach(rows, [region])
+            rows = _of_kind(self.statistics, region, *renamed).attach(rows, [region], original)
         return rows.fillna(0, [name.replace(PLACEHOLDER, region) for name in names for region in regions])
 
 
@@ -82,8 +83,9 @@ class OutOfFoldMeans:
         names = [name for name in self.sums.table.columns if name not in REGION_KEY]
         overall = _mean_of_other_folds({fold: tuple(map(F.lit, pair)) for fold, pair in self.fold_totals.items()})
         regional = _mean_of_other_folds({f: (or_zero(f"_sum{f}"), or_zero(f"_count{f}")) for f in self.fold_totals})
+        original = rows
         for region in regions:
-            rows = _of_kind(self.sums, region, *names).attach(rows, [region])
+            rows = _of_kind(self.sums, region, *names).attach(rows, [region], original)
             rows = rows.withColumn(f"{LABEL}_{region}", F.coalesce(regional, overall)).drop(*names)
         return rows
 

@@ -15,7 +15,6 @@ from pyspark.sql.types import StructType
 log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
 
 CONCURRENT_JOBS = 6
 
@@ -26,6 +25,8 @@ SETTINGS = {
     # Recording where each column expression was made takes several calls into the JVM per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Stages over all 55 attributes pass the size of method that the JVM compiles, and then run several times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
@@ -35,15 +36,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def keep_code_compilable(spark: SparkSession) -> None:
-    """Have Spark split generated methods that the JVM would only interpret, unless the session sets its own limit.
-
-    Stages over all 55 attributes pass the JVM's limit of 8,000 bytes, and then run several times slower.
-    """
-    if spark.conf.get(METHOD_LIMIT_SETTING, None) is None:
-        spark.conf.set(METHOD_LIMIT_SETTING, 8000)
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, named by ``spark.checkpoint.dir``.
 

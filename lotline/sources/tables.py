@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 
 from lotline.functions.numeric import finite, is_finite
 from lotline.schema import ATTRIBUTES, LABEL, PROPERTY_TABLE, TEXT_ATTRIBUTES, TRANSACTION_TABLE, YEARS
-from lotline.session import keep_code_compilable
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -29,7 +28,6 @@ class Tables:
     def __post_init__(self) -> None:
         if not self.years or any(year not in YEARS for year in self.years):
             raise ValueError(f"years must be among {YEARS}, not {tuple(self.years)}")
-        keep_code_compilable(self.spark)
 
     def of_year(self, year: int) -> "Tables":
         """The same folder, limited to one year's tables."""
