@@ -13,8 +13,8 @@ from lotline.models.base import Block, Examples, Regressor
 from lotline.models.binning import Bins, binned
 from lotline.models.blocks import Blocks
 from lotline.models.ensembles import TreeMedian
-from lotline.models.forests import LabelRange
-from lotline.models.growth import NOISE, grow
+from lotline.models.growth import NOISE, grow, summable
+from lotline.models.labels import LabelRange
 from lotline.models.trees import Seed, Tree, TreeRules
 
 # Each loss as a power series in a row's error divided by the largest one. The mean loss then follows from sums of
@@ -45,16 +45,16 @@ class AdaBoost(Regressor):
 
     def fit_without(self, examples: Examples, folds: Sequence[int]) -> list[TreeMedian]:
         """One model per fold, fitted on the other folds."""
-        rules = TreeRules(len(examples.features), self.max_depth, weighted=True, every_cut=True)
-        bins, blocks = binned(examples)
-        with blocks:
-            ranges = LabelRange.by_fold(blocks, folds)
-            running = runs = {fold: _Run(self, fold, labels) for fold, labels in ranges.items()}
+        rules = TreeRules(len(examples.features), self.max_depth, weighted=True)
+        bins, shared = binned(examples)
+        ranges = LabelRange.by_fold(shared, folds)
+        running = runs = {fold: _Run(self, fold, labels, labels.weight or 1.0) for fold, labels in ranges.items()}
+        with shared.map(lambda block: block._replace(state={f: block.weights_without(f) for f in folds})) as blocks:
             for number in range(self.rounds):
                 if number and number % ROUNDS_PER_UPDATE == 0:
                     _store_weights(blocks, running)
                 seeds = [Seed.of(fold, self.seed, number) for fold in running]
-                trees = dict(zip(running, grow(blocks, rules, partial(_aim, running), seeds), strict=True))
+                trees = dict(zip(running, grow(blocks, rules, partial(_aim, running), seeds).trees(), strict=True))
                 for fold, errors in zip(trees, blocks.total(partial(_errors, running, trees)), strict=True):
                     running[fold].add(trees[fold], errors)
                 running = {fold: run for fold, run in running.items() if not run.stopped}
@@ -90,9 +90,9 @@ class _Run:
     settings: AdaBoost
     fold: int
     labels: LabelRange
+    stored_weight: float
     rounds: list[_Round] = field(default_factory=list)
     stored: int = 0
-    stored_weight: float = 1.0
     stopped: bool = False
 
     def errors(self, tree: Tree, block: Block) -> np.ndarray:
@@ -101,14 +101,14 @@ class _Run:
 
     def weights(self, block: Block) -> np.ndarray:
         """Weights only ever shrink. Dividing by their stored total keeps them from vanishing."""
-        weights = block.state[self.fold] / self.stored_weight if self.stored else block.weights_without(self.fold)
+        weights = block.state[self.fold] / self.stored_weight
         for tree, say, largest_error in self.rounds[self.stored :]:
             loss = polyval(self.errors(tree, block) / largest_error, LOSS_SERIES[self.settings.loss])
             weights *= np.exp(-say * (1 - loss))
         return weights
 
     def add(self, tree: Tree, errors: _Errors) -> None:
-        perfect = errors.largest <= NOISE * (self.labels.high - self.labels.low)
+        perfect = errors.largest <= NOISE * self.labels.span
         loss = 0.0 if perfect else errors.mean_loss(LOSS_SERIES[self.settings.loss])
         self.stopped = not 0 < loss < 0.5
         say = 1.0 if self.stopped else self.settings.learning_rate * math.log((1 - loss) / loss)
@@ -120,8 +120,9 @@ class _Run:
         return TreeMedian(bins, self.labels.mean, trees, np.array([done.say for done in self.rounds]))
 
 
-def _aim(runs: Mapping[int, _Run], block: Block, fold: int) -> tuple[np.ndarray, np.ndarray]:
-    return block.label - runs[fold].labels.mean, runs[fold].weights(block)
+def _aim(runs: Mapping[int, _Run], block: Block, fold: int) -> np.ndarray:
+    labels = runs[fold].labels
+    return summable(block.label - labels.mean, runs[fold].weights(block), labels.span, total_weight=1.0)
 
 
 def _errors(runs: Mapping[int, _Run], trees: Mapping[int, Tree], block: Block) -> list[_Errors]:

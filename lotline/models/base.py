@@ -2,9 +2,9 @@
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Any, NamedTuple
+from typing import Any, NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,15 @@ class Block(NamedTuple):
     lot: np.ndarray
     state: Any = None
 
+    @staticmethod
+    def concatenate(blocks: Iterable["Block"]) -> "Block":
+        """The rows of several blocks in one, without any state."""
+        return Block(*(np.concatenate(parts, axis=-1) for parts in zip(*(block[:-1] for block in blocks), strict=True)))
+
+    def rows_where(self, wanted: np.ndarray) -> "Block":
+        """Some of the rows, without any state."""
+        return Block(*(part.compress(wanted, axis=-1) for part in self[:-1]))
+
     def compact(self) -> "Block":
         """The block with its features in single precision, which halves what is cached and read in each pass."""
         return self._replace(features=self.features.astype(np.float32))
@@ -37,15 +46,23 @@ class Block(NamedTuple):
         return np.where((self.fold == fold) | (self.fold == HOLDOUT), 0.0, self.weight)
 
 
+class Origin(NamedTuple):
+    """Names that are the same in another run only for the same weighted rows, and the same division into folds."""
+
+    rows: str
+    folding: str = "none"
+
+
 @dataclass(frozen=True, eq=False)
 class Examples:
-    """Labelled rows with numeric features. Without a column ``fold``, all of them are training rows."""
+    """Labelled rows with finite numeric features. Without a column ``fold``, all of them are training rows."""
 
     rows: DataFrame
     features: Sequence[str]
     weight: Column | None = None
     label: str = LABEL
     key: Sequence[str] = SALE_KEY
+    origin: Origin | None = None
     _derived: dict = field(default_factory=dict, init=False, repr=False)
     _lock: Any = field(default_factory=threading.RLock, init=False, repr=False)
 
@@ -89,7 +106,7 @@ class Examples:
 
 
 class Model(ABC):
-    """A fitted model. Its size depends on its parameters, not on the data, so it can travel with every task."""
+    """A fitted model of bounded size, which travels with every task."""
 
     @abstractmethod
     def predict(self, features: np.ndarray) -> np.ndarray:
@@ -105,36 +122,50 @@ class Model(ABC):
         return None
 
 
+class TableModel(ABC):
+    """A fitted model that grows with the data. It stays in a table, to which the rows to predict are joined."""
+
+    @classmethod
+    @abstractmethod
+    def attach_all(cls, rows: DataFrame, features: Sequence[str], models: Mapping[str, Self]) -> DataFrame:
+        """Add one column of predictions per named model of this kind."""
+
+
+AnyModel = Model | TableModel
+
+
 class Regressor(ABC):
     """A way to fit a model. Subclasses are frozen dataclasses whose fields are the tunable parameters."""
 
     @abstractmethod
-    def fit_without(self, examples: Examples, folds: Sequence[int]) -> list[Model]:
+    def fit_without(self, examples: Examples, folds: Sequence[int]) -> list[AnyModel]:
         """One model per fold, fitted on the training rows of all other folds. The fits share their passes."""
 
-    def fit(self, examples: Examples) -> Model:
+    def essence(self) -> Self:
+        """This regressor without the parameters that cannot affect its models."""
+        return self
+
+    def fit(self, examples: Examples) -> AnyModel:
         """The model of all training rows."""
         return self.fit_without(examples, [HOLDOUT])[0]
 
 
-def with_predictions(rows: DataFrame, features: Sequence[str], models: Mapping[str, Model]) -> DataFrame:
-    """Add one column per named model. If any of them needs Python, the features cross over once for all."""
-    models = dict(models)
-    columns = {name: model.column(features) for name, model in models.items()}
-    if all(column is not None for column in columns.values()):
-        return rows.withColumns(columns)
-
-    def predict(batch: np.ndarray) -> pa.Array:
-        return pa.StructArray.from_arrays([model.predict(batch) for model in models.values()], list(models))
-
-    predictions = row_function(predict, features, ", ".join(f"`{name}` double" for name in models))
-    return rows.withColumn("_predictions", predictions).select("*", "_predictions.*").drop("_predictions")
+def with_predictions(rows: DataFrame, features: Sequence[str], models: Mapping[str, AnyModel]) -> DataFrame:
+    """Add one column per named model."""
+    predicted = rows
+    for kind in dict.fromkeys(type(model) for model in models.values() if isinstance(model, TableModel)):
+        predicted = kind.attach_all(predicted, features, {name: m for name, m in models.items() if type(m) is kind})
+    travelling = {name: model for name, model in models.items() if isinstance(model, Model)}
+    return _predicted_in_place(predicted, features, travelling).select(*rows.columns, *models)
 
 
 def monthly_predictions(
-    rows: DataFrame, keys: Sequence[str], features: Sequence[str], models: Mapping[str, Model], months: Sequence[int]
+    rows: DataFrame, keys: Sequence[str], features: Sequence[str], models: Mapping[str, AnyModel], months: Sequence[int]
 ) -> DataFrame:
     """For rows that lack only the feature ``month``: their keys once per month, with each model's prediction."""
+    if not models or any(isinstance(model, TableModel) for model in models.values()):
+        monthly = rows.withColumn("month", F.explode(F.lit(list(months))))
+        return with_predictions(monthly, features, models).select(*keys, "month", *models)
     models, varied = dict(models), list(features).index("month")
 
     def predict(batch: np.ndarray) -> pa.Array:
@@ -152,6 +183,19 @@ def ratio(total: np.ndarray, weight: np.ndarray) -> np.ndarray:
     return np.divide(total, weight, out=np.zeros(np.shape(total)), where=weight > 0)
 
 
+def _predicted_in_place(rows: DataFrame, features: Sequence[str], models: Mapping[str, Model]) -> DataFrame:
+    """If any of the models needs Python, the features cross over once for all."""
+    columns = {name: model.column(features) for name, model in models.items()}
+    if all(column is not None for column in columns.values()):
+        return rows.withColumns(columns)
+
+    def predict(batch: np.ndarray) -> pa.Array:
+        return pa.StructArray.from_arrays([model.predict(batch) for model in models.values()], list(models))
+
+    predictions = row_function(predict, features, ", ".join(f"`{name}` double" for name in models))
+    return rows.withColumn("_predictions", predictions).select("*", "_predictions.*").drop("_predictions")
+
+
 def _block(matrix: np.ndarray) -> Block:
     label, weight, fold, lot = matrix[-4:]
     return Block(matrix[:-4], label, weight, fold.astype(np.int16), lot.astype(np.uint32))

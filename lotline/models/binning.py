@@ -1,6 +1,8 @@
 """Features as one-byte quantile bins, which is all that a tree needs to know about them."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 
@@ -9,59 +11,76 @@ from lotline.models.blocks import Blocks
 
 BINS = 32
 
-# The evenly spaced order statistics that stand for a feature's values while blocks are merged.
-SUMMARY_POINTS = 16 * BINS
+# Edges are chosen among this many evenly spaced quantiles.
+QUANTILES = 16 * BINS
 
-Summary = tuple[np.ndarray, int]
+# An order statistic is found this many bits at a time.
+_BITS_PER_PASS = 2
+
+_SIGN = np.uint32(2**31)
 
 
 @dataclass(frozen=True)
 class Bins:
-    """Each feature's ascending bin edges. A value on an edge belongs to the bin below it."""
+    """Each feature's ascending bin edges, in single precision. A value on an edge belongs to the bin below it."""
 
     edges: list[np.ndarray]
 
     @classmethod
     def fit(cls, examples: Examples) -> "Bins":
-        """Find the edges in one pass over the training rows. Labels play no part, so all folds can share them."""
-        points, _ = examples.shuffled_blocks().total(_summary, _merged)
-        return cls([_edges(values) for values in points])
+        """Find the edges over all training rows. Labels play no part, so all folds can share them."""
+        values = examples.shuffled_blocks().map(lambda block: block.features.compress(block.fold != HOLDOUT, axis=1))
+        return cls([_edges(points) for points in order_statistics(values, (np.arange(QUANTILES) + 0.5) / QUANTILES)])
 
     def of(self, features: np.ndarray) -> np.ndarray:
         """The bin of every cell of a matrix with one line per feature."""
         return np.array([self.of_feature(index, values) for index, values in enumerate(features)])
 
     def of_feature(self, index: int, values: np.ndarray) -> np.ndarray:
-        """One feature's bins. Few bins are spread over the whole range, so that a tree that skips cuts sees all."""
-        edges = self.edges[index]
-        return (values > edges[:, None]).sum(axis=0, dtype=np.uint8) * ((BINS - 1) // len(edges))
+        """One feature's bins."""
+        return (values.astype(np.float32) > self.edges[index][:, None]).sum(axis=0, dtype=np.uint8)
 
 
 def binned(examples: Examples) -> tuple[Bins, Blocks]:
-    """The examples' bins, and their shuffled blocks with bins in place of the features."""
-    bins = examples.once(Bins.fit)
-    return bins, examples.shuffled_blocks().map(lambda block: block._replace(features=bins.of(block.features)))
+    """The examples' bins, and one block of them per partition. All tree models of the examples share this copy."""
+    return examples.once(_binned)
+
+
+def order_statistics(lines: Blocks, shares: Sequence[float]) -> np.ndarray:
+    """For blocks that each hold the same lines of values: per line, the value at each share of its sorted order.
+
+    The values are exact in single precision, and so do not depend on the partitioning. Their bits are settled from
+    the highest down, by counting the values below each possible continuation. A line without values gives 0.
+    """
+    with lines.map(lambda block: [np.sort(_as_keys(values)) for values in block]) as keys:
+        counts = keys.total(lambda block: np.array([len(line) for line in block]))
+        ranks = np.outer(counts, shares).astype(np.int64)
+        found = np.zeros(ranks.shape, np.uint32)
+        for shift in reversed(range(0, 32, _BITS_PER_PASS) if counts.any() else ()):
+            below = keys.total(partial(_counts_below, found, shift))
+            found = found + ((below <= ranks[..., None]).sum(axis=-1, dtype=np.uint32) << shift)
+    values = np.where(found >= _SIGN, found ^ _SIGN, ~found).view(np.float32)
+    return np.where(counts[:, None] > 0, values, 0)
 
 
-def _ranks(rows: int) -> np.ndarray:
-    return (np.arange(SUMMARY_POINTS) + 0.5) / SUMMARY_POINTS * rows
+def _binned(examples: Examples) -> tuple[Bins, Blocks]:
+    bins = Bins.fit(examples)
+    blocks = examples.shuffled_blocks().map(lambda block: block._replace(features=bins.of(block.features)))
+    return bins, blocks.merged(Block.concatenate).cached()
 
 
-def _summary(block: Block) -> Summary:
-    values = np.sort(block.features.compress(block.fold != HOLDOUT, axis=1))
-    width, rows = values.shape
-    return (values[:, _ranks(rows).astype(int)] if rows else np.zeros((width, SUMMARY_POINTS))), rows
+def _as_keys(values: np.ndarray) -> np.ndarray:
+    """Unsigned integers that are ordered as the values are."""
+    bits = (values.astype(np.float32) + 0).view(np.uint32)
+    return np.where(bits >= _SIGN, ~bits, bits | _SIGN)
 
 
-def _merged(first: Summary, second: Summary) -> Summary:
-    rows = first[1] + second[1]
-    weights = np.repeat([first[1], second[1]], SUMMARY_POINTS) / SUMMARY_POINTS
-    points = np.hstack([first[0], second[0]])
-    picks = [order[np.searchsorted(weights[order].cumsum(), _ranks(rows))] for order in np.argsort(points)]
-    return np.take_along_axis(points, np.array(picks), axis=1), rows
+def _counts_below(settled: np.ndarray, shift: int, block: Sequence[np.ndarray]) -> np.ndarray:
+    probes = settled[..., None] + (np.arange(1, 2**_BITS_PER_PASS, dtype=np.uint32) << shift)
+    return np.array([np.searchsorted(line, own) for line, own in zip(block, probes, strict=True)])
 
 
 def _edges(points: np.ndarray) -> np.ndarray:
     """The finest evenly spaced quantiles that fit. Repeated values count once and leave more bins for the rest."""
-    finest_first = (np.unique(points[step - 1 : -1 : step]) for step in range(1, SUMMARY_POINTS // BINS + 1))
+    finest_first = (np.unique(points[step - 1 : -1 : step]) for step in range(1, QUANTILES // BINS + 1))
     return next(edges for edges in finest_first if len(edges) < BINS)

@@ -5,9 +5,9 @@ each task turn its rows into statistics of a fixed size, add those up in a tree,
 hundreds of such passes, so its blocks are cached in an RDD, where a pass costs no query planning or conversion.
 """
 
-import gc
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial, reduce
 from typing import Any, Self
 
 import numpy as np
@@ -16,6 +16,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from lotline.models.workers import quicken_worker
 from lotline.shipping import ship_package
 
 # Below the first size a partition is not worth a task in every pass; above the second, a pass waits too long for it.
@@ -35,7 +36,9 @@ def partitions_for(rows: DataFrame, row_count: int) -> int:
     return max(2, min(cores, math.ceil(row_count / smallest)), math.ceil(row_count / largest))
 
 
-def row_function(function: Callable[[np.ndarray], pa.Array], columns: Sequence[str], result_type: str) -> Column:
+def row_function(
+    function: Callable[[np.ndarray], pa.Array], columns: Sequence[str], result_type: str, null_as_zero: bool = False
+) -> Column:
     """A column computed from batches of rows, which ``function`` is given as matrices with one line per column."""
     ship_package(SparkSession.active())
 
@@ -43,7 +46,8 @@ def row_function(function: Callable[[np.ndarray], pa.Array], columns: Sequence[s
     def apply(rows: pa.Array) -> pa.Array:
         return function(_matrix(rows.flatten()))
 
-    return apply(F.expr(f"struct({', '.join(f'`{name}`' for name in columns)})"))
+    template = "coalesce(`{0}`, 0) AS `{0}`" if null_as_zero else "`{0}`"
+    return apply(F.expr(f"struct({', '.join(map(template.format, columns))})"))
 
 
 def add(a: Any, b: Any) -> Any:
@@ -62,7 +66,7 @@ class Blocks:
 
     @classmethod
     def of(cls, rows: DataFrame) -> Self:
-        """Each Arrow batch of the rows as a matrix with one line per column. Null, NaN and infinities become 0."""
+        """Each Arrow batch of the rows as a matrix with one line per column. Null, NaN and infinities raise."""
         width, spark = len(rows.columns), rows.sparkSession
         ship_package(spark)
 
@@ -81,6 +85,11 @@ class Blocks:
             rdd = spark.sparkContext.parallelize([], 1)
         return cls(spark, rdd.mapPartitions(unpack))
 
+    def cached(self) -> Self:
+        """Compute the blocks now, and keep them for as long as anything refers to them."""
+        self.__enter__()._rdd.count()
+        return self
+
     def __enter__(self) -> Self:
         # The checkpoint spares every later task the query plan behind the blocks, and a lost executor its rerun.
         self._rdd.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
@@ -93,17 +102,27 @@ class Blocks:
         """Other blocks, each made from one of these."""
         return Blocks(self.spark, self._rdd.map(change))
 
+    def merged(self, merge: Callable[[Iterable], Any]) -> "Blocks":
+        """One block per partition, made from all of these there."""
+        return Blocks(self.spark, self._rdd.mapPartitions(lambda blocks: [merge(blocks)]))
+
+    def exchanged(
+        self,
+        send: Callable[[Any], Iterable[tuple[int, Any]]],
+        tasks: int,
+        receive: Callable[[int, Iterable], Iterable[tuple]],
+        schema: str,
+    ) -> DataFrame:
+        """Let every block send parts to numbered tasks, each of which makes rows from all that it receives."""
+        gathered = self._rdd.flatMap(send).groupByKey(max(tasks, 1), partitionFunc=int)
+        return self.spark.createDataFrame(gathered.flatMap(lambda task: receive(*task)), schema)
+
     def total(self, statistics: Callable[[Any], Any], combine: Callable[[Any, Any], Any] = add) -> Any:
         """One pass: every block's statistics, combined."""
-
-        def measure(block: Any) -> Any:
-            # A Python worker collects garbage after every task. Walking the objects of its imported modules takes
-            # longer than a short pass does, so they are set aside once.
-            if not gc.get_freeze_count():
-                gc.freeze()
-            return statistics(block)
-
-        return self._rdd.map(measure).treeReduce(combine, max(1, math.ceil(math.log(self.partitions, FAN_IN))))
+        totals = self._rdd.mapPartitionsWithIndex(partial(_partition_total, statistics, combine))
+        if self.partitions <= FAN_IN:
+            return reduce(combine, totals.collect())
+        return totals.treeReduce(combine, math.ceil(math.log(self.partitions, FAN_IN)))
 
     def update(self, change: Callable[[Any], Any], statistics: Callable[[Any], Any]) -> Any:
         """One pass that replaces every block with a changed one, and totals statistics of the new blocks."""
@@ -117,7 +136,16 @@ class Blocks:
             previous.unpersist()
 
 
+def _partition_total(statistics: Callable, combine: Callable, _: int, blocks: Iterator) -> list:
+    def measure(block: Any) -> Any:
+        quicken_worker()
+        return statistics(block)
+
+    return [reduce(combine, map(measure, blocks))]
+
+
 def _matrix(columns: Iterable[pa.Array]) -> np.ndarray:
     matrix = np.stack([column.to_numpy(zero_copy_only=False) for column in columns], dtype=float)
-    matrix[~np.isfinite(matrix)] = 0.0
+    if not (finite := np.isfinite(matrix).all(axis=1)).all():
+        raise ValueError(f"features and labels must be finite, but columns {np.flatnonzero(~finite).tolist()} are not")
     return matrix

@@ -1,9 +1,9 @@
 """Gradient-boosted trees under squared or absolute loss, with leaf penalties and early stopping (Friedman, 2001).
 
-Boosting one tree at a time reads the data once per tree and level: over 4,000 passes for 675 trees of depth 6. With
-a small learning rate, though, the residuals hardly move from one tree to the next. Trees are therefore grown in
-waves. Those of a wave choose their splits in the same passes, each from its own rows and features. One more pass
-then sets their leaves in order, every tree on the residuals that the trees before it leave.
+Each tree is grown on the residuals of all earlier trees, in one pass per level. Its leaves come from the same sums
+over all partitions as its splits: the penalised mean gradient, divided by the loss's curvature. Under absolute loss
+the gradient is a residual's sign, and the curvature is twice the residuals' density at 0, so that a leaf is a Newton
+step towards its median.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,10 +15,11 @@ from typing import NamedTuple
 import numpy as np
 
 from lotline.models.base import Block, Examples, Regressor, ratio
-from lotline.models.binning import Bins, binned
+from lotline.models.binning import Bins, binned, order_statistics
 from lotline.models.blocks import Blocks
 from lotline.models.ensembles import TreeSum
-from lotline.models.growth import grow
+from lotline.models.growth import grow, summable
+from lotline.models.labels import LabelRange
 from lotline.models.trees import Seed, Tree, TreeRules
 
 LOSSES = ("squared", "absolute")
@@ -26,134 +27,120 @@ LOSSES = ("squared", "absolute")
 # Row counts and errors come in pairs: for the rows that a fit learns from, then for those that it watches.
 WATCHED = 1
 
-Wave = Sequence[tuple[Seed, Tree]]
+# The cached residuals are rewritten after this many trees; in between, tasks subtract the newer trees themselves.
+TREES_PER_UPDATE = 6
+
+# The density at the labels' median is measured over the first of these shares around it that holds several values.
+CENTRAL_SHARES = np.array([0.3, 0.6, 0.9, 0.999])
 
 
 @dataclass(frozen=True)
 class BoostedModel(TreeSum):
     """Boosted trees, with the mean absolute error on the fitted and on the left-out rows after each round run."""
 
-    errors: Sequence[tuple[float, float]]
+    errors: Sequence[Sequence[float]]
 
 
 @dataclass(frozen=True)
 class BoostedTrees(Regressor):
-    """Gradient boosting.
+    """Gradient boosting. Each tree draws its own share of the rows and of the features.
 
     With ``patience``, a fit watches the rows it leaves out, ends that many rounds after their lowest error and keeps
-    the trees up to that round. ``wave_step`` limits the summed learning rates of a wave. With that at 0 and
-    ``every_cut`` set, this is the textbook method.
+    the trees up to that round. Without ``use_weights``, all rows count alike.
     """
 
     loss: str = "squared"
     tree_count: int = 100
     max_depth: int = 3
     learning_rate: float = 0.1
-    row_share: float = 0.8
+    row_share: float = 1.0
     feature_share: float = 1.0
     min_leaf_rows: int = 1
     l1: float = 0.0
     l2: float = 1.0
     patience: int | None = None
-    wave_step: float = 0.5
-    every_cut: bool = False
+    use_weights: bool = True
     seed: int = 1
 
     def __post_init__(self) -> None:
         if self.loss not in LOSSES:
             raise ValueError(f"the loss must be one of {LOSSES}, not {self.loss!r}")
+        if self.max_depth < 1:
+            raise ValueError("max_depth must be at least 1")
 
     def fit_without(self, examples: Examples, folds: Sequence[int]) -> list[BoostedModel]:
         """One model per fold, fitted on the other folds."""
-        rules, wave_size = self._rules(examples), max(1, round(self.wave_step / self.learning_rate))
-        bins, blocks = binned(examples)
-        with blocks:
-            runs = self._start(blocks, folds)
-            for numbers in batched(range(self.tree_count), wave_size):
+        rules, (bins, blocks) = self._rules(examples), binned(examples)
+        if not self.use_weights:
+            blocks = blocks.map(lambda block: block._replace(weight=np.ones_like(block.weight)))
+        runs = self._start(blocks, folds)
+        with blocks.map(partial(_started, {fold: run.constant for fold, run in runs.items()})) as residuals:
+            for numbers in batched(range(self.tree_count), TREES_PER_UPDATE):
                 if running := {fold: run for fold, run in runs.items() if not run.stopped}:
-                    self._add_wave(blocks, rules, running, numbers)
+                    self._add_trees(residuals, rules, running, numbers)
         return [run.model(bins, self.learning_rate) for run in runs.values()]
 
+    def essence(self) -> "BoostedTrees":
+        """The seed matters only if rows or features are drawn."""
+        return replace(self, seed=0) if self.row_share == self.feature_share == 1 else self
+
     def _rules(self, examples: Examples) -> TreeRules:
         return TreeRules(
             len(examples.features),
             self.max_depth,
             self.min_leaf_rows,
-            weighted=examples.weight is not None,
+            weighted=self.use_weights and examples.weight is not None,
             row_share=self.row_share,
             feature_share=self.feature_share,
-            every_cut=self.every_cut,
             l1=self.l1,
             l2=self.l2,
         )
 
     def _start(self, blocks: Blocks, folds: Sequence[int]) -> dict[int, "_Run"]:
-        """Find each fit's best constant, and give the blocks their residuals from it."""
-        sums = blocks.total(lambda block: [self._overall_sums(block, fold) for fold in folds])
-        constants = {fold: ratio(*pair).item() for fold, pair in zip(folds, sums, strict=True)}
-        counts = blocks.update(
-            partial(_started, constants), lambda block: [_sides(block, fold).sum(axis=1) for fold in folds]
-        )
+        """Each fit with its starting constant and the length of its steps."""
+        ranges = LabelRange.by_fold(blocks, folds)
+        counts = blocks.total(lambda block: [_sides(block, fold).sum(axis=1) for fold in folds])
+        starts = _medians(blocks, folds) if self.loss == "absolute" else [(ranges[fold].mean, 1.0) for fold in folds]
         return {
-            fold: _Run(constants[fold], weight.item(), rows, self.patience if rows[WATCHED] else None)
-            for fold, (_, weight), rows in zip(folds, sums, counts, strict=True)
+            fold: _Run(*start, ranges[fold], rows, self.patience if rows[WATCHED] else None)
+            for fold, start, rows in zip(folds, starts, counts, strict=True)
         }
 
-    def _add_wave(self, blocks: Blocks, rules: TreeRules, runs: Mapping[int, "_Run"], numbers: Sequence[int]) -> None:
-        """Grow the trees of these numbers for every run, set their leaves, and take them off the residuals."""
-        seeds = [Seed.of(fold, self.seed, number) for fold in runs for number in numbers]
-        grown = list(zip(seeds, grow(blocks, rules, self._gradient, seeds), strict=True))
-        sums = blocks.total(partial(self._leaf_sums, grown, rules, {fold: run.weight for fold, run in runs.items()}))
-        wave = [(seed, replace(tree, value=rules.leaf_value(*pair))) for (seed, tree), pair in zip(grown, sums)]
-        errors = blocks.update(partial(self._advanced, wave), lambda block: block.state.errors)
-        for (seed, tree), error in zip(wave, errors, strict=True):
-            runs[seed.fold].add(tree, error)
-
-    def _gradient(self, block: Block, fold: int) -> tuple[np.ndarray, np.ndarray]:
-        residual = block.state.residuals[fold]
-        return residual if self.loss == "squared" else np.sign(residual), block.weights_without(fold)
-
-    def _best_constants(self, leaf: np.ndarray, residual: np.ndarray, weight: np.ndarray, leaves: int) -> np.ndarray:
-        """Per leaf, its weight times the constant with the least loss, and its weight.
-
-        Added over blocks this gives the exact mean, or the mean of the blocks' medians. Blocks are random samples,
-        so the latter is close to the leaf's median.
-        """
-        weights = np.bincount(leaf, weight, leaves)
-        if self.loss == "squared" or not len(leaf):
-            return np.array([np.bincount(leaf, weight * residual, leaves), weights], float)
-        order = np.argsort(residual)
-        order = order[np.argsort(leaf[order].astype(np.min_scalar_type(leaves)), kind="stable")]
-        passed, halfway = weight[order].cumsum(), weights.cumsum() - weights / 2
-        lower, upper = (order.take(np.searchsorted(passed, halfway + nudge), mode="clip") for nudge in (-1e-7, 1e-7))
-        return np.array([weights * (residual[lower] + residual[upper]) / 2, weights])
-
-    def _overall_sums(self, block: Block, fold: int) -> np.ndarray:
-        return self._best_constants(np.zeros(len(block.label), int), block.label, block.weights_without(fold), 1)
-
-    def _leaf_sums(self, wave: Wave, rules: TreeRules, totals: Mapping[int, float], block: Block) -> list[np.ndarray]:
-        """Each tree's leaf sums, after this block's own estimate of what the wave's earlier trees take away."""
-        residuals = {fold: residual.copy() for fold, residual in block.state.residuals.items()}
-        weights = {fold: block.weights_without(fold) for fold in residuals}
-        found = []
-        for (fold, salt), tree in wave:
-            rows, leaf = rules.drawn_rows(block, weights[fold], salt), tree.leaves(block.features)
-            found.append(self._best_constants(leaf[rows], residuals[fold][rows], weights[fold][rows], len(tree.value)))
-            estimate = rules.leaf_value(*found[-1] * ratio(totals[fold], weights[fold].sum()))
-            residuals[fold] -= self.learning_rate * estimate.take(leaf)
+    def _add_trees(self, blocks: Blocks, rules: TreeRules, runs: Mapping[int, "_Run"], numbers: Sequence[int]) -> None:
+        """Grow the trees of these numbers one after another for every run, then take them off the cached residuals."""
+        ranges, newer = {fold: run.labels for fold, run in runs.items()}, {fold: [] for fold in runs}
+        for number in numbers:
+            seeds = [Seed.of(fold, self.seed, number) for fold in runs]
+            trees = grow(blocks, rules, partial(self._gradient, ranges, newer), seeds).trees()
+            for (fold, run), tree in zip(runs.items(), trees, strict=True):
+                newer[fold].append(replace(tree, value=tree.value * run.step))
+        errors = blocks.update(partial(self._advanced, newer), lambda block: block.state.errors)
+        for (fold, run), own_errors in zip(runs.items(), errors, strict=True):
+            for tree, error in zip(newer[fold], own_errors, strict=True):
+                run.add(tree, error)
+
+    def _residuals(self, block: Block, fold: int, trees: Sequence[Tree]) -> list[np.ndarray]:
+        """A fit's cached residuals, and those after each of some further trees."""
+        found = [block.state.residuals[fold]]
+        for tree in trees:
+            found.append(found[-1] - self.learning_rate * tree.predict(block.features))
         return found
 
-    def _advanced(self, wave: Wave, block: Block) -> Block:
-        residuals, errors = dict(block.state.residuals), []
-        sides = {fold: _sides(block, fold) for fold in residuals}
-        for (fold, _), tree in wave:
-            residuals[fold] = residuals[fold] - self.learning_rate * tree.predict(block.features)
-            errors.append(sides[fold] @ np.abs(residuals[fold]))
-        return block._replace(state=_State(residuals, np.array(errors)))
+    def _gradient(
+        self, ranges: Mapping[int, LabelRange], newer: Mapping[int, Sequence[Tree]], block: Block, fold: int
+    ) -> np.ndarray:
+        residuals, labels = self._residuals(block, fold, newer[fold])[-1], ranges[fold]
+        targets, largest = (residuals, labels.span) if self.loss == "squared" else (np.sign(residuals), 1.0)
+        return summable(targets, block.weights_without(fold), largest, labels.weight)
+
+    def _advanced(self, newer: Mapping[int, Sequence[Tree]], block: Block) -> Block:
+        stages = {fold: self._residuals(block, fold, trees)[1:] for fold, trees in newer.items()}
+        errors = np.array([np.abs(own) @ _sides(block, fold).T for fold, own in stages.items()])
+        return block._replace(state=_State({fold: own[-1] for fold, own in stages.items()}, errors))
 
 
 class _State(NamedTuple):
-    """A block's residuals by fit, and its summed absolute errors after each tree of the latest wave."""
+    """A block's residuals by fit, and its summed absolute errors after each of the trees that were added last."""
 
     residuals: dict[int, np.ndarray]
     errors: np.ndarray | None = None
@@ -168,26 +155,37 @@ def _sides(block: Block, fold: int) -> np.ndarray:
     return np.array([block.weights_without(fold) > 0, block.fold == fold], float)
 
 
+def _medians(blocks: Blocks, folds: Sequence[int]) -> list[tuple[float, float]]:
+    """Each fit's median label, and the inverse of twice the labels' density there."""
+    labels = blocks.map(lambda block: [block.label[block.weights_without(fold) > 0] for fold in folds])
+    found = order_statistics(labels, [0.5, *(0.5 - CENTRAL_SHARES / 2), *(0.5 + CENTRAL_SHARES / 2)]).astype(float)
+    lower, upper = np.split(found[:, 1:], 2, axis=1)
+    steps = ((upper - lower) / (2 * CENTRAL_SHARES)).tolist()
+    return [(median, next(filter(None, own), 0.0)) for median, own in zip(found[:, 0].tolist(), steps, strict=True)]
+
+
 @dataclass
 class _Run:
-    """One fit: its starting constant, total weight and numbers of fitted and watched rows, and its rounds so far."""
+    """One fit: its start, its step per unit of gradient, its numbers of fitted and watched rows, and its rounds."""
 
     constant: float
-    weight: float
+    step: float
+    labels: LabelRange
     rows: np.ndarray
     patience: int | None
     trees: list[Tree] = field(default_factory=list)
-    errors: list[tuple[float, float]] = field(default_factory=list)
+    errors: list[list[float]] = field(default_factory=list)
     best: int = 0
 
     @property
     def stopped(self) -> bool:
-        return self.patience is not None and len(self.trees) > self.best + self.patience
+        """Whether patience has run out, or there are no rows at all."""
+        return not self.rows.any() or self.patience is not None and len(self.trees) > self.best + self.patience
 
     def add(self, tree: Tree, summed_errors: np.ndarray) -> None:
         if not self.stopped:
             self.trees.append(tree)
-            self.errors.append(tuple(ratio(summed_errors, self.rows).tolist()))
+            self.errors.append(ratio(summed_errors, self.rows).tolist())
             if self.errors[-1][WATCHED] < self.errors[self.best][WATCHED]:
                 self.best = len(self.errors) - 1
 

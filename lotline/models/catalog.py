@@ -1,5 +1,6 @@
 """The regressors by name, with the parameters that were tuned for the estimate error."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from lotline.models.adaboost import AdaBoost
@@ -9,12 +10,13 @@ from lotline.models.boosting import BoostedTrees
 from lotline.models.forests import ExtraTrees, RandomForest
 from lotline.models.gradient import GradientDescent
 from lotline.models.linear import ElasticNet, LeastSquares, Ridge
+from lotline.models.neighbors import Neighbors
 from lotline.models.neural import NeuralNet
 from lotline.models.support_vectors import SupportVectors
 from lotline.models.validation import Grid, check_grid
 
-# Deep trees that each see at most half of a hundred features differ enough from each other for larger waves.
-WIDE_WAVES = 1.0
+# Models by name, with the catalog's parameters or each with some of its own.
+ModelChoice = Sequence[str] | Mapping[str, Mapping[str, object]]
 
 REGRESSORS: dict[str, Regressor] = {
     "boosted_squared": BoostedTrees(
@@ -28,18 +30,9 @@ REGRESSORS: dict[str, Regressor] = {
         l1=1.0,
         l2=0.0,
         patience=150,
-        wave_step=WIDE_WAVES,
-    ),
-    "boosted_absolute": BoostedTrees(
-        loss="absolute",
-        tree_count=675,
-        max_depth=6,
-        learning_rate=0.02,
-        row_share=1.0,
-        feature_share=0.25,
-        l2=115.0,
-        wave_step=WIDE_WAVES,
     ),
+    "boosted_absolute": BoostedTrees(loss="absolute", tree_count=675, max_depth=6, learning_rate=0.02, l2=115.0),
+    "boosted": BoostedTrees(loss="absolute", tree_count=100, max_depth=4, learning_rate=0.1, l2=10.0),
     "forest": RandomForest(tree_count=250, feature_share=0.25, min_leaf_rows=24),
     "extra_trees": ExtraTrees(),
     "adaboost": AdaBoost(rounds=75, loss="exponential", learning_rate=0.1),
@@ -50,6 +43,7 @@ REGRESSORS: dict[str, Regressor] = {
     "gradient_descent": GradientDescent(),
     "neural_net": NeuralNet(),
     "support_vectors": SupportVectors(),
+    "neighbors": Neighbors(),
     "train_median": TrainMedian(),
     "stack_linear": LeastSquares(fit_intercept=False),
     "stack_boosted": BoostedTrees(seed=2),
@@ -57,6 +51,9 @@ REGRESSORS: dict[str, Regressor] = {
 
 GRIDS: dict[str, Grid] = {
     "boosted_squared": {"max_depth": (4, 6), "learning_rate": (0.02, 0.1)},
+    "boosted": {"max_depth": (4, 6)},
+    "ridge": {"alpha": (0.001, 1.0, 1000.0)},
+    "neighbors": {"neighbor_count": (5, 10, 25, 50)},
     "elastic_net": {"alpha": (0.001, 0.01, 0.1, 1.0), "l1_ratio": (0.5, 1.0)},
     "stack_boosted": {"max_depth": (2, 3), "tree_count": (50, 100)},
 }
@@ -74,9 +71,9 @@ def regressor(name: str, **parameters: object) -> Regressor:
     return replace(REGRESSORS[name], **parameters)
 
 
-def regressors(*names: str) -> dict[str, Regressor]:
+def regressors(choice: ModelChoice) -> dict[str, Regressor]:
     """Several regressors by name."""
-    return {name: regressor(name) for name in names}
+    return {name: regressor(name, **(choice[name] if isinstance(choice, Mapping) else {})) for name in choice}
 
 
 def grid_of(name: str, chosen: Grid | None = None) -> Grid:
@@ -86,9 +83,9 @@ def grid_of(name: str, chosen: Grid | None = None) -> Grid:
     return grid
 
 
-def scoring_regressor() -> Regressor:
-    """The model whose predictions are delivered."""
-    return regressor("boosted_absolute", seed=20)
+def scoring_regressor(name: str | None = None, **parameters: object) -> Regressor:
+    """The model whose predictions are delivered, unless another is named."""
+    return regressor(name, **parameters) if name else regressor("boosted_absolute", **{"seed": 20, **parameters})
 
 
 def second_level_name(index: int) -> str:

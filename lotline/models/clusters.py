@@ -3,6 +3,7 @@
 Both are fitted on the distinct points, weighted by their rows, so a pile of sales on one point costs as much as one.
 """
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,8 @@ from lotline.models.mixture import Mixture
 from lotline.schema import COORDINATES
 from lotline.session import measured, small_table
 
+log = logging.getLogger(__name__)
+
 # Points are told apart down to this fraction of a degree: about a centimetre. Rounding noise in a filled coordinate
 # then cannot change the order of the points, and with it the seeded start.
 STEPS_PER_DEGREE = 1e7
@@ -76,6 +79,8 @@ def _k_means(points: DataFrame, distinct: int, count: int, seed: int, passes: in
     vectors = points.select(array_to_vector(F.array(*COORDINATES)).alias("features"), "weight")
     estimator = KMeans(k=count, seed=seed, maxIter=passes, tol=CENTRE_TOLERANCE, weightCol="weight")
     # The random start can find too few centres, when a few far points draw all its attention. It then gets longer.
-    while len(centres := estimator.fit(vectors).clusterCenters()) < count:
+    while len((model := estimator.fit(vectors)).clusterCenters()) < count:
         estimator.setInitSteps(2 * estimator.getInitSteps())
-    return np.array(centres)
+    if model.summary.numIter >= MAX_PASSES:
+        log.warning("k-means has not converged after %d passes", MAX_PASSES)
+    return np.array(model.clusterCenters())

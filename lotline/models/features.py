@@ -162,5 +162,6 @@ def _centre(filled: DataFrame, means: Mapping[str, float]) -> tuple[float, float
 
 
 def _narrowed(name: str, kind: str) -> str:
-    """The column as a 32-bit number. A count too large for that stays at the largest one."""
-    return f"int(least(`{name}`, {2**31 - 1})) AS `{name}`" if kind == "int" else f"float(`{name}`) AS `{name}`"
+    """The column as a 32-bit number. A count too large for that is an error."""
+    checked = f"if(`{name}` > {2**31 - 1}, raise_error('{name} does not fit in 32 bits'), `{name}`)"
+    return f"int({checked}) AS `{name}`" if kind == "int" else f"float(`{name}`) AS `{name}`"

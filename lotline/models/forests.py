@@ -1,36 +1,45 @@
 """Averages of independent trees: random forests (Breiman, 2001) and extremely randomised trees (Geurts, 2006).
 
-Both have a depth limit. Without one a tree would grow with the data, and could not be sent to the tasks.
+Only the size of its leaves stops a tree, so a forest grows with the data. Its branches are therefore stored as a
+table. A forest that is measured to be small travels with the tasks; rows are joined to the branches of any other.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from itertools import batched
-from typing import NamedTuple
+import uuid
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-
-from lotline.models.base import Block, Examples, Regressor
-from lotline.models.binning import binned
-from lotline.models.blocks import Blocks
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lotline.models import branches
+from lotline.models.base import Block, Examples, Model, Regressor, TableModel, ratio
+from lotline.models.binning import Bins, binned
+from lotline.models.blocks import Blocks, row_function
 from lotline.models.ensembles import TreeSum
-from lotline.models.growth import grow
-from lotline.models.trees import Seed, Tree, TreeRules
+from lotline.models.growth import Paused, grow, summable
+from lotline.models.labels import LabelRange
+from lotline.models.trees import NODE_ARRAYS, Seed, Tree, TreeRules
+from lotline.operators import lookup
+from lotline.session import concurrently, materialize
+from lotline.sources.store import store_folder
 
 
 @dataclass(frozen=True)
 class RandomForest(Regressor):
-    """Trees on bootstrap resamples, each split chosen among a random share of the features."""
+    """Trees on bootstrap resamples, each split chosen among its own random share of the features."""
 
     tree_count: int = 250
     feature_share: float = 0.25
     min_leaf_rows: int = 24
-    max_depth: int = 10
+    max_depth: int | None = None
     seed: int = 1
 
-    def fit_without(self, examples: Examples, folds: Sequence[int]) -> list[TreeSum]:
+    def fit_without(self, examples: Examples, folds: Sequence[int]) -> list[Model | TableModel]:
         """One forest per fold, fitted on the other folds."""
-        return _forests(self, examples, folds, bootstrap=True, feature_share=self.feature_share, redraw_each_level=True)
+        return _forests(self, examples, folds, bootstrap=True, feature_share=self.feature_share)
 
 
 @dataclass(frozen=True)
@@ -39,59 +48,129 @@ class ExtraTrees(Regressor):
 
     tree_count: int = 40
     min_leaf_rows: int = 24
-    max_depth: int = 9
+    max_depth: int | None = None
     seed: int = 1
 
-    def fit_without(self, examples: Examples, folds: Sequence[int]) -> list[TreeSum]:
+    def fit_without(self, examples: Examples, folds: Sequence[int]) -> list[Model | TableModel]:
         """One forest per fold, fitted on the other folds."""
         return _forests(self, examples, folds, random_cuts=True)
 
 
-class LabelRange(NamedTuple):
-    """The mean and extremes of a fit's labels. Trees learn the distance from the mean, which keeps their sums small."""
+@dataclass(frozen=True)
+class StoredForest(TableModel):
+    """The crowns of the trees, and the folder of the table that holds their branches."""
 
-    mean: float = 0.0
-    low: float = 0.0
-    high: float = 0.0
+    bins: Bins
+    labels: LabelRange
+    crowns: Sequence[Tree]
+    folder: str
 
     @classmethod
-    def by_fold(cls, blocks: Blocks, folds: Sequence[int]) -> dict[int, "LabelRange"]:
-        """The range of each fit, in one pass."""
-
-        def measure(block: Block, fold: int) -> list[float]:
-            weights = block.weights_without(fold)
-            labels = block.label[weights > 0]
-            return [weights @ block.label, weights.sum(), labels.min(initial=np.inf), labels.max(initial=-np.inf)]
-
-        def merge(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-            return np.array([a[0] + b[0], a[1] + b[1], np.minimum(a[2], b[2]), np.maximum(a[3], b[3])])
-
-        found = blocks.total(lambda block: np.transpose([measure(block, fold) for fold in folds]), merge)
-        return {
-            fold: cls(total / weight, low, high) if weight else cls()
-            for fold, total, weight, low, high in zip(folds, *found.tolist(), strict=True)
-        }
-
-    def limit(self, tree: Tree) -> Tree:
-        """The tree without the rounding that could carry a leaf's mean past the most extreme label."""
-        return replace(tree, value=np.clip(tree.value, self.low - self.mean, self.high - self.mean))
+    def attach_all(cls, rows: DataFrame, features: Sequence[str], models: Mapping[str, "StoredForest"]) -> DataFrame:
+        """Send each row's bins to the branch that it reaches in every tree, and average what comes back."""
+        numbered = result = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+        for name, forest in models.items():
+            mean = forest.labels.mean + F.avg("prediction")
+            means = forest._by_tree(numbered, features).groupBy("_row").agg(mean.alias(name))
+            result = result.join(means, "_row")
+        return result.drop("_row")
+
+    def in_memory(self, spark: SparkSession) -> TreeSum:
+        """The same forest with all its branches collected."""
+        own = [{} for _ in self.crowns]
+        for (tree, node), branch in sorted(branches.read_branches(self._table(spark).toArrow()).items()):
+            own[tree][node] = branch
+        trees = [self.labels.limit(crown.grafted(found)) for crown, found in zip(self.crowns, own, strict=True)]
+        return TreeSum(self.bins, self.labels.mean, trees, np.full(len(trees), 1 / len(trees)))
+
+    def size_bytes(self, spark: SparkSession) -> int:
+        """The memory that all branches take."""
+        return self._table(spark).agg(F.sum(sum(F.octet_length(name) for name in NODE_ARRAYS))).first()[0] or 0
+
+    def importances(self) -> np.ndarray:
+        """Each feature's share of the improvement from all splits."""
+
+        def gains_of(trees: Sequence[Tree]) -> np.ndarray:
+            return sum(np.bincount(tree.feature, tree.gain, len(self.bins.edges)) for tree in trees)
+
+        def add_up(batch: pa.RecordBatch) -> pa.RecordBatch:
+            gains = gains_of(list(branches.read_branches(batch).values()))
+            return pa.record_batch({"feature": np.arange(len(gains)), "gain": gains})
+
+        partial_gains = self._table(SparkSession.active()).mapInArrow(
+            lambda batches: map(add_up, batches), "feature bigint, gain double"
+        )
+        gains = gains_of(self.crowns)
+        for feature, gain in partial_gains.groupBy("feature").sum("gain").collect():
+            gains[feature] += gain
+        return ratio(gains, gains.sum())
+
+    def _table(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(branches.BRANCH_TABLE).parquet(self.folder)
+
+    def _by_tree(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
+        """Each tree's prediction for each ``_row``. A much-visited branch is copied to as many tasks as it needs."""
+
+        def descend(visitors: pa.Table, stored: pa.Table) -> pa.Table:
+            predictions = np.zeros(0)
+            if len(visitors):
+                tree, node = (visitors[name][0].as_py() for name in ("tree", "node"))
+                leaf = self.crowns[tree].part(np.array([node]))
+                branch = self.labels.limit(branches.read_branches(stored).get((tree, node), leaf))
+                bins = np.frombuffer(b"".join(visitors["bins"].to_pylist()), np.uint8).reshape(len(visitors), -1)
+                predictions = branch.predict(np.ascontiguousarray(bins.T))
+            return pa.table({"_row": visitors["_row"], "prediction": predictions})
+
+        route = row_function(self._route, features, "struct<bins: binary, nodes: array<int>>")
+        routed = materialize(rows.select("_row", route.alias("route")))
+        visits = routed.select("_row", "route.bins", F.posexplode("route.nodes").alias("tree", "node"))
+        key = ["tree", "node"]
+        copies = visits.groupBy(*key).agg(F.ceil(F.count("*") / branches.ROWS_PER_TASK).alias("copies"))
+        copies = lookup.Lookup.of(copies)
+        visitors = copies.attach(visits, key).withColumn("copy", F.pmod(F.xxhash64("_row"), "copies"))
+        every_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
+        stored = copies.attach(self._table(rows.sparkSession), key).withColumn("copy", every_copy)
+        grouped = visitors.drop("copies").groupBy(*key, "copy").cogroup(stored.drop("copies").groupBy(*key, "copy"))
+        return grouped.applyInArrow(descend, "_row bigint, prediction double")
+
+    def _route(self, features: np.ndarray) -> pa.Array:
+        bins = self.bins.of(features)
+        nodes = np.array([crown.leaves(bins) for crown in self.crowns], np.int32)
+        columns = [pa.array([row.tobytes() for row in bins.T], pa.binary()), pa.array(list(nodes.T))]
+        return pa.StructArray.from_arrays(columns, ["bins", "nodes"])
 
 
 def _forests(
     kind: RandomForest | ExtraTrees, examples: Examples, folds: Sequence[int], **randomness: float
-) -> list[TreeSum]:
-    tree_count, weighted = kind.tree_count, examples.weight is not None
-    rules = TreeRules(len(examples.features), kind.max_depth, kind.min_leaf_rows, weighted, **randomness)
+) -> list[Model | TableModel]:
+    width, weighted = len(examples.features), examples.weight is not None
+    rules = TreeRules(width, kind.max_depth, kind.min_leaf_rows, weighted, draw_per_split=True, **randomness)
     bins, blocks = binned(examples)
-    with blocks:
-        ranges = LabelRange.by_fold(blocks, folds)
-
-        def aim(block: Block, fold: int) -> tuple[np.ndarray, np.ndarray]:
-            return block.label - ranges[fold].mean, block.weights_without(fold)
-
-        seeds = [Seed.of(fold, kind.seed, index) for fold in folds for index in range(tree_count)]
-        trees = grow(blocks, rules, aim, seeds)
-    return [
-        TreeSum(bins, labels.mean, [labels.limit(tree) for tree in forest], np.full(tree_count, 1 / tree_count))
-        for labels, forest in zip(ranges.values(), batched(trees, tree_count), strict=True)
-    ]
+    spark, ranges = blocks.spark, LabelRange.by_fold(blocks, folds)
+
+    def fit(fold: int) -> Model | TableModel:
+        seeds = [Seed.of(fold, kind.seed, index) for index in range(kind.tree_count)]
+        forest = _grow_forest(bins, blocks, rules, ranges[fold], seeds)
+        return forest.in_memory(spark) if forest.size_bytes(spark) <= lookup.BROADCAST_LIMIT_BYTES else forest
+
+    return concurrently(spark, fit, folds)
+
+
+def _grow_forest(
+    bins: Bins, blocks: Blocks, rules: TreeRules, labels: LabelRange, seeds: Sequence[Seed]
+) -> StoredForest:
+    """Split by histograms while nodes are too large for a task, and finish each of the others in one."""
+    aim = partial(_distances_from_mean, labels)
+    if labels.rows > branches.ROWS_PER_TASK:
+        grove = grow(blocks, rules, aim, seeds, pause_at_rows=branches.ROWS_PER_TASK)
+        crowns, paused = grove.trees(), grove.paused()
+    else:
+        crowns = [Tree.roots(1)] * len(seeds)
+        paused = [Paused(tree, 0, seed.salt, 0, labels.rows) for tree, seed in enumerate(seeds)]
+    folder = f"{store_folder(blocks.spark)}/branches/{uuid.uuid4().hex}"
+    branches.Nursery(crowns, seeds, rules, aim).finish(blocks, paused, labels.rows).write.parquet(folder)
+    return StoredForest(bins, labels, crowns, folder)
+
+
+def _distances_from_mean(labels: LabelRange, block: Block, fold: int) -> np.ndarray:
+    return summable(block.label - labels.mean, block.weights_without(fold), labels.span, labels.weight)

@@ -1,17 +1,16 @@
 """Regression trees grown level by level from distributed histograms (Panda et al., "PLANET", 2009).
 
-In one pass every task sums its rows' targets and weights by node, feature and bin, for many trees at once. The
-sums are added up across the cluster, and each node takes its best split. What travels depends on the trees' sizes
-only: no row leaves its executor, and a node that holds most of the rows is no burden to any one task.
+In one pass every task sums its rows' targets and weights by node, feature and bin. The sums are added up across the
+cluster, and each node takes its best split. No row leaves its executor, and a node that holds most of the rows is
+no burden to any one task. Amounts are rounded so that their sums are exact: a tree is the same for any partitioning.
 
-Histograms are arrays indexed by sum, cell, leaf and feature. The sums are the weighted target, the weight and, last,
-the row count; if every row weighs 1, the last two are one and the same.
+Histograms are arrays indexed by sum, feature, leaf and bin. The sums are the weighted target, the weight and, where
+the weight cannot stand for it, the row count.
 """
 
 import math
 from collections.abc import Callable, Sequence
 from functools import partial
-from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -19,192 +18,235 @@ import numpy as np
 from lotline.models.base import Block
 from lotline.models.binning import BINS
 from lotline.models.blocks import Blocks
-from lotline.models.trees import Seed, Tree, TreeRules
-from lotline.session import concurrently
+from lotline.models.trees import Seed, Tree, TreeRules, draws
 
-# The most histogram cells that a task reports in one pass, unless a single tree needs more.
-CELLS_PER_PASS = 2**22
+# The most histogram cells that are measured at once. A wider level takes several passes.
+CELLS_PER_PASS = 2**20
 
-# Fewer trees than this are not worth passes of their own just to keep a core busy.
-SMALLEST_GROVE = 16
+# Features are tallied in runs of about this many values, which stay in the processor's cache.
+VALUES_AT_ONCE = 2**15
 
-# Sums travel in single precision; differences below this share of them are rounding noise.
-NOISE = 1e-6
+# Differences below this share of a figure are rounding noise.
+NOISE = 1e-9
 
 TARGET, WEIGHT, ROWS = 0, 1, -1
 
-# A block's targets and row weights in the fit that leaves the given fold out.
-Aim = Callable[[Block, int], tuple[np.ndarray, np.ndarray]]
+# A block's weighted targets and weights, as ``summable`` gives them, in the fit that leaves the given fold out.
+Aim = Callable[[Block, int], np.ndarray]
 
+# The histograms of some leaves, given with one line of features each.
+Measure = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
-def grow(blocks: Blocks, rules: TreeRules, aim: Aim, seeds: Sequence[Seed]) -> list[Tree]:
-    """Grow one tree per seed on binned blocks, with the mean target in each leaf.
 
-    Trees grow in groves, one pass per grove and level. If the blocks are too few to keep all cores busy, several
-    groves grow at the same time.
-    """
-    at_once = max(1, blocks.spark.sparkContext.defaultParallelism // blocks.partitions)
-    cells = len(seeds) * rules.histograms * _cells(rules.stride)
-    groves = max(math.ceil(cells / CELLS_PER_PASS), min(at_once, len(seeds) // SMALLEST_GROVE))
+def summable(targets: np.ndarray, weights: np.ndarray, largest_target: float, total_weight: float) -> np.ndarray:
+    """Weighted targets and weights, without the lowest bits, which a sum over all rows of the fit could not hold."""
+    limits = np.array([[largest_target * total_weight], [total_weight]])
+    anchors = np.ldexp(12.0, np.frexp(limits)[1])
+    return np.array([targets * weights, weights]) + anchors - anchors
 
-    def grow_together(some: Sequence[Seed]) -> list[Tree]:
-        grove = _Grove(some, rules)
-        while level := grove.next_level():
-            grove.split(blocks.total(partial(_histograms, level, rules, aim)))
-        return grove.trees()
 
-    grown = concurrently(blocks.spark, grow_together, batched(seeds, math.ceil(len(seeds) / groves)), at_once)
-    return [tree for trees in grown for tree in trees]
+def grow(blocks: Blocks, rules: TreeRules, aim: Aim, seeds: Sequence[Seed], pause_at_rows: int = 0) -> "Grove":
+    """Grow one tree per seed on binned blocks, all in the same passes, with the mean target in each leaf."""
+    grove = Grove(rules, np.array([seed.salt for seed in seeds], np.uint64), pause_at_rows=pause_at_rows)
 
+    def measure(leaves: np.ndarray, features: np.ndarray) -> np.ndarray:
+        owners = grove.owner[leaves]
+        trees = [(root, seeds[root], np.flatnonzero(owners == root)) for root in np.unique(owners).tolist()]
+        features = features.astype(np.min_scalar_type(rules.width))
+        return blocks.total(partial(_block_histograms, _Level(grove.nodes, leaves, features, trees), rules, aim))
 
-class _Level(NamedTuple):
-    """What one pass measures. Each tree has its seed, leaves, features, and each feature's shift of the cells."""
+    while len(grove.measured):
+        grove.split(measure)
+    return grove
 
-    nodes: Tree
-    stride: int
-    trees: Sequence[tuple[Seed, np.ndarray, np.ndarray, np.ndarray]]
 
+def grow_in_memory(
+    bins: np.ndarray, rows: np.ndarray, amounts: np.ndarray, rules: TreeRules, key: int, depth: int
+) -> Tree:
+    """The branch that ``grow`` would give the node with this key and depth, from all the rows that reach it."""
+    grove, nodes = Grove(rules, np.array([key], np.uint64), depth), np.zeros(len(rows), int)
 
-def _cells(stride: int) -> int:
-    """The number of cells of a feature, where a bin lies in the cell ``(bin + shift) // stride``."""
-    return (BINS + stride - 2) // stride + 1
+    def measure(leaves: np.ndarray, features: np.ndarray) -> np.ndarray:
+        inside, slots = _slots(grove.nodes, leaves, nodes)
+        return _histograms(bins, rows.take(inside), slots, features, amounts.take(inside, axis=1), rules)
 
+    while len(grove.measured):
+        grove.split(measure)
+        nodes = grove.nodes.step(bins, rows, nodes)
+    return grove.nodes
 
-def _histograms(level: _Level, rules: TreeRules, aim: Aim, block: Block) -> np.ndarray:
-    aims = {fold: aim(block, fold) for fold in {seed.fold for seed, *_ in level.trees}}
-    slot_of, cells, found = np.full(len(level.nodes.left), -1), _cells(level.stride), []
-    for root, ((fold, salt), leaves, features, shifts) in enumerate(level.trees):
-        if not len(leaves):
-            continue
-        targets, weights = aims[fold]
-        slot_of[leaves] = np.arange(len(leaves))
-        rows = rules.drawn_rows(block, weights, salt)
-        slots = slot_of.take(level.nodes.leaves(block.features, root).take(rows))
-        measured = np.flatnonzero(slots >= 0)
-        rows, slots, size = rows.take(measured), slots.take(measured), len(leaves) * cells
 
-        places = (block.features[features].take(rows, axis=1, mode="clip") + shifts[:, None]) // level.stride
-        places = places + (slots * cells).astype(np.min_scalar_type(size))
-        weight = weights.take(rows) * rules.copies(block, rows, salt)
-        sums = list(_sums_and_counts(places, weight * targets.take(rows), size))
-        if rules.weighted or rules.bootstrap:
-            sums.insert(WEIGHT, _sums(places, weight, size))
-        found.append(np.array(sums, np.float32).reshape(len(sums), len(features), len(leaves), cells))
-    return np.ascontiguousarray(np.concatenate(found, axis=2).swapaxes(1, 3))
+class Paused(NamedTuple):
+    """A leaf that is small enough to be finished in one task."""
 
+    tree: int
+    node: int
+    key: int
+    depth: int
+    rows: int
 
-def _sums(places: np.ndarray, amounts: np.ndarray, size: int) -> np.ndarray:
-    return np.array([np.bincount(line, amounts, size) for line in places], float)
 
+class _Splits(NamedTuple):
+    """The best splits of some leaves. ``children`` has the sums of both sides, indexed by split, side and sum."""
 
-def _sums_and_counts(places: np.ndarray, amounts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Both for the price of one: each row also adds a unit so large that all amounts stay below half of it."""
-    unit = 4 * np.abs(amounts).sum() or 1.0
-    both = _sums(places, amounts + unit, size)
-    counts = np.rint(both / unit)
-    return both - unit * counts, counts
+    leaves: np.ndarray
+    feature: np.ndarray
+    cut: np.ndarray
+    gain: np.ndarray
+    children: np.ndarray
 
 
-class _Grove:
+class Grove:
     """Trees that grow together. They share one set of node arrays, which starts with their roots.
 
-    ``owner`` is each node's tree, and ``measured`` lists, tree by tree, the leaves that the next pass measures.
+    ``owner`` is each node's tree, and ``measured`` lists, tree by tree, the leaves that the next step measures.
+    Leaves of at most ``pause_at_rows`` rows are set aside as ``paused`` instead.
     """
 
-    def __init__(self, seeds: Sequence[Seed], rules: TreeRules) -> None:
-        self.seeds, self.rules = seeds, rules
-        self.randoms = [np.random.default_rng(seed.salt) for seed in seeds]
-        self.nodes = Tree.roots(len(seeds))
-        self.owner = self.measured = np.arange(len(seeds))
-        self.fewest_rows = np.full(len(seeds), rules.min_leaf_rows)
-        self.parent_sums = None
-        self._draw_features()
-
-    @property
-    def stride(self) -> int:
-        return self.rules.stride if self.nodes.depth else 1
-
-    def next_level(self) -> _Level | None:
-        if not len(self.measured) or self.nodes.depth == self.rules.max_depth:
-            return None
-        trees = zip(self.seeds, self._by_tree(self.measured), self.features, self.shifts.astype(np.uint8), strict=True)
-        return _Level(self.nodes, self.stride, list(trees))
-
-    def split(self, histograms: np.ndarray) -> None:
-        """Split every leaf of the newest level that gains from it, and decide what the next pass measures."""
-        at_roots = self.nodes.depth == 0
-        leaves, sums = self._cumulated(histograms)
-        if at_roots:
-            self.nodes.value[:] = self.rules.leaf_value(sums[TARGET, -1, :, 0], sums[WEIGHT, -1, :, 0])
-            self.fewest_rows = np.maximum(self.fewest_rows, NOISE * sums[ROWS, -1, :, 0], dtype=np.float32)
-        gains, first_child = self._gains(leaves, sums), len(self.owner)
-        chosen, child_rows = self._branch(leaves, sums, gains)
-        divisible = child_rows >= 2 * self.fewest_rows[self.owner[leaves[chosen]], None]
-        if self.rules.redraw_each_level:
-            self.measured = first_child + np.flatnonzero(divisible)
-            self._draw_features()
-        else:
+    def __init__(self, rules: TreeRules, keys: np.ndarray, depth: int = 0, pause_at_rows: int = 0) -> None:
+        self.rules, self.keys, self.depth, self.pause_at_rows = rules, keys, depth, pause_at_rows
+        self.nodes, self.tree_count = Tree.roots(len(keys)), len(keys)
+        self.owner = self.measured = np.arange(len(keys))
+        self._paused, self._parent_sums = [], None
+
+    def split(self, measure: Measure) -> None:
+        """Split every leaf of the newest level that gains from it, and decide what the next step measures."""
+        rules, found, parent_sums = self.rules, [], []
+        at_once = max(1, CELLS_PER_PASS // (rules.feature_count * BINS))
+        is_last = self.depth + 1 == rules.max_depth
+        for start in range(0, len(self.measured), at_once):
+            leaves, features, sums = self._cumulated(measure, slice(start, start + at_once))
+            if not self.nodes.depth:
+                self.nodes.value[leaves] = rules.leaf_value(sums[TARGET, 0, :, -1], sums[WEIGHT, 0, :, -1])
+            chosen, splits = self._best_splits(leaves, features, sums)
+            found.append(splits)
+            if not (rules.draw_per_split or is_last):
+                parent_sums.append(sums.take(chosen, axis=2))
+
+        splits = _Splits(*map(np.concatenate, zip(*found, strict=True)))
+        children, child_rows = self._branch(splits), splits.children[:, :, ROWS]
+        divisible = (child_rows >= 2 * self._fewest_rows) & (not is_last)
+        if parent_sums:
             # Only the smaller child is measured: its sibling's sums are what is left of their parent's.
             pairs = np.flatnonzero(divisible.any(axis=1))
-            self.measured = first_child + 2 * pairs + child_rows[pairs].argmin(axis=1)
-            self.parent_sums = (self._coarsen(sums, gains) if at_roots else sums).take(chosen[pairs], axis=2)
+            self.measured = children[pairs, child_rows[pairs].argmin(axis=1)]
+            self._parent_sums = np.concatenate(parent_sums, axis=2).take(pairs, axis=2)
+        else:
+            paused = divisible & (child_rows <= self.pause_at_rows)
+            self._paused += [(node, self.depth, int(rows)) for node, rows in zip(children[paused], child_rows[paused])]
+            self.measured = children[divisible & ~paused]
 
     def trees(self) -> list[Tree]:
-        return [self.nodes.part(nodes) for nodes in self._by_tree(np.argsort(self.owner, kind="stable"))]
-
-    def _draw_features(self) -> None:
-        count = self.rules.feature_count
-        self.features = np.sort([random.permutation(self.rules.width)[:count] for random in self.randoms])
-        self.shifts = np.array([random.integers(self.stride, size=count) for random in self.randoms])
-
-    def _cumulated(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The measured leaves and any siblings that follow from them, with their sums up to each cell."""
-        for cell in range(1, sums.shape[1]):
-            sums[:, cell] += sums[:, cell - 1]
-        if self.parent_sums is None:
-            return self.measured, sums
-        siblings = self.measured + np.where((self.measured - len(self.seeds)) % 2, -1, 1)
-        leaves = np.column_stack([self.measured, siblings]).ravel()
-        return leaves, np.stack([sums, self.parent_sums - sums], axis=3).reshape(*sums.shape[:2], len(leaves), -1)
-
-    def _gains(self, leaves: np.ndarray, sums: np.ndarray) -> np.ndarray:
-        """How much the squared error falls, by cut, leaf and feature; 0 for a cut that is not allowed."""
-        below, whole = sums[:, :-1], sums[:, -1:]
-        above = whole - below
-        allowed = np.minimum(below[ROWS], above[ROWS]) >= self.fewest_rows[self.owner[leaves], None]
+        """Each tree on its own."""
+        return [self.nodes.part(nodes) for nodes in self._nodes_by_tree()]
+
+    def paused(self) -> list[Paused]:
+        """The leaves that were set aside, tree by tree, numbered as in ``trees``."""
+        members, found = self._nodes_by_tree(), []
+        for node, depth, rows in self._paused:
+            tree = int(self.owner[node])
+            found.append(Paused(tree, int(np.searchsorted(members[tree], node)), int(self.keys[node]), depth, rows))
+        return sorted(found)
+
+    @property
+    def _fewest_rows(self) -> float:
+        return self.rules.min_leaf_rows if self.rules.min_leaf_rows > 1 else math.ulp(0.0)
+
+    def _cumulated(self, measure: Measure, some: slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Some measured leaves and any siblings that follow from them, their features, and their sums up to each bin."""
+        leaves = self.measured[some]
+        features = self.rules.drawn_features(self.keys[leaves if self.rules.draw_per_split else self.owner[leaves]])
+        sums = measure(leaves, features).cumsum(axis=3)
+        if self._parent_sums is None:
+            return leaves, features, sums
+        siblings = leaves + np.where((leaves - self.tree_count) % 2, -1, 1)
+        both = np.stack([sums, self._parent_sums[:, :, some] - sums], axis=3).reshape(*sums.shape[:2], -1, BINS)
+        return np.column_stack([leaves, siblings]).ravel(), features.repeat(2, axis=0), both
+
+    def _best_splits(self, leaves: np.ndarray, features: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, _Splits]:
+        """Which leaves gain from a split, and their best: the first feature and cut that lower the error most."""
+        whole = sums[:, :1, :, -1:]
+        above = whole - sums
+        allowed = np.minimum(sums[ROWS], above[ROWS]) >= self._fewest_rows
         if self.rules.random_cuts:
-            shapes = [(len(own), self.rules.feature_count) for own in self._by_tree(leaves)]
-            luck = np.concatenate([random.random(shape) for random, shape in zip(self.randoms, shapes, strict=True)])
-            allowed &= allowed.cumsum(axis=0) == np.ceil(luck * allowed.sum(axis=0))
+            # A feature's allowed cuts lie side by side.
+            luck = draws(self.keys[leaves], self.rules.feature_count, first=2 + self.rules.width).T >> 1
+            drawn = allowed.argmax(axis=2) + luck.astype(int) % np.maximum(allowed.sum(axis=2), 1)
+            allowed &= np.arange(BINS) == drawn[:, :, None]
 
         def score(side: np.ndarray) -> np.ndarray:
-            return self.rules.shrunk(side[TARGET]) ** 2 / (side[WEIGHT] + self.rules.l2)
+            return np.square(self.rules.shrunk(side[TARGET])) / (side[WEIGHT] + self.rules.l2)
 
         with np.errstate(all="ignore"):
-            gains = score(below) + score(above) - score(whole) * (1 + NOISE)
-        return np.where(allowed & np.isfinite(gains), gains, 0)
-
-    def _branch(self, leaves: np.ndarray, sums: np.ndarray, gains: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Make each leaf's best split if it gains anything. Returns which leaves did, and their children's rows."""
-        choice = gains.max(axis=0).argmax(axis=1)
-        gains = gains[:, np.arange(len(leaves)), choice]
-        chosen = np.flatnonzero(gains.max(axis=0) > 0)
-        choice, cell, owner = choice[chosen], gains[:, chosen].argmax(axis=0), self.owner[leaves[chosen]]
-        cut = (cell + 1) * self.stride - 1 - self.shifts[owner, choice]
-
-        left = sums[:, cell, chosen, choice]
-        children = np.stack([left, sums[:, -1, chosen, choice] - left], axis=-1)
-        values = self.rules.leaf_value(children[TARGET], children[WEIGHT])
-        self.nodes = self.nodes.branched(leaves[chosen], self.features[owner, choice], cut, gains[cell, chosen], values)
-        self.owner = np.concatenate([self.owner, owner.repeat(2)])
-        return chosen, children[ROWS]
-
-    def _coarsen(self, sums: np.ndarray, gains: np.ndarray) -> np.ndarray:
-        """The roots' sums in the wider cells of deeper levels, shifted so that each feature keeps its best cut."""
-        stride = self.rules.stride
-        self.shifts = (-1 - gains.argmax(axis=0)) % stride
-        last_bins = (np.arange(_cells(stride))[:, None, None] + 1) * stride - 1 - self.shifts
-        return np.take_along_axis(sums, np.minimum(last_bins, BINS - 1)[None], axis=1)
-
-    def _by_tree(self, nodes: np.ndarray) -> list[np.ndarray]:
-        return np.split(nodes, np.searchsorted(self.owner[nodes], np.arange(1, len(self.seeds))))
+            scores, unsplit = np.where(allowed, score(sums) + score(above), 0), score(whole).ravel()
+        choice = scores.max(axis=2).argmax(axis=0)
+        scores = scores[choice, np.arange(len(leaves))]
+        chosen = np.flatnonzero(scores.max(axis=1) > unsplit * (1 + NOISE))
+        choice, cut = choice[chosen], scores[chosen].argmax(axis=1)
+        children = np.stack([side[:, choice, chosen, cut].T for side in (sums, above)], axis=1)
+        gain = scores[chosen, cut] - unsplit[chosen]
+        return chosen, _Splits(leaves[chosen], features[chosen, choice], cut, gain, children)
+
+    def _branch(self, splits: _Splits) -> np.ndarray:
+        """Make the splits, and return the two children of each."""
+        children = len(self.owner) + np.arange(2 * len(splits.leaves)).reshape(-1, 2)
+        values = self.rules.leaf_value(splits.children[:, :, TARGET], splits.children[:, :, WEIGHT])
+        self.nodes = self.nodes.branched(splits.leaves, splits.feature, splits.cut, splits.gain, values)
+        self.owner = np.concatenate([self.owner, self.owner[splits.leaves].repeat(2)])
+        self.keys = np.concatenate([self.keys, draws(self.keys[splits.leaves], 2).ravel()])
+        self.depth += 1
+        return children
+
+    def _nodes_by_tree(self) -> list[np.ndarray]:
+        return np.split(np.argsort(self.owner, kind="stable"), np.bincount(self.owner).cumsum()[:-1])
+
+
+class _Level(NamedTuple):
+    """What one pass measures. Each tree has its root, its seed, and the places of its own among the leaves."""
+
+    nodes: Tree
+    leaves: np.ndarray
+    features: np.ndarray
+    trees: Sequence[tuple[int, Seed, np.ndarray]]
+
+
+def _block_histograms(level: _Level, rules: TreeRules, aim: Aim, block: Block) -> np.ndarray:
+    aims, found = {fold: aim(block, fold) for fold in {seed.fold for _, seed, _ in level.trees}}, []
+    for root, (fold, salt), own in level.trees:
+        rows = rules.drawn_rows(block, aims[fold][WEIGHT], salt)
+        inside, slots = _slots(level.nodes, level.leaves[own], level.nodes.leaves(block.features, root).take(rows))
+        rows = rows.take(inside)
+        amounts = rules.amounts(block, aims[fold], rows, salt)
+        found.append(_histograms(block.features, rows, slots, level.features[own], amounts, rules))
+    return np.concatenate(found, axis=2)
+
+
+def _slots(nodes: Tree, leaves: np.ndarray, reached: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows have reached one of some leaves, and that leaf's place among them."""
+    slot_of = np.full(len(nodes.left), -1)
+    slot_of[leaves] = np.arange(len(leaves))
+    slots = slot_of.take(reached)
+    inside = np.flatnonzero(slots >= 0)
+    return inside, slots.take(inside)
+
+
+def _histograms(
+    bins: np.ndarray, rows: np.ndarray, slots: np.ndarray, features: np.ndarray, amounts: np.ndarray, rules: TreeRules
+) -> np.ndarray:
+    """Tally some rows, each into the leaf at its slot. A run of features fills its own part of the one result."""
+    cells, at_once = len(features) * BINS, min(rules.feature_count, max(1, VALUES_AT_ONCE // max(len(rows), 1)))
+    sums = np.empty((2 + rules.counts_rows, rules.feature_count, cells))
+    repeated = [*np.tile(amounts, at_once), None]
+    offsets = (slots * BINS + np.arange(at_once)[:, None] * cells).ravel()
+    same_features = (features == features[0]).all()
+    for start in range(0, rules.feature_count, at_once):
+        run = features[:, start : start + at_once].T.astype(int)
+        if same_features:
+            values = bins.take(run[:, 0], axis=0).take(rows, axis=1)
+        else:
+            values = bins.ravel().take((run * bins.shape[1]).take(slots, axis=1) + rows)
+        places = values.ravel() + offsets[: values.size]
+        for total, added in zip(sums, repeated):
+            tally = np.bincount(places, None if added is None else added[: len(places)], len(run) * cells)
+            total[start : start + len(run)] = tally.reshape(len(run), cells)
+    return sums.reshape(*sums.shape[:2], len(features), BINS)

@@ -4,6 +4,7 @@ Spark ML's mixture starts at random and cannot keep a component from collapsing
 This one starts from given centres and has a variance floor. A pass reduces the points to six sums per component.
 """
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +16,8 @@ from lotline.models.blocks import Blocks, row_function
 from lotline.schema import COORDINATES
 from lotline.session import small_table
 
+log = logging.getLogger(__name__)
+
 # Added to every variance, in square degrees: no component is narrower than about a hundred metres.
 VARIANCE_FLOOR = 1e-6
 
@@ -48,13 +51,15 @@ class Mixture:
                 moments, total = blocks.total(mixture._expectation)
                 mixture, previous, likelihood = mixture._maximised(moments), likelihood, total / moments[0].sum()
                 if likelihood - previous < LIKELIHOOD_TOLERANCE:
-                    break
+                    return mixture
+        log.warning("the mixture has not converged after %d passes", MAX_PASSES)
         return mixture
 
     def cluster(self) -> Column:
         """The number of the component with the highest weighted density at a row; null without both coordinates."""
         located = F.col(COORDINATES[0]).isNotNull() & F.col(COORDINATES[1]).isNotNull()
-        return F.when(located & F.lit(len(self.components) > 0), row_function(self._likeliest, COORDINATES, "int"))
+        likeliest = row_function(self._likeliest, COORDINATES, "int", null_as_zero=True)
+        return F.when(located & F.lit(len(self.components) > 0), likeliest)
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per component."""

@@ -1,6 +1,7 @@
 """A regression tree over binned features, and the rules and random draws by which one is grown."""
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -9,36 +10,35 @@ import numpy as np
 from lotline.models.base import Block, ratio
 from lotline.models.binning import BINS
 
-# A tree with more cells than this in its widest level skips cuts, but never more than three in four.
-CELLS_PER_TREE = 2**13
-MAX_STRIDE = 4
-
 # In this many levels the nodes are so few that testing every row at all of them beats following each row's path.
 TOP_LEVELS = 6
 
+NODE_ARRAYS = ("feature", "cut", "left", "value", "gain")
+
 # Each row draws one of these lots per tree. A bootstrap takes it once for each step of Poisson(1) that the lot passes.
 _LOTS = 2**16
 _POISSON_STEPS = (np.cumsum([math.exp(-1) / math.factorial(times) for times in range(8)]) * _LOTS).astype(np.uint32)
 
+# The increment and the two multipliers of the SplitMix64 generator.
+_GOLDEN, _FIRST, _SECOND = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
+
 
 @dataclass(frozen=True)
 class TreeRules:
-    """How trees are grown on ``width`` features.
+    """How trees are grown on ``width`` features. Without ``max_depth``, only the size of its leaves stops a tree.
 
-    A tree tries ``feature_share`` of the features. They are drawn once per tree, or anew for each level, which gives
-    every split on a row's path a fresh draw. A tree whose histograms would be large tries every bin edge only at its
-    root, and below it every second to fourth one, unless ``every_cut`` is set.
+    A split is chosen among ``feature_share`` of the features, drawn once per tree or anew for each split. It tries
+    every bin edge of those, or with ``random_cuts`` one of each feature's possible edges.
     """
 
     width: int
-    max_depth: int
+    max_depth: int | None
     min_leaf_rows: int = 1
     weighted: bool = False
     row_share: float = 1.0
     bootstrap: bool = False
     feature_share: float = 1.0
-    redraw_each_level: bool = False
-    every_cut: bool = False
+    draw_per_split: bool = False
     random_cuts: bool = False
     l1: float = 0.0
     l2: float = 0.0
@@ -49,23 +49,25 @@ class TreeRules:
         return max(1, int(self.feature_share * self.width))
 
     @property
-    def histograms(self) -> int:
-        """The most histograms that a tree needs in one pass."""
-        return 2 ** (self.max_depth - 1) * self.feature_count
+    def counts_rows(self) -> bool:
+        """Whether rows are counted beside their weights. If a leaf only has to be non-empty, its weight tells."""
+        return (self.weighted or self.bootstrap) and (self.min_leaf_rows > 1 or self.draw_per_split)
 
-    @property
-    def stride(self) -> int:
-        """The number of bins between two cuts that a tree tries below its root."""
-        return 1 if self.every_cut else min(MAX_STRIDE, math.ceil(self.histograms * BINS / CELLS_PER_TREE))
+    def drawn_features(self, keys: np.ndarray) -> np.ndarray:
+        """One ascending line of features for each node's key."""
+        if self.feature_count == self.width:
+            return np.broadcast_to(np.arange(self.width), (len(keys), self.width))
+        return np.sort(np.argsort(draws(keys, self.width, first=2))[:, : self.feature_count])
 
     def drawn_rows(self, block: Block, weights: np.ndarray, salt: int) -> np.ndarray:
         """The rows that a tree learns from. They follow from the rows' keys, so a retried task draws the same."""
         left_out = _POISSON_STEPS[0] if self.bootstrap else round((1 - self.row_share) * _LOTS)
         return np.flatnonzero((_lots(block.lot, salt) >= left_out) & (weights > 0))
 
-    def copies(self, block: Block, rows: np.ndarray, salt: int) -> np.ndarray | int:
-        """How often each of the drawn rows counts."""
-        return (_lots(block.lot[rows], salt) >= _POISSON_STEPS[:, None]).sum(axis=0) if self.bootstrap else 1
+    def amounts(self, block: Block, aim: np.ndarray, rows: np.ndarray, salt: int) -> np.ndarray:
+        """What some drawn rows add to a node: their lines of ``aim``, times how often they were drawn."""
+        copies = (_lots(block.lot.take(rows), salt) >= _POISSON_STEPS[:, None]).sum(axis=0) if self.bootstrap else 1
+        return aim.take(rows, axis=1) * copies
 
     def shrunk(self, total: np.ndarray) -> np.ndarray:
         """A leaf's sum of targets after the absolute penalty."""
@@ -76,6 +78,17 @@ class TreeRules:
         return ratio(self.shrunk(total), weight + self.l2)
 
 
+def draws(keys: np.ndarray, count: int, first: int = 0) -> np.ndarray:
+    """A line of random 64-bit numbers for each node's key. Its first two are the keys of the node's children.
+
+    What a node draws thus follows from its path alone, and not from when or where it is grown.
+    """
+    values = keys[:, None] + np.arange(first + 1, first + count + 1, dtype=np.uint64) * _GOLDEN
+    values = (values ^ (values >> 30)) * _FIRST
+    values = (values ^ (values >> 27)) * _SECOND
+    return values ^ (values >> 31)
+
+
 def _lots(key_hashes: np.ndarray, salt: int) -> np.ndarray:
     return (key_hashes * np.uint32(salt)) // _LOTS
 
@@ -117,25 +130,46 @@ class Tree:
         """This tree with some leaves split. ``values`` has a line with those of the two new leaves for each."""
         old = self.feature, self.cut, self.left, self.value, self.gain
         new = _leaf_arrays(len(self.left), values.ravel())
-        tree = Tree(*map(np.concatenate, zip(old, new, strict=True)), self.depth + 1)
+        tree = Tree(*map(np.concatenate, zip(old, new, strict=True)), self.depth + bool(len(leaves)))
         tree.feature[leaves], tree.cut[leaves], tree.gain[leaves] = feature, cut, gain
         tree.left[leaves] = len(self.left) + 2 * np.arange(len(leaves))
         return tree
 
+    def grafted(self, branches: Mapping[int, "Tree"]) -> "Tree":
+        """This tree with other trees in place of some leaves."""
+        parts = [self, *branches.values()]
+        sizes = [len(part.left) for part in parts]
+        starts = np.cumsum(sizes) - sizes
+        arrays = {name: np.concatenate([getattr(part, name) for part in parts]) for name in NODE_ARRAYS}
+        arrays["left"] += starts.repeat(sizes)
+        for array in arrays.values():
+            array[list(branches)] = array[starts[1:]]
+        # The branches' own roots can no longer be reached, and must not count twice.
+        arrays["gain"][starts[1:]] = 0
+        return Tree(**arrays, depth=self.depth + max((branch.depth for branch in branches.values()), default=0))
+
     def part(self, nodes: np.ndarray) -> "Tree":
         """The tree that some of the nodes, in ascending order, form on their own."""
         left = np.searchsorted(nodes, self.left[nodes])
         return Tree(self.feature[nodes], self.cut[nodes], left, self.value[nodes], self.gain[nodes], self.depth)
 
+    def step(self, bins: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Where some rows of a matrix with one line per feature go from their nodes."""
+        asked = bins.ravel().take(self.feature.take(nodes) * bins.shape[1] + rows)
+        return self.left.take(nodes) + (asked > self.cut.take(nodes))
+
     def leaves(self, bins: np.ndarray, root: int = 0) -> np.ndarray:
         """The leaf of each row of a matrix with one line per feature."""
-        node = self._descend_top(bins, root)
-        if self.depth > TOP_LEVELS:
-            cells, rows = bins.ravel(), np.arange(bins.shape[1])
-            for _ in range(TOP_LEVELS, self.depth):
-                asked = cells.take(self.feature.take(node) * len(rows) + rows)
-                node = self.left.take(node) + (asked > self.cut.take(node))
-        return node
+        found = self._descend_top(bins, root)
+        rows, nodes = np.arange(len(found)), found
+        for level in range(TOP_LEVELS, self.depth):
+            if level % 3 == 2:
+                found[rows] = nodes
+                moving = np.flatnonzero(self.cut.take(nodes) < BINS)
+                rows, nodes = rows.take(moving), nodes.take(moving)
+            nodes = self.step(bins, rows, nodes)
+        found[rows] = nodes
+        return found
 
     def predict(self, bins: np.ndarray) -> np.ndarray:
         """The value of every row's leaf."""

@@ -4,17 +4,21 @@ import logging
 import statistics
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields, replace
+from functools import partial
 from itertools import product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotline.functions.aggregates import mean_absolute_error
-from lotline.models.base import HOLDOUT, Examples, Model, Regressor, with_predictions
+from lotline.models.base import HOLDOUT, AnyModel, Examples, Model, Regressor, with_predictions
 from lotline.models.baseline import TrainMedian
+from lotline.models.metrics import metric_named
+from lotline.models.saving import load_models, save_models
 from lotline.operators.splits import FOLDS
 from lotline.session import concurrently, small_table
+from lotline.sources.store import StoredResult
+from lotline.sources.tables import union_all
 
 log = logging.getLogger(__name__)
 
@@ -30,11 +34,6 @@ class OutOfFold(Model):
 
     models: Mapping[int, Model]
 
-    @classmethod
-    def fit(cls, regressor: Regressor, examples: Examples, folds: Sequence[int]) -> "OutOfFold":
-        """Fit once without each of the folds."""
-        return cls(dict(zip(folds, regressor.fit_without(examples, list(folds)), strict=True)))
-
     def predict(self, features: np.ndarray) -> np.ndarray:
         """One prediction per row."""
         predictions = np.full(features.shape[1], np.nan)
@@ -53,51 +52,83 @@ class OutOfFold(Model):
 
 @dataclass(frozen=True)
 class FoldErrors:
-    """Each fold's number of rows, and the mean absolute error there of some prediction columns."""
+    """Each fold's number of rows, and the score there of some prediction columns under one metric."""
 
     rows: Mapping[int, int]
     errors: Mapping[str, Mapping[int, float | None]]
     folds: int
 
     @classmethod
-    def of(cls, predicted: Examples, names: Sequence[str], folds: int = FOLDS) -> "FoldErrors":
+    def of(cls, predicted: Examples, names: Sequence[str], folds: int = FOLDS, metric: str = "mae") -> "FoldErrors":
         """Measure all the columns in one aggregation, and log what it found."""
-        measures = [mean_absolute_error(F.col(predicted.label), F.col(name)).alias(name) for name in names]
+        measures = [metric_named(metric).of(F.col(predicted.label), F.col(name)).alias(name) for name in names]
         found = predicted.rows.groupBy("fold").agg(F.count("*").alias("_rows"), *measures).collect()
         errors = {name: {row["fold"]: row[name] for row in found} for name in names}
         result = cls({row["fold"]: row["_rows"] for row in found}, errors, folds)
         for name in names:
             figures = {fold: error for fold, _, error in result.lines(name)} | {"holdout": errors[name].get(HOLDOUT)}
-            log.info("mean absolute error of %s: %s", name, {k: v for k, v in figures.items() if v is not None})
+            log.info("%s of %s: %s", metric, name, {k: v for k, v in figures.items() if v is not None})
         return result
 
     def by_fold(self, name: str) -> list[float | None]:
-        """A column's error in each fold; None for an empty fold."""
+        """A column's score in each fold; None for an empty fold."""
         return [self.errors[name].get(fold) for fold in range(self.folds)]
 
     def overall(self, name: str) -> float | None:
-        """A column's error over the rows of all folds together."""
+        """The mean of a column's fold scores, weighted by the folds' rows."""
         measured = [(error, self.rows[fold]) for fold, error in enumerate(self.by_fold(name)) if error is not None]
         return statistics.fmean(*zip(*measured)) if measured else None
 
     def lines(self, name: str) -> list[tuple[str, int, float | None]]:
-        """Fold, row count and error for each fold, and for ``all`` of them together."""
+        """Fold, row count and score for each fold, and for ``all`` of them together."""
         lines = [(str(fold), self.rows.get(fold, 0), error) for fold, error in enumerate(self.by_fold(name))]
         return [*lines, ("all", sum(rows for _, rows, _ in lines), self.overall(name))]
 
     def mean_and_spread(self, name: str) -> tuple[float | None, float | None]:
-        """The plain mean and population deviation of a column's fold errors; None if a fold is empty."""
+        """The plain mean and population deviation of a column's fold scores; None if a fold is empty."""
         errors = self.by_fold(name)
         return (None, None) if None in errors else (statistics.fmean(errors), statistics.pstdev(errors))
 
 
 @dataclass(frozen=True)
 class GridSearch:
-    """The scores of all grid points, and the best one's parameters and model, refitted on all training rows."""
+    """The scores of all grid points, and the best one's parameters and model, refitted on all training rows.
+
+    ``out_of_fold`` has each example's key, fold and label, with the best point's ``prediction``.
+    """
 
     scores: DataFrame
     parameters: Mapping[str, object]
-    model: Model
+    model: AnyModel
+    out_of_fold: DataFrame
+
+
+def fit_folds(regressor: Regressor, examples: Examples, folds: Sequence[int]) -> dict[int, AnyModel]:
+    """The model that leaves out each of the folds.
+
+    If the examples have an ``origin``, each fit is stored under it, the regressor's parameters and the fold. Any job
+    that needs the same fit then loads it, as does a restart.
+    """
+    if examples.origin is None:
+        return dict(zip(folds, regressor.fit_without(examples, list(folds)), strict=True))
+    spark, (rows, folding) = examples.rows.sparkSession, examples.origin
+    identity = {"rows": rows, "features": examples.features, "label": examples.label, "model": regressor.essence()}
+    stored = {
+        fold: StoredResult.of(spark, "fit", [], **identity, without=None if fold == HOLDOUT else (folding, fold))
+        for fold in folds
+    }
+    finished = {fold: result.finished() for fold, result in stored.items()}
+    models = {fold: load_models(spark, folder)["model"] for fold, folder in finished.items() if folder}
+    if missing := [fold for fold in folds if fold not in models]:
+        for fold, model in zip(missing, regressor.fit_without(examples, missing), strict=True):
+            stored[fold].build(partial(save_models, spark, models={"model": model}))
+            models[fold] = model
+    return {fold: models[fold] for fold in folds}
+
+
+def fit_all(regressor: Regressor, examples: Examples) -> AnyModel:
+    """The model of all training rows, stored and reused as by ``fit_folds``."""
+    return fit_folds(regressor, examples, [HOLDOUT])[HOLDOUT]
 
 
 def cross_validate(
@@ -105,15 +136,20 @@ def cross_validate(
 ) -> Examples:
     """The folds' rows with each regressor's out-of-fold prediction as a new column; those are the new features."""
     spark = examples.rows.sparkSession
-    fitted = concurrently(spark, lambda regressor: OutOfFold.fit(regressor, examples, folds), regressors.values())
-    return out_of_fold(examples, dict(zip(regressors, fitted, strict=True)))
+    fits = concurrently(spark, lambda regressor: fit_folds(regressor, examples, folds), regressors.values())
+    fitted = dict(zip(regressors, fits, strict=True))
 
+    def predict(fold: int) -> DataFrame:
+        models = {name: by_fold[fold] for name, by_fold in fitted.items()}
+        return with_predictions(examples.rows.where(F.col("fold") == fold), examples.features, models)
 
-def out_of_fold(examples: Examples, models: Mapping[str, OutOfFold]) -> Examples:
-    """``cross_validate`` for models that are already fitted."""
-    left_out = examples.rows.where(F.col("fold").isin(*next(iter(models.values())).models))
-    rows = with_predictions(left_out, [*examples.features, "fold"], models)
-    return replace(examples, rows=rows, features=list(models), weight=None)
+    if all(isinstance(model, Model) for by_fold in fits for model in by_fold.values()):
+        in_one_scan = {name: OutOfFold(by_fold) for name, by_fold in fitted.items()}
+        left_out = examples.rows.where(F.col("fold").isin(*folds))
+        rows = with_predictions(left_out, [*examples.features, "fold"], in_one_scan)
+    else:
+        rows = union_all(concurrently(spark, predict, folds))
+    return replace(examples, rows=rows, features=list(regressors), weight=None, origin=None)
 
 
 def check_grid(regressor: Regressor, grid: Grid | None) -> None:
@@ -125,35 +161,43 @@ def check_grid(regressor: Regressor, grid: Grid | None) -> None:
 
 
 def grid_search(
-    examples: Examples, regressor: Regressor, grid: Grid, folds: int = FOLDS, with_baseline: bool = True
+    examples: Examples,
+    regressor: Regressor,
+    grid: Grid,
+    folds: int = FOLDS,
+    with_baseline: bool = True,
+    metric: str = "mae",
 ) -> GridSearch:
-    """Cross-validate every grid point. ``position`` ranks them by mean error, ties by their smaller values.
+    """Cross-validate every grid point. ``position`` ranks them by their mean score, ties by their smaller values.
 
-    ``baseline_mae`` is the mean error of predicting the other folds' median.
+    Scores are named after the metric. ``baseline_mae``, say, is the mean error of predicting the other folds' median.
     """
     check_grid(regressor, grid)
-    combinations = enumerate(product(*map(sorted, grid.values())))
+    badness, combinations = metric_named(metric).badness, enumerate(product(*map(sorted, grid.values())))
     points = {f"point_{number}": dict(zip(grid, values, strict=True)) for number, values in combinations}
+    log.info("grid points of %s: %s", type(regressor).__name__, points)
     candidates = {name: replace(regressor, **point) for name, point in points.items()}
     baselines = {"baseline": TrainMedian()} if with_baseline else {}
     predicted = cross_validate(examples, candidates | baselines, range(folds))
-    errors = FoldErrors.of(predicted, predicted.features, folds)
+    errors = FoldErrors.of(predicted, predicted.features, folds, metric)
 
-    ranked = sorted(points, key=lambda name: errors.mean_and_spread(name)[0] or 0.0)
+    ranked = sorted(points, key=lambda name: badness(errors.mean_and_spread(name)[0]))
     baseline_errors = [errors.mean_and_spread(name)[0] for name in baselines]
     lines = [
         (*points[name].values(), *errors.by_fold(name), *errors.mean_and_spread(name), *baseline_errors, position)
         for position, name in enumerate(ranked, start=1)
     ]
-    columns = [f"{parameter} {_sql_type(values)}" for parameter, values in grid.items()]
-    columns += [f"fold{fold}_mae double" for fold in range(folds)]
-    columns += [f"{name}_mae double" for name in ("mean", "std", *baselines)]
+    columns = [f"{parameter} {sql_type(values)}" for parameter, values in grid.items()]
+    columns += [f"fold{fold}_{metric} double" for fold in range(folds)]
+    columns += [f"{name}_{metric} double" for name in ("mean", "std", *baselines)]
     scores = small_table(examples.rows.sparkSession, lines, ", ".join([*columns, "position int"]))
 
     best = ranked[0]
-    log.info("best parameters: %s", points[best])
-    return GridSearch(scores, points[best], candidates[best].fit(examples))
+    log.info("best parameters of %s: %s", type(regressor).__name__, points[best])
+    out_of_fold = predicted.rows.select(*examples.key, "fold", examples.label, F.col(best).alias("prediction"))
+    return GridSearch(scores, points[best], fit_all(candidates[best], examples), out_of_fold)
 
 
-def _sql_type(values: Sequence) -> str:
+def sql_type(values: Sequence) -> str:
+    """The type of a column that holds a parameter's values."""
     return next(name for kind, name in _SQL_TYPES.items() if any(isinstance(value, kind) for value in values))

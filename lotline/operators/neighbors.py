@@ -47,8 +47,9 @@ def nearest_neighbors(
     k: int,
     value_column: str | None = None,
     slack: float = 0.0,
+    into: str = "neighbors",
 ) -> DataFrame:
-    """Add ``neighbors``: each row's ``k`` nearest candidates as (distance, id, value), ties to the smaller id.
+    """Add the column ``into``: each row's ``k`` nearest candidates as (distance, id, value), ties to the smaller id.
 
     Candidate ids must be unique. A row or candidate that lacks a coordinate takes no part, and such a row gets an
     empty list. With ``slack`` above 0 the search is approximate: each distance is at most ``1 + slack`` times the
@@ -75,11 +76,11 @@ def nearest_neighbors(
 
     best = F.slice(F.sort_array(F.flatten(F.collect_list("neighbors"))), 1, k).alias("neighbors")
     merged = first.unionByName(second.where(F.size("neighbors") > 0)).groupBy("point").agg(best)
-    key = {"point": "_point"}
+    key = {"point": "_point", "neighbors": "_neighbors"}
     joined = salted_join(
         rows.withColumn("_point", point), merged.withColumnsRenamed(key), ["_point"], counts.withColumnsRenamed(key)
     )
-    return joined.select(*rows.columns, F.coalesce("neighbors", F.array()).alias("neighbors"))
+    return joined.select(*rows.columns, F.coalesce("_neighbors", F.array()).alias(into))
 
 
 def nearest_others(
@@ -99,21 +100,21 @@ def in_deviations(rows: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
     return {name: F.col(name) / spread if spread else F.lit(0.0) for name, spread in zip(columns, spreads, strict=True)}
 
 
-def mean_of_neighbors() -> Column:
-    """The mean value of a row's ``neighbors``; null without any."""
-    total = F.aggregate("neighbors", F.lit(0.0), lambda so_far, neighbor: so_far + neighbor["value"])
-    return F.try_divide(total, F.size("neighbors"))
+def mean_of_neighbors(neighbors: Column | str = "neighbors") -> Column:
+    """The mean value of a row's neighbours; null without any."""
+    total = F.aggregate(neighbors, F.lit(0.0), lambda so_far, neighbor: so_far + neighbor["value"])
+    return F.try_divide(total, F.size(neighbors))
 
 
-def vote_of_neighbors() -> Column:
-    """The most frequent ``value`` among a row's ``neighbors``, the smaller on a tie, and its ``votes``."""
-    values = F.col("neighbors.value")
+def vote_of_neighbors(neighbors: str = "neighbors") -> Column:
+    """The most frequent ``value`` among a row's neighbours, the smaller on a tie, and its ``votes``."""
+    values = F.col(f"{neighbors}.value")
 
     def tally(value: Column) -> Column:
         votes = F.size(F.filter(values, lambda other: other == value))
         return F.struct(votes.alias("votes"), (-value).alias("smallness"), value.alias("value"))
 
-    return F.array_max(F.transform(values, tally))
+    return F.array_max(F.transform(F.array_distinct(values), tally))
 
 
 @dataclass(frozen=True)

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -30,16 +31,20 @@ class Prepared:
     folder: str
 
     @classmethod
-    def for_scoring(cls, spark: SparkSession, data_dir: str) -> "Prepared":
-        """The table that the scoring model trains on. Outliers are dropped before places are learned."""
+    def for_scoring(cls, spark: SparkSession, data_dir: str, before: date | None = None) -> "Prepared":
+        """The table that the scoring model trains on. Outliers are dropped before places are learned.
+
+        With ``before``, everything is as if no sale had happened from that day on.
+        """
         tables, recipe = Tables(spark, data_dir), SCORING_RECIPE
 
         def write(folder: str) -> None:
-            sales = _assembled(tables, recipe, tables.usable_sales(), folder)
+            known = tables.usable_sales().where(F.col("transactiondate") < before if before else F.lit(True))
+            sales = _assembled(tables, recipe, known, folder)
             kept = sales.where(Fences.of_quartiles(sales, recipe.fence_factor).inside())
             _write_features(FeatureModel.fit(recipe, sales, kept, tables.parcels(recipe.texts)), kept, folder)
 
-        return cls(tables, recipe, _stored(tables, "training_features", recipe).reuse_or_build(write))
+        return cls(tables, recipe, _stored(tables, "training_features", recipe, before=before).reuse_or_build(write))
 
     @classmethod
     def for_tuning(
@@ -73,8 +78,11 @@ class Prepared:
 
     def parcels(self, years: Sequence[int] = YEARS, template_csv: str | None = None) -> DataFrame:
         """The parcels to score, once per year, with all features but the month."""
-        listed = listed_parcels(replace(self.tables, years=years), self.recipe.attributes, template_csv)
-        return FeatureModel.load(self.tables.spark, self.recipe, f"{self.folder}/fitted").transform(listed)
+        return self.featured(listed_parcels(replace(self.tables, years=years), self.recipe.attributes, template_csv))
+
+    def featured(self, homes: DataFrame) -> DataFrame:
+        """Any rows with the recipe's attributes, with the features that follow from them in their place."""
+        return FeatureModel.load(self.tables.spark, self.recipe, f"{self.folder}/fitted").transform(homes)
 
     def derived(self, name: str, **parameters: object) -> StoredResult:
         """A stored result that belongs to this very table, and so is never mixed with a rebuilt one."""
@@ -117,8 +125,9 @@ def _packed(rows: DataFrame, leading: Sequence[str], recipe: Recipe) -> DataFram
     return rows.selectExpr(*leading, *columns)
 
 
-def _stored(tables: Tables, name: str, recipe: Recipe) -> StoredResult:
-    return StoredResult.of(tables.spark, name, tables.paths("transactions", "properties"), **asdict(recipe))
+def _stored(tables: Tables, name: str, recipe: Recipe, **parameters: object) -> StoredResult:
+    inputs = tables.paths("transactions", "properties")
+    return StoredResult.of(tables.spark, name, inputs, **asdict(recipe), **parameters)
 
 
 def _assembled(tables: Tables, recipe: Recipe, sales: DataFrame, folder: str) -> DataFrame:

@@ -34,6 +34,11 @@ def frame(rows: DataFrame, *order: str) -> pd.DataFrame:
     return rows.toArrow().to_pandas().sort_values(list(order), ignore_index=True)
 
 
+def plain_nearest(points: np.ndarray, candidates: np.ndarray, k: int) -> np.ndarray:
+    """The indexes of each point's nearest candidates, the earlier on a tie, by comparing all pairs."""
+    return np.array([np.argsort(np.linalg.norm(candidates - point, axis=1), kind="stable")[:k] for point in points])
+
+
 def stored_folders(spark: SparkSession, name: str) -> list[Path]:
     """The finished attempts of the stored results of that name, oldest first."""
     markers = (Path(shared_folder(spark)) / "lotline").glob(f"{name}-*/**/_FINISHED")

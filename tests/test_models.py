@@ -1,20 +1,25 @@
 """What every regressor in the catalog must do, and the guards around cross-validation and grid search."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from lotline.models import catalog
-from lotline.models.base import Examples, with_predictions
+from lotline.models import blocks, catalog
+from lotline.models.base import HOLDOUT, Examples, Origin, with_predictions
 from lotline.models.blocks import Blocks
+from lotline.models.boosting import BoostedTrees
 from lotline.models.saving import load_models, save_models
-from lotline.models.validation import cross_validate, grid_search
+from lotline.models.validation import cross_validate, fit_folds, grid_search
 from tests.support import frame
 
 SMALL = {
     "boosted_squared": {"tree_count": 20, "max_depth": 3, "learning_rate": 0.1, "patience": None, "feature_share": 1.0},
-    "boosted_absolute": {"tree_count": 20, "max_depth": 3, "learning_rate": 0.1, "l2": 1.0, "feature_share": 1.0},
+    "boosted_absolute": {"tree_count": 20, "max_depth": 3, "learning_rate": 0.1, "l2": 1.0},
+    "boosted": {"tree_count": 8, "max_depth": 3, "learning_rate": 0.3},
     "forest": {"tree_count": 20, "max_depth": 5, "feature_share": 0.7},
     "extra_trees": {"tree_count": 20, "max_depth": 6},
     "adaboost": {"rounds": 6},
@@ -22,7 +27,7 @@ SMALL = {
     "stack_boosted": {"tree_count": 20},
 }
 REGRESSORS = {name: catalog.regressor(name, **SMALL.get(name, {})) for name in catalog.REGRESSORS}
-NONLINEAR = [*SMALL, "support_vectors"]
+NONLINEAR = [*SMALL, "support_vectors", "neighbors"]
 
 
 @pytest.fixture(scope="module")
@@ -74,9 +79,36 @@ def test_a_fit_survives_losing_its_cache_before_every_pass(spark, rows, monkeypa
         return total(blocks, *arguments)
 
     monkeypatch.setattr(Blocks, "total", after_a_loss)
+    monkeypatch.setattr(blocks, "UPDATES_PER_CHECKPOINT", 2)
     assert regressor.fit(examples_of(rows)).errors == undisturbed.errors
 
 
+def test_a_restart_fits_only_what_is_not_stored(rows, tmp_path, monkeypatch):
+    regressor, fitted, fit = BoostedTrees(tree_count=2, max_depth=1), [], BoostedTrees.fit_without
+    monkeypatch.setattr(BoostedTrees, "fit_without", lambda *arguments: fitted.append(arguments[-1]) or fit(*arguments))
+    examples = replace(examples_of(rows), origin=Origin(str(tmp_path), "halves"))
+    first = fit_folds(regressor, examples, [0, HOLDOUT])
+    again = fit_folds(regressor, examples, [0, 1, HOLDOUT])
+    fit_folds(replace(regressor, tree_count=1), examples, [0])
+    fit_folds(regressor, replace(examples, origin=Origin(str(tmp_path), "other folds")), [HOLDOUT])
+    assert fitted == [[0, HOLDOUT], [1], [0]]
+    np.testing.assert_array_equal(again[0].predict(np.eye(3) * 2), first[0].predict(np.eye(3) * 2))
+
+
+@pytest.mark.parametrize(("column", "value"), [("y", None), ("a", float("inf"))])
+def test_missing_and_infinite_values_are_refused(rows, column, value):
+    spoiled = rows.withColumn(column, F.when(F.col("index") == 7, F.lit(value)).otherwise(F.col(column)))
+    with pytest.raises(PythonException, match="must be finite"):
+        catalog.regressor("ridge").fit(examples_of(spoiled))
+
+
+def test_grid_search_goes_by_the_chosen_metric(rows):
+    classes = examples_of(rows.withColumn("y", (F.col("a") > 0).cast("double")))
+    search = grid_search(classes, catalog.regressor("ridge"), {"alpha": [1.0, 1e12]}, 2, False, metric="accuracy")
+    best, worst = frame(search.scores, "position")["mean_accuracy"]
+    assert search.parameters == {"alpha": 1.0} and best > 0.95 > 0.6 > worst
+
+
 def test_grid_search_ranks_its_points_and_refits_the_best(rows):
     regressor = catalog.regressor("stack_boosted", tree_count=10)
     search = grid_search(examples_of(rows), regressor, {"max_depth": [3, 1], "learning_rate": [0.01, 0.2]}, folds=2)

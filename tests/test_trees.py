@@ -1,18 +1,19 @@
 """The distributed tree learners, against plain recursive versions on data whose bins lose nothing."""
 
-from dataclasses import replace
-
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from lotline.models import blocks
+from lotline.models import blocks, branches, growth
 from lotline.models.adaboost import AdaBoost
-from lotline.models.base import HOLDOUT, Examples, Model
-from lotline.models.binning import BINS, Bins
+from lotline.models.base import HOLDOUT, Examples, Model, with_predictions
+from lotline.models.binning import BINS, Bins, order_statistics
 from lotline.models.boosting import BoostedTrees
-from lotline.models.forests import ExtraTrees, RandomForest
+from lotline.models.forests import ExtraTrees, RandomForest, StoredForest
+from lotline.models.saving import load_models, save_models
+from lotline.operators import lookup
+from tests.support import frame
 
 RANDOM = np.random.default_rng(7)
 ROWS = 1500
@@ -55,31 +56,38 @@ def holdout_error(model):
     return np.abs(Y - model.predict(X.T))[~TRAIN].mean()
 
 
-@pytest.mark.parametrize("weighted", [False, True])
-def test_boosting_one_tree_at_a_time_is_the_textbook_method(rows, weighted):
-    regressor = BoostedTrees(tree_count=12, row_share=1.0, min_leaf_rows=60, l2=2.0, wave_step=0, every_cut=True)
+def in_partitions(monkeypatch, count):
+    monkeypatch.setattr(blocks, "PARTITION_SIZES", (ROWS, ROWS // count + 1))
+
+
+@pytest.mark.parametrize(("loss", "weighted"), [("squared", False), ("squared", True), ("absolute", True)])
+def test_boosting_is_the_textbook_method(rows, loss, weighted):
+    regressor = BoostedTrees(loss, tree_count=14, min_leaf_rows=60, l2=2.0)
     for fold, model in zip([1, HOLDOUT], regressor.fit_without(examples_of(rows, weighted), [1, HOLDOUT])):
         weights = (WEIGHTS if weighted else 1.0) * (TRAIN & (FOLD != fold))
-        expected = np.full(ROWS, np.average(Y, weights=weights))
+        start, step, gradient = np.average(Y, weights=weights), 1.0, np.positive
+        if loss == "absolute":
+            ordered = np.sort(Y[weights > 0].astype(np.float32)).astype(float)
+            low, start, high = ordered[(np.array([0.35, 0.5, 0.65]) * len(ordered)).astype(int)]
+            step, gradient = (high - low) / 0.6, np.sign
+        expected = np.full(ROWS, start)
         for errors in model.errors:
-            expected += 0.1 * plain_tree(Y - expected, weights, depth=3, min_rows=60, l2=2.0)
+            expected += 0.1 * step * plain_tree(gradient(Y - expected), weights, depth=3, min_rows=60, l2=2.0)
             misses = np.abs(Y - expected)
             assert errors == pytest.approx((misses[weights > 0].mean(), misses[FOLD == fold].mean()))
-        assert len(model.errors) == 12
+        assert len(model.errors) == 14
         np.testing.assert_allclose(model.predict(X.T), expected, atol=1e-9)
 
 
-@pytest.mark.parametrize(
-    "regressor",
-    [
-        pytest.param(BoostedTrees("squared", tree_count=50), id="squared"),
-        pytest.param(BoostedTrees("absolute", tree_count=50), id="absolute"),
-        pytest.param(BoostedTrees(tree_count=40, max_depth=9, min_leaf_rows=30), id="deep enough to skip cuts"),
-    ],
-)
-def test_waves_and_skipped_cuts_cost_little_accuracy(rows, regressor):
-    exact = replace(regressor, wave_step=0, every_cut=True).fit(examples_of(rows))
-    assert holdout_error(regressor.fit(examples_of(rows))) < 1.03 * holdout_error(exact)
+@pytest.mark.parametrize("loss", ["squared", "absolute"])
+def test_boosting_does_not_depend_on_the_partitioning(rows, monkeypatch, loss):
+    regressor = BoostedTrees(loss, tree_count=3, max_depth=6, learning_rate=0.5, row_share=0.7, feature_share=0.8)
+    in_partitions(monkeypatch, 2)
+    few = regressor.fit(examples_of(rows, weighted=True))
+    in_partitions(monkeypatch, 16)
+    monkeypatch.setattr(growth, "CELLS_PER_PASS", 8 * 4 * BINS)
+    many = regressor.fit(examples_of(rows.repartition(3), weighted=True))
+    np.testing.assert_allclose(many.predict(X.T), few.predict(X.T), atol=1e-9)
 
 
 def test_sharing_trees_between_values_of_a_feature_changes_no_prediction(rows):
@@ -147,14 +155,39 @@ def test_extra_trees_see_every_training_row(rows):
         np.testing.assert_allclose(model.constant + tree.predict(bins), means, atol=1e-4)
 
 
-def test_a_forest_does_not_depend_on_the_partitioning(rows, monkeypatch, settings):
-    regressor = RandomForest(5, feature_share=0.6, max_depth=4)
-    few = regressor.fit(examples_of(rows))
-    monkeypatch.setattr(blocks, "PARTITION_SIZES", (10, 70))
+def test_a_forest_is_stopped_by_its_leaf_size_alone_and_draws_features_for_each_split(rows):
+    model = RandomForest(4, feature_share=0.4, min_leaf_rows=1).fit(examples_of(rows))
+    assert max(tree.depth for tree in model.trees) > 10
+    level, tree = np.array([0]), max(model.trees, key=lambda tree: len(tree.left))
+    for _ in range(6):
+        split = level[tree.cut[level] < BINS]
+        level = np.concatenate([tree.left[split], tree.left[split] + 1])
+    assert len(set(tree.feature[split])) > 2
+
+
+@pytest.mark.parametrize("regressor", [RandomForest(3, feature_share=0.6, min_leaf_rows=5), ExtraTrees(3)])
+def test_a_forest_is_the_same_when_it_fits_neither_in_a_task_nor_in_memory(
+    spark, rows, monkeypatch, settings, tmp_path, regressor
+):
+    small = regressor.fit(examples_of(rows, weighted=True))
+    in_partitions(monkeypatch, 5)
     monkeypatch.setattr(blocks, "FAN_IN", 4)
-    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "30"})
-    many = regressor.fit(examples_of(rows.repartition(3)))
-    np.testing.assert_allclose(many.predict(X.T), few.predict(X.T), atol=1e-5)
+    monkeypatch.setattr(branches, "ROWS_PER_TASK", 300)
+    monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", 0)
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
+    save_models(spark, str(tmp_path), {"large": regressor.fit(examples_of(rows.repartition(3), weighted=True))})
+    loaded = load_models(spark, str(tmp_path))
+    assert isinstance(loaded["large"], StoredForest)
+    predicted = frame(with_predictions(rows, list("abcde"), loaded), "index")
+    np.testing.assert_allclose(predicted["large"], small.predict(X.T), atol=1e-9)
+    np.testing.assert_allclose(loaded["large"].importances(), small.importances(), atol=1e-9)
+
+
+def test_order_statistics_are_exact(rows):
+    lines = examples_of(rows).shuffled_blocks().map(lambda block: [block.label, -block.features[0], block.label[:0]])
+    ranks = [0, 375, 1498]
+    expected = [np.sort(Y.astype(np.float32))[ranks], np.sort(-X[:, 0])[ranks], [0, 0, 0]]
+    np.testing.assert_array_equal(order_statistics(lines, [0, 0.25, 0.999]), expected)
 
 
 def test_bins_are_even_and_leave_room_for_rare_values(spark):
