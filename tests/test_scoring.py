@@ -1,19 +1,25 @@
 """Scoring from end to end, and the files that jobs deliver."""
 
+from datetime import date
 from itertools import product
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
 import pytest
 
-from lotline.plans import assembly, cleaning, exploration, preparation, scoring
+from lotline.plans import assembly, cleaning, exploration, preparation, scoring, tuned_scoring
 from lotline.schema import SCORING_ATTRIBUTES
 from lotline.sources.store import current_delivery
+from tests.samples import awkward_tables, write_tables
 from tests.support import frame, plain_rows, stored_folders
 
 HEADER = ["ParcelId", "201610", "201611", "201612", "201710", "201711", "201712"]
 
+# The scoring model with fewer and longer steps, which takes a thirtieth of the time.
+QUICK = {"tree_count": 20, "learning_rate": 0.4}
+
 AUTUMN_SALES = """SELECT parcelid, 2016 AS year, month(transactiondate) AS month, logerror FROM sales
     WHERE logerror IS NOT NULL AND transactiondate BETWEEN '2016-10-01' AND '2016-12-31'"""
 
@@ -31,7 +37,7 @@ def assert_beats_the_median(monthly: pd.DataFrame, folder: str) -> None:
 
 
 def test_training_and_scoring_writes_both_files(spark, supplied, tmp_path):
-    wide = frame(scoring.train_and_score_parcels(spark, supplied, output_dir=str(tmp_path)), "parcelid")
+    wide = frame(scoring.train_and_score_parcels(spark, supplied, output_dir=str(tmp_path), **QUICK), "parcelid")
     listed = plain_rows(supplied, "FROM listed WHERE year = 2017 ORDER BY parcelid")
     assert wide["parcelid"].equals(listed["parcelid"]) and np.isfinite(wide.to_numpy()).all()
     assert wide["m201710"][listed[list(SCORING_ATTRIBUTES)].isna().all(axis=1)].nunique() == 1
@@ -82,7 +88,7 @@ def test_stacked_scores_are_one_blend_and_a_restart_redoes_only_unfinished_month
 
 
 def test_cross_validation_scores_match_the_delivered_predictions(spark, supplied):
-    scores = frame(scoring.cross_validation_scores(spark, supplied), "fold")
+    scores = frame(scoring.cross_validation_scores(spark, supplied, **QUICK), "fold")
     rows = pd.read_parquet(stored_folders(spark, "out_of_fold")[-1]).sort_values(["source_year", "row_id"])
     assert rows["fold"].is_monotonic_increasing
     assert len(rows) == preparation.prepare_training_features(spark, supplied).count()
@@ -94,11 +100,58 @@ def test_cross_validation_scores_match_the_delivered_predictions(spark, supplied
 
 
 def test_the_scoring_model_beats_the_median_on_a_random_holdout(spark, supplied):
-    rows, error, baseline = scoring.random_holdout_scores(spark, supplied).first()
+    rows, error, baseline = scoring.random_holdout_scores(spark, supplied, **QUICK).first()
     assert rows == -(-preparation.prepare_training_features(spark, supplied).count() // 5)
     assert error < 0.95 * baseline
 
 
+def test_the_backtest_sees_no_label_of_its_quarter_or_later(spark, awkward, tmp_path):
+    tables = awkward_tables()
+    for name in ("transactions_2016", "transactions_2017"):
+        errors, dates = tables[name]["logerror"], tables[name]["transactiondate"]
+        changed = pc.if_else(pc.less(dates, date(2016, 10, 1)).fill_null(False), errors, pc.add(errors, 1))
+        tables[name] = tables[name].set_column(2, "logerror", changed)
+    found, relabelled = (
+        frame(scoring.backtest_parcel_scores(spark, folder, tree_count=3, l2=1.0), "source_year", "row_id")
+        for folder in (awkward, write_tables(tmp_path, tables))
+    )
+    pd.testing.assert_frame_equal(found.assign(logerror=found["logerror"] + 1), relabelled)
+
+    expected = plain_rows(awkward, f"{AUTUMN_SALES} AND parcelid IN (SELECT parcelid FROM score_template)")
+    history = plain_rows(awkward, "FROM sales WHERE transactiondate < '2016-10-01'")["logerror"]
+    low, high = history.quantile([0.25, 0.75])
+    kept = history[history.between(low - 2.5 * (high - low), high + 2.5 * (high - low), inclusive="neither")]
+    assert sorted(found["logerror"]) == sorted(expected["logerror"])
+    np.testing.assert_allclose(found["baseline"], kept.median())
+    assert found["prediction"].nunique() > 1 == found.groupby(["parcelid", "month"])["prediction"].nunique().max()
+
+
+def test_tuned_winners_are_blended_written_and_reused(spark, supplied, tmp_path):
+    def score(**options):
+        models = {"neighbors": {}, "ridge": {}, "boosted": {"tree_count": 6, "learning_rate": 0.5}}
+        scores = tuned_scoring.tune_stack_and_score_parcels(spark, supplied, models, folds=2, **options)
+        return frame(scores, "parcelid", "year", "month")
+
+    scores, stored = score(output_dir=str(tmp_path)), stored_folders(spark, "tuned_stack")
+    for model, parameter in {"neighbors": "neighbor_count", "ridge": "alpha", "boosted": "max_depth"}.items():
+        searched = pd.read_parquet(stored[-1] / "scores" / model).set_index(parameter)
+        assert set(scores[parameter]) == {searched["mean_mae"].idxmin()}
+    models, training = ["neighbors", "ridge", "boosted"], pd.read_parquet(stored[-1] / "training")
+    weights = np.linalg.lstsq(training[models], training["logerror"])[0]
+    np.testing.assert_allclose(scores["prediction"], scores[models] @ weights, atol=1e-12, equal_nan=False)
+    assert len(scores) == 3 * len(plain_rows(supplied, "FROM listed"))
+    assert_beats_the_median(scores, supplied)
+
+    written = read_csv(Path(current_delivery(spark, str(tmp_path))) / "scores_full")
+    np.testing.assert_array_equal(written[HEADER[1:]].to_numpy().ravel(), scores["prediction"])
+    assert score(reuse_stored=True).equals(scores) and stored_folders(spark, "tuned_stack") == stored
+
+
+@pytest.mark.parametrize("job", [scoring.backtest_parcel_scores, tuned_scoring.tune_stack_and_score_parcels])
+def test_without_training_rows_there_are_no_scores(spark, empty, job):
+    assert job(spark, empty).isEmpty()
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -106,6 +159,7 @@ def test_the_scoring_model_beats_the_median_on_a_random_holdout(spark, supplied)
         preparation.prepare_scoring_features,
         scoring.train_and_score_parcels,
         scoring.score_parcels_stacked,
+        tuned_scoring.tune_stack_and_score_parcels,
     ],
 )
 def test_other_scoring_years_are_refused(spark, tmp_path, job):
