@@ -1,44 +1,40 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris and others, 2014).
+"""Connected components by repeated hooking, shortcutting and contraction (Liu and Tarjan, 2019).
 
-Neither step adds edges, their number grows with the logarithm of a component's size, and a node's neighbours are
-only ever reduced to their minimum. A component may therefore hold any share of the nodes.
+No step adds edges, the number of steps grows only with the logarithm of a component's size, and a node's neighbours
+are only ever reduced to their minimum. A component may therefore hold any share of the nodes.
 """
 
-from itertools import cycle
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotline.operators.lookup import Lookup
+from lotline.operators.lookup import Lookup, row_bytes
 from lotline.session import measured
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame) -> Lookup:
     """For links between the nodes in two columns: each ``node`` with the smallest node of its ``component``.
 
-    The smallest nodes themselves have no row. The links are read several times, so they should be stored.
+    The smallest nodes themselves have no row. The links are read twice, so they should be stored.
     """
-    edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("component"))
-    edges, quiet_steps = edges.where(F.col("node") != F.col("component")), 0
-    steps = cycle([_skip_to_grandparent, _join_parents])
-    while quiet_steps < 2:
-        lowest = Lookup.of(edges.groupBy(F.col("node").alias("key")).agg(F.min("component").alias("lowest")))
-        moved = next(steps)(edges, lowest).groupBy("node", "component").agg(F.max("moved").alias("moved"))
-        edges, (any_moved,) = measured(moved, F.max("moved"))
-        quiet_steps = 0 if any_moved else quiet_steps + 1
-    return edges.drop("moved")
-
-
-def _skip_to_grandparent(edges: DataFrame, lowest: Lookup) -> DataFrame:
-    """Large star: point each edge past its lower end, to that end's lowest neighbour."""
-    joined = lowest.attach(edges.withColumn("key", F.col("component")), ["key"])
-    target = F.coalesce("lowest", "component")
-    return joined.select("node", target.alias("component"), F.col("lowest").isNotNull().alias("moved"))
-
-
-def _join_parents(edges: DataFrame, lowest: Lookup) -> DataFrame:
-    """Small star: link a node and all its lower neighbours to the lowest of them."""
-    joined = lowest.attach(edges.withColumn("key", F.col("node")), ["key"])
-    moved = F.col("component") != F.col("lowest")
-    source = F.when(moved, F.col("component")).otherwise(F.col("node"))
-    return joined.select(source.alias("node"), F.col("lowest").alias("component"), moved.alias("moved"))
+    edges = _downwards(links, *map(F.col, links.columns), F.lit(True))
+    while True:
+        edges, (moved, size) = measured(_step(edges), F.max("moved"), F.sum(row_bytes(edges)))
+        if not moved:
+            return Lookup(edges.toDF("node", "component", "moved").drop("moved"), size or 0)
+
+
+def _step(edges: DataFrame) -> DataFrame:
+    """A node's parent is its lowest neighbour. The edge to it skips to the grandparent; any other joins the parents."""
+    parents = Lookup.of(edges.groupBy(F.col("high").alias("child")).agg(F.min("low").alias("parent")))
+    for end in ("high", "low"):
+        edges = parents.attach(edges.withColumn("child", F.col(end)), ["child"])
+        edges = edges.withColumn(f"{end}_parent", F.coalesce("parent", end)).drop("parent")
+    to_parent = F.col("low") == F.col("high_parent")
+    source = F.when(to_parent, F.col("high")).otherwise(F.col("high_parent"))
+    altered = _downwards(edges, source, F.col("low_parent"), ~to_parent | (F.col("low_parent") != F.col("low")))
+    return altered.groupBy("high", "low").agg(F.max("moved").alias("moved"))
+
+
+def _downwards(rows: DataFrame, first: Column, second: Column, moved: Column) -> DataFrame:
+    ends = F.greatest(first, second).alias("high"), F.least(first, second).alias("low")
+    return rows.where(first != second).select(*ends, moved.alias("moved"))

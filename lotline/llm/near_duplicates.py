@@ -17,7 +17,7 @@ from lotline.llm.batches import Words, map_texts, mix, offsets_of
 from lotline.llm.identity import DOCUMENT_KEY, keyed, wrapped
 from lotline.llm.prefixes import PrefixIndex, least_overlap
 from lotline.operators.lookup import Lookup
-from lotline.session import materialize, release_shuffles
+from lotline.session import materialize
 
 # The screen counts this many times the share of a set's shingles that a partner may lack.
 SCREEN_MARGIN = 1.5
@@ -80,7 +80,7 @@ class JaccardJoin:
             sets.append(np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]]))
         return sets
 
-    def _members(self, docs: DataFrame) -> DataFrame:
+    def _numbered(self, docs: DataFrame) -> DataFrame:
         """Every row, numbered, with the ``node`` of its set: the number of the first row that has an equal one."""
         screened_below = min(int(2**64 * SCREEN_MARGIN * (100 - self.min_percent) / 100), 2**64 - 1)
 
@@ -98,35 +98,35 @@ class JaccardJoin:
         copies = Lookup.of(copies.where("n > 1").drop("n"))
         return copies.attach(rows, ["digest"]).withColumn("node", F.coalesce("node", "row"))
 
-    def _linkable(self, members: DataFrame) -> Lookup:
-        """One document for each node that may have a link.
+    def _members(self, docs: DataFrame) -> DataFrame:
+        """Every row with its node. The first row of each node is ``linkable`` if its set may have a link.
 
         A set cannot link if its whole shortest prefix consists of shingles that no other set has. For most sets,
         the shingles in a fixed range of hashes are enough to prove that, so the others need not be counted.
         """
-        nodes = members.where((F.col("row") == F.col("node")) & (F.col("n_shingles") > 0))
-        holders = nodes.select("node", F.explode("screened").alias("shingle")).groupBy("shingle")
-        holders = holders.agg(F.min("node").alias("node"), F.count("*").alias("holders"))
-        unshared = holders.where("holders = 1").groupBy("node").count()
+        rows, leads = self._numbered(docs), (F.col("row") == F.col("node")) & (F.col("n_shingles") > 0)
+        holders = rows.where(leads).select("row", F.explode("screened").alias("shingle")).groupBy("shingle")
+        holders = holders.agg(F.min("row").alias("row"), F.count("*").alias("holders"))
+        unshared = holders.where("holders = 1").groupBy("row").count()
         shareable = F.col("n_shingles") - F.coalesce("count", F.lit(0))
-        linkable = nodes.join(unshared, "node", "left")
-        linkable = linkable.where(shareable >= least_overlap(F.col("n_shingles"), self.min_percent))
-        return Lookup.of(linkable.select(*DOCUMENT_KEY, "node"))
+        linkable = leads & (shareable >= least_overlap(F.col("n_shingles"), self.min_percent))
+        rows = rows.join(unshared, "row", "left")
+        return materialize(rows.select(*DOCUMENT_KEY, "n_shingles", "row", "node", linkable.alias("linkable")))
 
     def _index(self, docs: DataFrame, members: DataFrame) -> PrefixIndex:
         def shingle(batch: pa.RecordBatch) -> dict:
             return {"node": batch["node"], "shingles": _lists(self.shingle_sets(batch["text"]))}
 
-        texts = self._linkable(members).attach(keyed(docs), DOCUMENT_KEY).dropna(subset="node")
+        linkable = Lookup.of(members.where("linkable").select(*DOCUMENT_KEY, "node"))
+        texts = linkable.attach(keyed(docs), DOCUMENT_KEY).dropna(subset="node")
         texts = texts.select("node", "text").dropDuplicates(["node"])
-        release_shuffles(docs.sparkSession)
         sets = map_texts(texts, shingle, "node bigint, shingles array<bigint>")
         return PrefixIndex.of(sets, self.min_percent, self.max_matches)
 
     def _grouped(self, docs: DataFrame) -> DataFrame:
         """Every row with the node that names its ``component``."""
         members = self._members(docs)
-        labelled = Lookup.of(self._index(docs, members).components()).attach(members, ["node"])
+        labelled = self._index(docs, members).components().attach(members, ["node"])
         return labelled.withColumn("component", F.coalesce("component", "node"))
 
     def _with_first(self, rows: DataFrame, group: str) -> DataFrame:

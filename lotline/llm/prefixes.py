@@ -1,14 +1,18 @@
 """An exact Jaccard join of sets by adaptive multi-match prefixes (Wang, Li and Feng, 2012).
 
 Order every set rarest shingle first. If two sets share at least ``a`` shingles, their first ``m`` shared ones lie
-among the first ``size - a + m`` of each. A longer prefix costs more postings but admits fewer pairs to verification,
-so each set picks its own ``m`` by estimated cost, and a pair has to match as often as the less demanding one asks.
+among the first ``size - a + m`` of each. Pairs are found by their first match, and have to show the others before
+their whole sets are fetched. A longer prefix costs more to compare but admits fewer pairs, so each set picks its own
+``m`` by estimated cost, and a pair has to match as often as the less demanding one asks.
 """
 
 import logging
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,95 +22,106 @@ from lotline.session import materialize, measured, release_shuffles
 
 log = logging.getLogger(__name__)
 
-# Comparing one shingle of a candidate pair costs about this share of joining one posting.
-VERIFICATION_COST = 0.02
+# Prefixes are joined outright if that gives no more rows than a step with pivots costs: so many, and so many per set.
+OUTRIGHT_MATCHES = (100_000, 16)
 
-# The remaining postings are joined outright once that yields no more than this many rows for each indexed set.
-MATCHES_PER_SET = 16
+SHINGLES_PER_BLOCK = 200_000
 
-_POSTING = ("node", "size", "matches", "position", "component")
+_POSTING = ("node", "size", "position", "component")
+_PREFIX = ("matches", "unshared", "prefix_end", "met")
 
 
 def least_overlap(size: Column, min_percent: int) -> Column:
     """How many shingles a set of this size shares with any set that it links with."""
-    return F.ceil(size.cast("bigint") * min_percent / 100).cast("int")
+    return F.ceil(size * min_percent / 100)
+
+
+def choose_prefix(others: np.ndarray, min_percent: int, max_matches: int) -> tuple[int, int, int, int]:
+    """The cheapest prefix of a set, given how many other sets hold each of its shingles, in ascending order.
+
+    Returns the matches it asks for, the number of shingles that no other set has, its length, and a bound on the
+    pairs that its first match finds. Each such pair compares the prefix, and each that is admitted the whole set. Of
+    the postings that a prefix meets, at most one in ``matches`` can be an admitted pair.
+    """
+    size = len(others)
+    overlap = math.ceil(size * min_percent / 100)
+    matches = np.arange(1, min(overlap, max_matches) + 1)
+    lengths = size - overlap + matches
+    met = np.cumsum(others)[lengths - 1]
+    best = np.argmin(met[0] * lengths + np.minimum(met[0], met / matches) * size)
+    return matches[best], np.count_nonzero(others == 0), lengths[best], met[0]
 
 
 @dataclass(frozen=True)
 class PrefixIndex:
-    """Sets (``node``, ``shingles``) and their prefixes. Two link if they share ``min_percent`` of their union."""
+    """Ordered sets with their prefixes. Two sets link if they share ``min_percent`` of their union."""
 
     sets: DataFrame
-    prefixes: DataFrame
     set_count: int
+    match_count: int
     min_percent: int
 
     @classmethod
     def of(cls, sets: DataFrame, min_percent: int, max_matches: int) -> "PrefixIndex":
-        """Choose every set's prefix. Shingles of one set alone come first and match nothing, so they are skipped."""
-        sets = materialize(sets)
-        uses = sets.select("node", F.size("shingles").alias("size"), "shingles")
-        uses = uses.select("node", "size", F.explode("shingles").alias("shingle"))
+        """Index rows of ``node`` and ``shingles``. A set whose shortest prefix meets no other cannot link."""
+
+        def choose(block: pa.Table) -> pa.Table:
+            nodes, others, shingles = (block[name].to_numpy() for name in ("node", "others", "shingle"))
+            order = np.lexsort((shingles, others, nodes))
+            starts = np.flatnonzero(np.diff(nodes[order], prepend=-1))
+            chosen = [choose_prefix(own, min_percent, max_matches) for own in np.split(others[order], starts[1:])]
+            ordered = pa.ListArray.from_arrays(np.append(starts, len(order)), shingles[order])
+            columns = [nodes[order][starts], *np.array(chosen, np.int64).T.copy(), ordered]
+            return pa.table(columns, ["node", *_PREFIX, "shingles"])
+
+        sets, (total,) = measured(sets, F.sum(F.size("shingles")))
+        release_shuffles(sets.sparkSession)
+        uses = sets.select("node", F.explode("shingles").alias("shingle"))
         shared = uses.groupBy("shingle").count().where(F.col("count") > 1)
-        counted = salted_join(uses, shared, ["shingle"], shared).dropna(subset="count")
-        ordered = F.sort_array(F.collect_list(F.struct("count", "shingle")))
-        ranked = counted.groupBy("node", "size").agg(ordered.alias("ordered"))
-
-        overlap = least_overlap(F.col("size"), min_percent)
-        spare = F.size("ordered") - overlap
-
-        def cost(matches: Column) -> Column:
-            """The postings that the prefix meets; at most one in ``matches`` of them can become a candidate."""
-            counts = F.slice("ordered.count", 1, spare + matches)
-            met = F.aggregate(counts, F.lit(0.0), lambda total, holders: total + holders - 1)
-            return F.struct(met + met / matches * F.col("size") * VERIFICATION_COST, matches.alias("matches"))
-
-        options = F.sequence(F.lit(1), F.least(overlap, F.lit(max_matches)))
-        chosen = ranked.where(spare >= 0).withColumn("matches", F.array_min(F.transform(options, cost))["matches"])
-        prefixes = chosen.select(
-            "node",
-            "size",
-            "matches",
-            (F.col("size") - F.size("ordered")).alias("skipped"),
-            F.slice("ordered.shingle", 1, spare + F.col("matches")).alias("prefix"),
-        )
-        prefixes, (set_count,) = measured(prefixes, F.count("*"))
-        return cls(sets, prefixes, set_count, min_percent)
+        counted = salted_join(uses, shared, ["shingle"], shared)
+        counted = counted.select("node", "shingle", F.coalesce(F.col("count") - 1, F.lit(0)).alias("others"))
+        blocks = counted.groupBy(F.pmod(F.xxhash64("node"), F.lit((total or 0) // SHINGLES_PER_BLOCK + 1)))
+        schema = ", ".join([*(f"{name} bigint" for name in ("node", *_PREFIX)), "shingles array<bigint>"])
+        chosen = blocks.applyInArrow(choose, schema).where(F.col("prefix_end") - F.col("unshared") >= F.col("matches"))
+        chosen, (set_count, match_count) = measured(chosen, F.count("*"), F.sum(F.col("met").cast("double")))
+        return cls(chosen, set_count, int(match_count or 0), min_percent)
 
     def links(self) -> DataFrame:
         """Every linked pair once: ``node``, ``other_node`` and their ``similarity``."""
-        postings = self._postings(None)
+        postings = self._postings()
         return self._verified(self._candidates(self._meetings(postings), postings))
 
-    def components(self) -> DataFrame:
+    def components(self) -> Lookup:
         """Each linked ``node`` with the smallest node of its ``component``, which itself has no row.
 
         A group of near copies has quadratically many links, of which a spanning tree is enough. So the holders of
         each shingle are first compared with one pivot among them, which connects most of such a group. That repeats
         while it pays. At the end, every candidate pair that is not connected yet is verified, so no link is lost.
         """
-        postings, labels, open_before = self._postings(None), None, float("inf")
-        for attempt in count():
-            labels = self._connect(self._pivot_candidates(postings, attempt), labels)
+        affordable = OUTRIGHT_MATCHES[0] + OUTRIGHT_MATCHES[1] * self.set_count
+        if self.match_count <= affordable:
+            return self._connect(self.links())
+        postings, labels, attempt = self._postings(), None, 0
+        open_matches, open_before = self.match_count, math.inf
+        while affordable < open_matches < 0.75 * open_before:
+            labels = self._connect(self._verified(self._pivot_pairs(postings, attempt)), labels)
             postings = materialize(self._unsettled(self._postings(labels)))
-            meetings, (open_matches,) = measured(self._meetings(postings), F.coalesce(F.sum("holders"), F.lit(0)))
-            log.info("%d prefix matches are open after %d choices of pivots", open_matches, attempt + 1)
-            if open_matches <= MATCHES_PER_SET * self.set_count or open_matches > 0.75 * open_before:
-                return self._connect(self._candidates(meetings, postings), labels) if open_matches else labels
-            open_before = open_matches
-
-    def _postings(self, labels: DataFrame | None) -> DataFrame:
-        """One row per shingle of a prefix, with its position in the set and the set's component so far."""
-        if labels is None:
-            labelled = self.prefixes.withColumn("component", F.col("node"))
-        else:
-            labelled = Lookup.of(labels).attach(self.prefixes, ["node"])
-        return labelled.select("*", F.posexplode("prefix").alias("index", "shingle")).select(
+            meetings, (holders,) = measured(self._meetings(postings), F.sum(F.col("holders").cast("double")))
+            open_matches, open_before, attempt = holders or 0, open_matches, attempt + 1
+            log.info("%d prefix matches are open after %d choices of pivots", open_matches, attempt)
+        return self._connect(self._verified(self._candidates(meetings, postings)), labels) if open_matches else labels
+
+    def _postings(self, labels: Lookup | None = None) -> DataFrame:
+        """One row per shingle that can be a first match, with its position in the set and the set's component."""
+        size = F.size("shingles")
+        shortest = _shared_before(size - least_overlap(size.cast("bigint"), self.min_percent) + 1)
+        sets = self.sets.select("node", size.alias("size"), "unshared", shortest.alias("prefix"))
+        sets = labels.attach(sets, ["node"]) if labels else sets.withColumn("component", F.col("node"))
+        return sets.select("*", F.posexplode("prefix").alias("index", "shingle")).select(
             "shingle",
             "node",
             "size",
-            "matches",
-            (F.col("skipped") + F.col("index")).alias("position"),
+            (F.col("unshared") + F.col("index")).alias("position"),
             F.coalesce("component", "node").alias("component"),
             F.lit(True).alias("probes"),
         )
@@ -114,24 +129,21 @@ class PrefixIndex:
     def _unsettled(self, postings: DataFrame) -> DataFrame:
         """The postings of shingles that several components hold. Only those outside the largest one need to probe."""
         holders = postings.groupBy("shingle", "component").count().groupBy("shingle")
-        largest = F.max(F.struct("count", "component"))["component"]
-        split = holders.agg(largest.alias("largest"), F.count("*").alias("components")).where("components > 1")
-        unsettled = Lookup.of(split.drop("components")).attach(postings, ["shingle"]).dropna(subset="largest")
-        return unsettled.withColumn("probes", F.col("component") != F.col("largest")).drop("largest")
+        split = holders.agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("components"))
+        unsettled = Lookup.of(split.where("components > 1").drop("components")).attach(postings, ["shingle"])
+        unsettled = unsettled.withColumn("probes", F.col("component") != F.col("largest"))
+        return unsettled.dropna(subset="largest").drop("largest")
 
-    def _pivot_candidates(self, postings: DataFrame, attempt: int) -> DataFrame:
-        """The candidates among the pairs of a set and the pivot of one of its shingles.
+    def _pivot_pairs(self, postings: DataFrame, attempt: int) -> DataFrame:
+        """Each set with the pivots of its shingles.
 
         The first pivot is the holder with the fewest rarer shingles, which tends to be the original of a group.
         """
         preference = F.xxhash64("node", F.lit(attempt)) if attempt else F.col("position")
         pivot = F.min(F.struct(preference.alias("preference"), *_as_other(_POSTING))).alias("pivot")
-        pivots = postings.where("probes").groupBy("shingle").agg(pivot).select("shingle", "pivot.*")
-        paired = salted_join(postings, pivots, ["shingle"]).where(F.col("component") != F.col("other_component"))
-        pairs = materialize(_ordered_pairs(paired.where(self._early_enough())).distinct())
-        both = _with_both_sides(pairs, self.prefixes, ["matches", "prefix"])
-        shared = F.size(F.array_intersect("prefix", "other_prefix"))
-        return both.where(shared >= F.least("matches", "other_matches")).select(*pairs.columns)
+        pivots = Lookup.of(postings.where("probes").groupBy("shingle").agg(pivot).select("shingle", "pivot.*"))
+        paired = pivots.attach(postings, ["shingle"]).where(F.col("component") != F.col("other_component"))
+        return _ordered_pairs(paired.where(self._early_enough()))
 
     def _meetings(self, postings: DataFrame) -> DataFrame:
         """Each probing posting with every set size at which it may find a match, and the ``holders`` there.
@@ -140,64 +152,75 @@ class PrefixIndex:
         """
         sizes = postings.groupBy("shingle", F.col("size").alias("other_size")).agg(
             F.min("position").alias("other_position"),
-            F.max("matches").alias("other_matches"),
             F.when(F.min("component") == F.max("component"), F.min("component")).alias("only_component"),
             F.count("*").alias("holders"),
         )
-        met = salted_join(postings.where("probes"), sizes, ["shingle"])
+        met = Lookup.of(sizes).attach(postings.where("probes"), ["shingle"]).dropna(subset="holders")
         met = met.where(self._early_enough() & ~F.col("component").eqNullSafe(F.col("only_component")))
         return met.select("shingle", *_POSTING, "other_size", "holders")
 
     def _candidates(self, meetings: DataFrame, postings: DataFrame) -> DataFrame:
-        """The pairs from different components whose prefixes match often enough."""
+        """The pairs from different components that have a first match."""
         others = postings.select("shingle", *_as_other([*_POSTING, "probes"]))
-        matched = salted_join(meetings, others, ["shingle", "other_size"]).where(
+        matched = meetings.join(others, ["shingle", "other_size"]).where(
             (F.col("component") != F.col("other_component"))
             & (~F.col("other_probes") | (F.col("node") < F.col("other_node")))
             & self._early_enough()
         )
-        counted = matched.withColumn("needed", F.least("matches", "other_matches"))
-        counted = _ordered_pairs(counted, "needed").groupBy("node", "other_node", "needed").count()
-        return counted.where(F.col("count") >= F.col("needed")).select("node", "other_node")
+        return _ordered_pairs(matched)
+
+    def _overlap(self) -> Column:
+        """How many shingles two linked sets of these sizes share at least."""
+        return F.ceil((F.col("size").cast("bigint") + F.col("other_size")) * self.min_percent / (100 + self.min_percent))
 
     def _early_enough(self) -> Column:
-        """Whether a shingle lies where one of the first shared ones would, if sets of these two sizes were linked."""
-        sizes = F.col("size").cast("bigint") + F.col("other_size")
-        overlap = F.ceil(sizes * self.min_percent / (100 + self.min_percent))
+        """Whether enough shingles follow in both sets for this one to be the first match of a link."""
         remaining = F.least(F.col("size") - F.col("position"), F.col("other_size") - F.col("other_position"))
-        return remaining + F.least("matches", "other_matches") > overlap
-
-    def _verified(self, candidates: DataFrame) -> DataFrame:
-        both = _with_both_sides(materialize(candidates), self.sets, ["shingles"])
-        shared = F.size(F.array_intersect("shingles", "other_shingles")).cast("bigint")
-        sizes = F.size("shingles").cast("bigint") + F.size("other_shingles")
-        linked = both.where((100 + self.min_percent) * shared >= self.min_percent * sizes)
-        return linked.select("node", "other_node", (shared / (sizes - shared)).alias("similarity"))
-
-    def _connect(self, candidates: DataFrame, labels: DataFrame | None) -> DataFrame:
-        """The components after adding the links among the candidates."""
-        release_shuffles(candidates.sparkSession)
-        links, (link_count,) = measured(self._verified(candidates).drop("similarity"), F.count("*"))
+        return remaining >= self._overlap()
+
+    def _admitted(self, pairs: DataFrame) -> DataFrame:
+        """The pairs whose prefixes, shortened as far as their two sizes allow, match often enough."""
+        prefix, needed = _shared_before(F.col("prefix_end")).alias("prefix"), F.least("matches", "other_matches")
+        both = _with_both_sides(pairs, self.sets, "matches", "unshared", prefix)
+
+        def shortened(side: str) -> Column:
+            length = F.col(f"{side}size") - self._overlap() + needed - F.col(f"{side}unshared")
+            return F.slice(f"{side}prefix", 1, F.greatest(length, F.lit(0)).cast("int"))
+
+        matches = F.size(F.array_intersect(shortened(""), shortened("other_")))
+        return both.where(matches >= needed).select(*pairs.columns)
+
+    def _verified(self, pairs: DataFrame) -> DataFrame:
+        """The links among some pairs."""
+        shared = F.size(F.array_intersect("shingles", "other_shingles"))
+        linked = _with_both_sides(self._admitted(pairs), self.sets, "shingles").where(shared >= self._overlap())
+        similarity = shared / (F.col("size") - shared + F.col("other_size"))
+        return linked.select("node", "other_node", similarity.alias("similarity"))
+
+    def _connect(self, links: DataFrame, labels: Lookup | None = None) -> Lookup:
+        """The components after adding some links."""
+        release_shuffles(links.sparkSession)
+        links, (link_count,) = measured(links.drop("similarity"), F.count("*"))
         if labels is None:
             return connected_components(links)
-        return connected_components(links.union(labels)) if link_count else labels
+        return connected_components(links.union(labels.table)) if link_count else labels
+
+
+def _shared_before(end: Column) -> Column:
+    """A set's shingles up to a position, without the first ones, which no other set has."""
+    return F.slice("shingles", (F.col("unshared") + 1).cast("int"), (end - F.col("unshared")).cast("int"))
+
+
+def _with_both_sides(pairs: DataFrame, sets: DataFrame, *columns: Column | str) -> DataFrame:
+    """Add both sets' size and some columns. A set has one row, so adaptive execution can split a pivot's pairs."""
+    own = sets.select("node", F.size("shingles").alias("size"), *columns)
+    return pairs.join(own.select(*_as_other(own.columns)), "other_node").join(own, "node")
 
 
-def _as_other(names: list[str] | tuple[str, ...]) -> list[Column]:
+def _as_other(names: Sequence[str]) -> list[Column]:
     return [F.col(name).alias(f"other_{name}") for name in names]
 
 
-def _ordered_pairs(rows: DataFrame, *more: str) -> DataFrame:
+def _ordered_pairs(rows: DataFrame) -> DataFrame:
     ends = ("node", "other_node")
-    return rows.select(F.least(*ends).alias("node"), F.greatest(*ends).alias("other_node"), *more)
-
-
-def _with_both_sides(pairs: DataFrame, table: DataFrame, names: list[str]) -> DataFrame:
-    """Add some columns of both nodes to stored pairs. Where few nodes are involved, only their rows are shuffled."""
-    involved = Lookup.of(pairs.select(F.explode(F.array("node", "other_node")).alias("node")).distinct())
-    own = involved.narrow(table.select("node", *names), ["node"])
-    joined = pairs
-    for side in (own, own.select(*_as_other(own.columns))):
-        key = side.columns[0]
-        joined = salted_join(joined, side, [key], pairs.groupBy(key).count())
-    return joined
+    return rows.select(F.least(*ends).alias("node"), F.greatest(*ends).alias("other_node")).distinct()
