@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotline.llm.batches import map_texts
+from lotline.session import materialize
 
 UNDETERMINED = "und"
 
@@ -27,6 +28,8 @@ MAX_LANGUAGES = 500
 _LONGEST, _BITS = 4, 16
 _BLANK = 1
 
+_BANDS_PER_DOUBLING = 4
+
 
 @dataclass(frozen=True)
 class LanguageProfiles:
@@ -44,9 +47,9 @@ class LanguageProfiles:
         if docs.select("lang").dropna().distinct().count() > MAX_LANGUAGES:
             raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
         partial = map_texts(labelled, _counts_by_language, "lang string, ngram bigint, count bigint", 2**20)
-        totals = partial.groupBy("lang", "ngram").agg(F.sum("count").alias("count"))
-        order = Window.partitionBy("lang").orderBy(F.desc("count"), "ngram")
-        top = totals.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= profile_size).toArrow()
+        totals = materialize(partial.groupBy("lang", "ngram").agg(F.sum("count").alias("count")))
+        rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "ngram"))
+        top = _contenders(totals, profile_size).withColumn("rank", rank).where(F.col("rank") <= profile_size).toArrow()
 
         languages, columns = np.unique(top["lang"].to_numpy(), return_inverse=True)
         ngrams, rows = np.unique(top["ngram"].to_numpy(), return_inverse=True)
@@ -102,6 +105,16 @@ def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(ngrams).view(np.int64), np.concatenate(counts)
 
 
+def _contenders(totals: DataFrame, profile_size: int) -> DataFrame:
+    """Leave out the n-grams that a whole profile of others surely outranks, so that no task sorts all of a language."""
+    band = F.floor(F.log2("count") * _BANDS_PER_DOUBLING).alias("band")
+    bands = totals.groupBy("lang", band).agg(F.count("*").alias("ngrams"), F.min("count").alias("lowest"))
+    ahead = F.sum("ngrams").over(Window.partitionBy("lang").orderBy(F.desc("band"))) - F.col("ngrams")
+    reached = bands.withColumn("ahead", ahead).where(F.col("ahead") < profile_size)
+    limits = reached.groupBy("lang").agg(F.min("lowest").alias("lowest"))
+    return totals.join(F.broadcast(limits), "lang").where(F.col("count") >= F.col("lowest"))
+
+
 def _counts_by_language(batch: pa.RecordBatch) -> dict:
     texts = defaultdict(list)
     for language, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True):
