@@ -28,12 +28,14 @@ from pyspark.sql import functions as F
 
 from lotline.llm.expressions import indexes, let, record
 from lotline.llm.json_schema import violations
+from lotline.operators.lookup import Lookup
 from lotline.session import materialize
 
 RESULT_ROLE = "tool"
 
 _CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 _CALL_KEY = ["conv_id", "call_id"]
+_PLACE_AND_NAME = ("turn", "step", "name")
 
 
 def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
@@ -44,38 +46,23 @@ def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Mapping]) -> Data
     ``kind`` tells the three apart. ``json`` has sorted keys, no white space and no null fields.
     """
     events = materialize(_events(messages, schemas))
-    events = events.join(_unmet_dependencies(events), "event", "left")
-    has_key = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
-    # Rows without a key would all meet in one task of the join, so they go around it.
-    linked = events.where(has_key).join(_links(events).hint("shuffle_hash"), _CALL_KEY, "left")
-    rows = linked.unionByName(events.where(~has_key), allowMissingColumns=True)
-
-    is_call, is_result = F.col("kind") == "call", F.col("kind") == "result"
-    is_first = F.col("event") == F.when(is_call, F.col("call.event")).otherwise(F.col("result.event"))
-    answers = is_result & is_first & F.col("call").isNotNull()
-    problems = _named_flags(
-        unknown_dependency=F.col("unmet"),
-        missing_id=(is_call | is_result) & ~has_key,
-        duplicate_id=~is_first,
-        missing_result=is_call & has_key & F.col("result").isNull(),
-        orphan_result=is_result & has_key & F.col("call").isNull(),
-    )
     canonical = record(
         arguments=F.parse_json("arguments"),
         content=F.col("content"),
         depends_on=F.when(F.size("depends_on") > 0, F.col("depends_on")),
         id=F.col("call_id"),
-        name=F.when(answers, F.col("call.name")).otherwise(F.col("name")),
+        name=F.coalesce("call_name", "name"),
         role=F.col("role"),
         type=F.col("kind"),
     )
-    return rows.select(
+    linked = Lookup.of(_findings(events)).attach(events, ["event"])
+    return linked.select(
         "conv_id",
-        F.when(answers, F.col("call.turn")).otherwise(F.col("turn")).alias("turn"),
-        F.when(answers, F.col("call.step") + 1).otherwise(F.col("step")).alias("step"),
+        F.when(F.col("call_step").isNotNull(), F.col("call_turn")).otherwise(F.col("turn")).alias("turn"),
+        F.coalesce(F.col("call_step") + 1, "step").alias("step"),
         "kind",
         "call_id",
-        F.concat("problems", problems).alias("problems"),
+        F.concat("problems", F.coalesce("link_problems", F.array())).alias("problems"),
         F.to_json(canonical, {"ignoreNullFields": "true"}).alias("json"),
     )
 
@@ -149,9 +136,34 @@ def _in_dependency_order(calls: Column) -> Column:
     )
 
 
+def _findings(events: DataFrame) -> DataFrame:
+    """The results that answer a call, with its place and name, and the events whose links are faulty.
+
+    Only ids take part in these joins. Contents stay where they are, unless the findings are too many to broadcast.
+    """
+    has_key = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
+    # Rows without a key would all meet in one task of the join, so they go around it.
+    linked = events.where(has_key).join(_links(events).hint("shuffle_hash"), _CALL_KEY, "left")
+    rows = linked.unionByName(events.where(~has_key & (F.col("kind") != "message")), allowMissingColumns=True)
+
+    is_call = F.col("kind") == "call"
+    is_first = F.col("event") == F.when(is_call, F.col("call.event")).otherwise(F.col("result.event"))
+    answered = [F.when(~is_call & is_first, F.col(f"call.{name}")).alias(f"call_{name}") for name in _PLACE_AND_NAME]
+    problems = _named_flags(
+        unknown_dependency=F.col("unmet"),
+        missing_id=~has_key,
+        duplicate_id=~is_first,
+        missing_result=is_call & has_key & F.col("result").isNull(),
+        orphan_result=~is_call & has_key & F.col("call").isNull(),
+    )
+    found = rows.join(_unmet_dependencies(events), "event", "left")
+    found = found.select("event", *answered, problems.alias("link_problems"))
+    return found.where(F.col("call_step").isNotNull() | (F.size("link_problems") > 0))
+
+
 def _firsts(events: DataFrame, kind: str) -> DataFrame:
     """The earliest event of a kind for each id, as a struct named after the kind. Content decides ties."""
-    first = F.min(F.struct("turn", "step", "name", F.xxhash64("arguments", "depends_on", "content", "role"), "event"))
+    first = F.min(F.struct(*_PLACE_AND_NAME, F.xxhash64("arguments", "depends_on", "content", "role"), "event"))
     return events.where(F.col("kind") == kind).dropna(subset=_CALL_KEY).groupBy(*_CALL_KEY).agg(first.alias(kind))
 
 
