@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lotline.llm.batches import bytes_of, offsets_of, places_within, runs_of
 from lotline.shipping import ship_package

@@ -126,7 +126,7 @@ def shard_assignments(
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every document by the quality rules. ``base_failed`` marks those that are too short or too repetitive."""
+    """Hold every document against the quality rules. ``base_failed`` marks the too short and the too repetitive."""
     base_failed = F.arrays_overlap("broken_rules", F.lit([rule.figure for rule in quality.BASE_RULES]))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return quality.assess(corpus.documents(spark, data_dir)).select(

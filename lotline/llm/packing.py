@@ -128,10 +128,10 @@ class Packer:
         lengths = np.diff(offsets) // id_type.itemsize
         windows, base = self.windows(lengths.tolist()), block["block"][0].as_py() << _BLOCK_SHIFT
         rows = []
-        for number, (window, step) in enumerate(zip(windows, self.steps(windows), strict=True)):
+        for number, (window, step) in enumerate(zip(windows, self.steps(windows), strict=True), start=base):
             offset = 0
             for piece in window.pieces:
-                rows.append((piece.document, piece.start, piece.length, base + number, offset, window.tier, base + step))
+                rows.append((piece.document, piece.start, piece.length, number, offset, window.tier, base + step))
                 offset += piece.length
         # In document order, the pieces tile the block's ids.
         document, start, length, *place = np.array(sorted(rows), np.int64).T.copy()
@@ -144,8 +144,8 @@ def sequences(pieces: DataFrame) -> DataFrame:
     """One row per sequence, as a trainer reads it: its unpadded ``ids`` and the ``piece_lengths`` for masking."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("parts")
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
-    keys = ["step_id", "sequence_id", "tier"]
-    return pieces.groupBy(*keys).agg(parts).select(*keys, F.col("parts.length").alias("piece_lengths"), ids.alias("ids"))
+    gathered = pieces.groupBy("step_id", "sequence_id", "tier").agg(parts)
+    return gathered.withColumns({"piece_lengths": F.col("parts.length"), "ids": ids}).drop("parts")
 
 
 def _fill(gap: int, waiting: list[Piece]) -> list[Piece]:

@@ -171,7 +171,8 @@ class PrefixIndex:
 
     def _overlap(self) -> Column:
         """How many shingles two linked sets of these sizes share at least."""
-        return F.ceil((F.col("size").cast("bigint") + F.col("other_size")) * self.min_percent / (100 + self.min_percent))
+        sizes = F.col("size").cast("bigint") + F.col("other_size")
+        return F.ceil(sizes * self.min_percent / (100 + self.min_percent))
 
     def _early_enough(self) -> Column:
         """Whether enough shingles follow in both sets for this one to be the first match of a link."""

@@ -66,7 +66,7 @@ RULES = (
 def assessment(text: Column | str, rules: Sequence[Rule] = RULES, stop_words: Collection[str] = STOP_WORDS) -> Column:
     """A struct of a text's ``counts``, its ``ratios``, and the figures of the rules that it has ``broken``."""
 
-    def judge(counts: Column) -> Column:
+    def verdict(counts: Column) -> Column:
         ratios = {name: F.try_divide(counts[above], counts[below]) for name, (above, below) in RATIOS.items()}
         broken = [F.when(rule.broken_by(ratios.get(rule.figure, counts[rule.figure])), rule.figure) for rule in rules]
         return F.struct(
@@ -81,7 +81,7 @@ def assessment(text: Column | str, rules: Sequence[Rule] = RULES, stop_words: Co
         pieces_between(text, f"[{WHITESPACE}]+").alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{WHITESPACE}]")).alias("lines"),
     )
-    return let(let(parts, lambda part: _counts(part["text"], part["words"], part["lines"], stop_words)), judge)
+    return let(let(parts, lambda part: _counts(part["text"], part["words"], part["lines"], stop_words)), verdict)
 
 
 def assess(docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Collection[str] = STOP_WORDS) -> DataFrame:

@@ -36,7 +36,8 @@ def test_every_stage_takes_effect_and_a_second_run_resumes(spark, tmp_path, monk
         assert docs["n_chars"].equals(docs["text"].str.len())
 
     tokenizer = Tokenizer.from_str(Vocabulary.load().definition)
-    restored = [tokenizer.decode(np.frombuffer(b"".join(own), "<u4")[:-1]) for _, own in pieces.groupby("doc_id")["ids"]]
+    ids = pieces.groupby("doc_id")["ids"].agg(b"".join)
+    restored = [tokenizer.decode(np.frombuffer(own, "<u4")[:-1]) for own in ids]
     assert restored == [CLEAN, CARELESS.replace("hunter2hunter2", "[SECRET]")]
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, pytest.fail) for name, _ in corpus_pipeline.STAGES])

@@ -22,7 +22,8 @@ def plain_counts(text: str | None) -> list[int]:
 
 
 def test_counts_of_odd_texts(spark):
-    texts = [*ODD_TEXTS, "a a a a", "a b c\na b c\n \n \na b c\r\nA b c", "ab c d a bc d", " ".join(prose(1, 30_000) * 2)]
+    texts = [*ODD_TEXTS, "a a a a", "a b c\na b c\n \n \na b c\r\nA b c", "ab c d a bc d"]
+    texts.append(" ".join(prose(1, 30_000) * 2))
     found = by_id(quality.assess(documents(spark, texts)))
     assert [[row[name] for name in COUNTS] for row in found] == list(map(plain_counts, texts))
     assert not any(row.kept for row in found)

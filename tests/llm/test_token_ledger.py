@@ -8,6 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from lotline.llm import jobs
 from lotline.llm.commits import CommitLog
 from lotline.llm.token_ledger import TokenLedger, count_tokens, count_words
 from lotline.llm.tokenizing import Vocabulary
@@ -50,7 +51,7 @@ def test_a_failed_batch_changes_nothing_and_a_repeated_one_counts_once(spark, tm
         patch.setattr(CommitLog, "write", lambda *_: 1 / 0)
         ledger.commit("first", counts)
     assert totals_of(ledger) == {}
-    assert [ledger.commit("first", counts), ledger.commit("empty"), ledger.commit("first", counts)] == [True, True, False]
+    assert ledger.commit("first", counts) and ledger.commit("empty") and not ledger.commit("first", counts)
     assert totals_of(ledger) == {("web", "de", "v1"): (2, 7), ("web", "en", "v1"): (2, 2)}
 
 
@@ -68,3 +69,9 @@ def test_counts_of_odd_texts(spark):
     encoded = Tokenizer.from_str(vocabulary.definition).encode_batch([text or "" for text in ODD_TEXTS])
     assert [row.n_tokens for row in by_id(count_tokens(docs, vocabulary))] == list(map(len, encoded))
     assert [row.n_tokens for row in by_id(count_words(docs))] == [len(words_of(text)) for text in ODD_TEXTS]
+
+
+def test_counting_the_same_documents_in_another_batch_changes_no_total(spark, supplied, tmp_path):
+    first, second = (jobs.update_token_totals(spark, supplied, str(tmp_path), batch).collect() for batch in "ab")
+    assert sorted(first) == sorted(second)
+    assert sum(row.n_docs for row in first) == spark.read.parquet(f"{supplied}/documents.parquet").count()

@@ -48,7 +48,8 @@ def transcript(spark, messages):
 def test_results_follow_their_calls_in_dependency_order_as_canonical_json(spark):
     weather = call("b", "a", name="weather", arguments='{ "days": 2.0,\n"city": "K\\u00f6ln" }')
     question = (1, 0, "user", 'Rain, or "sun"?', None, None)
-    found = transcript(spark, [answers(1, 2, "b", "rain"), answers(1, 3, "a"), asks(1, 1, weather, call("a")), question])
+    results = [answers(1, 2, "b", "rain"), answers(1, 3, "a")]
+    found = transcript(spark, [*results, asks(1, 1, weather, call("a")), question])
     assert [row.json for row in found] == [
         '{"content":"Rain, or \\"sun\\"?","role":"user","type":"message"}',
         '{"role":"assistant","type":"message"}',
@@ -110,7 +111,8 @@ def test_arguments_are_held_against_every_keyword(spark):
         '{"city": "r"}': ["$.city: minLength", "$.city: pattern"],
         '{"days": 0.5, "other": 1}': ["$.city: required", "$.days: minimum", "$.days: type", "$: additionalProperties"],
         '{"city": "Rome", "days": "9"}': ["$.days: type"],
-        '{"city": "Rome", "days": 8, "units": ["f", "1", 1, 1]}': ["$.days: maximum", "$.units: maxItems", "$.units[]: enum"],
+        '{"city": "Rome", "days": 8}': ["$.days: maximum"],
+        '{"city": "Rome", "units": ["f", "1", 1, 1]}': ["$.units: maxItems", "$.units[]: enum"],
         '{"city": "Rome", "extra": {"a": 0}}': ["$.extra.*: type"],
         "[]": ["$: type"],
     }
