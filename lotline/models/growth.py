@@ -153,7 +153,7 @@ class Grove:
         return self.rules.min_leaf_rows if self.rules.min_leaf_rows > 1 else math.ulp(0.0)
 
     def _cumulated(self, measure: Measure, some: slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Some measured leaves and any siblings that follow from them, their features, and their sums up to each bin."""
+        """Some measured leaves and any siblings that follow from them, with their features and sums up to each bin."""
         leaves = self.measured[some]
         features = self.rules.drawn_features(self.keys[leaves if self.rules.draw_per_split else self.owner[leaves]])
         sums = measure(leaves, features).cumsum(axis=3)
