@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotline.operators.key_filter import split_by_keys
 from lotline.session import measured
 from lotline.sources.store import read_json, write_json
 
@@ -22,7 +23,7 @@ HOT_KEYS = 100_000
 
 @dataclass(frozen=True)
 class Lookup:
-    """A computed table of scalars and arrays of numbers, with its measured size."""
+    """A computed table of scalars and flat arrays, with its measured size. In every join, null matches null."""
 
     table: DataFrame
     size_bytes: int
@@ -39,11 +40,27 @@ class Lookup:
         return self.size_bytes <= BROADCAST_LIMIT_BYTES
 
     def narrow(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """If the table is small, drop the rows whose keys it lacks, so that they never reach a later shuffle."""
-        return _join(rows, F.broadcast(self.table), keys, "left_semi") if self.is_small else rows
+        """Keep rows whose keys the table lacks from a later shuffle. A large table lets some of them through."""
+        if self.is_small:
+            return _join(rows, F.broadcast(self.table), keys, "left_semi")
+        possible, _ = split_by_keys(rows, self.table, keys)
+        return possible
+
+    def match(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Inner-join the table to the rows. If it is large, only the rows that may match are shuffled."""
+        if self.is_small:
+            return _join(rows, F.broadcast(self.table), keys, "inner")
+        return salted_join(self.narrow(rows, keys), self.table, keys, how="inner")
+
+    def exclude(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose keys the table lacks. If it is large, only the rows that may match are shuffled."""
+        if self.is_small:
+            return _join(rows, F.broadcast(self.table), keys, "left_anti")
+        possible, absent = split_by_keys(rows, self.table, keys)
+        return absent.union(salted_join(possible, self.table, keys, how="left_anti"))
 
     def attach(self, rows: DataFrame, keys: Sequence[str], counted: DataFrame | None = None) -> DataFrame:
-        """Left-join the table to the rows on the keys, with null matching null.
+        """Left-join the table to the rows on the keys.
 
         In a chain of lookups, pass the rows before the first as ``counted``: hot keys are then sought in those.
         """
@@ -81,8 +98,10 @@ class Lookups:
         return cls(spark.read.parquet(f"{folder}/table"), read_json(spark, f"{folder}/sizes.json"))
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], counts: DataFrame | None = None) -> DataFrame:
-    """A left shuffle join in which the entry of a hot key is copied to as many tasks as its rows need.
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], counts: DataFrame | None = None, how: str = "left"
+) -> DataFrame:
+    """A left, inner or anti shuffle join in which the entry of a hot key is copied to as many tasks as its rows need.
 
     Pass ``counts``, each key with the ``count`` of its rows, if they are already known.
     """
@@ -92,14 +111,17 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], counts:
     copies = F.coalesce("_copies", F.lit(1))
     salted = _join(rows, hot, keys).withColumn("_salt", F.spark_partition_id() % copies)
     copied = _join(table, hot, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-    return _join(salted, copied.drop("_copies").hint("merge"), [*keys, "_salt"]).drop("_copies", "_salt")
+    return _join(salted, copied.drop("_copies").hint("merge"), [*keys, "_salt"], how).drop("_copies", "_salt")
 
 
 def row_bytes(table: DataFrame) -> Column:
-    """About how much memory a row of scalars and arrays of numbers takes in a join's hash table."""
-    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind in ("string", "binary")]
-    arrays = [f"8L * coalesce(array_size(`{name}`), 0)" for name, kind in table.dtypes if kind.startswith("array")]
-    return F.expr(" + ".join([f"{8 * (len(table.columns) + 4)}L", *texts, *arrays]))
+    """About how much memory a row of scalars and arrays of numbers or strings takes in a join's hash table."""
+    texts = [f"octet_length(`{name}`)" for name, kind in table.dtypes if kind in ("string", "binary")]
+    arrays = [f"8L * array_size(`{name}`)" for name, kind in table.dtypes if kind.startswith("array")]
+    # Each string of an array is padded to a multiple of eight bytes.
+    words = [f"octet_length(array_join(`{name}`, space(4)))" for name, kind in table.dtypes if kind == "array<string>"]
+    varying = [f"coalesce({size}, 0)" for size in (*texts, *arrays, *words)]
+    return F.expr(" + ".join([f"{8 * (len(table.columns) + 4)}L", *varying]))
 
 
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.models.features import CLUSTERS
-from lotline.operators.lookup import Lookup
+from lotline.operators.lookup import Lookup, salted_join
 from lotline.plans.study import EXTREME_ERROR, STUDY_YEAR, Study
 from lotline.schema import ATTRIBUTES, LABEL, YEARS
 from lotline.session import concurrently
@@ -63,7 +63,7 @@ def extreme_error_transactions(
     tables = Tables(spark, data_dir, [year])
     extreme = Lookup.of(tables.labelled_sales().where(_beyond(limit)).drop("source_year"))
     parcels = extreme.narrow(tables.parcels(), ["parcelid"])
-    return extreme.table.join(parcels, "parcelid", "left").select(*extreme.table.columns, *ATTRIBUTES)
+    return salted_join(extreme.table, parcels, ["parcelid"]).select(*extreme.table.columns, *ATTRIBUTES)
 
 
 def missing_share_by_column(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lotline.functions.numeric import null_count
 from lotline.operators.correlation import correlations
+from lotline.operators.lookup import Lookup
 from lotline.operators.profiling import column_profile, nonfinite_cells
 from lotline.schema import ATTRIBUTES, LABEL, MINOR_ATTRIBUTES, NUMERIC_ATTRIBUTES, SALE_KEY, SCORING_ATTRIBUTES
 from lotline.sources.tables import Tables, union_all
@@ -34,8 +35,8 @@ def nonfinite_cell_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     sales, parcel_key = tables.stored_sales(), ["source_year", "parcelid"]
     in_labels = nonfinite_cells(sales, [*SALE_KEY, "parcelid"], [LABEL])
-    in_parcels = nonfinite_cells(tables.stored_parcels("source_year"), parcel_key, NUMERIC_ATTRIBUTES)
-    return in_labels.unionByName(sales.join(in_parcels, parcel_key).select(*in_labels.columns))
+    in_parcels = Lookup.of(nonfinite_cells(tables.stored_parcels("source_year"), parcel_key, NUMERIC_ATTRIBUTES))
+    return in_labels.unionByName(in_parcels.match(sales, parcel_key).select(*in_labels.columns))
 
 
 def redundant_attribute_pairs(spark: SparkSession, data_dir: str, year: int = 2016) -> DataFrame:
