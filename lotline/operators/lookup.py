@@ -99,17 +99,27 @@ class Lookups:
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], counts: DataFrame | None = None, how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    counts: DataFrame | None = None,
+    *,
+    how: str = "left",
+    rows_per_task: int | None = None,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """A left, inner or anti shuffle join in which the entry of a hot key is copied to as many tasks as its rows need.
 
-    Pass ``counts``, each key with the ``count`` of its rows, if they are already known.
+    Pass ``counts``, each key with the ``count`` of its rows, if they are already known. A hot key's rows are dealt
+    out by their partition or, where one partition's worth is too much work, by the column ``spread_by``.
     """
+    rows_per_task = rows_per_task or ROWS_PER_TASK
     counts = rows.groupBy(*keys).count() if counts is None else counts
-    hot = counts.where(F.col("count") > ROWS_PER_TASK).orderBy(F.desc("count"), *keys).limit(HOT_KEYS)
-    hot = F.broadcast(hot.select(*keys, F.ceil(F.col("count") / ROWS_PER_TASK).alias("_copies")))
+    hot = counts.where(F.col("count") > rows_per_task).orderBy(F.desc("count"), *keys).limit(HOT_KEYS)
+    hot = F.broadcast(hot.select(*keys, F.ceil(F.col("count") / rows_per_task).alias("_copies")))
     copies = F.coalesce("_copies", F.lit(1))
-    salted = _join(rows, hot, keys).withColumn("_salt", F.spark_partition_id() % copies)
+    lot = F.xxhash64(spread_by) if spread_by else F.spark_partition_id()
+    salted = _join(rows, hot, keys).withColumn("_salt", F.pmod(lot, copies))
     copied = _join(table, hot, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
     return _join(salted, copied.drop("_copies").hint("merge"), [*keys, "_salt"], how).drop("_copies", "_salt")
 
