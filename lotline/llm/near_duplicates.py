@@ -64,10 +64,10 @@ class JaccardJoin:
         is_first = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("text_hash") == F.col("first_hash"))
         verdicts = rows.groupBy(*DOCUMENT_KEY).agg(F.count_if(is_first).alias("winning_rows"))
         verdicts = Lookup.of(verdicts.where(F.col("winning_rows") != 1))
-        judged = verdicts.attach(wrapped(docs), DOCUMENT_KEY)
-        kept, is_repeated = judged.where(F.col("winning_rows").isNull()), F.col("winning_rows") > 1
+        kept, is_repeated = verdicts.exclude(wrapped(docs), DOCUMENT_KEY), F.col("winning_rows") > 1
         if not verdicts.table.where(is_repeated).isEmpty():
-            kept = kept.unionByName(judged.where(is_repeated).dropDuplicates(DOCUMENT_KEY))
+            repeated = Lookup.of(verdicts.table.where(is_repeated).select(*DOCUMENT_KEY))
+            kept = kept.unionByName(repeated.match(wrapped(docs), DOCUMENT_KEY).dropDuplicates(DOCUMENT_KEY))
         return kept.select("row.*")
 
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
@@ -118,8 +118,7 @@ class JaccardJoin:
             return {"node": batch["node"], "shingles": _lists(self.shingle_sets(batch["text"]))}
 
         linkable = Lookup.of(members.where("linkable").select(*DOCUMENT_KEY, "node"))
-        texts = linkable.attach(keyed(docs), DOCUMENT_KEY).dropna(subset="node")
-        texts = texts.select("node", "text").dropDuplicates(["node"])
+        texts = linkable.match(keyed(docs), DOCUMENT_KEY).select("node", "text").dropDuplicates(["node"])
         sets = map_texts(texts, shingle, "node bigint, shingles array<bigint>")
         return PrefixIndex.of(sets, self.min_percent, self.max_matches)
 

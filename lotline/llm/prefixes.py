@@ -10,6 +10,7 @@ import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,9 @@ OUTRIGHT_MATCHES = (100_000, 16)
 
 SHINGLES_PER_BLOCK = 200_000
 
+# A set with more pairs than this is copied to several tasks.
+PAIRS_PER_TASK = 10_000
+
 _POSTING = ("node", "size", "position", "component")
 _PREFIX = ("matches", "unshared", "prefix_end", "met")
 
@@ -179,10 +183,10 @@ class PrefixIndex:
         remaining = F.least(F.col("size") - F.col("position"), F.col("other_size") - F.col("other_position"))
         return remaining >= self._overlap()
 
-    def _admitted(self, pairs: DataFrame) -> DataFrame:
+    def _admitted(self, pairs: DataFrame, degrees: DataFrame) -> DataFrame:
         """The pairs whose prefixes, shortened as far as their two sizes allow, match often enough."""
         prefix, needed = _shared_before(F.col("prefix_end")).alias("prefix"), F.least("matches", "other_matches")
-        both = _with_both_sides(pairs, self.sets, "matches", "unshared", prefix)
+        both = _with_both_sides(pairs, degrees, self.sets, "matches", "unshared", prefix)
 
         def shortened(side: str) -> Column:
             length = F.col(f"{side}size") - self._overlap() + needed - F.col(f"{side}unshared")
@@ -193,8 +197,11 @@ class PrefixIndex:
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The links among some pairs."""
+        pairs = materialize(pairs)
+        degrees = pairs.select(F.explode(F.array("node", "other_node")).alias("node")).groupBy("node").count()
+        both = _with_both_sides(self._admitted(pairs, degrees), degrees, self.sets, "shingles")
         shared = F.size(F.array_intersect("shingles", "other_shingles"))
-        linked = _with_both_sides(self._admitted(pairs), self.sets, "shingles").where(shared >= self._overlap())
+        linked = both.where(shared >= self._overlap())
         similarity = shared / (F.col("size") - shared + F.col("other_size"))
         return linked.select("node", "other_node", similarity.alias("similarity"))
 
@@ -212,10 +219,16 @@ def _shared_before(end: Column) -> Column:
     return F.slice("shingles", (F.col("unshared") + 1).cast("int"), (end - F.col("unshared")).cast("int"))
 
 
-def _with_both_sides(pairs: DataFrame, sets: DataFrame, *columns: Column | str) -> DataFrame:
-    """Add both sets' size and some columns. A set has one row, so adaptive execution can split a pivot's pairs."""
+def _with_both_sides(pairs: DataFrame, degrees: DataFrame, sets: DataFrame, *columns: Column | str) -> DataFrame:
+    """Add both sets' size and some columns, given the ``count`` of every node's pairs.
+
+    A pivot's pairs are salted. As bare ids they are too light for adaptive execution to notice how much work they are.
+    """
     own = sets.select("node", F.size("shingles").alias("size"), *columns)
-    return pairs.join(own.select(*_as_other(own.columns)), "other_node").join(own, "node")
+    join = partial(salted_join, how="inner", rows_per_task=PAIRS_PER_TASK)
+    other, other_degrees = own.select(*_as_other(own.columns)), degrees.withColumnRenamed("node", "other_node")
+    pairs = join(pairs, other, ["other_node"], other_degrees, spread_by="node")
+    return join(pairs, own, ["node"], degrees, spread_by="other_node")
 
 
 def _as_other(names: Sequence[str]) -> list[Column]:

@@ -64,6 +64,7 @@ def test_links_are_exactly_those_of_brute_force(spark, join):
 def test_components_without_any_broadcast_and_with_repeated_pivots(spark, monkeypatch):
     monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", -1)
     monkeypatch.setattr(lookup, "ROWS_PER_TASK", 5)
+    monkeypatch.setattr(prefixes, "PAIRS_PER_TASK", 3)
     monkeypatch.setattr(prefixes, "OUTRIGHT_MATCHES", (0, 0))
     texts = drifting_copies(2)
     assert by_id(JaccardJoin(5, 80).components(documents(spark, texts))) == plain_components(texts, 5, 80)
@@ -85,7 +86,9 @@ def test_a_prefix_grows_over_rare_shingles_but_not_into_common_ones():
     assert prefixes.choose_prefix(common, 80, 4) == (3, 0, 23, 21)
 
 
-def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+@pytest.mark.parametrize("broadcast_limit", [lookup.BROADCAST_LIMIT_BYTES, -1])
+def test_one_row_of_each_group_stays_whatever_the_ids(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", broadcast_limit)
     first, second, third = (" ".join(prose(seed)) for seed in (4, 5, 6))
     rows = [(7, first), (3, f"{first} more"), (None, first), (5, second), (5, second), (7, third), (8, None), (9, None)]
     docs = documents(spark, [text for _, text in rows], [number for number, _ in rows])
