@@ -3,7 +3,8 @@
 A document overlaps a test item if a window of the item's tokens appears in it with only a few tokens substituted.
 A seed is the hash of the tokens under the ones of a mask; the tokens under its zeros are ignored. The masks are such
 that wherever the substitutions fall, some seed escapes them all, so joining the seeds of both sides finds every
-overlap (Burkhardt and Kärkkäinen, 2003). The tokens around the hits are then compared one by one.
+overlap (Burkhardt and Kärkkäinen, 2003). The tokens around the hits are then compared one by one. Where the items
+have too many seeds to broadcast, a Bloom filter keeps nearly all other seeds of the corpus out of the shuffle.
 
 Tokens are lower-cased runs of letters and digits. Null and empty texts overlap nothing. An item shorter than the
 window has to appear whole, with as many substitutions as the masks are sure to tolerate at its length. An item
@@ -59,11 +60,12 @@ class Decontaminator:
         items = items.select("item_id", F.xxhash64("text").alias("item_hash"), _tokens("text")).distinct()
         hits = self._hits(texts.withColumn("tokens", _tokens("text")), items)
 
-        suspects = Lookup.of(hits.table.select(*DOCUMENT_KEY, F.lit(True).alias("suspect")).distinct())
-        tokens = suspects.attach(texts, DOCUMENT_KEY).where("suspect").select(*DOCUMENT_KEY, _tokens("text"))
+        suspects = Lookup.of(hits.table.select(*DOCUMENT_KEY).distinct())
+        tokens = suspects.narrow(texts, DOCUMENT_KEY).select(*DOCUMENT_KEY, _tokens("text"))
         excerpt = F.slice("tokens", F.col("first") + F.col("shift") + 1, F.col("length"))
-        excerpts = hits.attach(tokens, DOCUMENT_KEY).withColumn("excerpt", excerpt).drop("tokens")
-        verified = self._verified(excerpts.join(items, "item_hash"))
+        excerpts = hits.attach(tokens, DOCUMENT_KEY).dropna(subset="item_hash")
+        excerpts = excerpts.withColumn("excerpt", excerpt).drop("tokens")
+        verified = self._verified(Lookup.of(items).attach(excerpts, ["item_hash"], counted=hits.table))
 
         best = F.max(F.struct("matched_tokens", -F.col("start"), "start", "item_tokens")).alias("best")
         found = verified.groupBy(*DOCUMENT_KEY, *_ITEM_KEY).agg(best)
@@ -91,7 +93,7 @@ class Decontaminator:
         """One row per document, item text and ``shift`` between them, with the item's stretch around the hits."""
         item_seeds = self._seeds(items.dropDuplicates(["item_hash"]), ["item_hash"])
         item_seeds = Lookup.of(item_seeds.withColumnRenamed("position", "item_position"))
-        hits = item_seeds.attach(self._seeds(docs, DOCUMENT_KEY), ["seed"]).where(F.col("item_position").isNotNull())
+        hits = item_seeds.match(self._seeds(docs, DOCUMENT_KEY), ["seed"])
         aligned = hits.groupBy(*DOCUMENT_KEY, "item_hash", (F.col("position") - F.col("item_position")).alias("shift"))
         reach = aligned.agg(F.min("item_position").alias("lowest"), F.max("item_position").alias("highest"))
         first = F.greatest(F.col("lowest") - self.window, -F.col("shift"), F.lit(0))

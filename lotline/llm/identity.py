@@ -20,6 +20,5 @@ def wrapped(docs: DataFrame) -> DataFrame:
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows whose keys are not among the unwanted. Texts are shuffled only if those are too many to broadcast."""
-    listed = Lookup.of(unwanted.select(*DOCUMENT_KEY, F.lit(True).alias("unwanted")).distinct())
-    return listed.attach(wrapped(docs), DOCUMENT_KEY).where(F.col("unwanted").isNull()).select("row.*")
+    """The rows whose keys are not among the unwanted. Only texts that may be among them are ever shuffled."""
+    return Lookup.of(unwanted.select(*DOCUMENT_KEY).distinct()).exclude(wrapped(docs), DOCUMENT_KEY).select("row.*")

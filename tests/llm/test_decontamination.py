@@ -46,7 +46,9 @@ def test_overlaps_are_exactly_those_of_brute_force(spark, monkeypatch, broadcast
     assert sorted((row.doc_id, row.item_id) for row in found.collect()) == expected and 10 < len(expected) < 200
 
 
-def test_odd_rows_short_items_and_other_spellings(spark):
+@pytest.mark.parametrize("broadcast_limit", [lookup.BROADCAST_LIMIT_BYTES, -1])
+def test_odd_rows_short_items_and_other_spellings(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", broadcast_limit)
     item, short, tiny = prose(3, 20), prose(4, 8), prose(5, 5)
     items = items_of(spark, [" ".join(item), " ".join(item), " ".join(short), " ".join(tiny), None], [None, 1, 1, 2, 3])
     leaking = [" ".join([*prose(6, 30_000), *item]), ",\n".join(item).upper(), " ".join(["so", *short])]
