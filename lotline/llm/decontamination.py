@@ -6,6 +6,10 @@ that wherever the substitutions fall, some seed escapes them all, so joining the
 overlap (Burkhardt and Kärkkäinen, 2003). The tokens around the hits are then compared one by one. Where the items
 have too many seeds to broadcast, a Bloom filter keeps nearly all other seeds of the corpus out of the shuffle.
 
+A seed that many items share, such as one from a stock instruction, would pair each of them with every document that
+has the phrase. The windows around such a seed are hashed again, under full masks: one for each choice of substituted
+places, ignoring nothing else. Those pair a document only with items that it does overlap.
+
 Tokens are lower-cased runs of letters and digits. Null and empty texts overlap nothing. An item shorter than the
 window has to appear whole, with as many substitutions as the masks are sure to tolerate at its length. An item
 shorter than every mask is no evidence of a leak and overlaps nothing. Repeated rows get the same verdict, and ids
@@ -19,20 +23,26 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotline.llm.expressions import indexes, let, pieces_between, text_or_empty
+from lotline.llm.expressions import indexes, let, pieces_between, record, text_or_empty
 from lotline.llm.identity import DOCUMENT_KEY, keyed, without_documents
 from lotline.operators.lookup import Lookup
+from lotline.session import materialize
 
 _ITEM_KEY = ["item_id", "item_hash"]
+_HIT = [*DOCUMENT_KEY, "position", "item_hash", "item_position"]
 
 
 @dataclass(frozen=True)
 class Decontaminator:
-    """Finds windows of ``window`` tokens with at most ``substitutions`` differences."""
+    """Finds windows of ``window`` tokens with at most ``substitutions`` differences.
+
+    A seed is common if the items have it more than ``common_above`` times, which changes the cost and never the result.
+    """
 
     window: int = 13
     substitutions: int = 2
     masks: Sequence[str] = ("1111011", "111010011")
+    common_above: int = 16
 
     def __post_init__(self) -> None:
         if self.tolerated(self.window) < self.substitutions:
@@ -56,19 +66,8 @@ class Decontaminator:
 
         ``matched_tokens`` of the ``item_tokens`` agree there, the first at the document's token ``start``.
         """
-        texts = keyed(docs)
-        items = items.select("item_id", F.xxhash64("text").alias("item_hash"), _tokens("text")).distinct()
-        hits = self._hits(texts.withColumn("tokens", _tokens("text")), items)
-
-        suspects = Lookup.of(hits.table.select(*DOCUMENT_KEY).distinct())
-        tokens = suspects.narrow(texts, DOCUMENT_KEY).select(*DOCUMENT_KEY, _tokens("text"))
-        excerpt = F.slice("tokens", F.col("first") + F.col("shift") + 1, F.col("length"))
-        excerpts = hits.attach(tokens, DOCUMENT_KEY).dropna(subset="item_hash")
-        excerpts = excerpts.withColumn("excerpt", excerpt).drop("tokens")
-        verified = self._verified(Lookup.of(items).attach(excerpts, ["item_hash"], counted=hits.table))
-
         best = F.max(F.struct("matched_tokens", -F.col("start"), "start", "item_tokens")).alias("best")
-        found = verified.groupBy(*DOCUMENT_KEY, *_ITEM_KEY).agg(best)
+        found = self._alignments(docs, items, every_item=True).groupBy(*DOCUMENT_KEY, *_ITEM_KEY).agg(best)
         return found.select(*DOCUMENT_KEY, "item_id", "best.start", "best.matched_tokens", "best.item_tokens")
 
     def flag(self, docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -86,14 +85,82 @@ class Decontaminator:
         )
 
     def keep_clean(self, docs: DataFrame, items: DataFrame) -> DataFrame:
-        """The rows that overlap no item, with all their columns."""
-        return without_documents(docs, self.overlaps(docs, items))
+        """The rows that overlap no item, with all their columns. A passage of many items is verified against one."""
+        return without_documents(docs, self._alignments(docs, items, every_item=False))
+
+    def _alignments(self, docs: DataFrame, items: DataFrame, every_item: bool) -> DataFrame:
+        """The verified alignments: with ``every_item`` all of them, and otherwise at least one per leaking document."""
+        texts, items = keyed(docs), items.select("item_id", F.xxhash64("text").alias("item_hash"), "text")
+        hits = self._stretches(self._hits(texts, items.dropDuplicates(["item_hash"]), every_item))
+
+        suspects = Lookup.of(hits.table.select(*DOCUMENT_KEY).distinct())
+        tokens = suspects.narrow(texts, DOCUMENT_KEY).select(*DOCUMENT_KEY, _tokens("text"))
+        excerpt = F.slice("tokens", F.col("first") + F.col("shift") + 1, F.col("length"))
+        excerpts = hits.attach(tokens, DOCUMENT_KEY).dropna(subset="item_hash")
+        excerpts = excerpts.withColumn("excerpt", excerpt).drop("tokens")
+        items = items.dropDuplicates(_ITEM_KEY if every_item else ["item_hash"]).select(*_ITEM_KEY, _tokens("text"))
+        return self._verified(Lookup.of(items).attach(excerpts, ["item_hash"], counted=hits.table))
+
+    def _hits(self, texts: DataFrame, items: DataFrame, every_item: bool) -> DataFrame:
+        """Each ``position`` of a document with every ``item_position`` that has the same seed."""
+        item_seeds, seeds = Lookup.of(self._seeds(items, ["item_hash"])), self._seeds(texts, DOCUMENT_KEY)
+        counts = item_seeds.table.groupBy("seed").count()
+        common = Lookup.of(counts.where(F.col("count") > self.common_above).select("seed"))
+        rare = common.exclude(item_seeds.table, ["seed"]).withColumnRenamed("position", "item_position")
+        if not common.size_bytes:
+            return Lookup.of(rare).match(seeds, ["seed"]).select(*_HIT)
+
+        # A common seed is listed once, without an item, so that one pass over the corpus finds both kinds.
+        hits = materialize(Lookup.of(rare.unionByName(common.table, allowMissingColumns=True)).match(seeds, ["seed"]))
+        is_common = F.col("item_hash").isNull()
+        windows = self._windows_around(hits.where(is_common), texts, DOCUMENT_KEY)
+        item_windows = self._windows_around(common.match(item_seeds.table, ["seed"]), items, ["item_hash"])
+        return hits.where(~is_common).select(*_HIT).union(self._full_hits(windows, item_windows, every_item))
+
+    def _windows_around(self, hits: DataFrame, texts: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Each ``window`` that may hold a hit, at its ``position``. One that is not ``whole`` runs past the end."""
+        earliest = F.greatest(F.col("position") - (self.window - min(map(len, self.masks))), F.lit(0))
+        starts = hits.select(*keys, F.explode(F.sequence(earliest, "position")).alias("start"))
+        # A text has no more starts than tokens, so they fit in a row wherever the text does.
+        starts = Lookup.of(starts.groupBy(*keys).agg(F.collect_set("start").alias("starts")))
+
+        def cut(tokens: Column) -> Column:
+            def window(start: Column) -> Column:
+                whole = (start == 0) | (start + self.window <= F.size(tokens))
+                return record(position=start, window=F.slice(tokens, start + 1, self.window), whole=whole)
+
+            return F.transform("starts", window)
+
+        return starts.match(texts, keys).select(*keys, F.inline(let(_tokens("text"), cut)))
+
+    def _full_hits(self, windows: DataFrame, item_windows: DataFrame, every_item: bool) -> DataFrame:
+        """The windows that agree under a full mask. Equal windows of many items are hashed and matched as one."""
+        places = item_windows.where("whole").withColumn("phrase", F.xxhash64("window"))
+        phrases = self._full_seeds(places.dropDuplicates(["phrase"])).where(F.col("width") == F.size("window"))
+        seeds = self._full_seeds(windows).select(*DOCUMENT_KEY, "position", "seed")
+        place = ["item_hash", F.col("position").alias("item_position")]
+        if not every_item:
+            witnesses = Lookup.of(phrases.select("seed", *place).dropDuplicates(["seed"]))
+            return witnesses.match(seeds, ["seed"]).select(*_HIT)
+        quoted = Lookup.of(phrases.select("seed", "phrase")).match(seeds, ["seed"]).drop("seed").distinct()
+        return Lookup.of(places.select("phrase", *place)).match(quoted, ["phrase"]).select(*_HIT)
+
+    def _full_seeds(self, windows: DataFrame) -> DataFrame:
+        """Each window with its ``seed`` under every full mask of every ``width`` that fits, as short items need."""
+        masks = [
+            f"struct({width} AS width, CAST(array({', '.join(map(str, ignored))}) AS array<int>) AS ignored)"
+            for width in range(min(map(len, self.masks)), self.window + 1)
+            for ignored in combinations(range(width), self.tolerated(width))
+        ]
+        masked = windows.selectExpr("*", f"inline(array({', '.join(masks)}))").where(F.col("width") <= F.size("window"))
+        compared = [
+            F.when((F.col("width") > place) & ~F.array_contains("ignored", place), F.get("window", place))
+            for place in range(self.window)
+        ]
+        return masked.withColumn("seed", F.xxhash64("width", "ignored", *compared))
 
-    def _hits(self, docs: DataFrame, items: DataFrame) -> Lookup:
+    def _stretches(self, hits: DataFrame) -> Lookup:
         """One row per document, item text and ``shift`` between them, with the item's stretch around the hits."""
-        item_seeds = self._seeds(items.dropDuplicates(["item_hash"]), ["item_hash"])
-        item_seeds = Lookup.of(item_seeds.withColumnRenamed("position", "item_position"))
-        hits = item_seeds.match(self._seeds(docs, DOCUMENT_KEY), ["seed"])
         aligned = hits.groupBy(*DOCUMENT_KEY, "item_hash", (F.col("position") - F.col("item_position")).alias("shift"))
         reach = aligned.agg(F.min("item_position").alias("lowest"), F.max("item_position").alias("highest"))
         first = F.greatest(F.col("lowest") - self.window, -F.col("shift"), F.lit(0))
@@ -106,6 +173,7 @@ class Decontaminator:
             F.slice("tokens", offset + 1, F.size("tokens")).alias(f"at_{offset}")
             for offset in range(max(map(len, self.masks)))
         ]
+        rows = rows.select(*keys, _tokens("text"))
         windows = rows.select(*keys, F.posexplode(F.arrays_zip(*shifted)).alias("position", "window"))
         seeds = [
             F.when(
