@@ -118,7 +118,7 @@ class Decontaminator:
         return hits.where(~is_common).select(*_HIT).union(self._full_hits(windows, item_windows, every_item))
 
     def _windows_around(self, hits: DataFrame, texts: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Each ``window`` that may hold a hit, at its ``position``. One that is not ``whole`` runs past the end."""
+        """Each ``window`` that may hold a hit, at its ``position``: ``whole`` if full or all of a short text."""
         earliest = F.greatest(F.col("position") - (self.window - min(map(len, self.masks))), F.lit(0))
         starts = hits.select(*keys, F.explode(F.sequence(earliest, "position")).alias("start"))
         # A text has no more starts than tokens, so they fit in a row wherever the text does.
@@ -135,15 +135,16 @@ class Decontaminator:
 
     def _full_hits(self, windows: DataFrame, item_windows: DataFrame, every_item: bool) -> DataFrame:
         """The windows that agree under a full mask. Equal windows of many items are hashed and matched as one."""
-        places = item_windows.where("whole").withColumn("phrase", F.xxhash64("window"))
-        phrases = self._full_seeds(places.dropDuplicates(["phrase"])).where(F.col("width") == F.size("window"))
+        place = record(item_hash=F.col("item_hash"), item_position=F.col("position")).alias("place")
+        places, first = item_windows.where("whole").select("window", place), F.min("place").alias("place")
+        item_seeds = self._full_seeds(places.groupBy("window").agg(first)).where(F.col("width") == F.size("window"))
         seeds = self._full_seeds(windows).select(*DOCUMENT_KEY, "position", "seed")
-        place = ["item_hash", F.col("position").alias("item_position")]
         if not every_item:
-            witnesses = Lookup.of(phrases.select("seed", *place).dropDuplicates(["seed"]))
+            witnesses = Lookup.of(item_seeds.groupBy("seed").agg(first).select("seed", "place.*"))
             return witnesses.match(seeds, ["seed"]).select(*_HIT)
-        quoted = Lookup.of(phrases.select("seed", "phrase")).match(seeds, ["seed"]).drop("seed").distinct()
-        return Lookup.of(places.select("phrase", *place)).match(quoted, ["phrase"]).select(*_HIT)
+        phrase = F.xxhash64("window").alias("phrase")
+        quoted = Lookup.of(item_seeds.select("seed", phrase)).match(seeds, ["seed"]).drop("seed").distinct()
+        return Lookup.of(places.select(phrase, "place.*")).match(materialize(quoted), ["phrase"]).select(*_HIT)
 
     def _full_seeds(self, windows: DataFrame) -> DataFrame:
         """Each window with its ``seed`` under every full mask of every ``width`` that fits, as short items need."""

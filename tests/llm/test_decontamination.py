@@ -20,9 +20,9 @@ def items_of(spark, texts, ids=None):
     return documents(spark, texts, ids).withColumnRenamed("doc_id", "item_id")
 
 
-def share_a_window(first: list[str], second: list[str]) -> bool:
-    own, theirs = (sliding_window_view(np.array(tokens), 13) for tokens in (first, second))
-    return bool(((own[:, None] != theirs).sum(axis=2) <= 2).any())
+def share_a_window(first: list[str], second: list[str], width: int = 13, substitutions: int = 2) -> bool:
+    own, theirs = (sliding_window_view(np.array(tokens), width) for tokens in (first, second))
+    return bool(((own[:, None] != theirs).sum(axis=2) <= substitutions).any())
 
 
 def test_two_substitutions_are_found_wherever_they_fall_and_three_are_not(spark):
@@ -58,6 +58,45 @@ def test_odd_rows_short_items_and_other_spellings(spark, monkeypatch, broadcast_
     assert kept.columns == docs.columns and Counter(row.text for row in kept.collect()) == dict.fromkeys(clean, 2)
 
 
+@pytest.mark.parametrize(("common_above", "broadcast_limit"), [(0, lookup.BROADCAST_LIMIT_BYTES), (1, -1)])
+def test_full_masks_equal_brute_force_for_items_of_any_length(spark, monkeypatch, common_above, broadcast_limit):
+    monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    draw, finder = random.Random(3), Decontaminator(common_above=common_above)
+    docs = [draw.choices("abc", k=draw.randint(0, 45)) for _ in range(80)]
+    items = [draw.choices("abc", k=length) for length in [*range(6, 15), *[40] * 6]]
+    docs += [*items[:9], *[item[:-1] for item in items[:9]], *[["z", *item[1:]] for item in items[:9]]]
+    tolerated = [finder.tolerated(width) for width in range(14)]
+
+    def overlap(doc: list[str], item: list[str]) -> bool:
+        width = min(len(item), 13)
+        return len(doc) >= width and share_a_window(doc, item, width, tolerated[width])
+
+    expected = [(d, i) for d, doc in enumerate(docs) for i, item in enumerate(items) if overlap(doc, item)]
+    texts = [*map(" ".join, docs), *ODD_TEXTS]
+    tables = documents(spark, texts), items_of(spark, [*map(" ".join, items), None])
+    assert sorted((row.doc_id, row.item_id) for row in finder.overlaps(*tables).collect()) == expected
+    clean = sorted(set(range(len(texts))) - {doc_id for doc_id, _ in expected})
+    assert [row.doc_id for row in by_id(finder.keep_clean(*tables))] == clean and len(expected) > 25
+
+
+def test_a_stock_phrase_does_not_pair_all_its_items_with_all_its_documents(spark, monkeypatch):
+    compared, verify = [], Decontaminator._verified
+
+    def counting(finder, aligned):
+        compared.append(aligned.count())
+        return verify(finder, aligned)
+
+    monkeypatch.setattr(Decontaminator, "_verified", counting)
+    phrase = [f"stock{place}" for place in range(15)]
+    items = items_of(spark, [" ".join([*phrase, *[f"item{number}"] * 9]) for number in range(100)])
+    partly = [" ".join([*phrase[:10], *[f"own{number}"] * 9]) for number in range(200)]
+    wholly = [" ".join([*phrase, f"own{number}"]) for number in range(3)]
+    docs = documents(spark, partly + wholly)
+    assert [row.n_items for row in by_id(Decontaminator().flag(docs, items))] == [0] * 200 + [100] * 3
+    assert [row.text for row in by_id(Decontaminator().keep_clean(docs, items))] == partly
+    assert compared == [300, 3]
+
+
 def test_empty_tables(spark):
     text = " ".join(prose(8))
     assert Decontaminator().flag(documents(spark, []), items_of(spark, [text])).isEmpty()
