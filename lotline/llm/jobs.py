@@ -44,7 +44,7 @@ def near_duplicate_components(
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locate the secrets in every document, without repeating them.
 
-    ``spans`` lists ``kind:start:end`` of all findings; for an assignment, that is the assigned value. The matches
+    ``spans`` lists ``kind:start:end`` of all findings; an assignment spans its name and its value. The matches
     of the known patterns are also counted by kind and digested in ``base_sha256``, so that scans can be compared.
     """
 

@@ -28,7 +28,7 @@ KNOWN = {
 
 def plain_spans(text: str | None) -> list[tuple[str, int, int]]:
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, shortest) in KNOWN.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -49,6 +49,11 @@ def test_known_patterns_are_placed_exactly(spark):
     assert [[tuple(span) for span in row.spans if span.kind in KNOWN] for row in found] == list(map(plain_spans, texts))
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_counts_as_length(spark):
+    found = by_id(SecretScanner().scan(documents(spark, ['😀 Token = "abc123"', "password=abc12"])))
+    assert [list(map(tuple, row.spans)) for row in found] == [[("assign", 2, 17)], []]
+
+
 def test_sliding_counts_give_the_entropy_of_the_best_window(spark):
     draw = random.Random(2)
     values = ["".join(draw.choices(KEY_ALPHABET[: draw.randint(1, 66)], k=draw.randint(12, 90))) for _ in range(60)]
