@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lotline.models import blocks, branches, growth
 from lotline.models.adaboost import AdaBoost
 from lotline.models.base import HOLDOUT, Examples, Model, with_predictions
-from lotline.models.binning import BINS, Bins, order_statistics
+from lotline.models.binning import BINS, Bins, binned, order_statistics
 from lotline.models.boosting import BoostedTrees
 from lotline.models.forests import ExtraTrees, RandomForest, StoredForest
 from lotline.models.saving import load_models, save_models
@@ -183,6 +183,16 @@ def test_a_forest_is_the_same_when_it_fits_neither_in_a_task_nor_in_memory(
     np.testing.assert_allclose(loaded["large"].importances(), small.importances(), atol=1e-9)
 
 
+def test_features_that_go_together_share_a_code_and_lose_nothing(rows):
+    twins = rows.withColumns({"b": -F.col("a"), "d": F.col("c") % 3})
+    bins, binned_blocks = binned(examples_of(twins))
+    found = binned_blocks.total(lambda block: (block,))
+    assert [len(block.features.codes) for block in found] == [1, 1]
+    order = np.argsort(np.concatenate([block.label for block in found]))
+    expected = bins.of(frame(twins, "y")[list("abcde")].to_numpy().T)
+    np.testing.assert_array_equal(np.hstack([block.features[range(5)] for block in found])[:, order], expected)
+
+
 def test_order_statistics_are_exact(rows):
     lines = examples_of(rows).shuffled_blocks().map(lambda block: [block.label, -block.features[0], block.label[:0]])
     ranks = [0, 375, 1498]
