@@ -1,5 +1,7 @@
 """The distributed tree learners, against plain recursive versions on data whose bins lose nothing."""
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -193,6 +195,27 @@ def test_features_that_go_together_share_a_code_and_lose_nothing(rows):
     np.testing.assert_array_equal(np.hstack([block.features[range(5)] for block in found])[:, order], expected)
 
 
+def test_a_forest_frees_each_wave_of_rows_before_it_sends_the_next(spark, rows, monkeypatch):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    def append_and_look(grown, *arguments):
+        before = shuffle_files()
+        append(grown, *arguments)
+        left_behind.append(shuffle_files() - before)
+
+    examples, regressor = examples_of(rows), ExtraTrees(spark.sparkContext.defaultParallelism)
+    whole, append, left_behind = regressor.fit(examples), blocks.Blocks.append_to, []
+    monkeypatch.setattr(branches, "ROWS_PER_TASK", 1000)
+    monkeypatch.setattr(branches, "TASKS_PER_CORE", 1)
+    monkeypatch.setattr(branches, "COPIES_PER_WAVE", 0)
+    monkeypatch.setattr(blocks.Blocks, "append_to", append_and_look)
+    np.testing.assert_allclose(regressor.fit(examples).predict(X.T), whole.predict(X.T), atol=1e-9)
+    assert len(left_behind) > 1 and not any(left_behind)
+
+
 def test_order_statistics_are_exact(rows):
     lines = examples_of(rows).shuffled_blocks().map(lambda block: [block.label, -block.features[0], block.label[:0]])
     ranks = [0, 375, 1498]
