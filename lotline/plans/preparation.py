@@ -15,7 +15,7 @@ from lotline.operators.profiling import unusable_cells
 from lotline.operators.splits import fourth_quarter_split, report_split
 from lotline.plans.assembly import listed_parcels
 from lotline.schema import LABEL, REGION_MEASURES, SALE_KEY, YEARS
-from lotline.session import report_shape, spread
+from lotline.session import keep_wide_stages_compiled, report_shape, spread
 from lotline.sources.store import StoredResult
 from lotline.sources.tables import Tables
 
@@ -126,6 +126,7 @@ def _packed(rows: DataFrame, leading: Sequence[str], recipe: Recipe) -> DataFram
 
 
 def _stored(tables: Tables, name: str, recipe: Recipe, **parameters: object) -> StoredResult:
+    keep_wide_stages_compiled(tables.spark)
     inputs = tables.paths("transactions", "properties")
     return StoredResult.of(tables.spark, name, inputs, **asdict(recipe), **parameters)
 

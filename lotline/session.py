@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
 
 CONCURRENT_JOBS = 6
 
@@ -26,7 +27,7 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Stages over all 55 attributes pass the size of method that the JVM compiles, and then run several times slower.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    METHOD_LIMIT_SETTING: "8000",
 }
 
 
@@ -54,6 +55,15 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def keep_wide_stages_compiled(spark: SparkSession) -> None:
+    """Keep generated methods to a size that the JVM compiles, unless the session has a limit of its own.
+
+    The setting stays, because the rows that a job returns are computed after it has ended. It changes no result.
+    """
+    if spark.conf.get(METHOD_LIMIT_SETTING, None) is None:
+        spark.conf.set(METHOD_LIMIT_SETTING, SETTINGS[METHOD_LIMIT_SETTING])
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, so that later passes neither repeat nor change them."""
     shared_folder(rows.sparkSession)

@@ -8,7 +8,7 @@ import pytest
 
 from lotline import cli
 from lotline.plans import assembly, cleaning, exploration, features
-from lotline.session import shared_folder
+from lotline.session import METHOD_LIMIT_SETTING, keep_wide_stages_compiled, shared_folder
 from tests.samples import SALES
 
 
@@ -70,3 +70,13 @@ def test_the_sales_of_a_hot_parcel_are_split_over_several_tasks(spark, awkward,
     rows = assembly.assemble_training_table(spark, awkward)
     assert len(rows.collect()) == 2 * SALES
     assert "SortMergeJoin(skew=true)" in plan_of(rows)
+
+
+def test_wide_stages_stay_compiled_on_a_session_that_sets_no_limit(spark):
+    session = spark.newSession()
+    session.conf.unset(METHOD_LIMIT_SETTING)
+    keep_wide_stages_compiled(session)
+    assert session.conf.get(METHOD_LIMIT_SETTING) == "8000"
+    session.conf.set(METHOD_LIMIT_SETTING, "20000")
+    keep_wide_stages_compiled(session)
+    assert session.conf.get(METHOD_LIMIT_SETTING) == "20000"
