@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions.numeric import is_finite
@@ -71,6 +71,11 @@ def unusable_cells(rows: DataFrame, keys: Sequence[str], columns: Sequence[str])
     return _faulty_cells(rows, keys, columns, "coalesce(abs({}) >= double('inf'), true)")
 
 
+def has_unusable_cell(columns: Sequence[str]) -> Column:
+    """Whether a row has a null, NaN or infinite cell. Any other number times 0 is 0, so one sum tests them all."""
+    return ~F.expr(" + ".join(f"`{name}` * 0D" for name in columns)).eqNullSafe(0)
+
+
 def _faulty_cells(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], is_faulty: str) -> DataFrame:
     """Only the rows that have a faulty cell are taken apart."""
     faulty = rows.where(" OR ".join(is_faulty.format(f"`{name}`") for name in columns))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lotline.functions.seasons import date_parts
 from lotline.models.features import CLUSTERS, SCORING_RECIPE, TUNING_RECIPE, FeatureModel, Recipe
 from lotline.operators.outliers import FENCE_FACTOR, Fences
-from lotline.operators.profiling import unusable_cells
+from lotline.operators.profiling import has_unusable_cell, unusable_cells
 from lotline.operators.splits import fourth_quarter_split, report_split
 from lotline.plans.assembly import listed_parcels
 from lotline.schema import LABEL, REGION_MEASURES, SALE_KEY, YEARS
@@ -42,7 +42,8 @@ class Prepared:
             known = tables.usable_sales().where(F.col("transactiondate") < before if before else F.lit(True))
             sales = _assembled(tables, recipe, known, folder)
             kept = sales.where(Fences.of_quartiles(sales, recipe.fence_factor).inside())
-            _write_features(FeatureModel.fit(recipe, sales, kept, tables.parcels(recipe.texts)), kept, folder)
+            model = FeatureModel.fit(recipe, sales, kept, tables.parcels(recipe.texts))
+            _write_features(model, model.transform(spread(kept)), folder)
 
         return cls(tables, recipe, _stored(tables, "training_features", recipe, before=before).reuse_or_build(write))
 
@@ -62,8 +63,8 @@ class Prepared:
             usable = tables.usable_sales()
             split = usable.withColumn("split", fourth_quarter_split(usable, recipe.fence_factor))
             sales = _assembled(tables, recipe, split, folder)
-            _write_features(FeatureModel.fit(recipe, sales, sales, tables.parcels(recipe.texts)), sales, folder)
-            _audit(cls(tables, recipe, folder))
+            model = FeatureModel.fit(recipe, sales, sales, tables.parcels(recipe.texts))
+            _write_audited(model, model.transform(spread(sales)), cls(tables, recipe, folder))
 
         return cls(tables, recipe, _stored(tables, "tuning_snapshot", recipe).reuse_or_build(write))
 
@@ -137,13 +138,16 @@ def _assembled(tables: Tables, recipe: Recipe, sales: DataFrame, folder: str) ->
     return _written("assembled sales", joined, f"{folder}/assembled")
 
 
-def _write_features(model: FeatureModel, sales: DataFrame, folder: str) -> None:
-    model.save(sales.sparkSession, f"{folder}/fitted")
-    _written("features", model.transform(spread(sales)), f"{folder}/features")
+def _write_features(model: FeatureModel, features: DataFrame, folder: str) -> None:
+    model.save(features.sparkSession, f"{folder}/fitted")
+    _written("features", features, f"{folder}/features")
 
 
-def _audit(prepared: Prepared) -> None:
-    cells = unusable_cells(prepared.sales(), SALE_KEY, prepared.features)
+def _write_audited(model: FeatureModel, features: DataFrame, prepared: Prepared) -> None:
+    """Check every row as it is written. The table is read again only if there are faulty cells to list."""
+    audit, faulty = Observation(), F.count_if(has_unusable_cell(prepared.features)).alias("faulty")
+    _write_features(model, features.observe(audit, faulty), prepared.folder)
+    cells = unusable_cells(prepared.sales().where(F.lit(audit.get["faulty"] > 0)), SALE_KEY, prepared.features)
     _written("null, NaN or infinite feature cells", cells, f"{prepared.folder}/unusable_cells")
 
 

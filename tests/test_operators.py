@@ -10,7 +10,7 @@ from lotline.functions.numeric import four_decimals
 from lotline.operators import encoding, lookup, quantiles
 from lotline.operators.correlation import correlations
 from lotline.operators.ordering import Numbering
-from lotline.operators.profiling import unusable_cells
+from lotline.operators.profiling import has_unusable_cell, unusable_cells
 from tests.support import frame
 
 RANDOM = np.random.default_rng(3)
@@ -98,6 +98,12 @@ def test_only_the_rows_of_a_pair_decide_whether_a_side_is_constant(spark, partit
     assert found == {"flat": None, "rising": pytest.approx(1)}
 
 
+def test_one_test_per_row_finds_any_unusable_cell(spark):
+    values = [0.0, -1.7e308, None, float("nan"), float("inf"), float("-inf")]
+    rows = spark.createDataFrame([(value, -1.7e308, -3) for value in values], "a double, b double, c int")
+    assert [row[0] for row in rows.select(has_unusable_cell(rows.columns)).collect()] == [False] * 2 + [True] * 4
+
+
 def test_unusable_cells_are_named(spark):
     rows = spark.createDataFrame([(1, 1.0, 2), (2, np.nan, None), (3, -np.inf, 0)], "k int, a float, b int")
     found = sorted(map(tuple, unusable_cells(rows, ["k"], ["a", "b"]).collect()))
