@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from lotline.models import blocks, branches, growth
+from lotline.models import blocks, branches, forests, growth
 from lotline.models.adaboost import AdaBoost
 from lotline.models.base import HOLDOUT, Examples, Model, with_predictions
 from lotline.models.binning import BINS, Bins, binned, order_statistics
@@ -216,6 +216,19 @@ def test_a_forest_frees_each_wave_of_rows_before_it_sends_the_next(spark, rows,
     assert len(left_behind) > 1 and not any(left_behind)
 
 
+def test_a_stored_forest_predicts_in_pieces_and_counts_leaves_that_have_no_branch(spark, rows, monkeypatch):
+    monkeypatch.setattr(branches, "ROWS_PER_TASK", 300)
+    monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", 0)
+    forest = ExtraTrees(4, min_leaf_rows=100).fit(examples_of(rows))
+    expected, stored = forest.in_memory(spark).predict(X.T), forest._with_stumps(spark).collect()
+    assert len(stored) > spark.read.parquet(forest.folder).count()
+    predicted = with_predictions(rows.union(rows), list("abcde"), {"forest": forest})
+    np.testing.assert_allclose(frame(predicted, "index")["forest"], expected.repeat(2), atol=1e-9)
+    monkeypatch.setattr(forests, "BRANCHES_AT_ONCE", 2)
+    total = sum(tree.predict(forest.bins.of(X.T)) for piece in forest._pieces(stored) for tree in piece)
+    np.testing.assert_allclose(forest.labels.mean + total / 4, expected, atol=1e-9)
+
+
 def test_order_statistics_are_exact(rows):
     lines = examples_of(rows).shuffled_blocks().map(lambda block: [block.label, -block.features[0], block.label[:0]])
     ranks = [0, 375, 1498]
