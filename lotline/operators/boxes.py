@@ -1,9 +1,13 @@
 """A balanced k-d partition of points with tight bounding boxes: the geometry behind the neighbour join."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
+# So many pairs of a point and a box are measured at once, which stay in the processor's cache.
+PAIRS_AT_ONCE = 2**12
+
 
 @dataclass(frozen=True)
 class Cuts:
@@ -65,13 +69,24 @@ class Boxes:
 
     def within(self, points: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Every part within a point's reach, as point index, part and distance, ordered by point."""
-        who, part, gap = np.arange(len(points)), np.zeros(len(points), int), np.zeros(len(points))
-        for level in self.levels[1:]:
-            who, part = np.repeat(who, 2), (2 * part[:, None] + [0, 1]).ravel()
-            gap = _gap(points[who], part, *level)
-            near = gap <= reach[who]
-            who, part, gap = who[near], part[near], gap[near]
-        return who, part, gap
+        return tuple(map(np.concatenate, zip(*self.runs_within(points, reach), strict=True)))
+
+    def runs_within(self, points: np.ndarray, reach: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """What ``within`` gives, in short runs. All parts of one point are in the same run."""
+        waiting = [(1, np.arange(len(points)), np.zeros(len(points), int), np.zeros(len(points)))]
+        while waiting:
+            depth, who, part, gap = waiting.pop()
+            if depth == len(self.levels):
+                yield who, part, gap
+            elif len(who) > PAIRS_AT_ONCE and who[0] < who[-1]:
+                half = np.searchsorted(who, (who[0] + who[-1]) // 2, side="right")
+                waiting += [(depth, who[own], part[own], gap[own]) for own in (slice(half, None), slice(half))]
+            else:
+                who, part = who.repeat(2), (2 * part).repeat(2)
+                part[1::2] += 1
+                gap = _gap(points.take(who, axis=0), part, *self.levels[depth])
+                near = np.flatnonzero(gap <= reach.take(who))
+                waiting.append((depth + 1, who.take(near), part.take(near), gap.take(near)))
 
 
 def length(offsets: np.ndarray) -> np.ndarray:
@@ -80,7 +95,9 @@ def length(offsets: np.ndarray) -> np.ndarray:
 
 
 def _gap(points: np.ndarray, part: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    return length(np.maximum(np.maximum(low[part] - points, points - high[part]), 0))
+    nearest = high.take(part, axis=0)
+    np.maximum(np.minimum(nearest, points, out=nearest), low.take(part, axis=0), out=nearest)
+    return length(np.subtract(nearest, points, out=nearest))
 
 
 def _halve(

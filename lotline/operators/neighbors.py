@@ -10,7 +10,7 @@ An area with many visitors is copied to as many tasks as it needs, so no task's
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -31,12 +31,20 @@ MAX_AREAS = 2**16
 SAMPLE_PER_AREA = 32
 VISITS_PER_TASK = 100_000
 
-# Inside a task an area is cut again into leaves of at least this size, and searched for so many points at a time
-# that even visiting every leaf stays within this many point-leaf pairs.
+# Inside a task an area is cut again into leaves of at least this size, and searched for so many points at a time,
+# with about so many point-leaf pairs waiting at most.
 LEAF_SIZE = 16
-PAIRS_IN_MEMORY = 2**21
+POINTS_AT_ONCE = 1024
+PAIRS_IN_MEMORY = 2**19
 
-_FOUND = "point array<double>, neighbors array<struct<distance: double, id: bigint, value: double>>, further array<int>"
+# Leaves are listed out to these shares of a point's reach in turn. The near ones shorten it, and so the longer lists.
+RINGS = (0.4, 1.0)
+
+# Squared lengths are shortened by this share, so that rounding never makes a point look farther than it is.
+ROUNDING = 1e-12
+
+_NEIGHBORS = "array<struct<distance: double, id: bigint, value: double>>"
+_FOUND = f"point array<double>, neighbors {_NEIGHBORS}, further array<int>"
 
 
 def nearest_neighbors(
@@ -186,10 +194,10 @@ def _search(
     distances, chosen = np.full((len(points), k), np.inf), np.zeros((len(points), k), int)
     if len(residents) and len(points):
         leaves = _Leaves.of(_matrix(residents["point"]), max(LEAF_SIZE, k))
-        step = max(1, PAIRS_IN_MEMORY // len(leaves.members))
-        for start in range(0, len(points), step):
-            some = slice(start, start + step)
-            distances[some], chosen[some] = leaves.nearest(points[some], reach[some], k, slack)
+        home = leaves.boxes.closest(points)
+        # Points that are searched for together lie close, so the leaves that they need stay in the processor's cache.
+        for some in np.array_split(np.argsort(home), math.ceil(len(points) / POINTS_AT_ONCE)):
+            distances[some], chosen[some] = leaves.nearest(points[some], home[some], reach[some], k, slack)
     found = np.isfinite(distances) & (distances <= reach[:, None])
     picked = [residents[name].combine_chunks().take(chosen[found]) for name in ("id", "value")]
     entries = pa.StructArray.from_arrays([pa.array(distances[found]), *picked], ["distance", "id", "value"])
@@ -198,10 +206,14 @@ def _search(
 
 @dataclass(frozen=True)
 class _Leaves:
-    """An area's points in small leaves of equal width; an unused slot lies at infinity."""
+    """An area's points in small leaves of equal width; an unused slot lies at infinity.
+
+    ``terms`` has -2p and p² for each point p, so its product with (q, 1) is the squared distance to q, less q².
+    """
 
     members: np.ndarray
     points: np.ndarray
+    terms: np.ndarray
     boxes: Boxes
 
     @classmethod
@@ -213,33 +225,77 @@ class _Leaves:
         members[np.arange(sizes.max()) < sizes[:, None]] = order
         starts = np.cumsum(sizes) - sizes
         boxes = Boxes.of(np.minimum.reduceat(points[order], starts), np.maximum.reduceat(points[order], starts))
-        return cls(members, np.vstack([points, np.full(points.shape[1], np.inf)])[members], boxes)
+        terms = np.vstack([np.column_stack([-2 * points, _squares(points)]), [*np.zeros(points.shape[1]), np.inf]])
+        return cls(members, np.vstack([points, np.full(points.shape[1], np.inf)]), terms[members].mT.copy(), boxes)
 
-    def nearest(self, points: np.ndarray, reach: np.ndarray, k: int, slack: float) -> tuple[np.ndarray, np.ndarray]:
-        """Visit leaves from the nearest outwards, while they can still hold a better neighbour."""
-        distances, chosen = np.full((len(points), k), np.inf), np.zeros((len(points), k), int)
-        reach = reach.copy()
+    def nearest(
+        self, points: np.ndarray, home: np.ndarray, reach: np.ndarray, k: int, slack: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Visit each point's home leaf, then the others from the nearest outwards, while they can hold a better one."""
+        best, reach, offers = np.full((len(points), k), np.inf), np.minimum(reach, np.finfo(float).max), []
+        extended, squares = np.column_stack([points, np.ones(len(points))])[:, None], _squares(points)
 
         def visit(who: np.ndarray, leaf: np.ndarray) -> None:
-            offered = length(self.points[leaf] - points[who, None])
-            useful = offered.min(axis=1) <= reach[who]
-            who = who[useful]
-            pool = np.hstack([distances[who], offered[useful]])
-            pool_members = np.hstack([chosen[who], self.members[leaf[useful]]])
-            best = np.lexsort((pool_members, pool))[:, :k]
-            distances[who], chosen[who] = np.take_along_axis(pool, best, 1), np.take_along_axis(pool_members, best, 1)
-            reach[who] = np.minimum(reach[who], distances[who, -1])
-
-        home = self.boxes.closest(points)
+            # One product rules most of a leaf out. Only the rest is measured exactly.
+            with np.errstate(over="ignore", invalid="ignore"):
+                limit = np.square(reach.take(who)) * (1 + ROUNDING) - squares.take(who)
+                far = (extended.take(who, axis=0) @ self.terms.take(leaf, axis=0))[:, 0] > limit[:, None]
+            row, slot = np.divmod(np.flatnonzero(~far), far.shape[1])
+            asking, member = who.take(row), self.members[leaf.take(row), slot]
+            distance = length(self.points.take(member, axis=0) - points.take(asking, axis=0))
+            offers.append((asking, distance, member))
+            is_first = np.diff(row, prepend=-1) > 0
+            who = asking[is_first]
+            pool = np.full((len(who), k + far.shape[1]), np.inf)
+            pool[:, :k], pool[is_first.cumsum() - 1, k + slot] = best.take(who, axis=0), distance
+            pool.partition(k - 1)
+            best[who], reach[who] = pool[:, :k], np.minimum(reach.take(who), pool[:, k - 1])
+
         visit(np.arange(len(points)), home)
-        who, leaf, gap = self.boxes.within(points, reach / (1 + slack))
-        pending = np.lexsort((gap, who))
-        pending = pending[leaf[pending] != home[who[pending]]]
-        while len(pending):
-            turn = np.diff(who[pending], prepend=-1) > 0
-            visit(who[pending[turn]], leaf[pending[turn]])
-            pending = pending[~turn & (gap[pending] <= reach[who[pending]] / (1 + slack))]
-        return distances, chosen
+        covered = np.full(len(points), -1.0)
+        for share in RINGS:
+            radius = reach / (1 + slack) * share
+            for who, leaf, gap in self._between(points, home, covered, radius):
+                turn = np.flatnonzero(np.diff(who, prepend=-1))
+                goes_on = np.diff(who, append=-1) == 0
+                while len(turn := turn[gap.take(turn) <= reach.take(who.take(turn)) / (1 + slack)]):
+                    visit(who.take(turn), leaf.take(turn))
+                    turn = turn[goes_on.take(turn)] + 1
+            covered = radius
+        return _ranked(*map(np.concatenate, zip(*offers, strict=True)), reach, k)
+
+    def _between(
+        self, points: np.ndarray, home: np.ndarray, inner: np.ndarray, outer: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """The leaves other than its home in a ring around each point, as point, leaf and distance, nearest first."""
+        runs, pairs = [], 0
+        for who, leaf, gap in self.boxes.runs_within(points, outer):
+            if pairs > PAIRS_IN_MEMORY:
+                yield tuple(map(np.concatenate, zip(*runs, strict=True)))
+                runs, pairs = [], 0
+            new = np.flatnonzero((gap > inner.take(who)) & (leaf != home.take(who)))
+            new = new.take(np.lexsort((gap.take(new), who.take(new).astype(np.min_scalar_type(len(points))))))
+            runs.append((who.take(new), leaf.take(new), gap.take(new)))
+            pairs += len(new)
+        yield tuple(map(np.concatenate, zip(*runs, strict=True)))
+
+
+def _squares(points: np.ndarray) -> np.ndarray:
+    return np.square(points).sum(axis=1) * (1 - ROUNDING)
+
+
+def _ranked(
+    who: np.ndarray, distance: np.ndarray, member: np.ndarray, reach: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distances and indexes of the ``k`` best members offered to each point within its reach."""
+    kept = np.flatnonzero(distance <= reach.take(who))
+    kept = kept.take(np.lexsort((member[kept], distance[kept], who[kept].astype(np.min_scalar_type(len(reach))))))
+    who, counts = who[kept], np.bincount(who[kept])
+    place = np.arange(len(kept)) - (counts.cumsum() - counts).take(who)
+    cells, kept = (who[place < k], place[place < k]), kept[place < k]
+    distances, chosen = np.full((len(reach), k), np.inf), np.zeros((len(reach), k), int)
+    distances[cells], chosen[cells] = distance[kept], member[kept]
+    return distances, chosen
 
 
 def _matrix(points: pa.Array | pa.ChunkedArray) -> np.ndarray:

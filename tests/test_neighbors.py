@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from lotline.operators import neighbors
@@ -99,3 +100,14 @@ def test_fewer_candidates_than_neighbors(spark):
     rows = spark.createDataFrame([(1, 0.0, 0.0), (2, 3.0, 4.0), (3, None, 1.0)], "id long, x double, y double")
     found = neighbors.nearest_others(rows, rows, ["x", "y"], "id", 5).orderBy("id").collect()
     assert list(map(tuple, found)) == [(1, 1, 2, 5.0), (2, 1, 1, 5.0)]
+
+
+@pytest.mark.parametrize("offset", [0, 1e4])
+def test_a_search_in_eight_dimensions_measures_few_distances(monkeypatch, offset):
+    points, measured, length = np.random.default_rng(3).normal(size=(8200, 8)) + offset, [], neighbors.length
+    monkeypatch.setattr(neighbors, "length", lambda offsets: measured.append(offsets.size // 8) or length(offsets))
+    residents = pa.table({"point": points[200:].tolist(), "id": np.arange(8000), "value": np.zeros(8000)})
+    found, _ = neighbors._search(points[:200], np.full(200, np.inf), residents, 6, 0.0)
+    expected = [best.tolist() for best, _ in brute_force(points[:200], points[200:], 6)]
+    assert [[each["id"] for each in row] for row in found.to_pylist()] == expected
+    assert sum(measured) < 200 * 100
