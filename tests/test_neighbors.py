@@ -102,6 +102,12 @@ def test_fewer_candidates_than_neighbors(spark):
     assert list(map(tuple, found)) == [(1, 1, 2, 5.0), (2, 1, 1, 5.0)]
 
 
+def test_a_summary_takes_the_place_of_the_list(spark):
+    rows = spark.createDataFrame([(1, 0.0), (2, 3.0), (4, 4.0), (8, None)], "id long, x double")
+    found = neighbors.nearest_neighbors(rows, rows, ["x"], "id", 2, "id", summary=neighbors.mean_of_neighbors)
+    assert [row.neighbors for row in found.orderBy("id").collect()] == [1.5, 3.0, 3.0, None]
+
+
 @pytest.mark.parametrize("offset", [0, 1e4])
 def test_a_search_in_eight_dimensions_measures_few_distances(monkeypatch, offset):
     points, measured, length = np.random.default_rng(3).normal(size=(8200, 8)) + offset, [], neighbors.length
