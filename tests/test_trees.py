@@ -1,5 +1,6 @@
 """The distributed tree learners, against plain recursive versions on data whose bins lose nothing."""
 
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -7,13 +8,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from lotline.models import blocks, branches, forests, growth
+from lotline.models import adaboost, blocks, branches, forests, growth
 from lotline.models.adaboost import AdaBoost
-from lotline.models.base import HOLDOUT, Examples, Model, with_predictions
+from lotline.models.base import HOLDOUT, Block, Examples, Model, with_predictions
 from lotline.models.binning import BINS, Bins, binned, order_statistics
 from lotline.models.boosting import BoostedTrees
 from lotline.models.forests import ExtraTrees, RandomForest, StoredForest
+from lotline.models.labels import LabelRange
 from lotline.models.saving import load_models, save_models
+from lotline.models.trees import Tree
 from lotline.operators import lookup
 from tests.support import frame
 
@@ -131,6 +134,17 @@ def test_adaboost_is_the_textbook_method(rows, name, loss_of):
     np.testing.assert_allclose(model.predict(X.T), expected, atol=1e-4)
 
 
+def test_adaboost_sums_the_powers_of_its_errors_without_holding_them_all():
+    block = Block(X.T.astype(np.uint8), Y, WEIGHTS, np.zeros(ROWS), np.zeros(ROWS), {HOLDOUT: WEIGHTS})
+    run = adaboost._Run(AdaBoost(), HOLDOUT, LabelRange(), 1.0)
+    tracemalloc.start()
+    (errors,) = adaboost._errors({HOLDOUT: run}, {HOLDOUT: Tree.roots(1)}, block)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    np.testing.assert_allclose(errors.powers, WEIGHTS @ np.vander(np.abs(Y), 19, increasing=True))
+    assert peak < 10 * Y.nbytes
+
+
 def test_adaboost_ends_at_a_perfect_fit(rows):
     model = AdaBoost().fit(examples_of(rows.withColumn("y", (F.col("a") > 4).cast("double"))))
     assert len(model.trees) == 1
