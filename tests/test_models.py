@@ -102,6 +102,11 @@ def test_missing_and_infinite_values_are_refused(rows, column, value):
         catalog.regressor("ridge").fit(examples_of(spoiled))
 
 
+def test_blocks_can_be_shrunk_as_they_are_read(rows):
+    found = examples_of(rows).blocks(lambda block: block.features.sum(axis=1)).total(np.asarray)
+    np.testing.assert_allclose(found, rows.agg(F.sum("a"), F.sum("b"), F.sum("constant")).first())
+
+
 def test_grid_search_goes_by_the_chosen_metric(rows):
     classes = examples_of(rows.withColumn("y", (F.col("a") > 0).cast("double")))
     search = grid_search(classes, catalog.regressor("ridge"), {"alpha": [1.0, 1e12]}, 2, False, metric="accuracy")
