@@ -118,15 +118,20 @@ class FeatureModel:
         recipe, (latitude, longitude) = self.recipe, map(F.col, COORDINATES)
         carried = [name for name in rows.columns if name not in recipe.attributes]
         rows = _filled(rows.withColumn("nacnt", null_count(recipe.attributes)), self.means)
-        rows = self.codes.encode(rows, recipe.texts).withColumn("cluster", F.coalesce(self.mixture.cluster(), F.lit(0)))
         combined = {
             f"latitude_{recipe.product_tag}_longitude": latitude * longitude,
             f"latitude_{recipe.sum_tag}_longitude": latitude + longitude,
         }
         # One projection, so the ratios see the amounts as they were before the logarithms.
         derived = polar_position(*self.centre) | ratios() | combined | on_log_scale()
-        rows = self.regions.attach(rows, recipe.groupings).withColumns(derived)
-        return rows.selectExpr(*carried, *[_narrowed(name, kind) for name, kind in recipe.features.items()])
+        own = {name: F.col(name) for name in recipe.numbers} | derived
+        # Each lookup copies a row column by column, so what needs no lookup passes through them as one value.
+        packed = F.struct(*[value.cast("float").alias(name) for name, value in own.items()]).alias("_own")
+        keys = [*recipe.texts, *COORDINATES, *(name for name in recipe.groupings if name != "cluster")]
+        rows = self.codes.encode(rows.select(*carried, "nacnt", *keys, packed), recipe.texts)
+        rows = rows.withColumn("cluster", F.coalesce(self.mixture.cluster(), F.lit(0)))
+        features = [f"_own.{name}" if name in own else _narrowed(name, kind) for name, kind in recipe.features.items()]
+        return self.regions.attach(rows, recipe.groupings).selectExpr(*carried, *features)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the fitted values into a new folder."""

@@ -111,3 +111,11 @@ def test_features_depend_neither_on_the_files_nor_on_the_other_listed_parcels(sp
 )
 def test_empty_tables_give_empty_features(spark, empty, job):
     assert job(spark, empty).collect() == []
+
+
+def test_the_lookups_do_not_carry_every_feature_as_a_column(spark, supplied):
+    prepared = preparation.Prepared.for_scoring(spark, supplied)
+    plan = prepared.parcels()._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "Join":
+        plan = plan.children().head()
+    assert plan.output().size() < 0.6 * len(prepared.features)
