@@ -41,3 +41,12 @@ def test_a_pass_finds_the_rows_of_a_few_leaves_without_walking_the_tree(monkeypa
     expected = [np.bincount(X[3, (reached == leaf) & (FOLD != 1)], minlength=BINS) for leaf in leaves]
     assert len(expected) == count
     np.testing.assert_array_equal(sums[growth.WEIGHT, 3], expected)
+
+
+@pytest.mark.parametrize("depth", [0, 1, 3, 7])
+def test_a_finished_tree_predicts_rows_of_any_coding_without_being_walked(monkeypatch, depth):
+    tree = tree_of(depth) if depth else Tree.roots(1)
+    expected = tree.predict(X)
+    monkeypatch.delattr(Tree, "leaves")
+    for rows in (slice(None), slice(5000, 5100), slice(0)):
+        np.testing.assert_array_equal(tree.predict(Bundled.of(X[:, rows])), expected[rows])
