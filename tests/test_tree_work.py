@@ -50,3 +50,17 @@ def test_a_finished_tree_predicts_rows_of_any_coding_without_being_walked(monkey
     monkeypatch.delattr(Tree, "leaves")
     for rows in (slice(None), slice(5000, 5100), slice(0)):
         np.testing.assert_array_equal(tree.predict(Bundled.of(X[:, rows])), expected[rows])
+
+
+@pytest.mark.parametrize("values_at_once", [2**8, 2**16])
+def test_a_branch_counts_its_rows_in_the_tally_of_whole_weights(monkeypatch, values_at_once):
+    rules = TreeRules(WIDTH, None, 24, bootstrap=True, feature_share=0.5, draw_per_split=True)
+    both, counted = rules.amounts(BLOCK.lot, aim(BLOCK, HOLDOUT), 2654435761)
+    halved = growth.grow_in_memory(X, np.arange(ROWS), [both / 2, counted], rules, 1, 0)
+    tally, tallied = growth._histograms, set()
+    monkeypatch.setattr(growth, "VALUES_AT_ONCE", values_at_once)
+    monkeypatch.setattr(growth, "_histograms", lambda *given: tallied.add(len(given[-1])) or tally(*given))
+    whole = growth.grow_in_memory(X, np.arange(ROWS), [both, counted], rules, 1, 0)
+    assert tallied == {1}
+    assert np.unique_counts(whole.leaves(X)[counted > 0]).counts.min() == 24
+    np.testing.assert_array_equal(whole.predict(X), halved.predict(X))
