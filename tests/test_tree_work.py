@@ -3,11 +3,11 @@
 import numpy as np
 import pytest
 
-from lotline.models import growth
+from lotline.models import branches, growth
 from lotline.models.base import HOLDOUT, Block
 from lotline.models.binning import BINS
 from lotline.models.bundles import Bundled
-from lotline.models.trees import Seed, Tree, TreeRules
+from lotline.models.trees import NODE_ARRAYS, Seed, Tree, TreeRules
 
 RANDOM = np.random.default_rng(3)
 ROWS, WIDTH = 20_000, 8
@@ -64,3 +64,15 @@ def test_a_branch_counts_its_rows_in_the_tally_of_whole_weights(monkeypatch, val
     assert tallied == {1}
     assert np.unique_counts(whole.leaves(X)[counted > 0]).counts.min() == 24
     np.testing.assert_array_equal(whole.predict(X), halved.predict(X))
+
+
+@pytest.mark.parametrize("first_feature", [0, 125])
+def test_a_branch_is_stored_in_a_fifth_of_its_size(first_feature):
+    tree = tree_of(10)
+    tree.feature[:] += first_feature
+    depth, *arrays = branches.packed(tree)
+    row = {"tree": 0, "node": 0, "depth": depth, **dict(zip(NODE_ARRAYS, arrays, strict=True))}
+    read, bins = branches.read_branches([row])[0, 0], np.pad(X, ((first_feature, 0), (0, 0)))
+    assert sum(map(len, arrays)) < len(tree.left) * branches.BYTES_PER_NODE / 5
+    np.testing.assert_array_equal(read.predict(bins), tree.predict(bins))
+    np.testing.assert_array_equal(np.bincount(read.feature, read.gain), np.bincount(tree.feature, tree.gain))
