@@ -1,9 +1,12 @@
 """The shortcuts of the tree learners: each saves work or space, and changes no result."""
 
+import pickle
+import weakref
+
 import numpy as np
 import pytest
 
-from lotline.models import branches, growth
+from lotline.models import blocks, branches, growth
 from lotline.models.base import HOLDOUT, Block
 from lotline.models.binning import BINS
 from lotline.models.bundles import Bundled
@@ -76,3 +79,24 @@ def test_a_branch_is_stored_in_a_fifth_of_its_size(first_feature):
     assert sum(map(len, arrays)) < len(tree.left) * branches.BYTES_PER_NODE / 5
     np.testing.assert_array_equal(read.predict(bins), tree.predict(bins))
     np.testing.assert_array_equal(np.bincount(read.feature, read.gain), np.bincount(tree.feature, tree.gain))
+
+
+def test_a_pass_lets_go_of_each_block_once_it_has_taken_its_rows():
+    tree, seen, held = tree_of(2), [], []
+
+    def arriving():
+        for rows in np.array_split(np.arange(ROWS), 8):
+            block = BLOCK.at(rows)
+            seen.append(weakref.ref(block.label))
+            held.append(sum(label() is not None for label in seen))
+            yield block
+
+    growth._partition_histograms(level_of(tree, np.array([3, 5])), TreeRules(WIDTH, None), aim, arriving())
+    assert max(held) <= 2
+
+
+def test_wide_histograms_leave_a_task_compressed_and_arrive_unchanged():
+    sums = RANDOM.integers(-9, 9, (2, 112, 48, BINS)) * 0.1
+    sent = pickle.dumps(blocks._compressed(sums.T))
+    assert len(sent) < blocks.PLAIN_RESULT_BYTES < sums.nbytes
+    np.testing.assert_array_equal(blocks._decompressed(pickle.loads(sent)), sums.T)
