@@ -243,6 +243,23 @@ def test_a_stored_forest_predicts_in_pieces_and_counts_leaves_that_have_no_branc
     np.testing.assert_allclose(forest.labels.mean + total / 4, expected, atol=1e-9)
 
 
+@pytest.mark.parametrize("regressor", [BoostedTrees(tree_count=13, max_depth=1), AdaBoost(11, max_depth=1)])
+def test_a_fit_checkpoints_only_what_it_changes(spark, rows, monkeypatch, regressor):
+    def update_and_look(*arguments):
+        found = update(*arguments)
+        written.update({path: path.stat().st_size for path in set(folder.glob("*/part-*")) - before - set(written)})
+        return found
+
+    examples, update, written = examples_of(rows), blocks.Blocks.update, {}
+    expected = regressor.fit(examples).predict(X.T)
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(folder.glob("*/part-*"))
+    monkeypatch.setattr(blocks, "UPDATES_PER_CHECKPOINT", 1)
+    monkeypatch.setattr(blocks.Blocks, "update", update_and_look)
+    np.testing.assert_array_equal(regressor.fit(examples).predict(X.T), expected)
+    assert 0 < max(written.values()) < Y.nbytes
+
+
 def test_order_statistics_are_exact(rows):
     lines = examples_of(rows).shuffled_blocks().map(lambda block: [block.label, -block.features[0], block.label[:0]])
     ranks = [0, 375, 1498]
