@@ -100,3 +100,12 @@ def test_wide_histograms_leave_a_task_compressed_and_arrive_unchanged():
     sent = pickle.dumps(blocks._compressed(sums.T))
     assert len(sent) < blocks.PLAIN_RESULT_BYTES < sums.nbytes
     np.testing.assert_array_equal(blocks._decompressed(pickle.loads(sent)), sums.T)
+
+
+def test_rows_travel_to_their_branches_as_codes():
+    wide = BLOCK._replace(features=Bundled.of(np.tile(X, (14, 1))))
+    rules, tasks = TreeRules(14 * WIDTH, 3, min_leaf_rows=5), [[growth.Paused(0, 0, 1, 0, ROWS)]]
+    nursery = branches.Nursery([Tree.roots(1)], [Seed(HOLDOUT, 1)], rules, aim)
+    sent = [part for rows in np.split(np.arange(ROWS), [10]) for _, part in nursery._send(tasks, wide.at(rows))]
+    assert len(pickle.dumps(sent)) < 40 * ROWS
+    assert list(nursery._grow(tasks, 0, sent)) == [(0, 0, *branches.packed(tree_of(3)))]
