@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lotline.models import adaboost, blocks, branches, forests, growth
 from lotline.models.adaboost import AdaBoost
-from lotline.models.base import HOLDOUT, Block, Examples, Model, with_predictions
+from lotline.models.base import HOLDOUT, Block, Examples, Model, monthly_predictions, with_predictions
 from lotline.models.binning import BINS, Bins, binned, order_statistics
 from lotline.models.boosting import BoostedTrees
 from lotline.models.forests import ExtraTrees, RandomForest, StoredForest
@@ -260,6 +260,20 @@ def test_a_fit_checkpoints_only_what_it_changes(spark, rows, monkeypatch, regres
     assert 0 < max(written.values()) < Y.nbytes
 
 
+@pytest.mark.parametrize("names", [["stored"], ["stored", "small"]])
+def test_a_stored_forest_scores_all_months_from_one_copy_of_a_row(spark, rows, monkeypatch, names):
+    monkeypatch.setattr(branches, "ROWS_PER_TASK", 300)
+    monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", 0)
+    forest, months = RandomForest(3, feature_share=0.6, min_leaf_rows=5).fit(examples_of(rows)), [3, 4, 9]
+    models = dict(zip(names, [forest, small := forest.in_memory(spark)]))
+    scored = monthly_predictions(rows.drop("b"), ["index"], ["a", "month", *"cde"], models, months)
+    assert scored.columns == ["index", "month", *names]
+    assert spark.read.parquet(*[path for path in scored.inputFiles() if "/rows/" in path]).count() == ROWS
+    found = scored.toPandas().sort_values(["index", "month"])
+    for name in names:
+        np.testing.assert_allclose(found[name], Model.predict_each(small, X.T, 1, months).T.ravel(), atol=1e-9)
+
+
 def test_order_statistics_are_exact(rows):
     lines = examples_of(rows).shuffled_blocks().map(lambda block: [block.label, -block.features[0], block.label[:0]])
     ranks = [0, 375, 1498]
