@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from lotline.models import adaboost, blocks, branches, forests, growth
+from lotline.models import adaboost, blocks, boosting, branches, forests, growth
 from lotline.models.adaboost import AdaBoost
 from lotline.models.base import HOLDOUT, Block, Examples, Model, monthly_predictions, with_predictions
 from lotline.models.binning import BINS, Bins, binned, order_statistics
@@ -100,6 +100,22 @@ def test_sharing_trees_between_values_of_a_feature_changes_no_prediction(rows):
     np.testing.assert_array_equal(model.predict_each(X.T, 1, [6, 7, 9]), Model.predict_each(model, X.T, 1, [6, 7, 9]))
 
 
+def test_under_absolute_loss_later_roots_are_corrected_from_a_few_rows(rows, monkeypatch):
+    def count_and_measure(some, *arguments):
+        read.append(some.total(lambda block: len(block.fold)))
+        return growth.root_histograms(some, *arguments)
+
+    def compare_and_grow(*arguments, roots):
+        np.testing.assert_array_equal(roots, growth.root_histograms(*arguments))
+        return growth.grow(*arguments, roots=roots)
+
+    read = []
+    monkeypatch.setattr(boosting, "root_histograms", count_and_measure)
+    monkeypatch.setattr(boosting, "grow", compare_and_grow)
+    BoostedTrees("absolute", 4, 2, learning_rate=0.02).fit_without(examples_of(rows, weighted=True), [0, HOLDOUT])
+    assert read[0] == ROWS and 0 < max(read[1:]) < ROWS / 10
+
+
 def test_absolute_loss_ignores_wild_labels(rows):
     wild = rows.withColumn("y", F.when(F.col("index") % 20 == 0, 1e6).otherwise(F.col("y")))
     assert holdout_error(BoostedTrees("absolute", tree_count=40, min_leaf_rows=60).fit(examples_of(wild))) < 0.3
