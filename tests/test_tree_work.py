@@ -9,6 +9,7 @@ import pytest
 from lotline.models import blocks, branches, growth
 from lotline.models.base import HOLDOUT, Block
 from lotline.models.binning import BINS
+from lotline.models.boosting import BoostedTrees
 from lotline.models.bundles import Bundled
 from lotline.models.trees import NODE_ARRAYS, Seed, Tree, TreeRules
 
@@ -109,3 +110,12 @@ def test_rows_travel_to_their_branches_as_codes():
     sent = [part for rows in np.split(np.arange(ROWS), [10]) for _, part in nursery._send(tasks, wide.at(rows))]
     assert len(pickle.dumps(sent)) < 40 * ROWS
     assert list(nursery._grow(tasks, 0, sent)) == [(0, 0, *branches.packed(tree_of(3)))]
+
+
+@pytest.mark.parametrize(("weights", "bytes_saved"), [(RANDOM.choice([0.1, 1.0], ROWS), 18), (RANDOM.random(ROWS), 11)])
+def test_boosting_keeps_only_what_its_passes_read(weights, bytes_saved):
+    block, some = BLOCK._replace(weight=weights), np.arange(0, ROWS, 7)
+    kept = BoostedTrees()._needed(block)
+    assert len(pickle.dumps(kept)) < len(pickle.dumps(block)) - bytes_saved * ROWS
+    np.testing.assert_array_equal(kept.at(some).weights_without(1), block.at(some).weights_without(1))
+    np.testing.assert_array_equal(BoostedTrees(row_share=0.5)._needed(block).lot, block.lot)
