@@ -27,7 +27,8 @@ LOSSES = ("squared", "absolute")
 WATCHED = 1
 
 # The cached residuals are rewritten after this many trees; in between, tasks subtract the newer trees themselves.
-TREES_PER_UPDATE = 6
+# Under squared loss they must do so for every row, under absolute loss only where a sign can turn.
+TREES_PER_UPDATE = {"squared": 3, "absolute": 6}
 
 # The density at the labels' median is measured over the first of these shares around it that holds several values.
 CENTRAL_SHARES = np.array([0.3, 0.6, 0.9, 0.999])
@@ -75,7 +76,7 @@ class BoostedTrees(Regressor):
         runs = self._start(blocks, folds)
         start = partial(_started, {fold: run.constant for fold, run in runs.items()})
         with blocks.with_state(start, self._needed) as residuals:
-            for numbers in batched(range(self.tree_count), TREES_PER_UPDATE):
+            for numbers in batched(range(self.tree_count), TREES_PER_UPDATE[self.loss]):
                 if running := {fold: run for fold, run in runs.items() if not run.stopped}:
                     self._add_trees(residuals, rules, running, numbers)
         return [run.model(bins, self.learning_rate) for run in runs.values()]

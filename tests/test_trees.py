@@ -116,6 +116,17 @@ def test_under_absolute_loss_later_roots_are_corrected_from_a_few_rows(rows, mon
     assert read[0] == ROWS and 0 < max(read[1:]) < ROWS / 10
 
 
+def test_under_squared_loss_a_pass_applies_at_most_two_earlier_trees(rows, monkeypatch):
+    def count_and_grow(some, rules, aim, *arguments, **options):
+        applied.append(len(aim.args[-1][HOLDOUT]))
+        return growth.grow(some, rules, aim, *arguments, **options)
+
+    applied = []
+    monkeypatch.setattr(boosting, "grow", count_and_grow)
+    BoostedTrees(tree_count=7, max_depth=1).fit(examples_of(rows))
+    assert applied == [0, 1, 2, 0, 1, 2, 0]
+
+
 def test_absolute_loss_ignores_wild_labels(rows):
     wild = rows.withColumn("y", F.when(F.col("index") % 20 == 0, 1e6).otherwise(F.col("y")))
     assert holdout_error(BoostedTrees("absolute", tree_count=40, min_leaf_rows=60).fit(examples_of(wild))) < 0.3
