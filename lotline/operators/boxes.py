@@ -21,13 +21,13 @@ class Cuts:
     @classmethod
     def of(cls, points: np.ndarray, ids: np.ndarray, depth: int) -> "Cuts":
         """Halve the points ``depth`` times, each part along its axis of greatest variance."""
-        levels, part = [], np.zeros(len(points), int)
+        levels, part, by_axis = [], np.zeros(len(points), int), points.T.copy()
         for level in range(depth):
             sizes = np.bincount(part, minlength=2**level)
-            means = [np.bincount(part, axis) / sizes for axis in points.T]
-            axes = np.argmax([np.bincount(part, (axis - m[part]) ** 2) for axis, m in zip(points.T, means)], axis=0)
+            means = [np.bincount(part, axis) / sizes for axis in by_axis]
+            axes = np.argmax([np.bincount(part, (axis - m[part]) ** 2) for axis, m in zip(by_axis, means)], axis=0)
             along = points[np.arange(len(points)), axes[part]]
-            middle = np.lexsort((ids, along, part))[np.cumsum(sizes) - sizes + sizes // 2]
+            middle = _middles(part, sizes, along, ids)
             levels.append((axes, along[middle], ids[middle]))
             part = _halve(part, points, ids, *levels[-1])
         return cls(levels)
@@ -100,6 +100,17 @@ def _gap(points: np.ndarray, part: np.ndarray, low: np.ndarray, high: np.ndarray
     return length(np.subtract(nearest, points, out=nearest))
 
 
+def _middles(part: np.ndarray, sizes: np.ndarray, along: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Each part's middle point by coordinate and id. Only the points on the middle coordinate are sorted by id."""
+    order = np.argsort(along)
+    order = order.take(np.argsort(part.astype(np.min_scalar_type(len(sizes))).take(order), kind="stable"))
+    median = along[order[np.cumsum(sizes) - sizes + sizes // 2]].take(part)
+    tied = np.flatnonzero((along == median) | np.isnan(along))
+    below = np.bincount(part[~(along >= median) & ~np.isnan(along)], minlength=len(sizes))
+    tied = tied.take(np.lexsort((ids[tied], along[tied], part[tied])))
+    return tied[np.searchsorted(part[tied], np.arange(len(sizes))) + sizes // 2 - below]
+
+
 def _halve(
     part: np.ndarray, points: np.ndarray, ids: np.ndarray, axes: np.ndarray, values: np.ndarray, ties: np.ndarray
 ) -> np.ndarray:

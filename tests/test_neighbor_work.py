@@ -13,3 +13,11 @@ def test_a_point_visits_several_leaves_in_a_turn_and_finds_the_exact_neighbours(
     _, found = leaves.nearest(asked, leaves.boxes.closest(asked), np.full(50, np.inf), 25, 0.0)
     np.testing.assert_array_equal(found, np.argsort(boxes.length(POINTS - asked[:, None]), kind="stable")[:, :25])
     assert len(turns) < 40
+
+
+def test_median_cuts_sort_only_the_tied_points_by_id_and_stay_even(monkeypatch):
+    sort, sorted_rows, ids = np.lexsort, [], np.arange(len(POINTS))[::-1]
+    monkeypatch.setattr(np, "lexsort", lambda keys: sorted_rows.append(len(keys[0])) or sort(keys))
+    cuts = boxes.Cuts.of(POINTS, ids, 5)
+    assert set(np.bincount(cuts.part_of(POINTS, ids))) == {len(POINTS) // 32}
+    assert max(sorted_rows) < len(POINTS) / 4
