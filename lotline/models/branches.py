@@ -17,7 +17,7 @@ import numpy as np
 from lotline.models.base import Block
 from lotline.models.binning import BINS
 from lotline.models.blocks import Blocks
-from lotline.models.growth import WEIGHT, Aim, Paused, grow_in_memory
+from lotline.models.growth import Aim, Paused, grow_in_memory
 from lotline.models.trees import NODE_ARRAYS, Seed, Tree, TreeRules
 
 ROWS_PER_TASK = 250_000
