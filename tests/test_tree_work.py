@@ -96,6 +96,32 @@ def test_a_pass_lets_go_of_each_block_once_it_has_taken_its_rows():
     assert max(held) <= 2
 
 
+def test_a_pass_works_out_the_targets_of_many_small_selections_at_once():
+    def count_and_aim(block, fold):
+        calls.append(fold)
+        return aim(block, fold)
+
+    level, rules, calls = level_of(tree_of(2), np.array([3, 5])), TreeRules(WIDTH, None), []
+    sums = growth._partition_histograms(level, rules, count_and_aim, map(BLOCK.at, np.array_split(np.arange(ROWS), 8)))
+    assert len(calls) == 1
+    np.testing.assert_array_equal(sums, growth._partition_histograms(level, rules, aim, [BLOCK]))
+
+
+@pytest.mark.parametrize(("value", "size"), [(-127, 1), (128, 2), (32768, 4), (-(2**31) - 1, 8), (0.1, 8), (1e300, 8)])
+def test_whole_sums_leave_a_task_as_narrow_integers(value, size):
+    sent = growth._narrowed(np.asarray, [0.0, value])
+    assert sent.itemsize == size
+    assert sent.tolist() == [0, value]
+
+
+def test_a_block_travels_with_its_table_compressed():
+    wide = np.tile(X, (14, 1))
+    bundled = Bundled.of(wide)
+    sent = pickle.dumps(bundled)
+    assert len(sent) < bundled.codes.nbytes + bundled.table.nbytes / 4
+    np.testing.assert_array_equal(pickle.loads(sent)[range(len(wide))], wide)
+
+
 def test_wide_histograms_leave_a_task_compressed_and_arrive_unchanged():
     sums = RANDOM.integers(-9, 9, (2, 112, 48, BINS)) * 0.1
     sent = pickle.dumps(blocks._compressed(sums.T))

@@ -16,7 +16,7 @@ from lotline.models.boosting import BoostedTrees
 from lotline.models.forests import ExtraTrees, RandomForest, StoredForest
 from lotline.models.labels import LabelRange
 from lotline.models.saving import load_models, save_models
-from lotline.models.trees import Tree
+from lotline.models.trees import NODE_ARRAYS, Tree
 from lotline.operators import lookup
 from tests.support import frame
 
@@ -116,6 +116,40 @@ def test_under_absolute_loss_later_roots_are_corrected_from_a_few_rows(rows, mon
     assert read[0] == ROWS and 0 < max(read[1:]) < ROWS / 10
 
 
+@pytest.mark.parametrize(("weighted", "sides_kept", "margin"), [(False, 32, 1.5), (True, 2, 1.0)])
+def test_a_root_is_measured_once_and_a_cut_that_it_repeats_costs_no_pass(
+    rows, monkeypatch, weighted, sides_kept, margin
+):
+    def note_and_measure(some, aim, seeds, grove, *arguments):
+        depths.append(grove.depth)
+        return measure(some, aim, seeds, grove, *arguments)
+
+    regressor, examples = BoostedTrees("absolute", 14, 3, learning_rate=0.05), examples_of(rows, weighted)
+    measure, depths = growth._measure, []
+    monkeypatch.setattr(growth, "_measure", note_and_measure)
+    monkeypatch.setattr(boosting, "SIDES_KEPT", sides_kept)
+    monkeypatch.setattr(boosting, "REACH_MARGIN", margin)
+    model = regressor.fit(examples)
+    assert depths.count(0) == 1
+    assert 1 < len({(tree.feature[0], tree.cut[0]) for tree in model.trees}) <= depths.count(1) < depths.count(2) == 14
+    monkeypatch.setattr(BoostedTrees, "_roots", lambda *_: None)
+    for tree, expected in zip(model.trees, regressor.fit(examples).trees, strict=True):
+        for name in NODE_ARRAYS:
+            np.testing.assert_array_equal(getattr(tree, name), getattr(expected, name))
+
+
+def test_corrected_roots_stay_right_when_one_fit_stops_before_the_other(spark, rows, monkeypatch):
+    regressor, examples = BoostedTrees("absolute", 20, 2, learning_rate=1.0, patience=1), examples_of(rows)
+    binned(examples)
+    cached, unwatched = set(spark._jsc.getPersistentRDDs()), 7
+    models = regressor.fit_without(examples, [0, unwatched])
+    assert len(models[0].errors) <= 18 < len(models[1].errors)
+    assert set(spark._jsc.getPersistentRDDs()) <= cached
+    monkeypatch.setattr(BoostedTrees, "_roots", lambda *_: None)
+    for model, expected in zip(models, regressor.fit_without(examples, [0, unwatched]), strict=True):
+        np.testing.assert_array_equal(model.predict(X.T), expected.predict(X.T))
+
+
 def test_under_squared_loss_a_pass_applies_at_most_two_earlier_trees(rows, monkeypatch):
     def count_and_grow(some, rules, aim, *arguments, **options):
         applied.append(len(aim.args[-1][HOLDOUT]))
